@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fanfare.functions.text import contains_pattern, fold_case
+from fanfare.functions.times import floor_divide
 from fanfare.operators.ordered import position, scan
 from fanfare.operators.skew import lookup_join
 from fanfare.plans.lookups import customer_fields
@@ -45,6 +46,15 @@ def find_customers(
     return matches.orderBy("customer_id").offset((page - 1) * page_size).limit(page_size)
 
 
+def all_pages(customers: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Every customer with the `page` on which they stand, for writing out a whole listing."""
+    if page_size < 1:
+        raise ValueError(f"page_size must be at least 1, not {page_size}")
+    page = floor_divide(F.col("position") - 1, page_size) + 1
+    numbered = scan(customers, [], ["customer_id"], position=position())
+    return numbered.select(page.alias("page"), *customer_fields())
+
+
 def answer_customer_searches(
     searches: DataFrame, customers: DataFrame, filters_per_scan: int = FILTERS_PER_SCAN
 ) -> DataFrame:

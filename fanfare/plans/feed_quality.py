@@ -21,10 +21,11 @@ from fanfare.sources.xml_files import count_order_fields
 _RAW_FIELD = {"phone_e164": "phone", "postcode": "postal_code", "dob": "birth_date"}
 
 
-def repeated_keys(rows: DataFrame, key: Column) -> DataFrame:
-    """The non-null values of `key` that occur more than once, with their number of `rows`."""
-    counts = rows.groupBy(key.alias("key")).agg(F.count("*").alias("rows"))
-    return counts.where(F.col("key").isNotNull() & (F.col("rows") > 1))
+def repeated_keys(rows: DataFrame, *keys: str) -> DataFrame:
+    """Each `key` and non-null `value` that breaks its uniqueness, with its `occurrences`."""
+    values = rows.unpivot([], list(keys), "key", "value").dropna()
+    counts = values.groupBy("key", "value").agg(F.count("*").alias("occurrences"))
+    return counts.where("occurrences > 1")
 
 
 def orphan_orders(records: DataFrame, customers: DataFrame, row_id: str) -> DataFrame:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fanfare.functions import numbers
 from fanfare.functions.iso8601 import instant_from_fields, iso_fields
-from fanfare.functions.score import ACTIVITY_TYPES, is_purchase
+from fanfare.functions.score import ACTIVITY_TYPES, PURCHASE
 from fanfare.operators.projection import compute_once
 from fanfare.operators.skew import lookup_join, prefilter
 from fanfare.plans.arrival import arrival, single_deliveries
@@ -28,25 +28,30 @@ OUTCOMES = (INSERTED, ALREADY_STORED, REPEATED, INVALID, UNKNOWN_CUSTOMER)
 
 
 class Rule(NamedTuple):
-    reason: str
-    is_broken: Column
+    """A SQL condition on the output of `read_fields`, and the raw fields that it is about."""
+
+    is_broken: str
     fields: tuple[str, ...]
 
 
-def rules() -> list[Rule]:
-    """The checks on the output of `read_fields`, in the order in which they are reported."""
-    count, amount = F.col("items_read"), F.col("amount_read")
-    both = ("items", "total_amount")
-    known_type = F.coalesce(F.col("activity_type").isin(*ACTIVITY_TYPES), F.lit(False))
-    return [
-        Rule("missing_order_id", F.coalesce("order_id", F.lit("")) == "", ("order_id",)),
-        Rule("invalid_activity_type", ~known_type, ("activity_type",)),
-        Rule("invalid_order_ts", F.isnull("instant"), ("order_ts",)),
-        Rule("order_ts_in_future", F.col("instant") > F.col("ingested_at"), ("order_ts",)),
-        Rule("purchase_invalid_amount_items", is_purchase() & ((count < 1) | (amount < 0)), both),
-        Rule("non_purchase_has_amount_items", ~is_purchase() & ((count != 0) | (amount != 0)), both),
-        Rule("value_out_of_range", F.isnull("item_count") | F.isnull("amount"), both),
-    ]
+# The rules by their reject reason, in the order in which they are checked.
+RULES = {
+    "missing_order_id": Rule("coalesce(order_id, '') = ''", ("order_id",)),
+    "invalid_activity_type": Rule(
+        f"coalesce(activity_type, '') NOT IN {ACTIVITY_TYPES}", ("activity_type",)
+    ),
+    "invalid_order_ts": Rule("instant IS NULL", ("order_ts",)),
+    "order_ts_in_future": Rule("instant > ingested_at", ("order_ts",)),
+    "purchase_invalid_amount_items": Rule(
+        f"activity_type = '{PURCHASE}' AND (items_read < 1 OR amount_read < 0)",
+        ("items", "total_amount"),
+    ),
+    "non_purchase_has_amount_items": Rule(
+        f"activity_type != '{PURCHASE}' AND (items_read != 0 OR amount_read != 0)",
+        ("items", "total_amount"),
+    ),
+    "value_out_of_range": Rule("item_count IS NULL OR amount IS NULL", ("items", "total_amount")),
+}
 
 
 def read_fields(orders: DataFrame) -> DataFrame:
@@ -55,24 +60,29 @@ def read_fields(orders: DataFrame) -> DataFrame:
     `instant` is the time. `items_read` and `amount_read` are the numbers as written, and
     `item_count` and `amount` as they would be stored, or null if they do not fit.
     """
-    parts = {
-        "_time_fields": iso_fields(F.col("order_ts")),
-        "items_read": numbers.read_count(F.col("items")),
-        "amount_read": numbers.read_amount(F.col("total_amount")),
-    }
-    typed = {
-        "instant": instant_from_fields(F.col("_time_fields")),
-        "item_count": numbers.to_int(F.col("items_read")),
-        "amount": numbers.to_cents(F.col("amount_read")),
-    }
-    return orders.withColumns(parts).withColumns(typed).drop("_time_fields")
+    parts = orders.withColumns(
+        {
+            "instant": iso_fields(F.col("order_ts")),
+            "items_read": numbers.read_count(F.col("items")),
+            "amount_read": numbers.read_amount(F.col("total_amount")),
+        }
+    )
+    count, amount = F.col("items_read"), F.col("amount_read")
+    return compute_once(
+        parts,
+        instant=instant_from_fields(F.col("instant")),
+        items_read=count,
+        amount_read=amount,
+        item_count=numbers.to_int(count),
+        amount=numbers.to_cents(amount),
+    )
 
 
 def validate(orders: DataFrame) -> DataFrame:
-    """Add `instant`, `item_count`, `amount` and `reason`: the first rule broken, or null."""
-    reason = F.coalesce(*(F.when(rule.is_broken, rule.reason) for rule in rules()))
-    typed = {name: F.col(name) for name in ("instant", "item_count", "amount")}
-    return compute_once(read_fields(orders), **typed, reason=reason).drop("items_read", "amount_read")
+    """`read_fields` with a `reason`: the first rule that the order breaks, or null."""
+    cases = " ".join(f"WHEN {rule.is_broken} THEN '{reason}'" for reason, rule in RULES.items())
+    labelled = read_fields(orders).withColumn("reason", F.expr(f"CASE {cases} END"))
+    return labelled.drop("items_read", "amount_read")
 
 
 def split_valid(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -151,7 +161,7 @@ def inserted(admitted: DataFrame, *kept: str) -> DataFrame:
 def order_rejects(admitted: DataFrame) -> DataFrame:
     """The rejects in the output of `admit`. `detail` repeats the fields that were at fault."""
     reason = F.coalesce("reason", F.lit(UNKNOWN_CUSTOMER))
-    faults = {rule.reason: rule.fields for rule in rules()}
+    faults = {name: rule.fields for name, rule in RULES.items()}
     faults[UNKNOWN_CUSTOMER] = ("customer_external_id",)
     detail = F.coalesce(*(F.when(reason == name, raw_json(f)) for name, f in faults.items()))
     payload = F.when(reason != MALFORMED, raw_json(RAW_ORDER_FIELDS))

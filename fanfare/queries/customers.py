@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from fanfare.jobs import customer_load, restart_drills
 from fanfare.jobs.warehouse import Warehouse
-from fanfare.plans import customers, feed_quality
-from fanfare.queries.dates import FEEDS_HALF_WAY
 from fanfare.operators.skew import spread
+from fanfare.plans import customers, feed_quality, world_phones
+from fanfare.queries.dates import FEEDS_HALF_WAY
 from fanfare.sources.dataset import Dataset
 from fanfare.sources.json_pages import explode_users
 from fanfare.sources.schemas import CUSTOMER_ATTRIBUTES
@@ -50,6 +50,14 @@ def clean_phones(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def clean_phones_worldwide(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalise freely written phone numbers under the world's real numbering plans."""
+    records = customers.records_from_feed(Dataset(spark, folder).customer_records)
+    return world_phones.normalise_phones(records).select(
+        "record_id", "phone", "phone_e164", "calling_code", "extension", "status"
+    )
+
+
 def upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the record feed into the stored customers, and return the written table."""
     data = Dataset(spark, folder)

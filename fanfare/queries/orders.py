@@ -54,6 +54,12 @@ def validate_orders(spark: SparkSession, folder: str) -> DataFrame:
     return validated.select("record_id", "order_id", "reason")
 
 
+def sample_rejects(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+    """A repeatable sample of 20 invalid orders per load day and reason, for people to look at."""
+    validated = orders.validate_feed(Dataset(spark, folder).order_records)
+    return feed_quality.sample_rejects(validated, seed=seed)
+
+
 def insert_new_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Append the record feed's unseen valid orders, and return them with the record that won."""
     data = Dataset(spark, folder)

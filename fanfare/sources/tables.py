@@ -37,9 +37,12 @@ class Table:
     def _scan(self, *folders: str, extra: str = "") -> DataFrame:
         return self.spark.read.schema(self.schema + extra).parquet(*folders)
 
+    def _typed(self, extra: str = "") -> list[str]:
+        fields = StructType.fromDDL(self.schema + extra)
+        return [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields]
+
     def _write(self, rows: DataFrame, folder: str, extra: str = "") -> None:
-        typed = (F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self.schema + extra))
-        writer = rows.select(*typed).write.partitionBy(*self.partition_by).mode("append")
+        writer = rows.selectExpr(*self._typed(extra)).write.partitionBy(*self.partition_by).mode("append")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
 
@@ -203,7 +206,7 @@ class KeyedTable(_VersionedTable):
             self._write_version(number, self.read().withColumn("_removed", F.lit(False)), True)
 
     def _differences(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        row = F.struct(*old.columns)
+        row = F.struct(*map(F.expr, self._typed()))
         pairs = old.select(*self.key, row.alias("old")).join(
             new.select(*self.key, row.alias("new")), list(self.key), "full"
         )
