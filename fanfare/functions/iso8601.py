@@ -1,20 +1,23 @@
 """ISO 8601 text to instants.
 
 Spark's cast accepts text that is not ISO 8601 (unpadded fields, zone names, no offset) and
-refuses text that is (week and ordinal dates, basic format, hour 24). So one regular expression
-cuts the text into fields, and the instant is computed from those.
+refuses text that is (week and ordinal dates, basic format, hour 24). So it is trusted only with
+the everyday layout. All other text is cut into numbers, from which the instant is computed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fanfare.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND
+from fanfare.functions.times import MICROS_PER_DAY
 
-_LAYOUT = r"""(?xs) \A
-    (?<year>\d{4})
-    (?: (?<dash>-?) (?<month>\d\d) \k<dash> (?<day>\d\d)
+_EVERYDAY_LAYOUT = r"""(?x) \A
+    [1-9]\d{3}-\d\d-\d\d T \d\d:\d\d:\d\d (?:\.\d{1,6})? (?: Z | [+-]\d\d:\d\d ) \z
+"""
+_ANY_LAYOUT = r"""(?xs) \A
+    (?!0000) (?<year>\d{4})
+    (?: (?<dash>-?) (?<month>0[1-9]|1[0-2]) \k<dash> (?<day>\d\d)
       | (?<weekDash>-?) W (?<week>\d\d) \k<weekDash> (?<weekday>[1-7])
       | -? (?<yearDay>\d{3}) )
     \D
@@ -25,52 +28,50 @@ _LAYOUT = r"""(?xs) \A
     \z
     | \A .*
 """
-_FIELDS = (
-    "year month day week weekday yearDay hour minute second fraction sign offsetHour offsetMinute"
-).split()
-
-
-def iso_fields(text: Column) -> Column:
-    """Cut a date, time and offset into an array of fields; all are empty for any other text."""
-    template = ",".join(f"${{{name}}}" for name in _FIELDS)
-    return F.split(F.regexp_replace(text, _LAYOUT, template), ",")
-
-
-def instant_from_fields(fields: Column) -> Column:
-    """The instant that `iso_fields` found; null if there is no such date or time."""
-    text = {name: fields[index] for index, name in enumerate(_FIELDS)}
-
-    def number(name: str) -> Column:
-        return F.when(text[name] != "", text[name].cast("int"))
-
-    def seconds(name: str, length: int) -> Column:
-        return F.coalesce(number(name), F.lit(0)).cast("long") * length
-
-    day = _date(*map(number, ("year", "month", "day", "week", "weekday", "yearDay")))
-    clock = seconds("hour", 3600) + seconds("minute", 60) + seconds("second", 1)
-    time_of_day = clock * MICROS_PER_SECOND + F.rpad(text["fraction"], 6, "0").cast("long")
-    offset = (seconds("offsetHour", 3600) + seconds("offsetMinute", 60)) * F.when(
-        text["sign"] == "-", -MICROS_PER_SECOND
-    ).otherwise(MICROS_PER_SECOND)
-    micros = F.unix_date(day).cast("long") * MICROS_PER_DAY + time_of_day - offset
-    return F.when((number("year") >= 1) & (time_of_day <= MICROS_PER_DAY), F.timestamp_micros(micros))
-
-
-def calendar_date(year: Column, month: Column, day: Column) -> Column:
-    """Like `make_date`, but null for an impossible date where that would fail the job."""
-    candidate = F.date_add(F.make_date(year, month, F.lit(1)), day - 1)
-    return F.when(month.between(1, 12), F.when(F.dayofmonth(candidate) == day, candidate))
-
-
-def _date(
-    year: Column, month: Column, day: Column, week: Column, weekday: Column, year_day: Column
-) -> Column:
-    new_year = F.make_date(year, F.lit(1), F.lit(1))
-    ordinal_date = F.date_add(new_year, year_day - 1)
-    # Week 1 is the one that holds 4 January.
-    week_date = F.date_add(F.trunc(F.date_add(new_year, 3), "week"), (week - 1) * 7 + weekday - 1)
+# How each number is written out. A leading 0 stands in for a part that is not there, and the
+# leading 1 of the fraction keeps its zeros.
+_NUMBERS = {
+    "year": "0${year}",
+    "month": "0${month}",
+    "day": "0${day}",
+    "week": "0${week}",
+    "weekday": "0${weekday}",
+    "year_day": "0${yearDay}",
+    "hour": "0${hour}",
+    "minute": "0${minute}",
+    "second": "0${second}",
+    "fraction": "1${fraction}",
+    "offset_hour": "${sign}0${offsetHour}",
+    "offset_minute": "${sign}0${offsetMinute}",
+}
+
+# Dates are counted on from a day that always exists, since `make_date` fails on impossible ones.
+# Week 1 is the one that holds 4 January.
+_DATE = """CASE
+    WHEN {month} > 0 THEN date_add(make_date({year}, {month}, 1), {day} - 1)
+    WHEN {week} > 0 THEN date_add(trunc(make_date({year}, 1, 4), 'week'), {week} * 7 + {weekday} - 8)
+    ELSE date_add(make_date({year}, 1, 1), {year_day} - 1) END"""
+_DATE_EXISTS = "day(_date) = {day} OR weekofyear(_date) = {week} OR dayofyear(_date) = {year_day}"
+_CLOCK = """({hour} * 3600 + {minute} * 60 + {second}) * 1000000L
+    + int(rpad({fraction}, 7, '0')) % 1000000"""
+_OFFSET = "({offset_hour} * 60 + {offset_minute}) * 60000000L"
+
+
+def with_instant(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add the instant that a date, a time and an offset name; null for any other text."""
+    everyday = F.when(text.rlike(_EVERYDAY_LAYOUT), text.try_cast("timestamp"))
+    numbers = F.split(F.regexp_replace(text, _ANY_LAYOUT, ",".join(_NUMBERS.values())), ",")
+    computed = f"""CASE WHEN ({_DATE_EXISTS}) AND _clock <= {MICROS_PER_DAY}
+        THEN timestamp_micros(unix_date(_date) * {MICROS_PER_DAY} + _clock - {_OFFSET}) END"""
     return (
-        F.when(month.isNotNull(), calendar_date(year, month, day))
-        .when(week.isNotNull(), F.when(F.weekofyear(week_date) == week, week_date))
-        .when(F.year(ordinal_date) == year, ordinal_date)
+        rows.withColumn(name, everyday)
+        .withColumn("_numbers", F.when(F.isnull(name), numbers.try_cast("array<int>")))
+        .withColumns({"_date": _from_numbers(_DATE), "_clock": _from_numbers(_CLOCK)})
+        .withColumn(name, F.coalesce(name, _from_numbers(computed)))
+        .drop("_numbers", "_date", "_clock")
     )
+
+
+def _from_numbers(template: str) -> Column:
+    places = {name: f"get(_numbers, {index})" for index, name in enumerate(_NUMBERS)}
+    return F.expr(template.format(**places))

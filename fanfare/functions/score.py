@@ -76,7 +76,7 @@ class ScoreModel:
         """Aggregates over activity with a `usd` column. `as_of` is in microseconds since 1970."""
         recent = f"unix_micros(order_ts) >= {as_of} - {self.activity_days * MICROS_PER_DAY}"
         spent = f"unix_micros(order_ts) >= {as_of} - {self.spend_days * MICROS_PER_DAY}"
-        spend = f"sum(if(activity_type = '{PURCHASE}' AND {spent}, usd, NULL))"
+        spend = f"sum(usd) FILTER (WHERE activity_type = '{PURCHASE}' AND {spent})"
         return {
             "last_activity": "max(order_ts)",
             "freq_90d": f"count_if({recent})",

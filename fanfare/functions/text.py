@@ -36,11 +36,11 @@ def fold_case(text: Column) -> Column:
     return F.lower(F.translate(text, "İΣς", "iσσ"))
 
 
-def contains_pattern(folded_text: Column, fragment: str) -> Column:
-    """Whether case-folded text contains `fragment`.
+def containing(fragment: str) -> Column:
+    """A LIKE pattern for case-folded text that contains `fragment`.
 
     In the fragment, % is any text, _ is any one character, and a backslash makes the next
     character literal. Spark refuses a backslash before other characters, so those are dropped.
     """
     pattern = re.sub(r"(\\[%_\\])|\\", r"\1", f"%{fragment}%")
-    return F.like(folded_text, fold_case(F.lit(pattern)))
+    return fold_case(F.lit(pattern))

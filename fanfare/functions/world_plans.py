@@ -38,6 +38,7 @@ NATIONAL_PLANS = tuple(
         ("46", "0", "00", r"[1-9]\d{6,9}", "sweden"),
         ("47", "", "00", r"[2-9]\d{7}", "norway"),
         ("48", "", "00", r"[1-9]\d{8}", "poland"),
+        ("49", "0", "00", r"[1-9]\d{5,12}", "germany, deutschland"),
         ("51", "0", "00", r"9\d{8}|[14-8]\d{7}", "peru"),
         ("52", "", "00", r"[2-9]\d{9}", "mexico, méxico"),
         ("54", "0", "00", r"9?[1-38]\d{9}", "argentina"),

@@ -163,8 +163,9 @@ def _search_cells(probes: DataFrame, cells: DataFrame, k: int, shards: int) -> D
     )
     group = ["cell", "part", "shard"]
     return (
-        asking.groupBy(*group)
-        .cogroup(offered.groupBy(*group))
+        asking.drop("parts")
+        .groupBy(*group)
+        .cogroup(offered.drop("parts").groupBy(*group))
         .applyInArrow(search_group, "id STRING, neighbour STRING, distance DOUBLE")
     )
 

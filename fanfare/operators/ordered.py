@@ -10,12 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from fanfare.operators.projection import compute_once
 from fanfare.operators.skew import SAMPLES_PER_SLICE, sorted_sample
 
 
@@ -85,50 +85,43 @@ def following(value: Column) -> Measure:
 
 
 def scan(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], **measures: Measure
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str | Column],
+    *,
+    keys_like: DataFrame | None = None,
+    **measures: Measure,
 ) -> DataFrame:
     """Add each measure as a column, computed along `order` within the groups `by`.
 
     The order is ascending with nulls first; negate a number to reverse it. It should tell rows
-    apart, since tied rows cannot be put into different slices. `rows` is read several times, so
-    materialize it first if it is costly.
+    apart, since tied rows cannot be put into different slices.
+
+    A sample of `rows` finds the large groups, whose rows are then read a second time for their
+    summaries. If `rows` are costly, materialize them, or pass as `keys_like` a cheap table in which
+    groups and order are distributed in the same way.
     """
-    point = F.struct(_tuple(by or [F.lit(0)]).alias("group"), _tuple(order).alias("order"))
-    cuts = _cut_points(rows, point)
-    sliced = rows.withColumns({"_point": point, "_slice": F.lit(0)})
+    group = _tuple(by or [F.lit(0)]).alias("group")
+    point = F.struct(group, _tuple(order).alias("order"))
     far = dict.fromkeys(measures, F.lit(None))
-    if cuts:
-        point_type = sliced.schema["_point"].dataType
-        bounds = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(point_type)))
-        sliced = _with_summaries(_with_slice(sliced, bounds, len(cuts)), bounds, measures)
-        far = {name: F.col("_far")[name] for name in measures}
+    if cuts := _cut_points(rows if keys_like is None else keys_like, group, point):
+        is_cut = F.xxhash64(group).isin(*cuts)
+        points = [cut for group_cuts in cuts.values() for cut in group_cuts]
+        point_type = rows.select(point).schema[0].dataType
+        bounds = F.sort_array(F.from_json(F.lit(f"[{','.join(points)}]"), ArrayType(point_type)))
+        sliced = _with_slice(rows.withColumn("_point", F.when(is_cut, point)), bounds, len(points))
+        # One row per slice, and the sample bounds the number of slices.
+        summaries = F.broadcast(_summaries(sliced.where(is_cut), bounds, measures))
+        rows = sliced.join(summaries, "_slice", "left")
+        far = {name: F.col(f"_far_{name}") for name in measures}
+    else:
+        rows = rows.withColumn("_slice", F.lit(0))
     window = Window.partitionBy(*by, "_slice").orderBy(*order)
     results = {
         name: measure.merge(measure.over(measure.value, window), far[name])
         for name, measure in measures.items()
     }
-    return sliced.withColumns(results).drop("_point", "_slice", "_far")
-
-
-def order_statistics(
-    rows: DataFrame,
-    by: Sequence[str],
-    value: str,
-    row_id: str | Column,
-    places: Mapping[str, Callable[[Column], Column]],
-    *aggregates: Column,
-) -> DataFrame:
-    """One row per group with its `size` and the exact values at some places of its sorted values.
-
-    Each of `places` maps the group's size to a place, counted from 1. Further `aggregates` are
-    computed in the same pass. Unlike `percentile`, this holds no group's values in memory.
-    """
-    ranked = scan(rows, by, [value, F.hash(row_id)], _place=position(), size=group_size())
-    picks = (
-        F.max(F.when(F.col("_place") == place(F.col("size")), F.col(value))).alias(name)
-        for name, place in places.items()
-    )
-    return ranked.groupBy(*by, "size").agg(*picks, *aggregates)
+    return rows.withColumns(results).drop("_point", "_slice", *(f"_far_{name}" for name in measures))
 
 
 def top_per_group(
@@ -170,40 +163,38 @@ def _tuple(columns: Sequence[str | Column]) -> Column:
     return F.struct(*(part.alias(f"c{index}") for index, part in enumerate(parts)))
 
 
-def _cut_points(rows: DataFrame, point: Column) -> list[str]:
-    """Sampled points, as JSON, that cut the large groups into slices. Small groups get none.
+def _cut_points(rows: DataFrame, group: Column, point: Column) -> dict[int, list[str]]:
+    """For the hash of each large group, the points, as JSON, at which its slices begin.
 
     They only balance the work: any cut points at all give the same result.
     """
-    sample = sorted_sample(rows, F.xxhash64(point["group"]), F.to_json(point), order=point)
-    cuts = []
-    for _, members in groupby(sample, key=lambda row: row[0]):
-        cuts += [row[1] for row in members][SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
+    # A point without an order comes before all rows of its group.
+    columns = F.xxhash64(group), F.to_json(F.struct(group)), F.to_json(point)
+    cuts = {}
+    for (key, start), members in groupby(sorted_sample(rows, *columns, order=point), itemgetter(0, 1)):
+        if inner := [row[2] for row in members][SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]:
+            cuts[key] = [start, *inner]
     return cuts
 
 
 def _with_slice(rows: DataFrame, bounds: Column, count: int) -> DataFrame:
-    """Set `_slice` to the number of bounds at or before `_point`, by binary search."""
+    """Number each `_point` by the last bound at or before it; 0 if that is of another group.
+
+    The binary search is unrolled into projections, which keeps it in generated code.
+    """
+    rows = rows.withColumns({"_bounds": bounds, "_slice": F.lit(0)})
     for power in reversed(range(count.bit_length())):
-        further = F.col("_slice") + (1 << power)
-        reached = F.get(bounds, further - 1) <= F.col("_point")
-        rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-    return compute_once(rows, _slice=F.col("_slice"))
-
-
-def _with_summaries(rows: DataFrame, bounds: Column, measures: Mapping[str, Measure]) -> DataFrame:
-    """Add `_far`: what the other slices of a cut group contribute to each measure."""
-    group, index = F.col("_point.group"), F.col("_slice")
-    is_cut = (F.get(bounds, index - 1)["group"] == group) | (F.get(bounds, index)["group"] == group)
-    rows = rows.withColumn("_group", group)
-    summaries = [m.summarise(m.value, F.col("_point.order")).alias(n) for n, m in measures.items()]
-    slices = Window.partitionBy("_group").orderBy("_slice")
-    far = F.struct(*(m.over(F.col(name), slices).alias(name) for name, m in measures.items()))
-    # Only the groups at its two edges can be cut, so there are at most two rows per slice.
-    carried = (
-        rows.where(is_cut)
-        .groupBy("_group", "_slice")
-        .agg(*summaries)
-        .select("_group", "_slice", far.alias("_far"))
-    )
-    return rows.join(F.broadcast(carried), ["_group", "_slice"], "left").drop("_group")
+        further = f"_slice + {1 << power}"
+        step = f"if(_point >= get(_bounds, {further} - 1), {further}, _slice)"
+        rows = rows.withColumn("_slice", F.expr(step))
+    own = "if(_point.group = get(_bounds, _slice - 1).group, _slice, 0)"
+    return rows.withColumn("_slice", F.expr(own)).drop("_bounds")
+
+
+def _summaries(sliced: DataFrame, bounds: Column, measures: Mapping[str, Measure]) -> DataFrame:
+    """For each slice, what the other slices of its group contribute to each measure."""
+    index, order = F.col("_slice"), F.col("_point.order")
+    slices = Window.partitionBy(F.get(bounds, index - 1)["group"]).orderBy(index)
+    own = (m.summarise(m.value, order).alias(name) for name, m in measures.items())
+    far = (F.when(index > 0, m.over(F.col(n), slices)).alias(f"_far_{n}") for n, m in measures.items())
+    return sliced.groupBy(index).agg(*own).select(index, *far)

@@ -8,12 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-# Hot keys are cut into slices of a quarter of an average shuffle partition. The sample that finds
+# Hot keys are cut into slices of an eighth of an average shuffle partition. The sample that finds
 # them depends on the number of partitions alone, so it does not grow with the data.
-SLICES_PER_PARTITION = 4
+SLICES_PER_PARTITION = 8
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 16
 
+# The Bloom filter of `prefilter` has at most this many 64-bit words, however many keys go into it.
+# It stops being selective at some tens of millions of keys.
+_BLOOM_WORDS = 2**21
+_BLOOM_MAX_KEY_BYTES = 256 * 1024 * 1024
+
 
 def lookup_join(
     rows: DataFrame,
@@ -46,13 +51,21 @@ def lookup_join(
 
 
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop rows that match none of `keys`, if that can be done without shuffling `rows`.
+    """Drop rows that match none of `keys`, as far as that can be done without shuffling `rows`.
 
-    This only saves work for a later join: with too many keys to broadcast, all rows are kept.
+    This only saves work for a later join, as when a batch is checked against all stored rows. Few
+    keys are broadcast. More go into a Bloom filter, which lets some other rows through. Beyond
+    that, all rows are kept.
     """
-    if not fits_broadcast(keys):
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    if not fits_broadcast(keys, _BLOOM_MAX_KEY_BYTES):
         return rows
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    digest = f"xxhash64({', '.join(keys.columns)})"
+    word = f"pmod({digest}, {_BLOOM_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int({digest} >> {shift} & 63))" for shift in (32, 38, 44, 50))
+    bloom = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(bloom), F.expr(f"_word = {word} AND ({bits}) & ~_bits = 0"), "left_semi")
 
 
 def fits_broadcast(rows: DataFrame, max_bytes: int | None = None) -> bool:

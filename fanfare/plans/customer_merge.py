@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fanfare.operators.ordered import following, max_before, position, previous, scan
+from fanfare.operators.skew import prefilter
 from fanfare.sources.schemas import ARRIVAL, CUSTOMER, CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS
 from fanfare.sources.storage import materialize
 
@@ -31,9 +32,8 @@ def merge_customers(stored: DataFrame, cleaned: DataFrame) -> DataFrame:
     customer is ignored, so applying records again changes nothing.
     """
     records = cleaned.where(F.col("customer_id").isNotNull())
-    touched = records.select("customer_id").distinct()
     claims = stored.withColumn("email", F.col("claimed_email")).drop("claimed_email")
-    changed = materialize(_apply(claims.join(touched, "customer_id", "left_semi"), records))
+    changed = materialize(_apply(prefilter(claims, records.select("customer_id")), records))
     untouched = claims.join(changed.select("customer_id"), "customer_id", "left_anti")
     return _settle_emails(untouched.unionByName(changed))
 
@@ -107,10 +107,10 @@ def _apply(stored: DataFrame, records: DataFrame) -> DataFrame:
     The stored row takes the place of the last record applied to it, so it overrides older ones.
     """
     audit = F.struct("created_at", "updated_at", "email_since").alias("stored")
-    states = records.select("customer_id", _attributes(), "arrival").unionByName(
-        stored.select("customer_id", _attributes(), F.col("last_arrival").alias("arrival"), audit),
-        allowMissingColumns=True,
-    )
+    known = stored.select("customer_id", _attributes(), F.col("last_arrival").alias("arrival"), audit)
+    no_audit = F.lit(None).cast(known.schema["stored"].dataType).alias("stored")
+    incoming = records.select("customer_id", _attributes(), "arrival", no_audit)
+    states = incoming.union(known)
     now, before, time = F.col("attributes"), F.col("before"), F.col("arrival.ingested_at")
     is_stored = F.col("stored").isNotNull()
     turn = F.struct("arrival", is_stored)
@@ -120,9 +120,9 @@ def _apply(stored: DataFrame, records: DataFrame) -> DataFrame:
         latest = F.when(is_stored, F.col("stored")[field]).otherwise(value)
         return F.max_by(latest, F.when(is_stored | differs, turn)).alias(field)
 
+    in_turn = scan(states, ["customer_id"], [turn], keys_like=incoming, before=previous(now))
     return (
-        scan(materialize(states), ["customer_id"], ["arrival", is_stored], before=previous(now))
-        .groupBy("customer_id")
+        in_turn.groupBy("customer_id")
         .agg(
             F.max_by(now, turn).alias("latest"),
             F.coalesce(F.max("stored.created_at"), F.min(time)).alias("created_at"),

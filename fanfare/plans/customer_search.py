@@ -10,16 +10,17 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from fanfare.functions.text import contains_pattern, fold_case
+from fanfare.functions.text import containing, fold_case
 from fanfare.functions.times import floor_divide
 from fanfare.operators.ordered import position, scan
-from fanfare.operators.skew import lookup_join
+from fanfare.operators.skew import lookup_join, spread
 from fanfare.plans.lookups import customer_fields
 from fanfare.sources.storage import materialize
 
 PAGE_SIZE = 20
 SEARCHED_FIELDS = ("first_name", "last_name", "email")
-FILTERS_PER_SCAN = 128
+# With more, the generated code grows beyond what the JVM compiles.
+FILTERS_PER_SCAN = 24
 
 
 def filter_customers(
@@ -89,7 +90,7 @@ def answer_customer_searches(
 def _matching(customers: DataFrame, filters: Sequence[Row]) -> DataFrame:
     passed = (F.when(_matches(row.country, row.q), row.filter_id) for row in filters)
     return (
-        _with_folded(customers)
+        _with_folded(spread(customers))
         .select("customer_id", F.array(*passed).cast("array<string>").alias("passed"))
         .select("customer_id", F.explode_outer("passed").alias("filter_id"))
         .where(F.col("filter_id").isNotNull())
@@ -105,6 +106,7 @@ def _matches(country: str | None, q: str | None) -> Column:
     def in_any(names: Sequence[str], fragment: str | None) -> Column:
         if not fragment:
             return F.lit(True)
-        return reduce(or_, (contains_pattern(F.col(f"folded_{name}"), fragment) for name in names))
+        pattern = containing(fragment)
+        return reduce(or_, (F.like(f"folded_{name}", pattern) for name in names))
 
     return in_any(["country"], country) & in_any(SEARCHED_FIELDS, q)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from fanfare.functions.score import STANDARD_MODEL, ScoreModel, is_engagement, is_purchase
 from fanfare.functions.times import (
     MICROS_PER_SECOND,
-    floor_divide,
     instant,
     midnight,
     month_starts,
@@ -19,7 +18,8 @@ from fanfare.functions.times import (
     utc_day,
     utc_month,
 )
-from fanfare.operators.ordered import max_before, order_statistics, scan
+from fanfare.operators.ordered import max_before, scan
+from fanfare.operators.quantiles import exact_quantiles
 from fanfare.plans.currency import with_usd
 from fanfare.plans.revenue import total_usd
 from fanfare.plans.scores import customer_activity
@@ -135,30 +135,19 @@ def rolling_active_customers(
 def late_arrivals(activity: DataFrame, late_after: timedelta = timedelta(days=1)) -> DataFrame:
     """Per month and channel, the seconds that activity took to be loaded, with exact quantiles."""
     group = ["month", "channel"]
-    percents = {"median_delay": 50, "p95_delay": 95}
+    percents = {"median_delay": 50, "p95_delay": 95, "max_delay": 100}
     delays = activity.select(
         "order_id",
         utc_month(F.col("order_ts")).alias("month"),
         "channel",
         (F.unix_micros("created_at") - F.unix_micros("order_ts")).alias("delay"),
     )
-    places = {"longest": lambda size: size}
-    for name, percent in percents.items():
-        places[f"{name}_below"] = lambda size, p=percent: floor_divide((size - 1) * p, 100) + 1
-        places[f"{name}_above"] = lambda size, p=percent: floor_divide((size - 1) * p + 99, 100) + 1
-
-    def quantile(name: str, percent: int) -> Column:
-        below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
-        between = (F.col("size") - 1) * percent % 100 / 100
-        return ((below + (above - below) * between) / MICROS_PER_SECOND).alias(name)
-
-    late = F.count_if(F.col("delay") > to_micros(late_after)).alias("late")
-    return order_statistics(delays, group, "delay", "order_id", places, late).select(
+    is_late = F.col("delay") > to_micros(late_after)
+    return exact_quantiles(delays, group, "delay", "order_id", percents, late=is_late).select(
         *group,
         F.col("size").alias("activities"),
         "late",
-        *(quantile(name, percent) for name, percent in percents.items()),
-        (F.col("longest") / MICROS_PER_SECOND).alias("max_delay"),
+        *((F.col(name) / MICROS_PER_SECOND).alias(name) for name in percents),
     )
 
 

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fanfare.functions.text import null_if_empty
 from fanfare.functions.times import MICROS_PER_DAY, floor_divide, instant
 from fanfare.operators.ordered import running_sum, scan
 from fanfare.operators.skew import lookup_join, prefilter
@@ -20,6 +21,9 @@ MAX_RESULTS = 1000
 _SCOPE = ["scope_customer", "scope_type"]
 _ANY = ""
 _ENDLESS = 2**62
+# A day is busy in a scope if it holds a hundredth of a full answer.
+_BUSY_SHARE = 100
+_MAX_DROPPED_DAYS = 100_000
 
 
 def filter_orders(
@@ -61,7 +65,8 @@ def answer_order_searches(
         F.coalesce(F.unix_micros("from_ts"), F.lit(-_ENDLESS)).alias("earliest"),
         F.coalesce(F.unix_micros("to_ts"), F.lit(_ENDLESS)).alias("time"),
     ).where(F.col("earliest") <= F.col("time"))
-    timeline = materialize(_rows_in_scope(activity, requests, limit).unionByName(requests, True))
+    candidates = _without_unreachable_days(_rows_in_scope(activity, requests), requests, limit)
+    timeline = materialize(candidates.unionByName(requests, allowMissingColumns=True))
     is_row = F.col("order_id").isNotNull()
     numbered = materialize(
         scan(
@@ -88,34 +93,27 @@ def answer_order_searches(
     )
 
 
-def _rows_in_scope(activity: DataFrame, requests: DataFrame, limit: int) -> DataFrame:
+def _rows_in_scope(activity: DataFrame, requests: DataFrame) -> DataFrame:
     """The activity that searches may return, once for each scope in which they may return it."""
     rows = activity.select(
         "order_id",
         *ACTIVITY_CONTENT,
         F.unix_micros("order_ts").alias("time"),
         F.explode(F.array("activity_type", F.lit(_ANY))).alias("scope_type"),
-    )
-    for_anyone = F.col("scope_customer") == _ANY
-    of_customers = prefilter(
-        rows.withColumn("scope_customer", F.col("customer_id")).where(~for_anyone),
-        requests.where(~for_anyone).select(*_SCOPE),
-    )
-    dated = rows.withColumn("day", _day("time"))
-    # At most one row per type and calendar day.
-    days = F.broadcast(_days_needed(dated, requests.where(for_anyone), limit))
-    of_anyone = dated.join(days, ["scope_type", "day"], "left_semi").drop("day")
-    return of_customers.unionByName(of_anyone.withColumn("scope_customer", F.lit(_ANY)))
+    ).withColumn("scope_customer", F.explode(F.array(null_if_empty(F.col("customer_id")), F.lit(_ANY))))
+    return prefilter(rows.where(F.col("scope_customer").isNotNull()), requests.select(*_SCOPE))
 
 
-def _days_needed(dated: DataFrame, requests: DataFrame, limit: int) -> DataFrame:
-    """The days that can reach the answer of a search over all customers.
+def _without_unreachable_days(rows: DataFrame, requests: DataFrame, limit: int) -> DataFrame:
+    """Drop the busy days of a scope that no search gets to before it has `limit` newer matches.
 
-    Without this, one such search would have the whole table sorted.
+    Without this, one search over all customers would have the whole table sorted. Keeping a day
+    is always safe, so only the busiest ones are listed, which bounds the broadcast.
     """
-    periods = requests.select(
-        "scope_type", _day("earliest").alias("first"), _day("time").alias("last")
-    ).distinct()
+    cell = [*_SCOPE, "day"]
+    dated = rows.withColumn("day", _day("time"))
+    busy = materialize(dated.groupBy(*cell).count().where(F.col("count") * _BUSY_SHARE >= limit))
+    periods = requests.select(*_SCOPE, _day("earliest").alias("first"), _day("time").alias("last"))
     later_days = (
         Window.partitionBy(*periods.columns)
         .orderBy(F.desc("day"))
@@ -123,14 +121,15 @@ def _days_needed(dated: DataFrame, requests: DataFrame, limit: int) -> DataFrame
     )
     # The last day may lie partly outside the period, so its rows are not certain to match.
     certain = F.sum(F.when(F.col("day") < F.col("last"), F.col("count"))).over(later_days)
-    return (
-        periods.join(F.broadcast(dated.groupBy("scope_type", "day").count()), "scope_type")
-        .where(F.col("day").between(F.col("first"), F.col("last")))
+    reached = (
+        lookup_join(periods.distinct(), busy, _SCOPE, spread_by=F.struct("first", "last"))
+        .where("day BETWEEN first AND last")
         .withColumn("newer", F.coalesce(certain, F.lit(0)))
         .where(F.col("newer") < limit)
-        .select("scope_type", "day")
-        .distinct()
     )
+    unreachable = busy.join(reached.select(*cell).distinct(), cell, "left_anti")
+    busiest = unreachable.orderBy(F.desc("count")).limit(_MAX_DROPPED_DAYS)
+    return dated.join(F.broadcast(busiest), cell, "left_anti").drop("day")
 
 
 def _day(micros: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fanfare.functions import numbers
-from fanfare.functions.iso8601 import instant_from_fields, iso_fields
+from fanfare.functions.iso8601 import with_instant
 from fanfare.functions.score import ACTIVITY_TYPES, PURCHASE
 from fanfare.operators.projection import compute_once
 from fanfare.operators.skew import lookup_join, prefilter
@@ -60,9 +60,8 @@ def read_fields(orders: DataFrame) -> DataFrame:
     `instant` is the time. `items_read` and `amount_read` are the numbers as written, and
     `item_count` and `amount` as they would be stored, or null if they do not fit.
     """
-    parts = orders.withColumns(
+    parts = with_instant(orders, "instant", F.col("order_ts")).withColumns(
         {
-            "instant": iso_fields(F.col("order_ts")),
             "items_read": numbers.read_count(F.col("items")),
             "amount_read": numbers.read_amount(F.col("total_amount")),
         }
@@ -70,7 +69,7 @@ def read_fields(orders: DataFrame) -> DataFrame:
     count, amount = F.col("items_read"), F.col("amount_read")
     return compute_once(
         parts,
-        instant=instant_from_fields(F.col("instant")),
+        instant=F.col("instant"),
         items_read=count,
         amount_read=amount,
         item_count=numbers.to_int(count),

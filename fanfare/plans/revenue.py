@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fanfare.functions.score import USD_TYPE, is_engagement, is_purchase
-from fanfare.functions.times import floor_divide, utc_day, utc_month
-from fanfare.operators.ordered import order_statistics
+from fanfare.functions.times import utc_day, utc_month
+from fanfare.operators.quantiles import order_statistics
 from fanfare.operators.skew import lookup_join
 from fanfare.plans.currency import with_usd
 from fanfare.plans.scores import customer_activity
@@ -89,10 +89,7 @@ def rfm_grades(activity: DataFrame, rates: DataFrame, as_of: datetime) -> DataFr
         "monetary_grade": F.col("usd"),
     }
     values = buyers.withColumns(measures).unpivot("customer_id", list(measures), "grade", "value")
-    places = {
-        f"cut_{step}": lambda size, step=step: floor_divide(size * step + GRADES - 1, GRADES)
-        for step in range(1, GRADES)
-    }
+    places = {f"cut_{step}": f"(size * {step} + {GRADES - 1}) DIV {GRADES}" for step in range(1, GRADES)}
     grades = dict.fromkeys(measures, F.lit(1))
     for cuts in order_statistics(values, ["grade"], "value", "customer_id", places).collect():
         grades[cuts.grade] += sum((measures[cuts.grade] > cuts[p]).cast("int") for p in places)
@@ -109,10 +106,7 @@ def purchase_outliers(
         .where(usd > 0)
         .select("order_id", "customer_id", "usd")
     )
-    middle = {
-        "lower": lambda size: floor_divide(size + 1, 2),
-        "upper": lambda size: floor_divide(size + 2, 2),
-    }
+    middle = {"lower": "(size + 1) DIV 2", "upper": "(size + 2) DIV 2"}
     medians = order_statistics(purchases, ["customer_id"], "usd", "order_id", middle)
     twice_median = F.col("lower") + F.col("upper")
     median = twice_median.cast("double") / 2

@@ -22,7 +22,7 @@ from fanfare.sources.storage import materialize
 Fetch = Callable[[int, int], tuple[int, str | None]]
 
 FIRST_ERROR_STATUS = 400
-_PAGES_PER_RUN = 2**32
+_PAGES_PER_RUN = 2**31
 
 
 def classify_pages(responses: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -9,11 +10,16 @@ from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from fanfare.sources.tables import Table
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
@@ -27,6 +33,25 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+@contextmanager
+def stop_at_write(number: int) -> Iterator[None]:
+    """Crash the block at its `number`th write to a table, which must happen."""
+    write, count = Table._write, itertools.count(1)
+
+    def write_or_stop(*args: Any, **kwargs: Any) -> None:
+        if next(count) == number:
+            raise Stopped(f"stopped at write {number}")
+        write(*args, **kwargs)
+
+    with patch.object(Table, "_write", write_or_stop):
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped at write"):
+            yield
+
+
 def records(frame: DataFrame) -> list[dict[str, Any]]:
     """The rows as dictionaries, with times that know their zone."""
     return frame.toArrow().to_pylist()
