@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
@@ -96,7 +97,7 @@ class Catalog:
         spark, schema = self.warehouse.spark, f"{self.prefix}{layer}"
         location = f"{self.warehouse.root}/{layer}"
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_quoted(location)}")
-        found = spark.catalog.getDatabase(schema).locationUri
+        found = unquote(spark.catalog.getDatabase(schema).locationUri)
         if storage.qualified(spark, found) != location:
             raise ValueError(f"the schema {schema} belongs to {found}; choose another prefix")
 

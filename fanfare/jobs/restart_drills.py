@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fanfare.functions.phones import PhonePlans
 from fanfare.jobs import customer_load, order_load
 from fanfare.jobs.warehouse import Warehouse
+from fanfare.sources.storage import materialize
 
 
 def customer_load_drill(
@@ -65,9 +66,9 @@ def _three_attempts(
     attempt: Callable[[Warehouse, datetime | None], DataFrame],
     stop_at: datetime,
 ) -> DataFrame:
-    # A DataFrame keeps the files that it listed, so later attempts do not show in earlier totals.
-    totals = [
-        attempt(Warehouse(spark, root), before).select(F.lit(number).alias("attempt"), "*")
-        for number, before in enumerate((stop_at, None, None), start=1)
-    ]
+    totals = []
+    for number, before in enumerate((stop_at, None, None), start=1):
+        # Taken now, before the next attempt changes the tables.
+        measured = materialize(attempt(Warehouse(spark, root), before))
+        totals.append(measured.select(F.lit(number).alias("attempt"), "*"))
     return reduce(DataFrame.union, totals)

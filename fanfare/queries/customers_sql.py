@@ -5,6 +5,7 @@ from fanfare.queries.shared_sql import (
     CLEANED,
     CUSTOMER_STATES,
     FEED_RECORDS,
+    cleaned,
     customer_states,
     with_phones,
 )
@@ -89,6 +90,24 @@ UPSERT_CUSTOMERS = _merged(CUSTOMER_STATES)
 
 LOAD_CUSTOMERS = _merged(customer_states(_users(LANDED_PAGES)))
 
+CUSTOMER_REJECT_LOG = f"""
+    WITH users AS {_users(LANDED_PAGES)}, clean AS {cleaned("users")}, problems AS (
+        SELECT turn, 'missing_customer_id' AS reason FROM users WHERE id IS NULL
+        UNION ALL
+        SELECT turn, 'invalid_dob' FROM clean WHERE dob IS NULL AND raw.birth_date IS NOT NULL
+        UNION ALL
+        SELECT max(turn), 'duplicate_email' FROM clean
+        WHERE customer_id IN (SELECT customer_id FROM ({LOAD_CUSTOMERS}) WHERE email IS NULL)
+        GROUP BY customer_id HAVING arg_max_null(email, turn) IS NOT NULL
+    )
+    SELECT page_id, position, reason, 'customers_json' AS context, 'user-' || id AS natural_key,
+           to_json(struct_pack({", ".join(_PATHS)}))::VARCHAR AS payload, ingested_at AS rejected_at
+    FROM problems JOIN users USING (turn)
+    UNION ALL
+    SELECT page_id, NULL, 'malformed_document', 'customers_json', NULL, payload, ingested_at
+    FROM {LANDED_PAGES} WHERE kind = 'malformed'
+"""
+
 _CHANGED = ", ".join(
     f"if(now.{name} IS DISTINCT FROM before.{name}, '{name}', NULL)"
     for name in sorted(ATTRIBUTES.split(", "))
