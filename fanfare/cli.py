@@ -13,7 +13,15 @@ from fanfare.functions.score import ScoreModel
 from fanfare.jobs import customer_load, end_to_end, order_load
 from fanfare.jobs.catalog import Catalog
 from fanfare.jobs.warehouse import Warehouse
-from fanfare.plans import customer_search, fanbase, lookups, order_search, rejects, scores
+from fanfare.plans import (
+    customer_search,
+    fanbase,
+    integrity,
+    lookups,
+    order_search,
+    rejects,
+    scores,
+)
 from fanfare.plans.world_phones import WORLD_PLANS
 from fanfare.queries import index
 from fanfare.session import build_session
@@ -46,7 +54,9 @@ def set_up(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def load_customers(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the paged customer feed, and show how each run ended."""
-    return customer_load.load_customers(_open(spark, args), _pages(spark, args), _plans(spark, args))
+    return customer_load.load_customers(
+        _open(spark, args), _pages(spark, args), _plans(spark, args)
+    )
 
 
 def load_orders(spark: SparkSession, args: Namespace) -> None:
@@ -67,10 +77,24 @@ def run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     return end_to_end.run_all(spark, args.warehouse, *feeds, **options).orderBy("rank")
 
 
+def audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Check the core tables against their keys and the loaders' rules."""
+    return integrity.audit(*_open(spark, args).core)
+
+
+def list_superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of old table versions, which a cleanup job may delete."""
+    warehouse = _open(spark, args)
+    for folder in (*warehouse.customer_table.superseded(), *warehouse.rate_table.superseded()):
+        print(folder)
+
+
 def list_customers(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show a page of customers."""
     customers = _open(spark, args).customers
-    return customer_search.find_customers(customers, args.page, args.page_size, args.country, args.q)
+    return customer_search.find_customers(
+        customers, args.page, args.page_size, args.country, args.q
+    )
 
 
 def show_profile(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -90,13 +114,17 @@ def top_countries(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the countries with the strongest fanbase."""
     model = _model(args)
     scored = scores.score_customers(*_open(spark, args).core, args.as_of or _now(), model)
-    return fanbase.top_countries(fanbase.fanbase_by_country(scored, model), args.top, args.skip_empty)
+    return fanbase.top_countries(
+        fanbase.fanbase_by_country(scored, model), args.top, args.skip_empty
+    )
 
 
 def list_orders(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the newest 1,000 matching activities."""
     filters = args.customer_id, args.from_ts, args.to_ts, args.activity_type
-    return order_search.latest_orders(order_search.filter_orders(_open(spark, args).activity, *filters))
+    return order_search.latest_orders(
+        order_search.filter_orders(_open(spark, args).activity, *filters)
+    )
 
 
 def run_sql(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -114,7 +142,9 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="fanfare", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Command, *options: Callable[[ArgumentParser], None]) -> ArgumentParser:
+    def add(
+        name: str, command: Command, *options: Callable[[ArgumentParser], None]
+    ) -> ArgumentParser:
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
         sub.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -128,7 +158,17 @@ def _parser() -> ArgumentParser:
     add("load-customers", load_customers, _warehouse_option, _page_options)
     add("load-orders", load_orders, _warehouse_option, _file_options)
     add("replay-rejects", replay_rejects, _warehouse_option)
-    add("run", run_all, _warehouse_option, _page_options, _file_options, _score_options, _prefix_option)
+    add(
+        "run",
+        run_all,
+        _warehouse_option,
+        _page_options,
+        _file_options,
+        _score_options,
+        _prefix_option,
+    )
+    add("audit", audit, _warehouse_option)
+    add("superseded", list_superseded, _warehouse_option)
 
     sub = add("customers", list_customers, _warehouse_option)
     sub.add_argument("--page", type=int, default=1)
@@ -209,7 +249,9 @@ def _files(spark: SparkSession, args: Namespace) -> str | DataFrame:
 
 def _plans(spark: SparkSession, args: Namespace) -> PhonePlans:
     if args.phone_plans:
-        return PhonePlans.from_table(spark.read.schema(schemas.PHONE_PLANS).parquet(args.phone_plans))
+        return PhonePlans.from_table(
+            spark.read.schema(schemas.PHONE_PLANS).parquet(args.phone_plans)
+        )
     return WORLD_PLANS
 
 

@@ -49,7 +49,8 @@ _NUMBERS = {
 # Week 1 is the one that holds 4 January.
 _DATE = """CASE
     WHEN {month} > 0 THEN date_add(make_date({year}, {month}, 1), {day} - 1)
-    WHEN {week} > 0 THEN date_add(trunc(make_date({year}, 1, 4), 'week'), {week} * 7 + {weekday} - 8)
+    WHEN {week} > 0
+    THEN date_add(trunc(make_date({year}, 1, 4), 'week'), {week} * 7 + {weekday} - 8)
     ELSE date_add(make_date({year}, 1, 1), {year_day} - 1) END"""
 _DATE_EXISTS = "day(_date) = {day} OR weekofyear(_date) = {week} OR dayofyear(_date) = {year_day}"
 _CLOCK = """({hour} * 3600 + {minute} * 60 + {second}) * 1000000L

@@ -169,4 +169,5 @@ def _divide_half_up(numerator: str, denominator: str) -> str:
 
 
 def _scaled(units: str, precision: int, scale: int) -> str:
-    return f"CAST(CAST({units} AS DECIMAL({precision},0)) * 1E-{scale}BD AS DECIMAL({precision},{scale}))"
+    whole = f"CAST({units} AS DECIMAL({precision},0))"
+    return f"CAST({whole} * 1E-{scale}BD AS DECIMAL({precision},{scale}))"

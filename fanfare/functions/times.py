@@ -33,7 +33,11 @@ def month_starts(first: date, last: date) -> list[date]:
 
 
 def instant(value: datetime) -> Column:
-    return F.timestamp_micros(F.lit(to_micros(value)))
+    return from_micros(to_micros(value))
+
+
+def from_micros(micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(micros).cast("long"))
 
 
 def shifted(timestamp: Column, duration: timedelta) -> Column:

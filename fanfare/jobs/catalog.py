@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from fanfare.functions.score import STANDARD_MODEL, ScoreModel
 from fanfare.functions.times import to_micros
 from fanfare.jobs.warehouse import Warehouse
-from fanfare.plans.currency import USD_SQL
+from fanfare.plans.currency import USD_SQL, are_few
 from fanfare.plans.scores import IDENTITY
 from fanfare.sources import storage
 from fanfare.sources.tables import AppendTable, SnapshotTable
@@ -68,7 +68,10 @@ class Catalog:
                     LOCATION {_quoted(table.location)}"""
             )
         self.refresh()
-        views = {SCORE_VIEW: self._score_query(as_of, model), FANBASE_VIEW: self._fanbase_query(model)}
+        views = {
+            SCORE_VIEW: self._score_query(as_of, model),
+            FANBASE_VIEW: self._fanbase_query(model),
+        }
         for view, query in views.items():
             spark.sql(f"CREATE OR REPLACE VIEW {self.name('mart', view)} AS {query}")
 
@@ -103,11 +106,12 @@ class Catalog:
 
     def _score_query(self, as_of: datetime | None, model: ScoreModel) -> str:
         micros = "unix_micros(current_timestamp())" if as_of is None else to_micros(as_of)
+        hint = "/*+ BROADCAST(rates) */" if are_few(self.warehouse.rates) else ""
         return f"""
             WITH priced AS (
-                SELECT *, {USD_SQL} AS usd
+                SELECT {hint} *, {USD_SQL} AS usd
                 FROM {self.name("core", "order_activity")}
-                LEFT JOIN {self.name("core", "currency_rates")} ON currency = currency_code
+                LEFT JOIN {self.name("core", "currency_rates")} rates ON currency = currency_code
                 WHERE order_ts <= timestamp_micros({micros})
             ), measures AS (
                 SELECT customer_id, {_select_list(model.measures(micros))} FROM priced GROUP BY ALL

@@ -41,7 +41,9 @@ def land_pages(warehouse: Warehouse, source: PagedService | DataFrame) -> DataFr
     """
     responses = source.responses(warehouse.spark) if isinstance(source, PagedService) else source
     pages = landing.first_responses(responses)
-    warehouse.landed_pages.land(responses.join(landing.pages_to_land(pages), "page_id"))
+    table = warehouse.landed_pages
+    new = landing.pages_to_land(pages).join(table.known(pages), table.key, "left_anti")
+    table.append(responses.join(new.drop(*table.key), "page_id"))
     runs = landing.run_outcomes(pages)
     failed, latest = runs.where("run_status = 'failed'").agg(F.count("*"), F.max("run_id")).first()
     if failed:
@@ -49,7 +51,9 @@ def land_pages(warehouse: Warehouse, source: PagedService | DataFrame) -> DataFr
     return runs
 
 
-def load_landed_pages(warehouse: Warehouse, plans: PhonePlans, before: datetime | None = None) -> None:
+def load_landed_pages(
+    warehouse: Warehouse, plans: PhonePlans, before: datetime | None = None
+) -> None:
     """Apply the pages that are landed but not loaded, or only those ingested `before` a time."""
     pages = warehouse.landed_pages.pending(before)
     if pages is not None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanfare.functions.times import instant, utc_day
+from fanfare.operators.skew import prefilter
 from fanfare.sources.tables import AppendTable
 
 
@@ -18,25 +19,35 @@ class LandingTable:
         self.key = [column.split()[0] for column in key.split(",")]
         schema = f"ingested_at TIMESTAMP, payload STRING, {key}, {details}, ingest_day DATE"
         self.table = AppendTable(spark, path, schema, partition_by=("ingest_day",))
-        self._loaded = AppendTable(spark, f"{path}_loaded", key)
+        self._loaded = AppendTable(spark, f"{path}_loaded", f"{key}, ingest_day DATE")
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def land(self, payloads: DataFrame) -> None:
-        dated = payloads.withColumn("ingest_day", utc_day(F.col("ingested_at")))
-        self.table.append_new(dated, self.key)
+    def known(self, offered: DataFrame) -> DataFrame:
+        """The landed keys, or at least those that occur in `offered`."""
+        landed = self.read().select(*self.key)
+        return landed if self.table.is_unwritten() else prefilter(landed, offered.select(*self.key))
+
+    def append(self, payloads: DataFrame) -> None:
+        self.table.append(payloads.withColumn("ingest_day", utc_day(F.col("ingested_at"))))
 
     def pending(self, before: datetime | None = None) -> DataFrame | None:
-        """What is landed but not yet loaded, or None if that is nothing.
+        """What is landed but not yet loaded, or None if all of it is.
 
-        The keys alone show on which day the backlog starts, so older payloads are never read.
+        Row counts show on which day the backlog starts, so nothing older is read or shuffled.
         """
-        waiting = self.read().join(self._loaded.read(), self.key, "left_anti")
-        if before is not None:
-            waiting = waiting.where(F.col("ingested_at") < instant(before))
-        first_day = waiting.agg(F.min("ingest_day")).first()[0]
-        return None if first_day is None else waiting.where(F.col("ingest_day") >= first_day)
+        landed, loaded = self.read(), self._loaded.read()
+        balance = landed.selectExpr("ingest_day", "1 AS n").union(
+            loaded.selectExpr("ingest_day", "-1")
+        )
+        backlog = balance.groupBy("ingest_day").agg(F.sum("n").alias("n")).where("n > 0")
+        start = backlog.orderBy("ingest_day").first()
+        if start is None:
+            return None
+        is_recent = F.col("ingest_day") >= start.ingest_day
+        waiting = landed.where(is_recent).join(loaded.where(is_recent), self.key, "left_anti")
+        return waiting if before is None else waiting.where(F.col("ingested_at") < instant(before))
 
     def mark_loaded(self, payloads: DataFrame) -> None:
-        self._loaded.append(payloads.select(*self.key).hint("rebalance"))
+        self._loaded.append(payloads.select(*self.key, "ingest_day").hint("rebalance"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fanfare.operators.skew import prefilter
 from fanfare.sources.tables import AppendTable
 
 REJECTS = """
@@ -28,7 +29,8 @@ class RejectTable:
         last_id = 0
         if not self.table.is_unwritten():
             last_id = self.read().agg(F.max("id")).first()[0] or 0
-            logged = self.read(context).select(_identity())
+            nearby = prefilter(self.read(context), rejects.select("delivery_id"))
+            logged = nearby.select(_identity())
             rejects = rejects.select("*", _identity()).join(logged, "identity", "left_anti")
         # Unique without a global order, at the price of gaps. A hash would collide at scale.
         new_id = F.monotonically_increasing_id() + last_id + 1

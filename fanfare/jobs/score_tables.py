@@ -5,16 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanfare.functions.score import STANDARD_MODEL, ScoreModel
 from fanfare.functions.times import instant, midnight, next_midnight
-from fanfare.plans import score_history
+from fanfare.plans.score_history import (
+    ADDITIVE,
+    add_up,
+    measure_changes,
+    score_accumulated,
+    score_snapshots,
+)
 from fanfare.plans.scores import HEADLINE
 from fanfare.sources.tables import BatchTable, PartitionTable, SnapshotTable
 
-_ADDITIVE = ", ".join(f"{name} {data_type}" for name, data_type in score_history.ADDITIVE.items())
+_ADDITIVE = ", ".join(f"{name} {data_type}" for name, data_type in ADDITIVE.items())
 _MEASURES = f"customer_id STRING, last_activity TIMESTAMP, {_ADDITIVE}"
 _SCORES = f"customer_id STRING, recency_days INT, {_ADDITIVE}, fan_score DECIMAL(5,2)"
 
@@ -33,7 +39,7 @@ class ScoreHistory:
         self, customers: DataFrame, activity: DataFrame, rates: DataFrame, days: Sequence[date]
     ) -> None:
         """Compute the snapshots of `days` in one pass. The other snapshots stay as they are."""
-        snapshots = score_history.score_snapshots(customers, activity, rates, days, self.model)
+        snapshots = score_snapshots(customers, activity, rates, days, self.model)
         self.table.replace_partitions(snapshots, days)
 
 
@@ -46,7 +52,9 @@ class DailyScoreRefresh:
     which it was taken in; after a change of rates, start again in a new folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, model: ScoreModel = STANDARD_MODEL) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, model: ScoreModel = STANDARD_MODEL
+    ) -> None:
         self.model = model
         self.history = ScoreHistory(spark, f"{folder}/scores", model)
         self._changes = BatchTable(spark, f"{folder}/changes", f"due DATE, {_MEASURES}")
@@ -69,19 +77,16 @@ class DailyScoreRefresh:
 
         # What a late row should have changed on earlier days falls due today.
         due = F.greatest(next_midnight(F.col("effective_at")), F.lit(day)).alias("due")
-        filed = _add_up(score_history.measure_changes(new, rates, self.model), due, "customer_id")
+        filed = add_up(measure_changes(new, rates, self.model), due, "customer_id")
         self._changes.add(run, filed.sortWithinPartitions("due"))
 
         todays = self._changes.read().where(is_due).drop("due")
-        totals = _add_up(self._measures.read(before=run).unionByName(todays), "customer_id")
+        totals = add_up(self._measures.read(before=run).unionByName(todays), "customer_id")
         self._measures.replace(totals, run)
 
-        known = customers.where(F.col("created_at") <= now).select("customer_id", now.alias("as_of"))
+        known = customers.where(F.col("created_at") <= now).select(
+            "customer_id", now.alias("as_of")
+        )
         measured = known.join(self._measures.read(), "customer_id", "left")
-        scores = score_history.score_accumulated(measured, "as_of", self.model)
+        scores = score_accumulated(measured, "as_of", self.model)
         self.history.table.replace_partitions(scores.withColumn("score_date", F.lit(day)), [day])
-
-
-def _add_up(changes: DataFrame, *by: Column | str) -> DataFrame:
-    totals = score_history.combined_measures()
-    return changes.groupBy(*by).agg(*(total.alias(name) for name, total in totals.items()))

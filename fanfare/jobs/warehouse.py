@@ -39,7 +39,9 @@ class Warehouse:
             f"{schemas.ACTIVITY}, order_month DATE",
             partition_by=("order_month",),
         )
-        self.rate_table = SnapshotTable(spark, f"{root}/core/currency_rates", schemas.CURRENCY_RATES)
+        self.rate_table = SnapshotTable(
+            spark, f"{root}/core/currency_rates", schemas.CURRENCY_RATES
+        )
         self.rejects = RejectTable(spark, f"{root}/core/load_rejects")
 
     @property

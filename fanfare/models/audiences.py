@@ -9,7 +9,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fanfare.functions.score import ACTIVITY_TYPES, STANDARD_MODEL, ScoreModel, as_columns, is_purchase
+from fanfare.functions.score import (
+    ACTIVITY_TYPES,
+    STANDARD_MODEL,
+    ScoreModel,
+    as_columns,
+    is_purchase,
+)
 from fanfare.functions.times import to_micros
 from fanfare.operators.neighbours import nearest_neighbours
 from fanfare.plans.currency import with_usd
@@ -18,6 +24,10 @@ from fanfare.sources.storage import materialize
 
 COMPONENTS = ("recency_score", "freq_score", "monetary_score", "engage_score")
 
+# Up to this many customers, only identical points are merged before clustering.
+_MAX_EXACT_POINTS = 100_000
+_CLUSTERING_ATTEMPTS = 5
+
 
 def segment_customers(
     activity: DataFrame,
@@ -31,15 +41,14 @@ def segment_customers(
     scored = with_scores(activity_measures(activity, rates, as_of, model), as_of, model)
     points = materialize(scored.select("customer_id", *COMPONENTS))
     coordinates = [F.col(name).cast("double") for name in COMPONENTS]
-    centres = [[0.0] * len(COMPONENTS)]
-    if not points.isEmpty():
-        features = points.select(array_to_vector(F.array(*coordinates)).alias("features"))
-        fitted = KMeans(k=segments, seed=seed, tol=2e-3, maxIter=200).fit(features)
-        sizes = fitted.summary.clusterSizes
-        centres = sorted(c.tolist() for c, size in zip(fitted.clusterCenters(), sizes) if size)
-    distances = F.array(*(sum((x - c) ** 2 for x, c in zip(coordinates, centre)) for centre in centres))
+    centres = _learn_centres(points, segments, seed) or [[0.0] * len(COMPONENTS)]
+    distances = F.array(
+        *(sum((x - c) ** 2 for x, c in zip(coordinates, centre)) for centre in centres)
+    )
     nearest = F.array_position(distances, F.array_min(distances)).cast("int") - 1
-    return points.withColumn("segment", nearest).withColumn("centre", F.lit(centres)[F.col("segment")])
+    return points.withColumn("segment", nearest).withColumn(
+        "centre", F.lit(centres)[F.col("segment")]
+    )
 
 
 def fan_lookalikes(
@@ -57,8 +66,39 @@ def fan_lookalikes(
     measures = (
         with_usd(customer_activity(activity, as_of), rates)
         .groupBy(F.col("customer_id").alias("id"))
-        .agg(F.array(*map(F.log1p, lifetime)).alias("point"), *as_columns(model.measures(to_micros(as_of))))
+        .agg(
+            F.array(*map(F.log1p, lifetime)).alias("point"),
+            *as_columns(model.measures(to_micros(as_of))),
+        )
     )
     points = materialize(with_scores(measures, as_of, model).select("id", "point", "fan_score"))
     pairs = nearest_neighbours(points.where(model.is_fan()), points.where(~model.is_fan()), per_fan)
     return pairs.selectExpr("id AS fan_id", "rank", "neighbour AS customer_id", "distance")
+
+
+def _learn_centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
+    """The centres of k-means segments, none of which is empty.
+
+    Many customers are first merged into weighted cells a hundredth wide. There can be only about a
+    million of those, so the iterations cost the same however many customers there are.
+    """
+    digits = 6 if points.count() <= _MAX_EXACT_POINTS else 2
+    mean = F.array(*(F.avg(F.col(name).cast("double")) for name in COMPONENTS))
+    cells = materialize(
+        points.groupBy(*(F.round(name, digits).alias(f"{name}_cell") for name in COMPONENTS)).agg(
+            mean.alias("mean"), F.count("*").alias("customers")
+        )
+    )
+    if len(few := cells.select("mean").head(segments + 1)) <= segments:
+        return sorted(row.mean for row in few)
+    features = cells.withColumn("features", array_to_vector("mean"))
+    for attempt in range(_CLUSTERING_ATTEMPTS):
+        k_means = KMeans(
+            k=segments, seed=seed + attempt, tol=2e-3, maxIter=200, weightCol="customers"
+        )
+        fitted = k_means.fit(features)
+        sizes = fitted.summary.clusterSizes
+        centres = [centre.tolist() for centre, size in zip(fitted.clusterCenters(), sizes) if size]
+        if len(centres) == segments:
+            break
+    return sorted(centres)

@@ -58,23 +58,30 @@ class MatchModel:
 
 def latest_accounts(customers: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Each account as last described, with `seen_at`. Shared emails stay: they are evidence."""
-    stored = customers.select("customer_id", *CUSTOMER_ATTRIBUTES, F.col("updated_at").alias("seen_at"))
+    stored = customers.select(
+        "customer_id", *CUSTOMER_ATTRIBUTES, F.col("updated_at").alias("seen_at")
+    )
     records = cleaned.withColumn("seen_at", F.col("arrival.ingested_at")).drop("raw")
     latest = F.max_by(F.struct(*CUSTOMER_ATTRIBUTES, "seen_at"), F.struct("arrival"))
     states = stored.unionByName(records, allowMissingColumns=True)
-    return states.groupBy("customer_id").agg(latest.alias("latest")).select("customer_id", "latest.*")
+    return (
+        states.groupBy("customer_id").agg(latest.alias("latest")).select("customer_id", "latest.*")
+    )
 
 
 def match_probabilities(accounts: DataFrame) -> DataFrame:
     """The `probability` that accounts `a` and `b` are one person, for every pair worth weighing."""
     count = accounts.count()
     profiles = materialize(_profiles(accounts, count))
-    blocks = (F.struct(F.lit(f).alias("field"), F.col("fields")[f].alias("value")) for f in _IDENTIFIERS)
+    blocks = (
+        F.struct(F.lit(f).alias("field"), F.col("fields")[f].alias("value")) for f in _IDENTIFIERS
+    )
     members = profiles.withColumn("block", F.explode(F.array(*blocks))).where(
         F.col("block.value").isNotNull() & F.col("text").isNotNull()
     )
     pairs = materialize(_compare(similar_pairs(members)).distinct())
-    model = _fit(pairs, _level_rates(_compare(_random_pairs(profiles, count)), F.lit(1.0))[0], count)
+    by_chance, _ = _level_rates(_compare(_random_pairs(profiles, count)), F.lit(1.0))
+    model = _fit(pairs, by_chance, count)
     return pairs.select("a", "b", model.probability().alias("probability"))
 
 
@@ -88,15 +95,15 @@ def master_records(accounts: DataFrame, threshold: float = 0.9) -> DataFrame:
     pairs = match_probabilities(accounts)
     grouped = materialize(group_accounts(accounts, pairs.where(F.col("probability") >= threshold)))
 
-    def latest(value: Column, is_known: Column) -> Column:
-        return F.max_by(value, F.struct(is_known, "seen_at", "customer_id"))
+    def latest(*names: str) -> Column:
+        is_known = F.concat_ws("", *(F.col(name).cast("string") for name in names)) != ""
+        return F.max_by(F.struct(*names), F.struct(is_known, "seen_at", "customer_id"))
 
-    address = latest(F.struct(*_ADDRESS), F.concat_ws("", *_ADDRESS) != "")
-    merged = {
-        name: address[name] if name in _ADDRESS else latest(F.col(name), F.col(name).cast("string") != "")
-        for name in CUSTOMER_ATTRIBUTES
-    }
-    masters = grouped.groupBy("group_id").agg(*(value.alias(name) for name, value in merged.items()))
+    merged = {name: latest(name)[name] for name in CUSTOMER_ATTRIBUTES}
+    merged |= {name: latest(*_ADDRESS)[name] for name in _ADDRESS}
+    masters = grouped.groupBy("group_id").agg(
+        *(value.alias(name) for name, value in merged.items())
+    )
     best = (
         pairs.select(F.explode(F.array("a", "b")).alias("customer_id"), "probability")
         .groupBy("customer_id")
@@ -117,7 +124,7 @@ def master_records(accounts: DataFrame, threshold: float = 0.9) -> DataFrame:
 
 
 def _profiles(accounts: DataFrame, count: int) -> DataFrame:
-    """Each account's comparable `fields`, and the `shares` of other accounts with the same values."""
+    """Each account's comparable `fields`, and the `shares` of other accounts with its values."""
     texts = {name: F.col(name).cast("string") for name in _FIELDS}
     texts["address"] = F.concat("city", F.lit(" "), "postcode")
     comparable = accounts.select(
@@ -128,12 +135,14 @@ def _profiles(accounts: DataFrame, count: int) -> DataFrame:
     values = comparable.unpivot("id", list(_FIELDS), "field", "value").dropna()
     repeated = values.groupBy("field", "value").count().where("count > 1")
     share = (F.col("count") - 1) / max(count - 1, 1)
+    by_field = (F.max(F.when(F.col("field") == name, share)).alias(name) for name in _FIELDS)
     shares = (
         lookup_join(values, repeated, ["field", "value"], spread_by="id")
         .groupBy("id")
-        .agg(F.struct(*(F.max(F.when(F.col("field") == f, share)).alias(f) for f in _FIELDS)).alias("shares"))
+        .agg(F.struct(*by_field).alias("shares"))
     )
-    return comparable.select("id", "text", F.struct(*_FIELDS).alias("fields")).join(shares, "id", "left")
+    profiles = comparable.select("id", "text", F.struct(*_FIELDS).alias("fields"))
+    return profiles.join(shares, "id", "left")
 
 
 def _random_pairs(profiles: DataFrame, count: int) -> DataFrame:

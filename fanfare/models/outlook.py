@@ -40,7 +40,7 @@ _MAX_LOG_USD = 40.0
 
 
 def lapse_risk(activity: DataFrame, rates: DataFrame, cutoff: datetime) -> DataFrame:
-    """For customers active in the last 90 days: the `risk` of going silent, and if they `lapsed`."""
+    """Each recently active customer's `risk` of going silent, and whether they `lapsed`."""
     active = _histories(activity, rates, cutoff).where("is_active")
     risk = fit_probability(active.where("periods_ago > 0"), _INPUTS, F.col("later_activities") == 0)
     return (
@@ -78,9 +78,8 @@ def learned_score_weights(
 ) -> DataFrame:
     """The weights with which the score's components best predict a purchase, worth 100 points."""
     scored = with_scores(activity_measures(activity, rates, cutoff, model), cutoff, model)
-    examples = scored.join(_what_followed(activity, rates, cutoff), "customer_id", "left").withColumn(
-        "target", F.when(F.col("purchases") > 0, 100.0).otherwise(0.0)
-    )
+    followed = scored.join(_what_followed(activity, rates, cutoff), "customer_id", "left")
+    examples = followed.withColumn("target", F.when(F.col("purchases") > 0, 100.0).otherwise(0.0))
     learned, count = least_squares(examples, list(model.weights), "target")
     terms = (
         F.struct(
@@ -100,7 +99,10 @@ def _what_followed(activity: DataFrame, rates: DataFrame, cutoff: datetime) -> D
     return (
         with_usd(later, rates)
         .groupBy("customer_id")
-        .agg(F.count_if(is_purchase()).alias("purchases"), total_usd(F.when(is_purchase(), F.col("usd"))))
+        .agg(
+            F.count_if(is_purchase()).alias("purchases"),
+            total_usd(F.when(is_purchase(), F.col("usd"))),
+        )
     )
 
 
@@ -132,6 +134,7 @@ def _histories(activity: DataFrame, rates: DataFrame, cutoff: datetime) -> DataF
         return F.when(known, F.col(name) - F.col("periods_ago") * (_PERIOD_DAYS * MICROS_PER_DAY))
 
     silence, purchases = F.min(micros_since("newest")), total("purchases", known)
+    mean_log_usd = total("log_usd", known) / F.greatest(purchases, F.lit(1)) / 1000
     histories = periods.groupBy("customer_id", "periods_ago").agg(
         *(
             F.log1p(total(measure, back.between(0, count - 1))).alias(f"{measure}_{count}")
@@ -143,7 +146,7 @@ def _histories(activity: DataFrame, rates: DataFrame, cutoff: datetime) -> DataF
         F.log1p(silence / MICROS_PER_DAY).alias("log_silence"),
         F.log1p(F.max(micros_since("oldest")) / MICROS_PER_DAY).alias("log_tenure"),
         F.signum(purchases).alias("has_bought"),
-        (total("log_usd", known) / F.greatest(purchases, F.lit(1)) / 1000).alias("typical_purchase"),
+        mean_log_usd.alias("typical_purchase"),
         (silence <= to_micros(HORIZON)).alias("is_active"),
         total("activities", later).alias("later_activities"),
         total("usd", later).cast("double").alias("later_usd"),

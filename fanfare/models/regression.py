@@ -18,14 +18,18 @@ _PENALTY = 1e-3
 _WEIGHT_DIGITS = 6
 
 
-def least_squares(examples: DataFrame, inputs: Sequence[str], target: str) -> tuple[list[float], int]:
+def least_squares(
+    examples: DataFrame, inputs: Sequence[str], target: str
+) -> tuple[list[float], int]:
     """The weights of the inputs, then the intercept, with the least squared error; and the count.
 
     One pass adds up the normal equations. Where they have many solutions, this is the smallest.
     """
     terms = [F.col(name).cast("double") for name in inputs] + [F.lit(1.0), F.col(target)]
     cells = list(combinations_with_replacement(range(len(terms)), 2))
-    count, *sums = examples.agg(F.count("*"), *(F.sum(terms[i] * terms[j]) for i, j in cells)).first()
+    count, *sums = examples.agg(
+        F.count("*"), *(F.sum(terms[i] * terms[j]) for i, j in cells)
+    ).first()
     products = np.zeros((len(terms), len(terms)))
     for (i, j), total in zip(cells, sums):
         products[i, j] = products[j, i] = total or 0.0
@@ -53,5 +57,7 @@ def _fit(examples: DataFrame, inputs: Sequence[str], label: Column, family: str)
         label.cast("double").alias("label"),
     )
     model = GeneralizedLinearRegression(family=family, regParam=_PENALTY).fit(rows)
-    intercept, *weights = (round(float(w), _WEIGHT_DIGITS) for w in (model.intercept, *model.coefficients))
+    intercept, *weights = (
+        round(float(w), _WEIGHT_DIGITS) for w in (model.intercept, *model.coefficients)
+    )
     return sum((F.col(name) * weight for name, weight in zip(inputs, weights)), F.lit(intercept))

@@ -42,7 +42,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     for parents in reversed(passes):
         final = labels.toDF("component", "final")
         resolved = lookup_join(parents, final, "component", "left", spread_by="node")
-        labels = materialize(resolved.select("node", F.coalesce("final", "component").alias("component")))
+        labels = materialize(
+            resolved.select("node", F.coalesce("final", "component").alias("component"))
+        )
     return labels
 
 
@@ -64,7 +66,9 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not batches:
         return
     edges = pa.Table.from_batches(batches)
-    ends = pa.chunked_array(edges["a"].chunks + edges["b"].chunks).combine_chunks().dictionary_encode()
+    ends = (
+        pa.chunked_array(edges["a"].chunks + edges["b"].chunks).combine_chunks().dictionary_encode()
+    )
     indices = ends.indices.to_numpy()
     lots = np.empty(len(ends.dictionary), np.int64)
     lots[indices] = np.concatenate([edges["a_lot"], edges["b_lot"]])

@@ -36,7 +36,11 @@ _IN_CELL = "id STRING, point ARRAY<DOUBLE>, cell BIGINT"
 
 
 def nearest_neighbours(
-    queries: DataFrame, candidates: DataFrame, k: int, slack: float = 1.05, cell_size: int = CELL_SIZE
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    slack: float = 1.05,
+    cell_size: int = CELL_SIZE,
 ) -> DataFrame:
     """For each query `id`, the `k` nearest candidates: `neighbour`, `distance` and `rank`.
 
@@ -115,7 +119,7 @@ class _Boxes:
         return cls(depth, low, high)
 
     def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send queries to their nearest cell or, if they have a `radius`, to all others within it."""
+        """Send queries to their nearest cell or, given a `radius`, to all others within it."""
         for batch in batches:
             points = _matrix(batch["point"])
             rows, cell = np.arange(len(batch)), self._nearest(points)
@@ -149,11 +153,15 @@ def _search_cells(probes: DataFrame, cells: DataFrame, k: int, shards: int) -> D
     """The `k` nearest candidates of each probe in its cell. Busy cells are split on both sides."""
 
     def search_group(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        rows, columns, distances = _nearest(_matrix(queries["point"]), _matrix(candidates["point"]), k)
+        rows, columns, distances = _nearest(
+            _matrix(queries["point"]), _matrix(candidates["point"]), k
+        )
         names = {"id": queries["id"].take(rows), "neighbour": candidates["id"].take(columns)}
         return pa.table({**names, "distance": distances})
 
-    demand = F.broadcast(probes.groupBy("cell").agg(F.ceil(F.count("*") / _GROUP_SIZE).alias("parts")))
+    demand = F.broadcast(
+        probes.groupBy("cell").agg(F.ceil(F.count("*") / _GROUP_SIZE).alias("parts"))
+    )
     lot, parts, shard_count = F.xxhash64("id"), F.col("parts"), F.lit(shards).cast("long")
     asking = probes.join(demand, "cell").withColumns(
         {"part": F.pmod(lot, parts), "shard": F.explode(F.sequence(F.lit(0), shard_count - 1))}

@@ -121,7 +121,9 @@ def scan(
         name: measure.merge(measure.over(measure.value, window), far[name])
         for name, measure in measures.items()
     }
-    return rows.withColumns(results).drop("_point", "_slice", *(f"_far_{name}" for name in measures))
+    return rows.withColumns(results).drop(
+        "_point", "_slice", *(f"_far_{name}" for name in measures)
+    )
 
 
 def top_per_group(
@@ -148,7 +150,9 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _neighbour(value: Column, offset: Callable[..., Column], edge: Callable[..., Column]) -> Measure:
+def _neighbour(
+    value: Column, offset: Callable[..., Column], edge: Callable[..., Column]
+) -> Measure:
     # The struct tells a neighbour whose value is null from no neighbour at all.
     return Measure(
         F.struct(value.alias("value")),
@@ -170,8 +174,9 @@ def _cut_points(rows: DataFrame, group: Column, point: Column) -> dict[int, list
     """
     # A point without an order comes before all rows of its group.
     columns = F.xxhash64(group), F.to_json(F.struct(group)), F.to_json(point)
+    sample = sorted_sample(rows, *columns, order=point)
     cuts = {}
-    for (key, start), members in groupby(sorted_sample(rows, *columns, order=point), itemgetter(0, 1)):
+    for (key, start), members in groupby(sample, itemgetter(0, 1)):
         if inner := [row[2] for row in members][SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]:
             cuts[key] = [start, *inner]
     return cuts
@@ -196,5 +201,7 @@ def _summaries(sliced: DataFrame, bounds: Column, measures: Mapping[str, Measure
     index, order = F.col("_slice"), F.col("_point.order")
     slices = Window.partitionBy(F.get(bounds, index - 1)["group"]).orderBy(index)
     own = (m.summarise(m.value, order).alias(name) for name, m in measures.items())
-    far = (F.when(index > 0, m.over(F.col(n), slices)).alias(f"_far_{n}") for n, m in measures.items())
+    far = (
+        F.when(index > 0, m.over(F.col(n), slices)).alias(f"_far_{n}") for n, m in measures.items()
+    )
     return sliced.groupBy(index).agg(*own).select(index, *far)

@@ -47,7 +47,10 @@ def exact_quantiles(
     group = Window.partitionBy(*(f"cell.{name}" for name in by))
     histogram = (
         rows.groupBy("cell")
-        .agg(F.count("*").alias("n"), *(F.count_if(test).alias(name) for name, test in counts.items()))
+        .agg(
+            F.count("*").alias("n"),
+            *(F.count_if(test).alias(name) for name, test in counts.items()),
+        )
         .withColumns({name: F.sum(name).over(group) for name in counts})
         .withColumn("size", F.sum("n").over(group))
         .withColumn("before", F.sum("n").over(group.orderBy("cell.scale")) - F.col("n"))
@@ -65,11 +68,14 @@ def exact_quantiles(
     )
     narrow = rows.select("cell", value, F.hash(row_id).alias("tie_break"))
     inside = materialize(prefilter(narrow, wanted.select("cell")))
-    found = scan(inside, ["cell"], [value, "tie_break"], place=position()).join(wanted, ["cell", "place"])
+    numbered = scan(inside, ["cell"], [value, "tie_break"], place=position())
+    found = numbered.join(wanted, ["cell", "place"])
 
     def quantile(name: str, percent: int) -> Column:
         low, high = (f"{end}({value}) FILTER (WHERE percent = {percent})" for end in ("min", "max"))
         return F.expr(f"{low} + ({high} - {low}) * ((size - 1) * {percent} % 100 / 100) AS {name}")
 
     keys = (F.col(f"cell.{name}").alias(name) for name in by)
-    return found.groupBy(*keys, "size", *counts).agg(*(quantile(*entry) for entry in percents.items()))
+    return found.groupBy(*keys, "size", *counts).agg(
+        *(quantile(*entry) for entry in percents.items())
+    )

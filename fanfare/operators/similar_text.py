@@ -9,7 +9,7 @@ idea is that of Pass-Join (Li, Deng, Wang and Feng, 2011), with longer signature
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -72,25 +72,29 @@ def _close_texts(texts: DataFrame, max_bucket: int) -> DataFrame:
         filed, probes = _signatures(filed, _FILING_CUTS), _signatures(probes, _PROBING_CUTS)
         divisible = filed.where(F.length("rest") > MAX_EDITS).groupBy("signature").count()
         crowded = materialize(divisible.where(F.col("count") > max_bucket).select("signature"))
-        partners = filed.selectExpr("signature", "block", "text AS other")
         if crowded.isEmpty():
-            candidates.append(probes.join(partners, ["signature", "block"]))
+            candidates.append(_meet(probes, filed))
             break
-        sparse = [side.join(crowded, "signature", "left_anti") for side in (probes, partners)]
-        candidates.append(sparse[0].join(sparse[1], ["signature", "block"]))
-        filed, probes = (
-            materialize(side.join(crowded, "signature", "left_semi").distinct())
-            for side in (filed, probes)
-        )
+        split = partial(lookup_join, lookup=crowded, on="signature", spread_by="text")
+        candidates.append(_meet(split(probes, how="left_anti"), split(filed, how="left_anti")))
+        filed = materialize(split(filed, how="left_semi").distinct())
+        probes = materialize(split(probes, how="left_semi").distinct())
     return (
         reduce(DataFrame.unionByName, candidates)
         .where((F.length("text") > F.length("other")) | (F.col("text") > F.col("other")))
-        .select("block", "text", "other", F.levenshtein("text", "other", MAX_EDITS).alias("distance"))
+        .select(
+            "block", "text", "other", F.levenshtein("text", "other", MAX_EDITS).alias("distance")
+        )
         .where("distance > 0")
         .distinct()
     )
 
 
+def _meet(probes: DataFrame, filed: DataFrame) -> DataFrame:
+    partners = filed.selectExpr("signature", "block", "text AS other")
+    return probes.join(partners, ["signature", "block"])
+
+
 def _signatures(texts: DataFrame, cuts: list[tuple[int, ...]]) -> DataFrame:
     """Refine `signature` by what each cut keeps of `rest`; what it drops is the new `rest`."""
     rest, length = F.col("rest"), F.length("rest") - F.col("growth")
@@ -109,7 +113,9 @@ def _signatures(texts: DataFrame, cuts: list[tuple[int, ...]]) -> DataFrame:
     ]
     pieces = [rest.substr(start + 1, end - start) for start, end in zip(edges, edges[1:])]
     return (
-        texts.selectExpr("*", f"inline(array({', '.join(map(str, cuts))})) AS (i, j, shift, growth)")
+        texts.selectExpr(
+            "*", f"inline(array({', '.join(map(str, cuts))})) AS (i, j, shift, growth)"
+        )
         .where(length >= 0)
         .select(
             "block",

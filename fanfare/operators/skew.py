@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 # Hot keys are cut into slices of an eighth of an average shuffle partition. The sample that finds
-# them depends on the number of partitions alone, so it does not grow with the data.
+# them is bounded by the number of partitions, so it does not grow with the data.
 SLICES_PER_PARTITION = 8
 MAX_SLICES = 16_384
+MIN_SLICE_ROWS = 64
 SAMPLES_PER_SLICE = 16
 
 # The Bloom filter of `prefilter` has at most this many 64-bit words, however many keys go into it.
@@ -65,7 +66,9 @@ def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     word = f"pmod({digest}, {_BLOOM_WORDS})"
     bits = " | ".join(f"shiftleft(1L, int({digest} >> {shift} & 63))" for shift in (32, 38, 44, 50))
     bloom = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return rows.join(F.broadcast(bloom), F.expr(f"_word = {word} AND ({bits}) & ~_bits = 0"), "left_semi")
+    return rows.join(
+        F.broadcast(bloom), F.expr(f"_word = {word} AND ({bits}) & ~_bits = 0"), "left_semi"
+    )
 
 
 def fits_broadcast(rows: DataFrame, max_bytes: int | None = None) -> bool:
@@ -79,14 +82,16 @@ def fits_broadcast(rows: DataFrame, max_bytes: int | None = None) -> bool:
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of rows that come from only a few files, ahead of costly parsing."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if 0 < len(rows._jdf.inputFiles()) < cores else rows
 
 
 def sorted_sample(rows: DataFrame, *columns: Column, order: Column) -> list[Row]:
     """A bounded sample in which `SAMPLES_PER_SLICE` rows stand for one slice of the table."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    size = min(partitions * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLES_PER_SLICE
-    fraction = size / max(rows.count(), size)
+    count = rows.count()
+    worthwhile = max(count // MIN_SLICE_ROWS, SLICES_PER_PARTITION)
+    size = min(partitions * SLICES_PER_PARTITION, MAX_SLICES, worthwhile) * SAMPLES_PER_SLICE
+    fraction = size / max(count, size)
     return rows.sample(fraction, seed=0).orderBy(order).limit(2 * size).select(*columns).collect()
 
 

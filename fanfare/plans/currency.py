@@ -32,10 +32,15 @@ def seed_rates(spark: SparkSession) -> DataFrame:
     ).coalesce(1)
 
 
+def are_few(rates: DataFrame) -> bool:
+    """Whether the rates are small enough to broadcast, whatever the session's own limit."""
+    return fits_broadcast(rates, _MAX_BROADCAST_BYTES)
+
+
 def with_usd(activity: DataFrame, rates: DataFrame) -> DataFrame:
     """Add `rate_to_usd`, null unless the currency matches exactly, and the unrounded `usd`."""
     rates = rates.select(F.col("currency_code").alias("currency"), "rate_to_usd")
-    if fits_broadcast(rates, _MAX_BROADCAST_BYTES):
+    if are_few(rates):
         rated = activity.join(F.broadcast(rates), "currency", "left")
     elif activity.isStreaming:
         rated = activity.join(rates, "currency", "left")

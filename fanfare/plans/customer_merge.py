@@ -46,7 +46,9 @@ def customer_versions(customers: DataFrame, cleaned: DataFrame) -> DataFrame:
     )
     states = materialize(records).unionByName(stored, allowMissingColumns=True)
     now, before = F.col("attributes"), F.col("before")
-    changed = (F.when(~now[name].eqNullSafe(before[name]), name) for name in sorted(CUSTOMER_ATTRIBUTES))
+    changed = (
+        F.when(~now[name].eqNullSafe(before[name]), name) for name in sorted(CUSTOMER_ATTRIBUTES)
+    )
     starts = (
         scan(states, ["customer_id"], ["arrival"], before=previous(now))
         .where(~now.eqNullSafe(before))
@@ -84,7 +86,8 @@ def with_customer_version(orders: DataFrame, versions: DataFrame, row_id: str) -
     latest = versions.where(F.isnull("valid_to")).select(
         "customer_id", F.col("country").alias("latest_country")
     )
-    timeline = orders.unionByName(stated, True).unionByName(latest, True)
+    markers = stated.unionByName(latest, allowMissingColumns=True)
+    timeline = orders.unionByName(markers, allowMissingColumns=True)
     answered = scan(
         timeline,
         ["customer_id"],
@@ -107,7 +110,9 @@ def _apply(stored: DataFrame, records: DataFrame) -> DataFrame:
     The stored row takes the place of the last record applied to it, so it overrides older ones.
     """
     audit = F.struct("created_at", "updated_at", "email_since").alias("stored")
-    known = stored.select("customer_id", _attributes(), F.col("last_arrival").alias("arrival"), audit)
+    known = stored.select(
+        "customer_id", _attributes(), F.col("last_arrival").alias("arrival"), audit
+    )
     no_audit = F.lit(None).cast(known.schema["stored"].dataType).alias("stored")
     incoming = records.select("customer_id", _attributes(), "arrival", no_audit)
     states = incoming.union(known)
@@ -141,8 +146,8 @@ def _settle_emails(customers: DataFrame) -> DataFrame:
     The holders are joined back by customer, so an email shared by millions is no hot key.
     """
     holder = F.min(F.struct("email_since", "customer_id"))["customer_id"]
-    holders = (
-        customers.where(F.col("email").isNotNull()).groupBy("email").agg(holder.alias("customer_id"))
-    )
-    settled = customers.withColumnRenamed("email", "claimed_email").join(holders, "customer_id", "left")
+    claims = customers.where(F.col("email").isNotNull())
+    holders = claims.groupBy("email").agg(holder.alias("customer_id"))
+    claimants = customers.withColumnRenamed("email", "claimed_email")
+    settled = claimants.join(holders, "customer_id", "left")
     return settled.select(*CUSTOMER_COLUMNS, "claimed_email", "email_since", "last_arrival")

@@ -106,9 +106,8 @@ def rolling_active_customers(
         F.col("order_ts") >= instant(midnight(earliest))
     )
     residents = customers.where(F.col("country").isNotNull()).select("customer_id", "country")
-    edges = F.stack(
-        F.lit(2), F.greatest("start", F.lit(first_day)), F.lit(1), F.greatest("stop", F.lit(first_day)), F.lit(-1)
-    )
+    start, stop = (F.greatest(edge, F.lit(first_day)) for edge in ("start", "stop"))
+    edges = F.stack(F.lit(2), start, F.lit(1), stop, F.lit(-1))
     steps = (
         _stretches(relevant, periods)
         .join(residents, "customer_id")
@@ -123,7 +122,9 @@ def rolling_active_customers(
         .select("country", F.date_add(F.lit(first_day), "offset").alias("as_of_day"))
     )
     so_far = Window.partitionBy("country").orderBy("as_of_day")
-    step_of = {name: F.when(F.col("measure") == name, F.col("step")).otherwise(0) for name in periods}
+    step_of = {
+        name: F.when(F.col("measure") == name, F.col("step")).otherwise(0) for name in periods
+    }
     return (
         steps.unionByName(calendar, allowMissingColumns=True)
         .groupBy("as_of_day", "country")
@@ -153,14 +154,18 @@ def late_arrivals(activity: DataFrame, late_after: timedelta = timedelta(days=1)
 
 def _stretches(activity: DataFrame, periods: dict[str, Column]) -> DataFrame:
     """Per customer and measure, the days from `start` to before `stop` on which they count."""
-    measures = (F.struct(F.lit(n).alias("measure"), days.alias("days")) for n, days in periods.items())
+    measures = (
+        F.struct(F.lit(n).alias("measure"), days.alias("days")) for n, days in periods.items()
+    )
     time, days = F.col("order_ts"), F.col("days")
     # All stretches that begin within one period's length overlap, so they are joined ahead of the
     # shuffle, and a customer is left with a handful of rows a year.
     joined = (
         activity.select("customer_id", time, F.inline(F.array(*measures)))
         .where(days.isNotNull())
-        .groupBy("customer_id", "measure", F.floor(F.unix_date(utc_day(time)) / days).alias("block"))
+        .groupBy(
+            "customer_id", "measure", F.floor(F.unix_date(utc_day(time)) / days).alias("block")
+        )
         .agg(
             next_midnight(F.min(time)).alias("start"),
             F.date_add(utc_day(F.max(time)), F.max(days) + 1).alias("stop"),

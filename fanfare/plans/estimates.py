@@ -86,11 +86,7 @@ def heavy_customers(activity: DataFrame, share: float = 0.005, error: float = 0.
             summed = counts.group_by(keys, use_threads=False).aggregate([("rows", "sum")])
             return summed.rename_columns({"rows_sum": "rows"})
 
-        counted = [
-            add_up(pa.table(batch).append_column("rows", pa.repeat(1, len(batch))), "month", "customer_id")
-            for batch in batches
-        ]
-        if counted:
+        if counted := [add_up(pa.table(batch), "month", "customer_id") for batch in batches]:
             counts = add_up(pa.concat_tables(counted), "month", "customer_id")
             totals = add_up(counts, "month")
             in_month = totals["rows"].take(pc.index_in(counts["month"], totals["month"]))
@@ -100,7 +96,7 @@ def heavy_customers(activity: DataFrame, share: float = 0.005, error: float = 0.
 
     counts = materialize(
         activity.where(F.col("customer_id").isNotNull())
-        .select(utc_month(F.col("order_ts")).alias("month"), "customer_id")
+        .select(utc_month(F.col("order_ts")).alias("month"), "customer_id", F.lit(1).alias("rows"))
         .mapInArrow(summarise, "month DATE, customer_id STRING, rows BIGINT")
         .groupBy("month", "customer_id")
         .agg(F.sum("rows").alias("activities"))

@@ -43,7 +43,9 @@ def top_countries(fanbase: DataFrame, top: int = 10, skip_empty: bool = False) -
         fanbase = fanbase.where(F.col("fans_count") > 0)
     order = _country_order()
     entry = F.struct(F.struct(*order).alias("order"), *fanbase.columns)
-    leaders = fanbase.orderBy(*order).limit(top).agg(F.sort_array(F.collect_list(entry)).alias("all"))
+    leaders = (
+        fanbase.orderBy(*order).limit(top).agg(F.sort_array(F.collect_list(entry)).alias("all"))
+    )
     return leaders.select(F.posexplode("all")).select(
         (F.col("pos") + 1).alias("rank"), *(f"col.{name}" for name in fanbase.columns)
     )
@@ -173,14 +175,14 @@ def leaderboard(scored: DataFrame) -> DataFrame:
         .agg((F.grouping("country") == 1).alias("worldwide"), F.count("*").alias("customers"))
         .withColumn("rank", F.sum("customers").over(ahead) - F.col("customers") + 1)
     )
-    for name, keys, scope in (
-        ("world_rank", ["fan_score"], F.col("worldwide")),
-        ("country_rank", ["country", "fan_score"], ~F.col("worldwide")),
-    ):
-        lookup = ranks.where(scope).select(*keys, F.col("rank").alias(name))
-        listed = lookup_join(listed, lookup, keys, "left", spread_by="customer_id", keys_like=board)
-    return listed.select(
-        *"customer_id country fan_score position world_rank country_rank cumulative_usd".split()
+    # One row for each possible score at most.
+    in_world = F.broadcast(ranks.where("worldwide").selectExpr("fan_score", "rank AS world_rank"))
+    cell = ["country", "fan_score"]
+    in_country = ranks.where("NOT worldwide").selectExpr(*cell, "rank AS country_rank")
+    return (
+        lookup_join(listed, in_country, cell, "left", spread_by="customer_id", keys_like=board)
+        .join(in_world, "fan_score")
+        .select("customer_id", *cell, "position", "world_rank", "country_rank", "cumulative_usd")
     )
 
 

@@ -94,7 +94,9 @@ def order_id_conflicts(feed: DataFrame, activity: DataFrame) -> DataFrame:
         sent.withColumn("is_stored", F.lit(False))
         .unionByName(stored.select(*sent.columns, F.lit(True).alias("is_stored")))
         .groupBy("order_id", *ACTIVITY_CONTENT)
-        .agg(F.max("is_stored").alias("is_stored"), F.count_if(~F.col("is_stored")).alias("records"))
+        .agg(
+            F.max("is_stored").alias("is_stored"), F.count_if(~F.col("is_stored")).alias("records")
+        )
         .groupBy("order_id")
         .agg(
             F.max("is_stored").alias("is_stored"),

@@ -12,7 +12,7 @@ from fanfare.functions.text import null_if_empty
 from fanfare.operators.components import connected_components
 from fanfare.operators.similar_text import similar_pairs
 from fanfare.operators.skew import lookup_join
-from fanfare.plans.score_history import combined_measures
+from fanfare.plans.score_history import add_up
 from fanfare.plans.scores import HEADLINE, with_scores
 from fanfare.sources.storage import materialize
 
@@ -46,7 +46,9 @@ def identity_groups(customers: DataFrame, cleaned: DataFrame) -> DataFrame:
     millions share gives one link per account.
     """
     kinds = ["email", "phone_e164"]
-    given = materialize(customers.select("customer_id", *kinds).union(cleaned.select("customer_id", *kinds)))
+    given = materialize(
+        customers.select("customer_id", *kinds).union(cleaned.select("customer_id", *kinds))
+    )
     contacts = given.unpivot("customer_id", kinds, "kind", "contact").dropna()
     firsts = (
         contacts.groupBy("kind", "contact")
@@ -55,7 +57,11 @@ def identity_groups(customers: DataFrame, cleaned: DataFrame) -> DataFrame:
     )
     # Repeats of one account's contact are alike in every column, so they are merged, not salted.
     links = lookup_join(
-        contacts.distinct(), firsts, ["kind", "contact"], spread_by="customer_id", keys_like=contacts
+        contacts.distinct(),
+        firsts,
+        ["kind", "contact"],
+        spread_by="customer_id",
+        keys_like=contacts,
     )
     edges = links.selectExpr("a", "customer_id AS b").where("a != b")
     return group_accounts(given.select("customer_id").distinct(), edges)
@@ -81,17 +87,10 @@ def group_accounts(accounts: DataFrame, links: DataFrame) -> DataFrame:
 def group_scores(
     scored: DataFrame, groups: DataFrame, as_of: datetime, model: ScoreModel = STANDARD_MODEL
 ) -> DataFrame:
-    """Score each group as one customer. A `hidden_fan` is a fan only when its accounts are pooled."""
+    """Score each group as one customer. A `hidden_fan` is a fan only with its accounts pooled."""
     earned = F.when(F.col("last_activity").isNotNull(), F.col("fan_score"))
-    pooled = (
-        scored.join(groups, "customer_id")
-        .groupBy("group_id")
-        .agg(
-            F.count("*").alias("accounts"),
-            F.max(earned).alias("best_account_score"),
-            *(total.alias(name) for name, total in combined_measures().items()),
-        )
-    )
+    members = scored.join(groups, "customer_id")
+    pooled = add_up(members, "group_id", accounts=F.count("*"), best_account_score=F.max(earned))
     hidden = F.coalesce(model.is_fan() & ~model.is_fan("best_account_score"), F.lit(False))
     return with_scores(pooled, as_of, model).select(
         "group_id", "accounts", *HEADLINE, "best_account_score", hidden.alias("hidden_fan")

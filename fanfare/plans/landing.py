@@ -22,8 +22,10 @@ def first_responses(responses: DataFrame) -> DataFrame:
 
 
 def run_outcomes(pages: DataFrame) -> DataFrame:
-    """Where each run of `first_responses` stopped, and why: it is complete, failed or still open."""
-    stops = F.when(F.col("kind").isin("end", "error"), F.struct("page_offset", "kind", "http_status"))
+    """Where each run of `first_responses` stopped, and if it is complete, failed or open."""
+    stops = F.when(
+        F.col("kind").isin("end", "error"), F.struct("page_offset", "kind", "http_status")
+    )
     kind = F.col("stop.kind")
     status = F.when(kind == "end", "complete").when(kind == "error", "failed").otherwise("open")
     return (
@@ -44,7 +46,7 @@ def pages_to_land(pages: DataFrame) -> DataFrame:
     return (
         lookup_join(pages, run_outcomes(pages), "run_id", spread_by="page_id")
         .where((stop.isNull() | (offset <= stop)) & (F.col("kind") != "error"))
-        .select("page_id", "kind", "user_count", "run_status")
+        .select("page_id", "run_id", "page_offset", "kind", "user_count", "run_status")
     )
 
 

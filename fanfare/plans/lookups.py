@@ -79,7 +79,9 @@ def answer_score_lookups(
     model: ScoreModel = STANDARD_MODEL,
 ) -> DataFrame:
     """The score row for each request that names a stored customer."""
-    return _answer(lookups, fan_scores(*_requested(lookups, customers, activity), rates, as_of, model))
+    return _answer(
+        lookups, fan_scores(*_requested(lookups, customers, activity), rates, as_of, model)
+    )
 
 
 def _requested(lookups: DataFrame, *tables: DataFrame) -> list[DataFrame]:

@@ -95,12 +95,13 @@ def answer_order_searches(
 
 def _rows_in_scope(activity: DataFrame, requests: DataFrame) -> DataFrame:
     """The activity that searches may return, once for each scope in which they may return it."""
+    customers = F.array(null_if_empty(F.col("customer_id")), F.lit(_ANY))
     rows = activity.select(
         "order_id",
         *ACTIVITY_CONTENT,
         F.unix_micros("order_ts").alias("time"),
         F.explode(F.array("activity_type", F.lit(_ANY))).alias("scope_type"),
-    ).withColumn("scope_customer", F.explode(F.array(null_if_empty(F.col("customer_id")), F.lit(_ANY))))
+    ).withColumn("scope_customer", F.explode(customers))
     return prefilter(rows.where(F.col("scope_customer").isNotNull()), requests.select(*_SCOPE))
 
 

@@ -97,7 +97,9 @@ def validate_feed(feed: DataFrame) -> DataFrame:
 def validate_files(files: DataFrame) -> DataFrame:
     """`validate` for each order in XML files. A malformed file is one row with that `reason`."""
     orders = validate(shred_orders(files).withColumn("arrival", arrival("file_id", "position")))
-    return orders.withColumn("reason", F.when(F.isnull("position"), MALFORMED).otherwise(orders.reason))
+    return orders.withColumn(
+        "reason", F.when(F.isnull("position"), MALFORMED).otherwise(orders.reason)
+    )
 
 
 def admit(validated: DataFrame, activity: DataFrame, customers: DataFrame) -> DataFrame:

@@ -66,7 +66,9 @@ def revenue_cube(customers: DataFrame, activity: DataFrame, rates: DataFrame) ->
     )
     return (
         per_country.groupingSets([[*cell, "country"], cell], *cell, "country")
-        .agg(F.grouping("country").alias("all"), F.sum("buyers").alias("buyers"), *sums, total_usd())
+        .agg(
+            F.grouping("country").alias("all"), F.sum("buyers").alias("buyers"), *sums, total_usd()
+        )
         .withColumn("rolled_up", F.col("summed") + F.col("all") * 2)
         .select("rolled_up", "month", "country", "channel", "purchases", "buyers", "items", "usd")
     )
@@ -89,7 +91,9 @@ def rfm_grades(activity: DataFrame, rates: DataFrame, as_of: datetime) -> DataFr
         "monetary_grade": F.col("usd"),
     }
     values = buyers.withColumns(measures).unpivot("customer_id", list(measures), "grade", "value")
-    places = {f"cut_{step}": f"(size * {step} + {GRADES - 1}) DIV {GRADES}" for step in range(1, GRADES)}
+    places = {
+        f"cut_{step}": f"(size * {step} + {GRADES - 1}) DIV {GRADES}" for step in range(1, GRADES)
+    }
     grades = dict.fromkeys(measures, F.lit(1))
     for cuts in order_statistics(values, ["grade"], "value", "customer_id", places).collect():
         grades[cuts.grade] += sum((measures[cuts.grade] > cuts[p]).cast("int") for p in places)

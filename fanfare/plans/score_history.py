@@ -14,10 +14,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanfare.functions.score import STANDARD_MODEL, USD_TYPE, ScoreModel, is_engagement, is_purchase
-from fanfare.functions.times import instant, midnight, shifted, utc_day
+from fanfare.functions.times import (
+    MICROS_PER_DAY,
+    from_micros,
+    instant,
+    midnight,
+    next_midnight,
+    shifted,
+    to_micros,
+    utc_day,
+)
 from fanfare.operators.ordered import max_before, running_sum, scan
 from fanfare.plans.currency import with_usd
-from fanfare.plans.scores import HEADLINE, customer_activity, with_scores
+from fanfare.plans.scores import HEADLINE, activity_measures, customer_activity, with_scores
 
 # The measures that changes add to and take from, with their types.
 ADDITIVE = {"freq_90d": "BIGINT", "monetary_usd_180": USD_TYPE, "engage_90d": "BIGINT"}
@@ -52,9 +61,10 @@ def measure_changes(
     )
 
 
-def combined_measures() -> dict[str, Column]:
-    """Aggregates that add up changes, or measures and changes."""
-    return {"last_activity": F.max("last_activity"), **{name: F.sum(name) for name in ADDITIVE}}
+def add_up(measures: DataFrame, *by: Column | str, **extras: Column) -> DataFrame:
+    """Combine the measures, or changes to them, of each group. `extras` are further aggregates."""
+    totals = _combined() | extras
+    return measures.groupBy(*by).agg(*(total.alias(name) for name, total in totals.items()))
 
 
 def score_accumulated(totals: DataFrame, as_of: str, model: ScoreModel) -> DataFrame:
@@ -86,17 +96,8 @@ def score_snapshots(
         .where(F.col("created_at") <= F.col("as_of"))
         .withColumn("is_wanted", F.lit(True))
     )
-    # After this aggregation a customer has at most one row per day asked for.
-    steps = (
-        changes.unionByName(wanted, allowMissingColumns=True)
-        .groupBy("customer_id", "as_of")
-        .agg(
-            F.max("is_wanted").alias("is_wanted"),
-            *(total.alias(name) for name, total in combined_measures().items()),
-        )
-    )
-    so_far = Window.partitionBy("customer_id").orderBy("as_of")
-    totals = steps.withColumns({n: total.over(so_far) for n, total in combined_measures().items()})
+    events = changes.unionByName(wanted, allowMissingColumns=True)
+    totals = _accumulate(add_up(events, "customer_id", "as_of", is_wanted=F.max("is_wanted")))
     scored = score_accumulated(totals.where("is_wanted"), "as_of", model)
     return scored.select(utc_day(F.col("as_of")).alias("score_date"), "customer_id", *HEADLINE)
 
@@ -124,28 +125,78 @@ def fan_movement(
     )
 
 
+def fan_expiry(
+    activity: DataFrame, rates: DataFrame, day: date, model: ScoreModel = STANDARD_MODEL
+) -> DataFrame:
+    """For each active fan at the start of `day`, the day on which they are none if they do nothing.
+
+    The score only falls while a customer is silent, and after the longest period it is 0.
+    """
+    as_of = midnight(day)
+    horizon = max(model.activity_days, model.spend_days, model.recency_days) + 1
+    recent = customer_activity(activity, as_of).where(
+        F.col("order_ts") >= instant(as_of - timedelta(days=horizon))
+    )
+    measures = activity_measures(recent, rates, as_of, model)
+    fans = with_scores(measures, as_of, model).where(model.is_fan())
+    ahead = F.greatest(F.date_diff(next_midnight(F.col("effective_at")), F.lit(day)), F.lit(0))
+    steps = add_up(measure_changes(recent, rates, model), "customer_id", ahead.alias("days_left"))
+    calendar = fans.selectExpr(
+        "customer_id", "fan_score AS score_now", f"explode(sequence(0, {horizon})) AS days_left"
+    )
+    then = F.timestamp_micros(F.col("days_left") * MICROS_PER_DAY + to_micros(as_of))
+    totals = _accumulate(
+        calendar.join(steps, ["customer_id", "days_left"], "left").withColumn("as_of", then)
+    )
+    return (
+        score_accumulated(totals, "as_of", model)
+        .groupBy("customer_id", "score_now")
+        .agg(F.min(F.when(~model.is_fan(), F.col("days_left"))).alias("days_left"))
+        .withColumnRenamed("score_now", "fan_score")
+        .withColumn("expires_on", F.date_add(F.lit(day), "days_left"))
+    )
+
+
 def score_at_purchase(
     activity: DataFrame, rates: DataFrame, model: ScoreModel = STANDARD_MODEL
 ) -> DataFrame:
     """Each purchase with the score that its customer had just before it."""
-    purchases = activity.where(is_purchase() & F.col("customer_id").isNotNull()).select(
-        "customer_id", "order_id", F.col("order_ts").alias("effective_at"), F.lit(True).alias("asks")
+    purchases = activity.where(is_purchase() & F.col("customer_id").isNotNull()).selectExpr(
+        "customer_id", "order_id", "order_ts AS effective_at", "true AS asks"
     )
     # At one instant, what leaves a period comes first, then the purchases, then what happens then.
     turn = F.when(F.col("asks"), 1).when(F.isnull("last_activity"), 0).otherwise(2)
-    timeline = (
-        measure_changes(activity, rates, model)
-        .unionByName(purchases, allowMissingColumns=True)
-        .withColumns({"turn": turn, "tie_break": F.hash("order_id")})
-        .withColumn("order_id", F.when(F.col("asks"), F.col("order_id")))
-    )
+    (last_asked,) = purchases.agg(F.max(F.unix_micros("effective_at"))).first()
+    changes = measure_changes(activity, rates, model)
+    changes = changes.where(F.col("effective_at") <= from_micros(last_asked))
+
+    def timeline(events: DataFrame) -> DataFrame:
+        return events.unionByName(purchases, allowMissingColumns=True).withColumns(
+            {
+                "turn": turn,
+                "tie_break": F.hash("order_id"),
+                "order_id": F.when(F.col("asks"), F.col("order_id")),
+            }
+        )
+
     totals = scan(
-        timeline,
+        timeline(changes),
         ["customer_id"],
         ["effective_at", "turn", "tie_break"],
+        keys_like=timeline(changes.limit(0)),
         last_activity=max_before(F.col("last_activity")),
         **{name: running_sum(F.col(name), data_type) for name, data_type in ADDITIVE.items()},
     )
     answers = totals.where("asks").withColumnRenamed("effective_at", "order_ts")
     scored = score_accumulated(answers, "order_ts", model)
     return scored.select("order_id", "customer_id", "order_ts", *HEADLINE)
+
+
+def _combined() -> dict[str, Column]:
+    return {"last_activity": F.max("last_activity"), **{name: F.sum(name) for name in ADDITIVE}}
+
+
+def _accumulate(steps: DataFrame) -> DataFrame:
+    """Running totals along `as_of`. A plain window will do, as there is one row a day at most."""
+    so_far = Window.partitionBy("customer_id").orderBy("as_of")
+    return steps.withColumns({name: total.over(so_far) for name, total in _combined().items()})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import string
 
@@ -15,8 +16,9 @@ from fanfare.functions.world_plans import ANY_NATIONAL_NUMBER, ASSIGNED_CODES, N
 _DETAILED = {plan.calling_code: plan.pattern for plan in NATIONAL_PLANS}
 WORLD_PLANS = PhonePlans(dict.fromkeys(ASSIGNED_CODES, ANY_NATIONAL_NUMBER) | _DETAILED)
 
-# Full-width, Arabic-Indic, Persian and Devanagari digits, and the full-width plus sign.
-_OTHER_DIGITS = "０１２３４５６７８９" "٠١٢٣٤٥٦٧٨٩" "۰۱۲۳۴۵۶۷۸۹" "०१२३४५६७८९" "＋"
+# Full-width, Arabic-Indic, Persian and Devanagari digits.
+_OTHER_ZEROS = (0xFF10, 0x0660, 0x06F0, 0x0966)
+_OTHER_DIGITS = "".join(chr(zero + digit) for zero in _OTHER_ZEROS for digit in range(10))
 # The keypad digit of each letter from a to z.
 _KEYPAD = "22233344455566677778889999"
 
@@ -24,7 +26,9 @@ _EXTENSION = r"(?<=\d)[\s,;]*(?:extension|ext|x|#)[\s.:=]*(\d{1,7})#?\s*\z"
 _DECORATION = rf"\Atel:|[\p{{Pd}}./()\[\]（）{WHITE_SPACE}]"
 
 
-def normalise_phones(records: DataFrame, phone: str = "phone", country: str = "country") -> DataFrame:
+def normalise_phones(
+    records: DataFrame, phone: str = "phone", country: str = "country"
+) -> DataFrame:
     """Add `phone_e164`, `calling_code`, `extension` and a `status`.
 
     A number without a plus sign is read as dialled in the record's country, with its exit or trunk
@@ -32,41 +36,42 @@ def normalise_phones(records: DataFrame, phone: str = "phone", country: str = "c
     a vanity number become digits. The status is that of `PhonePlans`, except that it is `possible`
     where only the length could be checked, and `no_country` for a national number from nowhere.
     """
-    text, dialled, number = F.col("_text"), F.col("_dialled"), F.col("_number")
-    ascii_digits = F.translate(F.col(phone), _OTHER_DIGITS, string.digits * 4 + "+")
-    status = WORLD_PLANS.status(number)
-    steps = [
-        {"_text": F.lower(strip(ascii_digits)), "_home": _home_plan(F.col(country))},
-        {"_dialled": _dial(F.regexp_replace(F.regexp_replace(text, _EXTENSION, ""), _DECORATION, ""))},
-        {"_number": _international(dialled, F.col("_home"))},
-        {"_number": F.coalesce(WORLD_PLANS.e164(number), _without_trunk_prefix(number))},
-        {
-            "phone_e164": WORLD_PLANS.e164(number),
-            "calling_code": WORLD_PLANS.calling_code(number),
-            "extension": null_if_empty(F.regexp_extract(text, _EXTENSION, 1)),
-            "status": F.when(number.rlike(r"\A\d+\z"), "no_country").otherwise(status),
-        },
-    ]
-    for step in steps:
-        records = records.withColumns(step)
-    unchecked = (F.col("status") == "valid") & ~F.col("calling_code").isin(*_DETAILED)
-    return records.withColumn("status", F.when(unchecked, "possible").otherwise(F.col("status"))).drop(
-        "_text", "_home", "_dialled", "_number"
+    text, number = F.col("_text"), F.col("_number")
+    ascii_digits = F.translate(phone, f"＋{_OTHER_DIGITS}", "+" + string.digits * len(_OTHER_ZEROS))
+    compact = F.regexp_replace(F.regexp_replace(text, _EXTENSION, ""), _DECORATION, "")
+    status = (
+        F.when(number.rlike(r"\A\d+\z"), "no_country")
+        .when(F.col("phone_e164").isNotNull() & ~F.col("calling_code").isin(*_DETAILED), "possible")
+        .otherwise(WORLD_PLANS.status(number))
+    )
+    return (
+        records.withColumn("_text", F.lower(strip(ascii_digits)))
+        .withColumns({"_number": _dial(compact), "_home": _home_plan(F.col(country))})
+        .withColumn("_number", _international(number, F.col("_home")))
+        .withColumn("_number", F.coalesce(WORLD_PLANS.e164(number), _without_trunk_prefix(number)))
+        .withColumn("phone_e164", WORLD_PLANS.e164(number))
+        .withColumn("calling_code", WORLD_PLANS.calling_code(number))
+        .withColumn("extension", null_if_empty(F.regexp_extract(text, _EXTENSION, 1)))
+        .withColumn("status", status)
+        .drop("_text", "_home", "_number")
     )
 
 
 def _home_plan(country: Column) -> Column:
     """The calling code and exit prefix of a country, as an array; null if it is not known."""
-    entries = ";".join(
-        f"{name}={plan.calling_code} {plan.exit_prefix}" for plan in NATIONAL_PLANS for name in plan.names
-    )
-    name = F.translate(F.lower(strip(country)), "’.", "'")
-    return F.split(F.try_element_at(F.str_to_map(F.lit(entries), F.lit(";"), F.lit("=")), name), " ")
+    by_name = {
+        name: [plan.calling_code, plan.exit_prefix]
+        for plan in NATIONAL_PLANS
+        for name in plan.names
+    }
+    plans = F.from_json(F.lit(json.dumps(by_name)), "map<string, array<string>>")
+    return F.try_element_at(plans, F.translate(F.lower(strip(country)), "’.", "'"))
 
 
 def _dial(compact: Column) -> Column:
     is_vanity = compact.rlike(r"\A\+?\d{3,}+[a-z]{3}[a-z\d]*+\z")
-    return F.when(is_vanity, F.translate(compact, string.ascii_lowercase, _KEYPAD)).otherwise(compact)
+    keyed = F.translate(compact, string.ascii_lowercase, _KEYPAD)
+    return F.when(is_vanity, keyed).otherwise(compact)
 
 
 def _international(dialled: Column, home: Column) -> Column:
@@ -75,7 +80,7 @@ def _international(dialled: Column, home: Column) -> Column:
     exit_prefix = F.when(dialled.startswith(home[1]), home[1]).when(dialled.startswith("00"), "00")
     abroad = F.concat(F.lit("+"), F.substr(dialled, F.length(exit_prefix) + 1))
     at_home = F.concat(F.lit("+"), home[0], dialled)
-    return F.when(dialled.rlike(r"\A\d+\z"), F.coalesce(abroad, at_home, dialled)).otherwise(dialled)
+    return F.coalesce(F.when(dialled.rlike(r"\A\d+\z"), F.coalesce(abroad, at_home)), dialled)
 
 
 def _without_trunk_prefix(number: Column) -> Column:

@@ -10,6 +10,7 @@ from fanfare.jobs.warehouse import Warehouse
 from fanfare.operators.skew import spread
 from fanfare.plans import customers, feed_quality, world_phones
 from fanfare.queries.dates import FEEDS_HALF_WAY
+from fanfare.queries.inputs import cleaned_records, empty_warehouse, warehouse_with_customers
 from fanfare.sources.dataset import Dataset
 from fanfare.sources.json_pages import explode_users
 from fanfare.sources.schemas import CUSTOMER_ATTRIBUTES
@@ -18,7 +19,7 @@ from fanfare.sources.storage import scratch_folder
 
 def fetch_customer_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Page through each recorded run until it ends or fails, and list the pages landed."""
-    warehouse = Warehouse(spark, scratch_folder(spark))
+    warehouse = empty_warehouse(spark)
     customer_load.land_pages(warehouse, Dataset(spark, folder).customer_pages)
     return warehouse.landed_pages.read().select(
         "page_id", "run_id", "page_offset", "ingested_at", "kind", "user_count", "run_status"
@@ -32,8 +33,7 @@ def explode_customer_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten raw records and clean their key, names, email, phone, country and birth date."""
-    data = Dataset(spark, folder)
-    return customers.clean_feed(data.customer_records, data.phone_plans).select(
+    return cleaned_records(Dataset(spark, folder)).select(
         F.col("arrival.delivery_id").alias("record_id"), "customer_id", *CUSTOMER_ATTRIBUTES
     )
 
@@ -104,13 +104,7 @@ def email_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_field_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and field, how many values arrive missing, or are discarded, altered or kept."""
-    data = Dataset(spark, folder)
-    return feed_quality.field_quality(customers.clean_feed(data.customer_records, data.phone_plans))
-
-
-def warehouse_with_customers(data: Dataset) -> Warehouse:
-    """A new scratch warehouse that holds the dataset's stored customers."""
-    return Warehouse(data.spark, scratch_folder(data.spark)).import_stored(data.customers)
+    return feed_quality.field_quality(cleaned_records(Dataset(spark, folder)))
 
 
 def _load_pages(data: Dataset) -> Warehouse:

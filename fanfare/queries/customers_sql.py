@@ -11,7 +11,8 @@ from fanfare.queries.shared_sql import (
 )
 
 _PARSED_PAGES = """(
-    SELECT *, try_cast(payload AS JSON) AS body, coalesce(json_type(body, '$.users'), 'NULL') AS type,
+    SELECT *, try_cast(payload AS JSON) AS body,
+           coalesce(json_type(body, '$.users'), 'NULL') AS type,
            CASE WHEN json_type(body) = 'OBJECT' AND type IN ('NULL', 'ARRAY')
                 THEN json_extract(body, '$.users[*]') END AS users,
            len(users)::INT AS user_count
@@ -77,14 +78,17 @@ def _merged(states: str) -> str:
 
 
 FETCH_CUSTOMER_PAGES = f"""
-    SELECT page_id, run_id, page_offset, ingested_at, kind, user_count, run_status FROM {LANDED_PAGES}
+    SELECT page_id, run_id, page_offset, ingested_at, kind, user_count, run_status
+    FROM {LANDED_PAGES}
 """
 
 EXPLODE_CUSTOMER_PAGES = f"SELECT * EXCLUDE (ingested_at, turn) FROM {_users(_PARSED_PAGES)}"
 
 CLEAN_CUSTOMERS = f"SELECT raw.record_id, customer_id, {ATTRIBUTES} FROM {CLEANED}"
 
-CLEAN_PHONES = f"SELECT record_id, phone_e164, calling_code, status FROM {with_phones(FEED_RECORDS)}"
+CLEAN_PHONES = f"""
+    SELECT record_id, phone_e164, calling_code, status FROM {with_phones(FEED_RECORDS)}
+"""
 
 UPSERT_CUSTOMERS = _merged(CUSTOMER_STATES)
 

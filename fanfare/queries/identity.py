@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fanfare.models import matching
 from fanfare.plans import identity
-from fanfare.plans.customers import clean_feed
 from fanfare.queries.dates import AS_OF
-from fanfare.queries.scores import scored_customers
+from fanfare.queries.inputs import cleaned_records, scored_customers
 from fanfare.sources.dataset import Dataset
 
 
@@ -19,7 +18,8 @@ def near_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the accounts that any email or phone links, directly or through others."""
-    return identity.identity_groups(*_stored_and_fed(Dataset(spark, folder)))
+    data = Dataset(spark, folder)
+    return identity.identity_groups(data.customers, cleaned_records(data))
 
 
 def identity_fan_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,8 +30,5 @@ def identity_fan_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def learned_customer_matching(spark: SparkSession, folder: str) -> DataFrame:
     """Learn which accounts are one person, and give each account that person's master record."""
-    return matching.master_records(matching.latest_accounts(*_stored_and_fed(Dataset(spark, folder))))
-
-
-def _stored_and_fed(data: Dataset) -> tuple[DataFrame, DataFrame]:
-    return data.customers, clean_feed(data.customer_records, data.phone_plans)
+    data = Dataset(spark, folder)
+    return matching.master_records(matching.latest_accounts(data.customers, cleaned_records(data)))

@@ -10,8 +10,8 @@ NEAR_DUPLICATE_CUSTOMERS = """
         -- levenshtein counts bytes, so each wide character of a pair gets a one-byte stand-in.
         SELECT a.customer_id AS customer_a, b.customer_id AS customer_b, a.name AS x, b.name AS y,
                coalesce(a.phone_e164 = b.phone_e164, false) AS same_phone,
-               coalesce(array_to_string(list_distinct(regexp_extract_all(x || y, '[^[:ascii:]]')), ''),
-                        '') AS wide,
+               list_distinct(regexp_extract_all(x || y, '[^[:ascii:]]')) AS characters,
+               coalesce(array_to_string(characters, ''), '') AS wide,
                'ABCDEFGHIJKLMNOPQRSTUVWXYZ' || array_to_string(
                    list_transform(range(1, 32), lambda code: chr(code::INT)), '') AS narrow
         FROM named a JOIN named b USING (dob, country) WHERE a.customer_id < b.customer_id

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from inspect import getmembers, isfunction, signature
+from inspect import getmembers, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,13 +26,10 @@ _MODULES = (warehouse, customers, orders, scores, reads, reports, streams, ident
 
 
 def by_name() -> dict[str, Query]:
-    """Every public function of this package that takes `(spark, folder)` and gives a DataFrame."""
+    """Every ready-made job: the public functions of this package's job modules."""
     return {
         name: function
         for module in _MODULES
         for name, function in getmembers(module, isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(signature(function).parameters)[:2] == ["spark", "folder"]
-        and signature(function).return_annotation == "DataFrame"
+        if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from fanfare.functions.numbers import finite
 from fanfare.jobs import order_load, restart_drills
 from fanfare.jobs.warehouse import Warehouse
-from fanfare.plans import customer_merge, customers, feed_quality, landing, orders, rejects
-from fanfare.plans.arrival import single_deliveries
+from fanfare.plans import customer_merge, feed_quality, landing, orders, rejects
 from fanfare.queries.dates import FEEDS_HALF_WAY
+from fanfare.queries.inputs import cleaned_records, empty_warehouse, read_records, stocked_warehouse
 from fanfare.sources.dataset import Dataset
 from fanfare.sources.storage import materialize, scratch_folder
 from fanfare.sources.xml_files import shred_orders
@@ -18,7 +18,7 @@ from fanfare.sources.xml_files import shred_orders
 
 def land_order_files(spark: SparkSession, folder: str) -> DataFrame:
     """Land each delivered file once, and tell new deliveries from repeats."""
-    warehouse = Warehouse(spark, scratch_folder(spark))
+    warehouse = empty_warehouse(spark)
     deliveries = order_load.land_files(warehouse, Dataset(spark, folder).order_files)
     return landing.mark_repeats(deliveries, warehouse.landed_files.read())
 
@@ -132,25 +132,13 @@ def order_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def orders_with_customer_version(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid incoming order with its customer's address as it stood at the time."""
     data = Dataset(spark, folder)
-    cleaned = customers.clean_feed(data.customer_records, data.phone_plans)
-    versions = materialize(customer_merge.customer_versions(data.customers, cleaned))
+    versions = materialize(customer_merge.customer_versions(data.customers, cleaned_records(data)))
     valid, _ = orders.split_valid(orders.validate_feed(data.order_records))
     placed = orders.as_activity(valid, "record_id")
     placed = materialize(placed.select("record_id", "order_id", "customer_id", "order_ts"))
     return customer_merge.with_customer_version(placed, versions, "record_id")
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Each record of the order feed, once, with what its time and numbers mean."""
-    return orders.read_fields(single_deliveries(Dataset(spark, folder).order_records))
-
-
-def stocked_warehouse(data: Dataset) -> Warehouse:
-    """A new scratch warehouse that holds the dataset's stored customers and activity."""
-    warehouse = Warehouse(data.spark, scratch_folder(data.spark))
-    return warehouse.import_stored(data.customers, data.activity)
-
-
 def _load_files(data: Dataset) -> Warehouse:
     warehouse = stocked_warehouse(data)
     order_load.load_orders(warehouse, data.order_files)

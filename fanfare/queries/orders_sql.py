@@ -62,7 +62,8 @@ UNKNOWN_CUSTOMER_ORDERS = f"""
                count(DISTINCT nullif(order_id, '')) AS order_ids, min(ingested_at) AS first_seen,
                max(ingested_at) AS last_seen
         FROM order_records WHERE customer_external_id IS NOT NULL GROUP BY customer_external_id
-    ) LEFT JOIN {CUSTOMER_ARRIVALS} USING (customer_id) WHERE customer_id NOT IN ({_STORED_CUSTOMERS})
+    ) LEFT JOIN {CUSTOMER_ARRIVALS} USING (customer_id)
+    WHERE customer_id NOT IN ({_STORED_CUSTOMERS})
 """
 
 ORDER_ID_CONFLICTS = f"""

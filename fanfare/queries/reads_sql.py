@@ -5,12 +5,13 @@ from fanfare.queries.shared_sql import SERVED_ACTIVITY, SERVED_CUSTOMER
 
 LIST_CUSTOMERS = rf"""
     SELECT request_id, position, {SERVED_CUSTOMER} FROM (
-        SELECT request_id, coalesce(page, 1)::BIGINT AS number, coalesce(page_size, 20) AS size, c.*,
-               row_number() OVER (PARTITION BY request_id ORDER BY customer_id) AS position
+        SELECT request_id, coalesce(page, 1)::BIGINT AS number, coalesce(page_size, 20) AS size,
+               c.*, row_number() OVER (PARTITION BY request_id ORDER BY customer_id) AS position
         FROM customer_searches s JOIN core_customer c
           ON (coalesce(s.country, '') = '' OR c.country ILIKE '%' || s.country || '%' ESCAPE '\')
          AND (coalesce(q, '') = '' OR first_name ILIKE '%' || q || '%' ESCAPE '\'
-              OR last_name ILIKE '%' || q || '%' ESCAPE '\' OR email ILIKE '%' || q || '%' ESCAPE '\')
+              OR last_name ILIKE '%' || q || '%' ESCAPE '\'
+              OR email ILIKE '%' || q || '%' ESCAPE '\')
     ) WHERE number >= 1 AND size >= 1 AND position BETWEEN (number - 1) * size + 1 AND number * size
 """
 
@@ -30,12 +31,14 @@ CUSTOMER_PROFILE = f"""
         FROM ({LAST_ACTIVITIES}) GROUP BY customer_id
     )
     SELECT request_id, profile, coalesce(activities, []) AS last_5_activities
-    FROM customer_lookups JOIN (SELECT {SERVED_CUSTOMER} FROM core_customer) profile USING (customer_id)
+    FROM customer_lookups
+    JOIN (SELECT {SERVED_CUSTOMER} FROM core_customer) profile USING (customer_id)
     LEFT JOIN recent USING (customer_id)
 """
 
 CUSTOMER_SCORE = f"""
-    SELECT request_id, s.* FROM customer_lookups l JOIN ({FAN_SCORES}) s ON l.customer_id = s.customer_id
+    SELECT request_id, s.*
+    FROM customer_lookups l JOIN ({FAN_SCORES}) s ON l.customer_id = s.customer_id
 """
 
 LIST_ORDERS = f"""

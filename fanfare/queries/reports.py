@@ -41,7 +41,9 @@ def engagement_conversion(spark: SparkSession, folder: str) -> DataFrame:
 def rolling_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Exact counts of active, engaged and buying customers for every day of the past year."""
     data = Dataset(spark, folder)
-    return engagement.rolling_active_customers(data.customers, data.activity, YEAR_BEFORE, REPORT_DAY)
+    return engagement.rolling_active_customers(
+        data.customers, data.activity, YEAR_BEFORE, REPORT_DAY
+    )
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:

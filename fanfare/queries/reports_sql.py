@@ -4,8 +4,8 @@ from fanfare.queries.shared_sql import AS_OF, DAY, PRICED
 
 REVENUE_CUBE = f"""
     SELECT grouping(month, country, channel)::INT AS rolled_up, month, country, channel,
-           count(*) AS purchases, count(DISTINCT customer_id) AS buyers, sum(items)::BIGINT AS items,
-           sum(usd)::DECIMAL(35, 8) AS usd
+           count(*) AS purchases, count(DISTINCT customer_id) AS buyers,
+           sum(items)::BIGINT AS items, sum(usd)::DECIMAL(35, 8) AS usd
     FROM {PRICED} LEFT JOIN core_customer USING (customer_id)
     WHERE bought GROUP BY CUBE (month, country, channel) HAVING count(*) > 0
 """
@@ -27,7 +27,7 @@ RFM_SEGMENTS = f"""
 
 PURCHASE_OUTLIERS = f"""
     WITH bought AS (SELECT * FROM {PRICED} WHERE bought AND customer_id IS NOT NULL AND usd > 0),
-    sorted AS (SELECT customer_id, list(usd ORDER BY usd) AS values FROM bought GROUP BY customer_id),
+    sorted AS (SELECT customer_id, list(usd ORDER BY usd) AS values FROM bought GROUP BY ALL),
     medians AS (
         SELECT customer_id, len(values) AS purchases,
                values[(purchases + 1) // 2] + values[purchases // 2 + 1] AS twice
@@ -69,7 +69,8 @@ ENGAGEMENT_CONVERSION = f"""
 ROLLING_ACTIVE_CUSTOMERS = f"""
     WITH days AS (
         SELECT customer_id, country,
-               unnest(generate_series(DATE '2024-07-01', DATE '2025-07-01', INTERVAL 1 DAY)) AS midnight
+               unnest(generate_series(DATE '2024-07-01', DATE '2025-07-01', INTERVAL 1 DAY))
+                   AS midnight
         FROM core_customer WHERE country IS NOT NULL
     ), seen AS (
         SELECT d.*, bought, t >= epoch_us(midnight) - 90 * {DAY} AS recent

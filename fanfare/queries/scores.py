@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fanfare.jobs.catalog import FANBASE_VIEW, SCORE_VIEW
 from fanfare.jobs.score_tables import DailyScoreRefresh, ScoreHistory
-from fanfare.jobs.warehouse import Warehouse
 from fanfare.plans import fanbase, rate_impact, score_history, scores
-from fanfare.queries.dates import AS_OF, REFRESH_DAYS, SNAPSHOT_DAYS
+from fanfare.queries.dates import AS_OF, REFRESH_DAYS, REPORT_DAY, SNAPSHOT_DAYS
+from fanfare.queries.inputs import empty_warehouse, scored_customers
 from fanfare.sources.dataset import Dataset
 from fanfare.sources.storage import scratch_folder
 
@@ -86,6 +86,12 @@ def fan_movement(spark: SparkSession, folder: str) -> DataFrame:
     return score_history.fan_movement(snapshots, data.customers, SNAPSHOT_DAYS[0])
 
 
+def fan_expiry(spark: SparkSession, folder: str) -> DataFrame:
+    """When each active fan will drop below the threshold if they do nothing, to time outreach."""
+    data = Dataset(spark, folder)
+    return score_history.fan_expiry(data.activity, data.rates, REPORT_DAY)
+
+
 def score_at_purchase(spark: SparkSession, folder: str) -> DataFrame:
     """The score that each purchase's customer had just before it, free of hindsight."""
     data = Dataset(spark, folder)
@@ -94,7 +100,7 @@ def score_at_purchase(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_currency_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the rate table with the seed rates, and list the customers whose spend changes."""
-    data, warehouse = Dataset(spark, folder), Warehouse(spark, scratch_folder(spark))
+    data, warehouse = Dataset(spark, folder), empty_warehouse(spark)
     warehouse.replace_rates(data.rates)
     old_rates = warehouse.rates
     warehouse.replace_rates()
@@ -107,10 +113,5 @@ def unrated_currency_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return rate_impact.unrated_exposure(data.activity, data.rates, AS_OF)
 
 
-def scored_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """All stored columns of each customer, with their measures and scores."""
-    return scores.score_customers(*Dataset(spark, folder).core, AS_OF)
-
-
 def _fanbase(spark: SparkSession, folder: str) -> DataFrame:
     return fanbase.fanbase_by_country(scored_customers(spark, folder)).drop("customers")

@@ -1,13 +1,23 @@
 """The results of `queries.scores` in DuckDB SQL."""
 
-from fanfare.queries.shared_sql import AS_OF, DAY, HEADLINE, PRICED, SCORES, fan_summary, priced, scored
+from fanfare.queries.shared_sql import (
+    AS_OF,
+    DAY,
+    HEADLINE,
+    PRICED,
+    SCORES,
+    fan_summary,
+    priced,
+    scored,
+)
 
 _PLACED = f"(SELECT * FROM {SCORES} WHERE country IS NOT NULL)"
 _RANK = "row_number() OVER (ORDER BY avg_fan_score DESC NULLS FIRST, fans_count DESC, country)::INT"
 
 FAN_SCORES = f"""
-    SELECT customer_id, first_name, last_name, email, country, recency_days, recency_score, freq_90d,
-           freq_score, monetary_usd_180, monetary_score, engage_90d, engage_score, fan_score
+    SELECT customer_id, first_name, last_name, email, country, recency_days, recency_score,
+           freq_90d, freq_score, monetary_usd_180, monetary_score, engage_90d, engage_score,
+           fan_score
     FROM {SCORES}
 """
 
@@ -62,8 +72,8 @@ FANBASE_BY_AGE_AND_CHANNEL = f"""
         WHERE t <= {AS_OF} AND channel IS NOT NULL GROUP BY customer_id, channel
         QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, channel) = 1
     )
-    SELECT if(dob <= DATE '2025-07-01', date_sub('year', dob, DATE '2025-07-01') // 10 * 10, NULL)::INT
-               AS age_band,
+    SELECT if(dob <= DATE '2025-07-01',
+              date_sub('year', dob, DATE '2025-07-01') // 10 * 10, NULL)::INT AS age_band,
            main_channel, count(*) AS customers, {fan_summary()}
     FROM {SCORES} LEFT JOIN channels USING (customer_id) GROUP BY age_band, main_channel
 """
@@ -92,12 +102,27 @@ FAN_MOVEMENT = f"""
     SELECT now.score_date, now.country, count(*) FILTER (old.fan) AS fans_before,
            count(*) FILTER (now.fan AND old.fan IS NULL) AS joined,
            count(*) FILTER (now.fan AND NOT old.fan) AS gained,
-           count(*) FILTER (old.fan AND NOT now.fan) AS lost, count(*) FILTER (now.fan) AS fans_after
+           count(*) FILTER (old.fan AND NOT now.fan) AS lost,
+           count(*) FILTER (now.fan) AS fans_after
     FROM fans now LEFT JOIN fans old
         ON old.customer_id = now.customer_id AND old.score_date = now.score_date - INTERVAL 1 MONTH
     WHERE now.country IS NOT NULL AND now.score_date > DATE '2024-07-01' GROUP BY ALL
 """
 
+_SILENT_DAYS = f"""(
+    SELECT *, {AS_OF} + days * {DAY} AS as_of FROM (
+        SELECT customer_id, fan_score AS score_now, unnest(range(200)) AS days
+        FROM {SCORES} WHERE active AND fan_score >= 60
+    )
+)"""
+
+FAN_EXPIRY = f"""
+    SELECT customer_id, score_now AS fan_score, min(days)::INT AS days_left,
+           DATE '2025-07-01' + days_left AS expires_on
+    FROM {scored(_SILENT_DAYS, f"a.customer_id = s.customer_id AND a.t <= {AS_OF}")} later
+    WHERE later.fan_score < 60 GROUP BY customer_id, score_now
+"""
+
 _PURCHASES = f"""(
     SELECT order_id, customer_id, order_ts, t AS as_of FROM {PRICED}
     WHERE bought AND customer_id IS NOT NULL

@@ -24,8 +24,12 @@ def priced(rates: str = "currency_rates") -> str:
     )"""
 
 
-def scored(subjects: str, counts_if: str = "a.customer_id = s.customer_id", activity: str = "") -> str:
-    """Each row `s` of `subjects`, scored at its `as_of` over the activity `a` that counts for it."""
+def scored(
+    subjects: str, counts_if: str = "a.customer_id = s.customer_id", activity: str = ""
+) -> str:
+    """Each row `s` of `subjects`, scored at its `as_of` over the activity `a` that counts."""
+    # 35 f/10 + 25 e/10 + 25 m/(500 USD) + 15 r/(90 days), over a denominator of 30 days.
+    points = f"(35 * f + 25 * e) * 3 * {DAY} + 1296 * m + 5 * r"
     return f"""(
         WITH measured AS (
             SELECT s.*, max(a.t) AS last_t, count(*) FILTER (a.t >= as_of - 90 * {DAY}) AS n,
@@ -48,7 +52,7 @@ def scored(subjects: str, counts_if: str = "a.customer_id = s.customer_id", acti
             if(active, spent, NULL)::DECIMAL(35, 8) AS monetary_usd_180,
             {_rounded("m", 500 * 10**8, 6)} AS monetary_score,
             if(active, engaged, NULL) AS engage_90d, {_rounded("e", 10, 6)} AS engage_score,
-            {_rounded(f"(35 * f + 25 * e) * 3 * {DAY} + 1296 * m + 5 * r", 30 * DAY, 2)} AS fan_score
+            {_rounded(points, 30 * DAY, 2)} AS fan_score
         FROM capped
     )"""
 
@@ -56,9 +60,10 @@ def scored(subjects: str, counts_if: str = "a.customer_id = s.customer_id", acti
 def fan_summary(is_fan: str = "fan_score >= 60") -> str:
     """The three aggregates over a group's fans."""
     points, fans = "(fan_score::DECIMAL(9, 2) * 100)::BIGINT", f"FILTER ({is_fan})"
+    mean = _rounded(f"sum({points}) {fans}", f"100 * nullif(count(*) {fans}, 0)", 2)
     return f"""
         count(*) {fans} AS fans_count,
-        {_rounded(f"sum({points}) {fans}", f"100 * nullif(count(*) {fans}, 0)", 2)} AS avg_fan_score,
+        {mean} AS avg_fan_score,
         (ceil(median({points}) {fans})::BIGINT * 0.01)::DECIMAL(5, 2) AS median_fan_score
     """
 
@@ -75,7 +80,7 @@ def _rounded(numerator: str, denominator: int | str, places: int) -> str:
 
 def _title_case(name: str) -> str:
     runs = rf"regexp_extract_all({stripped(f"nullif({name}, '')")}, '[\p{{Lu}}\p{{Ll}}]+|(?s).')"
-    return f"array_to_string(list_transform({runs}, lambda run: upper(run[1]) || lower(run[2:])), '')"
+    return f"array_to_string(list_transform({runs}, lambda r: upper(r[1]) || lower(r[2:])), '')"
 
 
 PRICED = priced()
@@ -159,7 +164,8 @@ READ_ORDERS = rf"""(
     WITH pieces AS (
         SELECT DISTINCT *,
             regexp_extract(order_ts, '^({_DATE})\D({_TIME})({_OFFSET})$', ['d', 't', 'z']) AS p,
-            replace(p['d'], '-', '') AS d, rpad(regexp_replace(p['t'], '\D', '', 'g'), 12, '0') AS t,
+            replace(p['d'], '-', '') AS d,
+            rpad(regexp_replace(p['t'], '\D', '', 'g'), 12, '0') AS t,
             rpad(regexp_replace(p['z'], '\D', '', 'g'), 4, '0') AS z,
             {stripped("items")} AS n_text, lower({stripped("total_amount")}) AS x_text
         FROM order_records
@@ -169,8 +175,10 @@ READ_ORDERS = rf"""(
                  WHEN length(d) = 8 THEN try_strptime(d, '%Y%m%d')
                  ELSE try(make_date(d[:4]::INT, 1, 1) + (d[5:]::INT - 1)) END AS day,
             ((t[:2]::BIGINT * 60 + t[3:4]::BIGINT) * 60000000 + t[5:]::BIGINT) AS clock,
-            (z[:2]::BIGINT * 60 + z[3:]::BIGINT) * if(p['z'] LIKE '-%', -60000000, 60000000) AS ahead,
-            if(regexp_full_match(n_text, '[+-]?{_WHOLE}'), replace(n_text, '_', ''), '0')::DOUBLE AS n,
+            (z[:2]::BIGINT * 60 + z[3:]::BIGINT)
+                * if(p['z'] LIKE '-%', -60000000, 60000000) AS ahead,
+            if(regexp_full_match(n_text, '[+-]?{_WHOLE}'),
+               replace(n_text, '_', ''), '0')::DOUBLE AS n,
             if(regexp_full_match(x_text,
                 '[+-]?(({_WHOLE}\.?|({_WHOLE})?\.{_WHOLE})(e[+-]?{_WHOLE})?|inf|infinity|nan)'),
                replace(x_text, '_', ''), '0')::DOUBLE AS x
@@ -203,7 +211,8 @@ VALIDATED_ORDERS = f"""(
     FROM {READ_ORDERS}
 )"""
 VALID_ORDERS = f"""(
-    SELECT order_id, customer_external_id AS customer_id, instant AS order_ts, activity_type, channel,
-           n::INT AS items, amount AS total_amount, currency, ingested_at AS created_at, record_id
+    SELECT order_id, customer_external_id AS customer_id, instant AS order_ts, activity_type,
+           channel, n::INT AS items, amount AS total_amount, currency,
+           ingested_at AS created_at, record_id
     FROM {VALIDATED_ORDERS} WHERE reason IS NULL
 )"""

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from fanfare.functions.score import STANDARD_MODEL, USD_TYPE, is_purchase
 from fanfare.jobs import customer_load, order_load
 from fanfare.jobs.catalog import FANBASE_VIEW
-from fanfare.jobs.warehouse import Warehouse
 from fanfare.plans import (
     customer_merge,
     customer_search,
@@ -26,19 +25,25 @@ from fanfare.plans import (
 from fanfare.plans.arrival import single_deliveries
 from fanfare.plans.currency import with_usd
 from fanfare.queries.dates import AS_OF
-from fanfare.queries.orders import coerce_order_numbers, read_records, stocked_warehouse
-from fanfare.queries.scores import scored_customers
-from fanfare.queries.warehouse import published_warehouse
+from fanfare.queries.inputs import (
+    cleaned_records,
+    empty_warehouse,
+    published_warehouse,
+    read_records,
+    scored_customers,
+    stocked_warehouse,
+)
+from fanfare.queries.orders import coerce_order_numbers
 from fanfare.sources.dataset import Dataset
 from fanfare.sources.schemas import RAW_CUSTOMER_FIELDS, RAW_ORDER_FIELDS
-from fanfare.sources.storage import materialize, scratch_folder
+from fanfare.sources.storage import materialize
 
 # Landing and storing
 
 
 def land_json_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The payloads in the landing table after landing the paged feed."""
-    warehouse = Warehouse(spark, scratch_folder(spark))
+    warehouse = empty_warehouse(spark)
     customer_load.land_pages(warehouse, Dataset(spark, folder).customer_pages)
     return warehouse.landed_pages.read().select("page_id", "ingested_at", "payload")
 
@@ -55,14 +60,14 @@ def reject_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def layered_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The fanbase as SQL users get it: from the published view over the published tables."""
-    view = published_warehouse(spark, folder).name("mart", FANBASE_VIEW)
+    view = published_warehouse(Dataset(spark, folder)).name("mart", FANBASE_VIEW)
     return spark.sql(f"SELECT * FROM {view}")
 
 
 def detect_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The stored customers whose `updated_at` the record feed would move."""
     data = Dataset(spark, folder)
-    cleaned = materialize(customers.clean_feed(data.customer_records, data.phone_plans).drop("raw"))
+    cleaned = materialize(cleaned_records(data).drop("raw"))
     merged = customer_merge.merge_customers(customer_merge.as_merged(data.customers), cleaned)
     stored = data.customers.selectExpr("customer_id", "updated_at AS previously_updated_at")
     return stored.join(merged.select("customer_id", "updated_at"), "customer_id").where(
@@ -80,7 +85,7 @@ def check_customer_exists(spark: SparkSession, folder: str) -> DataFrame:
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The keys that would repeat if the feeds were added to the stored tables without a merge."""
     data = Dataset(spark, folder)
-    accounts = data.customers.unionByName(_cleaned(spark, folder), True)
+    accounts = data.customers.unionByName(cleaned_records(data), allowMissingColumns=True)
     order_ids = data.activity.select("order_id").union(
         single_deliveries(data.order_records).select("order_id")
     )
@@ -309,14 +314,11 @@ def format_iso_output(spark: SparkSession, folder: str) -> DataFrame:
     return Dataset(spark, folder).activity.select(*lookups.activity_fields())
 
 
-def _cleaned(spark: SparkSession, folder: str) -> DataFrame:
-    data = Dataset(spark, folder)
-    return customers.clean_feed(data.customer_records, data.phone_plans)
-
-
 def _before_and_after(spark: SparkSession, folder: str, **raw_fields: str) -> DataFrame:
     before = (f"raw.{name} AS raw_{name}" for name in raw_fields.values())
-    return _cleaned(spark, folder).selectExpr("arrival.delivery_id AS record_id", *before, *raw_fields)
+    return cleaned_records(Dataset(spark, folder)).selectExpr(
+        "arrival.delivery_id AS record_id", *before, *raw_fields
+    )
 
 
 def _breaking(spark: SparkSession, folder: str, reason: str) -> DataFrame:

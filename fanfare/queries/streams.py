@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fanfare.queries.customers import warehouse_with_customers
 from fanfare.queries.dates import AS_OF
-from fanfare.queries.orders import stocked_warehouse
+from fanfare.queries.inputs import stocked_warehouse, warehouse_with_customers
 from fanfare.sources.dataset import Dataset
 from fanfare.sources.storage import scratch_folder
 from fanfare.streaming.awaiting_orders import AwaitingOrderStream

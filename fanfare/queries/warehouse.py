@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fanfare.jobs import customer_load, end_to_end, order_load
-from fanfare.jobs.catalog import Catalog
-from fanfare.jobs.warehouse import Warehouse
-from fanfare.plans import feed_quality, scores
-from fanfare.queries.dates import AS_OF, FEEDS_END
+from fanfare.plans import feed_quality, integrity, scores
+from fanfare.queries.dates import FEEDS_END
+from fanfare.queries.inputs import empty_warehouse, published_warehouse, unused_prefix
 from fanfare.sources.dataset import Dataset
 from fanfare.sources.storage import scratch_folder
 
 
 def setup_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Set up a warehouse with the stored data, and count the rows of its eight relations."""
-    return published_warehouse(spark, folder).row_counts()
+    return published_warehouse(Dataset(spark, folder)).row_counts()
 
 
 def raw_feeds_to_fanbase(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,13 +29,13 @@ def raw_feeds_to_fanbase(spark: SparkSession, folder: str) -> DataFrame:
         as_of=FEEDS_END,
         customers=data.customers,
         activity=data.activity,
-        prefix=_unused_prefix(),
+        prefix=unused_prefix(),
     )
 
 
 def rebuild_from_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land both feeds, build the core tables from the landed payloads alone, and score them."""
-    data, landed = Dataset(spark, folder), Warehouse(spark, scratch_folder(spark))
+    data, landed = Dataset(spark, folder), empty_warehouse(spark)
     customer_load.land_pages(landed, data.customer_pages)
     order_load.land_files(landed, data.order_files)
     rebuilt = end_to_end.rebuild(landed, scratch_folder(spark), data.phone_plans)
@@ -51,13 +48,6 @@ def feed_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     return feed_quality.schema_drift(data.customer_pages, data.order_files)
 
 
-def published_warehouse(spark: SparkSession, folder: str) -> Catalog:
-    """A new scratch warehouse with the stored data, published under schemas of its own."""
-    data, root = Dataset(spark, folder), scratch_folder(spark)
-    return end_to_end.set_up(
-        spark, root, data.customers, data.activity, as_of=AS_OF, prefix=_unused_prefix()
-    )
-
-
-def _unused_prefix() -> str:
-    return f"scratch_{uuid4().hex[:12]}_"
+def audit_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the stored tables against their keys and the loaders' rules, as before an import."""
+    return integrity.audit(*Dataset(spark, folder).core)

@@ -23,6 +23,8 @@ Fetch = Callable[[int, int], tuple[int, str | None]]
 
 FIRST_ERROR_STATUS = 400
 _PAGES_PER_RUN = 2**31
+# A wave of this many malformed pages, and nothing else, ends a pass.
+_PATIENCE = 64
 
 
 def classify_pages(responses: DataFrame) -> DataFrame:
@@ -34,7 +36,9 @@ def classify_pages(responses: DataFrame) -> DataFrame:
         .when(user_count == 0, "end")
         .otherwise("data")
     )
-    return parse_pages(responses).withColumns({"kind": kind, "user_count": user_count}).drop("users")
+    return (
+        parse_pages(responses).withColumns({"kind": kind, "user_count": user_count}).drop("users")
+    )
 
 
 @dataclass(frozen=True)
@@ -66,7 +70,8 @@ class PagedService:
             waves.append(materialize(self._wave(spark, first, pages)))
             kinds = set(classify_pages(waves[-1]).agg(F.collect_set("kind")).first()[0])
             # A service that answers nothing but garbage would otherwise be read for ever.
-            if kinds & {"end", "error"} or (kinds == {"malformed"} and pages >= self.max_wave_pages):
+            is_hopeless = kinds == {"malformed"} and pages >= min(self.max_wave_pages, _PATIENCE)
+            if kinds & {"end", "error"} or is_hopeless:
                 break
             first += pages
         return reduce(DataFrame.unionByName, waves)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -11,16 +13,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder under `spark.checkpoint.dir`; it goes when the application ends."""
+    """Make a new folder under `spark.checkpoint.dir`.
+
+    It is removed at the end of the current `scratch_scope`, or else when the application ends.
+    """
     folder = f"{_shared_folder(spark).rstrip('/')}/fanfare-{uuid4().hex}"
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    if scope := _scope.get():
+        scope.callback(file_system.delete, path, True)
+    else:
+        file_system.deleteOnExit(path)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in the block, so that a long run does not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table.
 

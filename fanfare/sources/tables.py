@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -31,7 +32,9 @@ class Table:
     partition_by: tuple[str, ...] = ()
 
     def empty(self) -> DataFrame:
-        nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(self.schema))
+        nulls = (
+            F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(self.schema)
+        )
         return self.spark.range(0).select(*nulls).limit(0)
 
     def _scan(self, *folders: str, extra: str = "") -> DataFrame:
@@ -42,7 +45,11 @@ class Table:
         return [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields]
 
     def _write(self, rows: DataFrame, folder: str, extra: str = "") -> None:
-        writer = rows.selectExpr(*self._typed(extra)).write.partitionBy(*self.partition_by).mode("append")
+        writer = (
+            rows.selectExpr(*self._typed(extra))
+            .write.partitionBy(*self.partition_by)
+            .mode("append")
+        )
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
 
@@ -62,10 +69,6 @@ class AppendTable(Table):
     def append(self, rows: DataFrame) -> None:
         self._write(rows, self.path)
 
-    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the rows whose key is not stored, which makes the write safe to repeat."""
-        self.append(rows.join(self.read().select(*key), list(key), "left_anti"))
-
 
 class Version(NamedTuple):
     number: int
@@ -83,6 +86,15 @@ class _VersionedTable(Table):
     def latest_number(self, before: int | None = None) -> int | None:
         return next((version.number for version in self._versions(before)), None)
 
+    def superseded(self) -> list[str]:
+        """The folders that neither a new reader nor a repeated batch needs, for a cleanup job.
+
+        These are all versions before the last two whole ones, complete or not.
+        """
+        whole = list(islice((v for v in self._versions() if v.is_whole), 2))
+        folders = (f"{self.path}/{name}" for name in storage.list_names(self.spark, self.path))
+        return [folder for folder in folders if len(whole) == 2 and folder < whole[1].folder]
+
     def _versions(self, before: int | None = None) -> Iterator[Version]:
         """The complete versions, newest first."""
         for name in reversed(storage.list_names(self.spark, self.path)):

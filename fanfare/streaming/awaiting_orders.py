@@ -62,18 +62,18 @@ class AwaitingOrderStream(StreamJob):
             rejects.raw_json(RAW_ORDER_FIELDS).alias("payload"),
         )
         seen = customer_stream.select(customer_key(F.col("id")).alias("customer_id"), "ingested_at")
-        return placed.unionByName(seen, True).where(F.col("customer_id").isNotNull())
+        events = placed.unionByName(seen, allowMissingColumns=True)
+        return events.where(F.col("customer_id").isNotNull())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        events = materialize(batch)
+        events = materialize(batch.distinct())
+        stored = prefilter(self.stored, events.select("customer_id"))
         is_order = F.col("record_id").isNotNull()
-        seen = events.where(~is_order)
+        placed, seen = events.where(is_order), events.where(~is_order)
         arrivals = seen.groupBy("customer_id").agg(F.min("ingested_at").alias("arrived_at"))
-        self._arrivals.append(arrivals.join(self.stored, "customer_id", "left_anti"))
+        self._arrivals.append(arrivals.join(stored, "customer_id", "left_anti"))
         _, clock = self._clock.advance(batch_id, seen, "ingested_at")
-        new = lookup_join(
-            events.where(is_order), self.stored, "customer_id", "left_anti", spread_by="record_id"
-        )
+        new = lookup_join(placed, stored, "customer_id", "left_anti", spread_by="record_id")
         self._decide(self.waiting.read().unionByName(new), time_is_up=self._deadline() < clock)
 
     def finish(self) -> None:
@@ -93,12 +93,13 @@ class AwaitingOrderStream(StreamJob):
         decided_at = F.greatest(placed, F.least(arrived, deadline))
         decided = prefilter(self.decisions.read(), candidates.select("record_id"))
         undecided = candidates.dropDuplicates(["record_id"]).join(decided, "record_id", "left_anti")
-        arrivals = self._arrivals.read().groupBy("customer_id").agg(F.min(arrived).alias("arrived_at"))
-        judged = materialize(
-            lookup_join(
-                undecided, arrivals, "customer_id", "left", spread_by="record_id", keys_like=candidates
-            ).withColumns({"outcome": outcome, "decided_at": decided_at})
+        arrivals = (
+            self._arrivals.read().groupBy("customer_id").agg(F.min(arrived).alias("arrived_at"))
+        )
+        matched = lookup_join(
+            undecided, arrivals, "customer_id", "left", spread_by="record_id", keys_like=candidates
         )
+        judged = materialize(matched.withColumns({"outcome": outcome, "decided_at": decided_at}))
         expired = judged.where("outcome = 'expired'").withColumn("arrival", arrival("record_id"))
         as_reject = rejects.reject_columns(
             F.col("order_id"), F.lit(orders.UNKNOWN_CUSTOMER), F.col("payload")

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fanfare.functions.times import from_micros
+from fanfare.sources.storage import scratch_scope
 from fanfare.sources.tables import SnapshotTable
 
 
@@ -38,7 +40,7 @@ class StreamJob(ABC):
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(self.process)
+            .foreachBatch(scratch_scope()(self.process))
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -58,10 +60,7 @@ class Clock:
         readings = self._table.read(before=batch_id).selectExpr("after AS before", "after")
         times = rows.select(F.unix_micros(time).alias("after"))
         latest = [F.max(name).alias(name) for name in readings.columns]
-        self._table.replace(readings.unionByName(times, True).agg(*latest), batch_id)
+        known = readings.unionByName(times, allowMissingColumns=True)
+        self._table.replace(known.agg(*latest), batch_id)
         before, after = self._table.read(before=batch_id + 1).first()
-        return _timestamp(before), _timestamp(after)
-
-
-def _timestamp(micros: int | None) -> Column:
-    return F.timestamp_micros(F.lit(micros).cast("long"))
+        return from_micros(before), from_micros(after)

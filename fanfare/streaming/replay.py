@@ -21,7 +21,9 @@ def replay(job: StreamJob, *tables: DataFrame, order: str, deliveries: int = 3)
         raise ValueError(f"deliveries must be at least 1, not {deliveries}")
     spark = job.spark
     inboxes = [scratch_folder(spark) for _ in tables]
-    streams = [spark.readStream.schema(t.schema).parquet(inbox) for t, inbox in zip(tables, inboxes)]
+    streams = [
+        spark.readStream.schema(t.schema).parquet(inbox) for t, inbox in zip(tables, inboxes)
+    ]
     for parts in zip_longest(*(_in_parts(table, order, deliveries) for table in tables)):
         for part, inbox in zip(parts, inboxes):
             if part is not None:

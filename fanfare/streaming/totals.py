@@ -55,7 +55,9 @@ class CountryRevenueStream(StreamJob):
     """
 
     KEY = ("activity_day", "country")
-    SCHEMA = f"activity_day DATE, country STRING, purchases BIGINT, engagements BIGINT, usd {USD_TYPE}"
+    SCHEMA = f"""
+        activity_day DATE, country STRING, purchases BIGINT, engagements BIGINT, usd {USD_TYPE}
+    """
 
     def __init__(self, folder: str, customers: DataFrame, rates: DataFrame) -> None:
         super().__init__(customers.sparkSession, folder)
@@ -88,7 +90,9 @@ class RejectMonitor(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.period, self.every, self.lateness = period, every, lateness
-        self.table = KeyedTable(spark, f"{folder}/counts", self.SCHEMA, key=("period_start", "outcome"))
+        self.table = KeyedTable(
+            spark, f"{folder}/counts", self.SCHEMA, key=("period_start", "outcome")
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         outcome = F.coalesce("reason", F.lit("valid")).alias("outcome")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fanfare.functions.score import STANDARD_MODEL, USD_TYPE, is_purchase
-from fanfare.functions.times import shifted
+from fanfare.functions.times import from_micros, shifted
 from fanfare.operators.periods import merge_periods
 from fanfare.plans.currency import with_usd
 from fanfare.sources.storage import materialize
@@ -23,13 +23,16 @@ from fanfare.streaming.job import Clock, StreamJob
 class SessionStream(StreamJob):
     """Keeps `table` at each customer's visits: activity with no pause longer than `gap`."""
 
-    KEY = ("customer_id", "session_start")
+    # With the end in the key, the files of sessions that ended before a batch are skipped.
+    KEY = ("customer_id", "session_end")
     SCHEMA = f"""
         customer_id STRING, session_start TIMESTAMP, session_end TIMESTAMP, activities BIGINT,
         purchases BIGINT, usd {USD_TYPE}
     """
 
-    def __init__(self, folder: str, rates: DataFrame, gap: timedelta = timedelta(minutes=30)) -> None:
+    def __init__(
+        self, folder: str, rates: DataFrame, gap: timedelta = timedelta(minutes=30)
+    ) -> None:
         super().__init__(rates.sparkSession, folder)
         self.rates, self.gap = rates, gap
         self.table = KeyedTable(self.spark, f"{folder}/sessions", self.SCHEMA, key=self.KEY)
@@ -43,7 +46,10 @@ class SessionStream(StreamJob):
             is_purchase().cast("int").alias("purchases"),
             F.when(is_purchase(), F.col("usd")).otherwise(0).alias("usd"),
         )
+        (earliest,) = batch.agg(F.min(F.unix_micros("order_ts"))).first()
+        in_reach = shifted(from_micros(earliest), -self.gap)
         stored = self.table.read(before=batch_id, near=_customers(batch))
+        stored = stored.where(F.col("session_end") >= in_reach)
         sessions = merge_periods(
             stored.unionByName(moments),
             *("customer_id", "session_start", "session_end"),
@@ -62,7 +68,9 @@ class LapseAlertStream(StreamJob):
     """
 
     KEY = ("customer_id", "last_activity")
-    SCHEMA = "customer_id STRING, last_activity TIMESTAMP, lapsed_at TIMESTAMP, returned_at TIMESTAMP"
+    SCHEMA = """
+        customer_id STRING, last_activity TIMESTAMP, lapsed_at TIMESTAMP, returned_at TIMESTAMP
+    """
     _SPELLS = "customer_id STRING, first_activity TIMESTAMP, last_activity TIMESTAMP"
 
     def __init__(

@@ -74,7 +74,9 @@ def test_a_stopped_load_finishes_and_then_changes_nothing(spark, warehouse, fail
 
 def apply_one_by_one(feed):
     state = {
-        row["customer_id"]: row | {"created": CREATED, "updated": UPDATED, "since": -1} for row in STORED
+        row["customer_id"]: row | {
+            "created": CREATED, "updated": UPDATED, "since": -1
+        } for row in STORED
     }
     for record in feed:
         key, time = f"user-{record['id']}", record["ingested_at"]
@@ -88,7 +90,13 @@ def apply_one_by_one(feed):
     longest_last = sorted(state.values(), key=lambda customer: -customer["since"])
     holders = {customer["email"]: customer["customer_id"] for customer in longest_last}
     return [
-        (key, c["email"] if holders[c["email"]] == key else None, c["city"], c["created"], c["updated"])
+        (
+            key,
+            c["email"] if holders[c["email"]] == key else None,
+            c["city"],
+            c["created"],
+            c["updated"],
+        )
         for key, c in state.items()
     ]
 
@@ -122,8 +130,11 @@ def test_orders_get_the_highest_version_that_had_begun(spark):
         (4, "A", None, "country"),
     ]
     placed = [(n, "user-1", later(hours=hours)) for n, hours in enumerate([0, 1, 3, 10])]
-    orders = table(spark, "n INT, customer_id STRING, order_ts TIMESTAMP", [*placed, (4, None, later())])
-    assert sorted(tuples(with_customer_version(orders, versions, "n"), "n", "version", "latest_country")) == [
+    orders = table(
+        spark, "n INT, customer_id STRING, order_ts TIMESTAMP", [*placed, (4, None, later())]
+    )
+    attached = with_customer_version(orders, versions, "n")
+    assert sorted(tuples(attached, "n", "version", "latest_country")) == [
         (0, None, "A"),
         (1, 2, "A"),
         (2, 4, "A"),

@@ -27,7 +27,8 @@ def exact(sql, folder):
 def test_active_customers(spark, folder):
     ids = exact(
         f"""SELECT country, year(month) * 12 + month(month), list(customer_id)
-            FROM {PRICED} JOIN core_customer USING (customer_id) WHERE country IS NOT NULL GROUP BY ALL""",
+            FROM {PRICED} JOIN core_customer USING (customer_id)
+            WHERE country IS NOT NULL GROUP BY ALL""",
         folder,
     )
     result = tuples(reports.approx_active_customers(spark, folder))
@@ -48,7 +49,9 @@ def test_full_sketches_are_bounded_close_and_blind_to_repeats(spark):
         for rows in (activity, activity.union(activity.limit(999)).repartition(3))
     )
     (estimate,), (again,) = (
-        tuples(estimates.active_customer_estimates(s), "customers_month")[0] for s in (once, repeated)
+        tuples(
+            estimates.active_customer_estimates(s), "customers_month"
+        )[0] for s in (once, repeated)
     )
     assert estimate == again == pytest.approx(200_000, rel=0.04)
     assert len(once.first().sketch) < 70_000
@@ -74,13 +77,17 @@ def test_purchase_quantiles(spark, folder):
 @pytest.mark.parametrize("tasks", [None, 24])
 def test_heavy_customers(spark, folder, tasks):
     counts = exact(
-        f"SELECT month, customer_id, count(*) FROM {PRICED} WHERE customer_id NOT NULL GROUP BY ALL", folder
+        f"""SELECT month, customer_id, count(*) FROM {PRICED}
+            WHERE customer_id IS NOT NULL GROUP BY ALL""",
+        folder,
     )
     totals = Counter()
     for (month, _), count in counts.items():
         totals[month] += count
     if tasks:
-        result = tuples(estimates.heavy_customers(Dataset(spark, folder).activity.repartition(tasks)))
+        result = tuples(
+            estimates.heavy_customers(Dataset(spark, folder).activity.repartition(tasks))
+        )
     else:
         result = tuples(reports.approx_heavy_customers(spark, folder))
     heavy = {key for key, count in counts.items() if count >= 0.005 * totals[key[0]]}
@@ -92,12 +99,15 @@ def test_heavy_customers(spark, folder, tasks):
 
 def test_the_reject_sample_is_complete_uniform_and_repeatable(spark, folder):
     strata = exact(
-        f"""SELECT make_timestamp(epoch_us(ingested_at))::DATE, reason, list(record_id ORDER BY record_id)
+        f"""SELECT make_timestamp(epoch_us(ingested_at))::DATE, reason,
+                   list(record_id ORDER BY record_id)
             FROM {VALIDATED_ORDERS} WHERE reason IS NOT NULL GROUP BY ALL""",
         folder,
     )
     sample = tuples(orders.sample_rejects(spark, folder))
-    assert Counter(row[1:3] for row in set(sample)) == {k: min(len(v), 20) for k, v in strata.items()}
+    assert Counter(row[1:3] for row in set(sample)) == {
+        k: min(len(v), 20) for k, v in strata.items()
+    }
     in_lower_half = []
     for record, day, reason, _, size, weight in sample:
         members = strata[day, reason]

@@ -13,7 +13,15 @@ import pytest
 
 from fanfare.functions.times import to_micros
 from fanfare.plans.currency import seed_rates
-from fanfare.queries import customers, customers_sql, orders, scores_sql, shared_sql, streams, warehouse
+from fanfare.queries import (
+    customers,
+    customers_sql,
+    orders,
+    scores_sql,
+    shared_sql,
+    streams,
+    warehouse,
+)
 from fanfare.queries.dates import FEEDS_END, FEEDS_HALF_WAY
 from fanfare.sources.schemas import RAW_ORDER_FIELDS
 from tests.support import assert_same_rows, records, sql_records, tuples
@@ -70,7 +78,9 @@ class RowByRowLoad:
     """Takes the files and their orders one at a time. Only the validation is left to SQL."""
 
     def __init__(self, folder, variant):
-        self.files = sorted(read(folder, "order_files"), key=lambda f: (f["ingested_at"], f["file_id"]))
+        self.files = sorted(
+            read(folder, "order_files"), key=lambda f: (f["ingested_at"], f["file_id"])
+        )
         self.orders, self.added, sources = [], [], set()
         for file in self.files:
             source, elements = (file["file_name"], file["payload"]), order_elements(file["payload"])
@@ -84,9 +94,13 @@ class RowByRowLoad:
         self._admit(folder, variant(order_records=self.orders))
 
     def _admit(self, folder, as_feed):
-        validated = sql_records(f"SELECT record_id, reason FROM {shared_sql.VALIDATED_ORDERS}", as_feed)
+        validated = sql_records(
+            f"SELECT record_id, reason FROM {shared_sql.VALIDATED_ORDERS}", as_feed
+        )
         reasons = {row["record_id"]: row["reason"] for row in validated}
-        typed = {r.pop("record_id"): r for r in sql_records(f"FROM {shared_sql.VALID_ORDERS}", as_feed)}
+        typed = {
+            r.pop("record_id"): r for r in sql_records(f"FROM {shared_sql.VALID_ORDERS}", as_feed)
+        }
         known = {None, *(row["customer_id"] for row in read(folder, "core_customer"))}
         taken = {row["order_id"]: "already_stored" for row in read(folder, "order_activity")}
         for order in self.orders:
@@ -103,7 +117,9 @@ class RowByRowLoad:
 
     @property
     def rejects(self):
-        malformed = [f | {"reason": "malformed_document"} for f in self.files if f["status"] == "malformed"]
+        malformed = [
+            f | {"reason": "malformed_document"} for f in self.files if f["status"] == "malformed"
+        ]
         return malformed + [order for order in self.orders if order["reason"]]
 
 
@@ -135,13 +151,21 @@ def test_order_rejects(spark, folder, load):
     assert len({row.pop("id") for row in logged}) == len(logged)
     expected = [
         (
-            *(row["file_id"], row.get("position"), "orders_xml", row.get("order_id"), row["reason"]),
+            *(
+                row["file_id"],
+                row.get("position"),
+                "orders_xml",
+                row.get("order_id"),
+                row["reason"],
+            ),
             {name: row[name] for name in RAW_ORDER_FIELDS} if "position" in row else None,
             row["ingested_at"],
         )
         for row in load.rejects
     ]
-    assert_same_rows([row | {"payload": json.loads(row["payload"] or "null")} for row in logged], expected)
+    assert_same_rows(
+        [row | {"payload": json.loads(row["payload"] or "null")} for row in logged], expected
+    )
 
 
 def test_reconciliation(spark, folder, load):
@@ -156,7 +180,9 @@ def test_reconciliation(spark, folder, load):
 
 def test_resuming_the_order_load(spark, folder, load):
     def totals(is_loaded):
-        rows = read(folder, "order_activity") + [r for r in load.added if is_loaded(r["created_at"])]
+        rows = read(folder, "order_activity") + [
+            r for r in load.added if is_loaded(r["created_at"])
+        ]
         rejects = sum(is_loaded(row["ingested_at"]) for row in load.rejects)
         landed = sum(file["status"] != "repeat" for file in load.files)
         return landed, len(rows), rejects, sum(row["total_amount"] for row in rows)
@@ -170,10 +196,13 @@ def test_resuming_the_customer_load(spark, folder, variant):
     landed = sql_records(f"FROM {customers_sql.LANDED_PAGES}", folder)
     totals = f"""
         SELECT {len(landed)}, count(*), count(*) - count(old.updated_at),
-               count(*) FILTER (new.updated_at <> old.updated_at), count(new.email), max(new.updated_at)
+               count(*) FILTER (new.updated_at <> old.updated_at), count(new.email),
+               max(new.updated_at)
         FROM ({customers_sql.LOAD_CUSTOMERS}) new LEFT JOIN core_customer old USING (customer_id)
     """
-    early = variant(customer_pages=[page for page in landed if page["ingested_at"] < FEEDS_HALF_WAY])
+    early = variant(
+        customer_pages=[page for page in landed if page["ingested_at"] < FEEDS_HALF_WAY]
+    )
     stopped, finished = (sql_records(totals, source)[0].values() for source in (early, folder))
     attempts = tuples(customers.resume_customer_load(spark, folder))
     assert attempts == [(1, *stopped), (2, *finished), (3, *finished)]
@@ -209,7 +238,9 @@ def test_rebuilding_from_the_landing_layer(spark, folder, variant):
 def test_setup(spark, folder):
     stored = read(folder, "core_customer")
     countries = {row["country"] for row in stored} - {None}
-    expected = [0, 0, len(stored), len(read(folder, "order_activity")), 0, 6, len(stored), len(countries)]
+    expected = [
+        0, 0, len(stored), len(read(folder, "order_activity")), 0, 6, len(stored), len(countries)
+    ]
     assert tuples(warehouse.setup_warehouse(spark, folder), "row_count") == list(zip(expected))
 
 
@@ -219,7 +250,10 @@ def test_schema_drift(spark, folder):
         for element in order_elements(file["payload"]) or []:
             for name in {child.tagName for child in children(element)}:
                 seen["orders_xml", name].append(file["ingested_at"])
-    users = "SELECT ingested_at, unnest(try_cast(payload AS JSON) -> '$.users[*]') AS json FROM customer_pages"
+    users = """
+        SELECT ingested_at, unnest(try_cast(payload AS JSON) -> '$.users[*]') AS json
+        FROM customer_pages
+    """
     for row in sql_records(users, folder):
         user = json.loads(row["json"])
         address = user.get("address") if isinstance(user.get("address"), dict) else {}

@@ -42,7 +42,9 @@ def around_the_cutoff(folder):
 
 
 def joined(result, truth):
-    merged = result.toPandas().merge(truth, on="customer_id", how="outer", validate="1:1", indicator=True)
+    merged = result.toPandas().merge(
+        truth, on="customer_id", how="outer", validate="1:1", indicator=True
+    )
     assert (merged["_merge"] == "both").all()
     return merged
 
@@ -64,7 +66,9 @@ def test_future_spend_beats_a_constant_and_the_last_period(spark, folder):
     rows = joined(models.future_spend_model(spark, folder), around_the_cutoff(folder))
     assert (rows.actual_usd == rows.after).all() and rows.predicted_usd.between(0, 1e18).all()
     actual = np.log1p(rows.after.astype(float))
-    error, repeating = (((np.log1p(usd) - actual) ** 2).mean() for usd in (rows.predicted_usd, rows.before))
+    error, repeating = (
+        ((np.log1p(usd) - actual) ** 2).mean() for usd in (rows.predicted_usd, rows.before)
+    )
     assert error < 0.9 * min(repeating, actual.var(ddof=0))
 
 
@@ -75,7 +79,9 @@ def test_the_forecast_beats_the_recent_mean(spark, folder):
         folder,
     )
     history = daily[daily.day < FORECAST_START]
-    recent = history[history.day >= FORECAST_START - timedelta(days=28)].groupby("country").n.sum() / 28
+    recent = history[history.day >= FORECAST_START - timedelta(days=28)].groupby(
+        "country"
+    ).n.sum() / 28
     counts = daily.set_index(["country", "day"]).n
     rows = models.activity_forecast(spark, folder).toPandas()
     assert len(rows) == 28 * history.country.nunique() and (rows.forecast >= 0).all()
@@ -89,11 +95,17 @@ def test_no_prediction_depends_on_later_activity(spark, data_dir):
     predictions = [
         (MODEL_CUTOFF, lambda rows: outlook.lapse_risk(rows, rates, MODEL_CUTOFF)),
         (MODEL_CUTOFF, lambda rows: outlook.future_spend(rows, rates, MODEL_CUTOFF)),
-        (midnight(FORECAST_START), lambda rows: forecast.forecast_activity(customers, rows, FORECAST_START)),
+        (
+            midnight(FORECAST_START), lambda rows: forecast.forecast_activity(
+                customers, rows, FORECAST_START
+            )
+        ),
     ]
     for cutoff, predict in predictions:
         past = activity.where(F.col("order_ts") <= instant(cutoff)).repartition(3)
-        assert_same_rows(*([row[:-1] for row in tuples(predict(rows))] for rows in (activity, past)))
+        assert_same_rows(
+            *([row[:-1] for row in tuples(predict(rows))] for rows in (activity, past))
+        )
 
 
 def test_learned_weights_are_the_least_squares_solution(spark, folder):
@@ -121,9 +133,13 @@ def test_segments_are_tight_and_consistent(spark, folder):
 
 
 def test_lookalikes_are_nearly_the_nearest(spark, folder):
-    counts = (f"ln(1 + count_if(activity_type = '{t}'))" for t in ("purchase", "wishlist", "review", "like"))
+    counts = (
+        f"ln(1 + count_if(activity_type = '{t}'))"
+        for t in ("purchase", "wishlist", "review", "like")
+    )
     everyone = frame(
-        f"""SELECT customer_id, fan_score >= 60 AS is_fan, [{", ".join(counts)}, ln(1 + sum(usd))] AS point
+        f"""SELECT customer_id, fan_score >= 60 AS is_fan,
+                   [{", ".join(counts)}, ln(1 + sum(usd))] AS point
             FROM {PRICED} JOIN {SCORES} USING (customer_id) WHERE t <= {AS_OF} GROUP BY ALL""",
         folder,
     ).set_index("customer_id")
@@ -148,7 +164,9 @@ def made_up_people(rng, count):
         return {
             "email": f"{label}@example.com",
             "phone_e164": rng.choice([f"+1{rng.randrange(10**10)}", "+12025550100", None]),
-            "dob": date(1950, 1, 1) + timedelta(days=rng.choice([0, *rng.sample(range(20_000), 3)])),
+            "dob": date(1950, 1, 1) + timedelta(
+                days=rng.choice([0, *rng.sample(range(20_000), 3)])
+            ),
             "city": word(),
             "postcode": str(rng.randrange(99)),
         }

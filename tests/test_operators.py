@@ -124,7 +124,9 @@ def test_quantiles_and_order_statistics(skewed):
 
 
 def test_periods_merge_up_to_and_including_the_gap(spark):
-    minutes = [(0, 0), (30, 30), (30, 30), (61, 200), (100, 100), (150, 150), (230, 230), (261, 261)]
+    minutes = [
+        (0, 0), (30, 30), (30, 30), (61, 200), (100, 100), (150, 150), (230, 230), (261, 261)
+    ]
     rows = [("a", later(minutes=start), later(minutes=end), 1) for start, end in minutes]
     periods = table(spark, "key STRING, first TIMESTAMP, last TIMESTAMP, n INT", rows)
     merged = merge_periods(periods, "key", "first", "last", timedelta(minutes=30), ["n"])
@@ -182,16 +184,22 @@ def test_similar_pairs_are_exactly_those_within_two_edits(spark, max_bucket):
     assert_same_rows(tuples(pairs.selectExpr("a.id AS a", "b.id AS b", "distance")), expected)
 
 
-@pytest.mark.parametrize(("candidate_count", "slack"), [(1500, 1.0), (1500, 1.1), (3, 1.0), (0, 1.0)])
+@pytest.mark.parametrize(
+    ("candidate_count", "slack"), [(1500, 1.0), (1500, 1.1), (3, 1.0), (0, 1.0)]
+)
 def test_neighbours_keep_their_error_bound(spark, candidate_count, slack):
     rng = random.Random(7)
 
     def points(prefix, count, spread):
-        anywhere = ([float(rng.randrange(4)), rng.gauss(0, spread), rng.random()] for _ in range(count))
+        anywhere = (
+            [float(rng.randrange(4)), rng.gauss(0, spread), rng.random()] for _ in range(count)
+        )
         return {f"{prefix}{n}": p if n % 3 else [1.0, 0.0, 0.0] for n, p in enumerate(anywhere)}
 
     queries, candidates = points("q", 200, 5), points("c", candidate_count, 1)
-    sides = (table(spark, "id STRING, point ARRAY<DOUBLE>", s.items()) for s in (queries, candidates))
+    sides = (
+        table(spark, "id STRING, point ARRAY<DOUBLE>", s.items()) for s in (queries, candidates)
+    )
     found = tuples(nearest_neighbours(*sides, k=5, slack=slack, cell_size=16))
     assert len({row[:2] for row in found}) == len(found) == 200 * min(5, candidate_count)
     nearest = {q: sorted(math.dist(p, c) for c in candidates.values()) for q, p in queries.items()}

@@ -102,7 +102,9 @@ def test_amounts(spark):
 
 def test_amounts_round_their_exact_binary_value(spark):
     rng = random.Random(2)
-    texts = [f"{rng.randrange(10 ** rng.randint(0, 9))}.{rng.randrange(100):02}5" for _ in range(5000)]
+    texts = [
+        f"{rng.randrange(10 ** rng.randint(0, 9))}.{rng.randrange(100):02}5" for _ in range(5000)
+    ]
     cents = [Decimal(float(text)).quantize(Decimal("0.01"), ROUND_HALF_EVEN) for text in texts]
     assert read(spark, "total_amount", texts, "amount") == list(zip(texts, cents))
 

@@ -28,7 +28,12 @@ MENDED_FILE = order_xml(
     raw_order(order_id="C", customer_external_id="user-9"),
     raw_order(order_id="D", customer_external_id=None, order_ts="1999-01-01T00Z"),
 )
-FILES = [("1.xml", FIRST_FILE), ("2.xml", MENDED_FILE[:-3]), ("1.xml", FIRST_FILE), ("2.xml", MENDED_FILE)]
+FILES = [
+    ("1.xml", FIRST_FILE),
+    ("2.xml", MENDED_FILE[:-3]),
+    ("1.xml", FIRST_FILE),
+    ("2.xml", MENDED_FILE),
+]
 LOADED = [("A", "user-1", Decimal("2.67")), ("D", None, 200), ("S-0", "user-1", 5)]
 
 

@@ -37,7 +37,9 @@ def test_scoring_reads_five_columns_once_and_shuffles_twice(data, plan_of):
 
 def test_one_customers_key_reaches_both_scans(data, plan_of):
     for rows in (scores.fan_scores(*data.core, NOW), lookups.customer_profiles(*data.core[:2])):
-        assert plan_of(lookups.for_customer(rows, "user-1")).count("EqualTo(customer_id,user-1)") == 2
+        assert plan_of(
+            lookups.for_customer(rows, "user-1")
+        ).count("EqualTo(customer_id,user-1)") == 2
 
 
 def test_newest_activities_are_cut_before_the_shuffle(data, plan_of):
@@ -45,7 +47,9 @@ def test_newest_activities_are_cut_before_the_shuffle(data, plan_of):
 
 
 def test_an_order_search_is_a_filtered_top_k(data, plan_of):
-    plan = plan_of(order_search.latest_orders(order_search.filter_orders(data.activity, from_ts=NOW)))
+    plan = plan_of(
+        order_search.latest_orders(order_search.filter_orders(data.activity, from_ts=NOW))
+    )
     assert "TakeOrderedAndProject" in plan and "GreaterThanOrEqual(order_ts" in plan
 
 

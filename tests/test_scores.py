@@ -38,7 +38,9 @@ def shop(spark):
         purchase("user-8", ago(days=2.5), "10.10", None),
         purchase(None, ago(days=1), "5"),
     ]
-    return builders.customers(spark, customers), builders.activity(spark, activity), seed_rates(spark)
+    return builders.customers(
+        spark, customers
+    ), builders.activity(spark, activity), seed_rates(spark)
 
 
 def numbers(text):
@@ -91,7 +93,12 @@ def test_impossible_models_are_refused(settings):
 def test_scores_are_rounded_once_and_exactly(spark, model):
     rng = random.Random(3)
     cases = [(90 * 86_400_000_000, 0, Decimal(spend), 0) for spend in ("0.09999999", "0.1")] + [
-        (rng.randrange(10**13), rng.randrange(14), Decimal(rng.randrange(10**11)).scaleb(-8), n % 15)
+        (
+            rng.randrange(10**13),
+            rng.randrange(14),
+            Decimal(rng.randrange(10**11)).scaleb(-8),
+            n % 15,
+        )
         for n in range(3000)
     ]
 
@@ -106,15 +113,19 @@ def test_scores_are_rounded_once_and_exactly(spark, model):
 
     measures = table(
         spark,
-        "last_activity TIMESTAMP, freq_90d BIGINT, monetary_usd_180 DECIMAL(35,8), engage_90d BIGINT",
+        "last_activity TIMESTAMP, freq_90d LONG, monetary_usd_180 DECIMAL(35,8), engage_90d LONG",
         [(ago(microseconds=age), *rest) for age, *rest in cases],
     )
-    assert tuples(scores.with_scores(measures, NOW, model), "fan_score") == [exact(*c) for c in cases]
+    assert tuples(
+        scores.with_scores(measures, NOW, model), "fan_score"
+    ) == [exact(*c) for c in cases]
 
 
 def test_means_and_medians_round_half_up(spark):
     pairs = [(str(low), Decimal(low + step) / 100) for low in range(6000, 10000) for step in (0, 1)]
-    summary = fanbase.fanbase_by_country(table(spark, "country STRING, fan_score DECIMAL(5,2)", pairs))
+    summary = fanbase.fanbase_by_country(
+        table(spark, "country STRING, fan_score DECIMAL(5,2)", pairs)
+    )
     assert_same_rows(
         tuples(summary, "country", "avg_fan_score", "median_fan_score"),
         [(country, upper, upper) for country, upper in pairs[1::2]],
@@ -162,7 +173,9 @@ def test_the_daily_refresh_survives_late_rows_stops_and_skipped_days(
     spark, shop, tmp_path, failed_write
 ):
     customers, activity, rates = shop
-    late = purchase("user-6", ago(days=179), "40") | {"order_id": "late", "created_at": later(hours=1)}
+    late = purchase("user-6", ago(days=179), "40") | {
+        "order_id": "late", "created_at": later(hours=1)
+    }
     tables = customers, activity.union(builders.activity(spark, [late])), rates
     first, abandoned, last = (NOW.date() + timedelta(days=days) for days in (0, 1, 4))
     refresh = DailyScoreRefresh(spark, str(tmp_path))
@@ -173,6 +186,8 @@ def test_the_daily_refresh_survives_late_rows_stops_and_skipped_days(
         refresh.run(abandoned, *tables)
     for day in (last, last, first):
         refresh.run(day, *tables)
-    assert_same_rows(tuples(refresh.history.read()), scores_on(first, *shop) + scores_on(last, *tables))
+    assert_same_rows(
+        tuples(refresh.history.read()), scores_on(first, *shop) + scores_on(last, *tables)
+    )
     with pytest.raises(ValueError, match="backfill"):
         refresh.run(abandoned, *tables)

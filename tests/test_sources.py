@@ -60,7 +60,7 @@ def test_a_run_is_landed_up_to_its_first_end_or_error(spark):
     ]
     rows = [(*place, NOW, status, body) for *place, status, body in responses]
     pages = landing.first_responses(table(spark, schemas.CUSTOMER_PAGES, rows))
-    assert sorted(tuples(landing.pages_to_land(pages))) == [
+    assert sorted(tuples(landing.pages_to_land(pages).drop("run_id", "page_offset"))) == [
         (1, "data", 1, "complete"),
         (3, "malformed", None, "complete"),
         (4, "end", 0, "complete"),
@@ -70,7 +70,9 @@ def test_a_run_is_landed_up_to_its_first_end_or_error(spark):
     assert (4, "failed", 0, 404) in tuples(landing.run_outcomes(pages))
 
 
-@pytest.mark.parametrize(("last_answer", "status"), [((200, "{}"), "complete"), ((503, None), "failed")])
+@pytest.mark.parametrize(
+    ("last_answer", "status"), [((200, "{}"), "complete"), ((503, None), "failed")]
+)
 def test_a_service_is_fetched_in_waves_until_it_stops(spark, last_answer, status):
     def fetch(offset, limit):
         return (200, f'{{"users": {list(range(limit))}}}') if offset < 45 else last_answer
@@ -115,7 +117,9 @@ def test_a_malformed_file_gives_one_marker_and_no_orders(spark):
     outside = '<!DOCTYPE r [<!ENTITY x SYSTEM "other.xml">]><r><order>&x;</order></r>'
     broken = ["", " ", "<r><order/>", "<r><order/></r><r/>", "<r><order>&</order></r>", outside]
     files = order_files(spark, *(("a.xml", text) for text in [*broken, "<order/>"]))
-    assert sorted(tuples(shred_orders(files), "file_id", "position")) == [(n, None) for n in range(6)]
+    assert sorted(
+        tuples(shred_orders(files), "file_id", "position")
+    ) == [(n, None) for n in range(6)]
 
 
 def test_a_bulk_file_keeps_all_orders_in_place(spark):
@@ -131,12 +135,16 @@ def test_a_folder_is_read_file_by_file(spark, tmp_path):
         os.utime(tmp_path / name, (NOW.timestamp(), NOW.timestamp()))
     (tmp_path / "_SUCCESS").touch()
     read = read_xml_folder(spark, str(tmp_path))
-    assert_same_rows(tuples(read.drop("file_id")), [(name, NOW, text) for name, text in files.items()])
+    assert_same_rows(
+        tuples(read.drop("file_id")), [(name, NOW, text) for name, text in files.items()]
+    )
 
 
 def test_drift_counts_each_field_once_per_record(spark):
     pages = one_run(spark, page({"id": None, "address": {"zip": {"a": 1}}}, {"address": "x"}, 5))
-    files = order_files(spark, ("a", "<r><order a='1'><items/><items/><Items><b/></Items></order></r>"))
+    files = order_files(
+        spark, ("a", "<r><order a='1'><items/><items/><Items><b/></Items></order></r>")
+    )
     assert sorted(tuples(schema_drift(pages, files), "feed", "field", "records", "is_read")) == [
         ("customers_json", "address", 2, True),
         ("customers_json", "address.zip", 1, False),

@@ -60,7 +60,11 @@ def test_a_late_row_corrects_its_day_once(spark, folder, customers):
         job.process(builders.activity(spark, batches[number]), number)
     assert_same_rows(
         tuples(job.table.read()),
-        [(old.date(), "Peru", 1, 0, 10), (old.date(), None, 2, 0, 11), (NOW.date(), "Peru", 0, 1, 0)],
+        [
+            (old.date(), "Peru", 1, 0, 10),
+            (old.date(), None, 2, 0, 11),
+            (NOW.date(), "Peru", 0, 1, 0),
+        ],
     )
 
 
@@ -85,11 +89,15 @@ def test_alerts_are_raised_withdrawn_and_corrected(spark, activity, folder):
     with stop_at_write(3):
         job.catch_up(activity.deliver(engagement("a", lapse), engagement("b", just_too_late)))
     job.catch_up(activity.deliver())
-    assert sorted(tuples(job.table.read())) == [("b", start, lapse, just_too_late), ("c", start, lapse, None)]
+    assert sorted(tuples(job.table.read())) == [
+        ("b", start, lapse, just_too_late), ("c", start, lapse, None)
+    ]
 
 
 def test_the_monitor_counts_a_copy_once_however_late(spark, tmp_path, folder):
-    feed, job = Inbox(spark, tmp_path / "orders", schemas.ORDER_RECORDS), RejectMonitor(spark, folder)
+    feed, job = Inbox(
+        spark, tmp_path / "orders", schemas.ORDER_RECORDS
+    ), RejectMonitor(spark, folder)
     good = raw_order() | {"record_id": 1, "ingested_at": NOW}
     bad = raw_order(order_id="") | {"record_id": 2, "ingested_at": later(hours=5, minutes=59)}
     recent = raw_order() | {"record_id": 3, "ingested_at": later(days=9)}
@@ -108,7 +116,9 @@ def test_decisions_do_not_depend_on_which_stream_runs_ahead(
     customer_feed = Inbox(spark, tmp_path / "customers", schemas.CUSTOMER_RECORDS)
     placed = [("1", 0), ("early", 0), ("in-time", 0), ("late", 0), ("never", 0), ("never", 500)]
     orders = [
-        raw_order(customer_external_id=f"user-{name}") | {"record_id": n, "ingested_at": later(hours=h)}
+        raw_order(customer_external_id=f"user-{name}") | {
+            "record_id": n, "ingested_at": later(hours=h)
+        }
         for n, (name, h) in enumerate(placed)
     ]
     deadline = later(hours=72)

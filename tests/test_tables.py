@@ -18,11 +18,11 @@ def rows(spark):
     return lambda **values: table(spark, SCHEMA, values.items())
 
 
-def test_appending_only_what_is_new(spark, rows, tmp_path):
+def test_appending(spark, rows, tmp_path):
     target = AppendTable(spark, str(tmp_path / "new"), SCHEMA)
     assert tuples(target.read()) == []
-    target.append_new(rows(a=1), ["key"])
-    target.append_new(rows(a=2, b=3), ["key"])
+    target.append(rows(a=1))
+    target.append(rows(b=3))
     assert sorted(tuples(target.read())) == [("a", 1), ("b", 3)]
 
 
@@ -38,6 +38,14 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(spark, rows, tmp_path):
     assert tuples(opened_before) == [("a", 1)]
 
 
+def test_only_versions_before_the_last_two_are_superseded(spark, rows, tmp_path):
+    target, folders = SnapshotTable(spark, str(tmp_path), SCHEMA), []
+    for value in range(4):
+        target.replace(rows(a=value))
+        folders.append(target.location)
+        assert target.superseded() == folders[:-2]
+
+
 def test_a_batch_is_added_once(spark, rows, tmp_path):
     target = BatchTable(spark, str(tmp_path), SCHEMA)
     for number in (0, 1, 1, 0):
@@ -60,6 +68,17 @@ def test_updates_by_key(spark, rows, tmp_path, compact_after):
 
 def test_intermediate_results_go_to_the_shared_folder(spark, rows):
     stored = storage.materialize(rows(a=1))
-    shared = spark.conf.get(storage.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get(
+        storage.CHECKPOINT_SETTING, None
+    ) or spark.sparkContext.getCheckpointDir()
     assert tuples(stored) == [("a", 1)]
     assert Path(urlparse(stored.inputFiles()[0]).path).is_relative_to(urlparse(shared).path)
+
+
+def test_a_scope_removes_only_the_scratch_made_in_it(rows):
+    outer = storage.materialize(rows(a=1))
+    with storage.scratch_scope():
+        inner = Path(urlparse(storage.materialize(outer).inputFiles()[0]).path)
+        assert inner.exists()
+    assert not inner.exists()
+    assert tuples(outer) == [("a", 1)]

@@ -8,6 +8,8 @@ import pytest
 from fanfare.cli import main
 from fanfare.jobs import customer_load, order_load
 from fanfare.jobs.end_to_end import set_up
+from fanfare.plans.currency import seed_rates
+from fanfare.plans.integrity import audit
 from tests import builders
 from tests.builders import NOW, PLANS, ago, order_xml, page, purchase, raw_order
 from tests.support import stop_at_write, tuples
@@ -26,9 +28,13 @@ def test_setup_can_be_repeated_and_its_views_follow_the_tables(spark, tmp_path):
     assert tuples(spark.sql(spends)) == [("user-1", 125)]
 
     warehouse = catalog.warehouse
-    customer_load.upsert_customer_records(warehouse, builders.customer_feed(spark, [{"id": "2"}]), PLANS)
+    customer_load.upsert_customer_records(
+        warehouse, builders.customer_feed(spark, [{"id": "2"}]), PLANS
+    )
     order_load.insert_order_records(warehouse, builders.order_feed(spark, [raw_order()]))
-    warehouse.replace_rates(builders.table(spark, warehouse.rate_table.schema, [("GBP", Decimal(2))]))
+    warehouse.replace_rates(
+        builders.table(spark, warehouse.rate_table.schema, [("GBP", Decimal(2))])
+    )
     catalog.refresh()
     assert sorted(tuples(spark.sql(spends))) == [("user-1", 400), ("user-2", None)]
 
@@ -46,6 +52,29 @@ def test_setup_can_be_repeated_and_its_views_follow_the_tables(spark, tmp_path):
         set_up(spark, str(tmp_path / "other"))
 
 
+def test_the_audit_finds_each_broken_constraint(spark):
+    # The emails are made up for the test.
+    people = [
+        ("user-1", "a@example.com"), ("user-1", "A@example.com"), ("user-2", None), ("user-3", None)
+    ]
+    customers = builders.customers(spark, [{"customer_id": c, "email": e} for c, e in people])
+    activity = [
+        purchase("user-1", NOW, "1") | {"order_id": "twice"},
+        purchase(None, NOW, "-1") | {"order_id": "twice"},
+        purchase("user-9", NOW, "1") | {"created_at": ago(days=1)},
+        purchase("user-9", NOW, "1"),
+    ]
+    report = audit(customers, builders.activity(spark, activity), seed_rates(spark))
+    assert sorted(tuples(report.where("violations > 0"), "rule", "checked", "violations")) == [
+        ("duplicate_email", 2, 1),
+        ("order_ts_in_future", 4, 1),
+        ("purchase_invalid_amount_items", 4, 1),
+        ("repeated_customer_id", 4, 1),
+        ("repeated_order_id", 4, 1),
+        ("unknown_customer", 3, 2),
+    ]
+
+
 def test_the_command_line_from_feeds_to_answers(spark, tmp_path, capsys):
     # The customer is made up for the test.
     anne = {"id": 1, "firstName": "anne", "phone": "+1 202 555 0143", "address": {"country": "usa"}}
@@ -73,7 +102,12 @@ def test_the_command_line_from_feeds_to_answers(spark, tmp_path, capsys):
     assert run("profile", "user-1") == [{"profile": customer, "last_5_activities": [order]}]
     assert run("score", "user-1", *at)[0]["fan_score"] == 28.33
     assert run("countries", "--top", "5", *at)[0]["fans_count"] == 0
-    assert run("sql", "SELECT count(*) AS n FROM cli_core.customer", "--prefix", "cli_") == [{"n": 1}]
-    assert run("customers", "--page", "2") == run("profile", "user-2") == run("replay-rejects") == []
+    assert run(
+        "sql", "SELECT count(*) AS n FROM cli_core.customer", "--prefix", "cli_"
+    ) == [{"n": 1}]
+    assert run(
+        "customers", "--page", "2"
+    ) == run("profile", "user-2") == run("replay-rejects") == []
+    assert {row["violations"] for row in run("audit")} == {0}
     with pytest.raises(SystemExit, match="page must be"):
         run("customers", "--page", "0")
