@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 # Bodies of regular-expression classes. White space includes the four ASCII separator controls.
 WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 CASED_LETTER = r"\p{IsUppercase}\p{IsLowercase}\p{IsTitlecase}"
+_WHITE_SPACE_CHARACTERS = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
 def strip(text: Column) -> Column:
     """Remove all white space from both ends; `trim` would leave tabs and no-break spaces."""
-    space = f"[{WHITE_SPACE}]"
-    return F.regexp_replace(text, rf"\A{space}++|(?<!{space}){space}++\z", "")
+    return F.btrim(text, F.lit(_WHITE_SPACE_CHARACTERS))
 
 
 def null_if_empty(text: Column) -> Column:

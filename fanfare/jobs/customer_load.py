@@ -19,7 +19,7 @@ from fanfare.plans import customers, landing, rejects
 from fanfare.plans.arrival import arrival
 from fanfare.plans.customer_merge import customer_versions, merge_customers
 from fanfare.sources.paged_service import PagedService
-from fanfare.sources.storage import materialize
+from fanfare.sources.storage import materialize, scratch_scope
 from fanfare.sources.tables import SnapshotTable
 
 logger = logging.getLogger(__name__)
@@ -61,6 +61,7 @@ def load_landed_pages(
         warehouse.landed_pages.mark_loaded(pages)
 
 
+@scratch_scope()
 def apply_pages(warehouse: Warehouse, pages: DataFrame, plans: PhonePlans) -> None:
     """Merge the users of landed pages into the customer table, and log what is refused."""
     refused = _merge(warehouse, customers.records_from_pages(spread(pages)), plans)
@@ -72,12 +73,14 @@ def apply_pages(warehouse: Warehouse, pages: DataFrame, plans: PhonePlans) -> No
     warehouse.rejects.log(rejects.CUSTOMER_PAGES, refused.unionByName(malformed))
 
 
+@scratch_scope()
 def upsert_customer_records(warehouse: Warehouse, feed: DataFrame, plans: PhonePlans) -> None:
     """Merge the record feed into the customer table, and log what is refused."""
     refused = _merge(warehouse, customers.records_from_feed(feed), plans)
     warehouse.rejects.log(rejects.CUSTOMER_RECORDS, refused)
 
 
+@scratch_scope()
 def write_customer_history(
     path: str, stored: DataFrame, feed: DataFrame, plans: PhonePlans
 ) -> DataFrame:

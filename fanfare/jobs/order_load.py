@@ -15,10 +15,11 @@ from fanfare.jobs.warehouse import Warehouse
 from fanfare.plans import landing, orders, rejects
 from fanfare.plans.arrival import arrival
 from fanfare.sources import schemas
-from fanfare.sources.storage import materialize
+from fanfare.sources.storage import materialize, scratch_scope
 from fanfare.sources.xml_files import read_xml_folder
 
 
+@scratch_scope()
 def load_orders(warehouse: Warehouse, source: str | DataFrame) -> None:
     """Land the XML files of `source` and load all that are pending."""
     land_files(warehouse, source)
@@ -46,9 +47,10 @@ def load_landed_files(warehouse: Warehouse, before: datetime | None = None) -> N
         warehouse.landed_files.mark_loaded(files)
 
 
-def apply_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Store the orders and rejects of landed files. Returns every order with its `outcome`."""
-    return _store(warehouse, rejects.ORDER_FILES, orders.validate_files(files))
+@scratch_scope()
+def apply_files(warehouse: Warehouse, files: DataFrame) -> None:
+    """Store the orders and the rejects of landed files."""
+    _store(warehouse, rejects.ORDER_FILES, orders.validate_files(files))
 
 
 def insert_order_records(warehouse: Warehouse, feed: DataFrame) -> DataFrame:

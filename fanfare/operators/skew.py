@@ -43,6 +43,7 @@ def lookup_join(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    _require_equal_types(rows, lookup, keys)
     fanout = _fanout(rows if keys_like is None else keys_like, F.xxhash64(*keys))
     if fanout is None:
         return rows.join(lookup, keys, how)
@@ -62,6 +63,7 @@ def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(keys), keys.columns, "left_semi")
     if not fits_broadcast(keys, _BLOOM_MAX_KEY_BYTES):
         return rows
+    _require_equal_types(rows, keys, keys.columns)
     digest = f"xxhash64({', '.join(keys.columns)})"
     word = f"pmod({digest}, {_BLOOM_WORDS})"
     bits = " | ".join(f"shiftleft(1L, int({digest} >> {shift} & 63))" for shift in (32, 38, 44, 50))
@@ -95,6 +97,13 @@ def sorted_sample(rows: DataFrame, *columns: Column, order: Column) -> list[Row]
     return rows.sample(fraction, seed=0).orderBy(order).limit(2 * size).select(*columns).collect()
 
 
+def _require_equal_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Equal values of different types have different hashes, and would silently miss each other."""
+    for key in keys:
+        if dict(left.dtypes)[key] != dict(right.dtypes)[key]:
+            raise TypeError(f"the key {key} must have the same type on both sides")
+
+
 def _fanout(rows: DataFrame, key: Column) -> Column | None:
     """Over how many tasks to spread each key, or None if no key is hot.
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fanfare.operators.ordered import top_per_group
+
 
 def arrival(delivery_id: str, position: str | None = None) -> Column:
     """A sortable struct: `ingested_at`, the page, file or record, and the place within it."""
@@ -14,4 +16,6 @@ def arrival(delivery_id: str, position: str | None = None) -> Column:
 
 def single_deliveries(records: DataFrame) -> DataFrame:
     """A record feed without the copies of any `record_id`, and with each record's `arrival`."""
-    return records.dropDuplicates(["record_id"]).withColumn("arrival", arrival("record_id"))
+    # Like `dropDuplicates` this merges copies before the shuffle, but without copying each column.
+    distinct = top_per_group(records, ["record_id"], ["record_id"], 1, "_copy").drop("_copy")
+    return distinct.withColumn("arrival", arrival("record_id"))

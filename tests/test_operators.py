@@ -88,6 +88,11 @@ def test_lookup_join_equals_a_join(spark, skewed, how):
     assert largest_task_share(spark, joined) < 0.3
 
 
+def test_keys_of_different_types_are_refused(spark, skewed):
+    with pytest.raises(TypeError, match="same type"):
+        lookup_join(skewed, spark.range(5), "id", spread_by="id")
+
+
 @pytest.mark.parametrize("broadcast_limit", ["-1", "10MB"])
 def test_prefilter_keeps_all_matches_and_little_else(spark, skewed, broadcast_limit):
     keys = skewed.where("id % 10 = 0 AND key IS NOT NULL").select("id", "key")

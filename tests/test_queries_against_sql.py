@@ -20,6 +20,7 @@ from fanfare.queries import (
     streams,
     streams_sql,
 )
+from tests.awkward_dataset import write_awkward_dataset
 from tests.support import assert_matches_sql
 
 MODULES = [
@@ -46,8 +47,18 @@ SQL_BY_QUERY = {
 }
 
 
-@pytest.mark.usefixtures("like_a_cluster")
 @pytest.mark.parametrize("query", SQL_BY_QUERY)
-def test_result_equals_sql(spark, data_dir, query):
+def test_on_the_dataset(spark, data_dir, query):
     folder = f"{data_dir}/sf0.01"
     assert_matches_sql(query(spark, folder), SQL_BY_QUERY[query], folder)
+
+
+@pytest.fixture(scope="module")
+def awkward(spark, tmp_path_factory):
+    return write_awkward_dataset(spark, tmp_path_factory.mktemp("awkward"), seed=1)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize("query", [q for q in SQL_BY_QUERY if q.__module__ != steps.__name__])
+def test_on_awkward_rows(spark, awkward, query):
+    assert_matches_sql(query(spark, awkward), SQL_BY_QUERY[query], awkward)
