@@ -53,9 +53,10 @@ def apply_files(warehouse: Warehouse, files: DataFrame) -> None:
     _store(warehouse, rejects.ORDER_FILES, orders.validate_files(files))
 
 
-def insert_order_records(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Store the orders and rejects of the record feed. Returns every record with its `outcome`."""
-    return _store(warehouse, rejects.ORDER_RECORDS, orders.validate_feed(feed))
+@scratch_scope()
+def insert_order_records(warehouse: Warehouse, feed: DataFrame) -> None:
+    """Store the orders and the rejects of the record feed."""
+    _store(warehouse, rejects.ORDER_RECORDS, orders.validate_feed(feed))
 
 
 def replay_unknown_customers(
@@ -84,10 +85,10 @@ def replay_unknown_customers(
     return admitted
 
 
-def _store(warehouse: Warehouse, context: str, validated: DataFrame) -> DataFrame:
-    admitted = materialize(orders.admit(validated, warehouse.activity, warehouse.customers))
-    # The rejects go first. Were the load to stop between the two writes with the orders stored, a
-    # rerun would drop an earlier, refused record of a stored id as a duplicate and never log it.
-    warehouse.rejects.log(context, orders.order_rejects(admitted))
+def _store(warehouse: Warehouse, context: str, validated: DataFrame) -> None:
+    # Stored rows remember their record, so a load that stops between these two writes finds the
+    # same rejects when it is run again.
+    stored = warehouse.activity_table.read()
+    admitted = materialize(orders.admit(validated, stored, warehouse.customers))
     warehouse.append_activity(orders.inserted(admitted))
-    return admitted
+    warehouse.rejects.log(context, orders.order_rejects(admitted))

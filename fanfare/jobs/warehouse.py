@@ -36,7 +36,7 @@ class Warehouse:
         self.activity_table = AppendTable(
             spark,
             f"{root}/core/order_activity",
-            f"{schemas.ACTIVITY}, order_month DATE",
+            f"{schemas.ACTIVITY}, arrival {schemas.ARRIVAL}, order_month DATE",
             partition_by=("order_month",),
         )
         self.rate_table = SnapshotTable(
@@ -52,6 +52,12 @@ class Warehouse:
     def activity(self) -> DataFrame:
         return self.activity_table.read().select(*schemas.ACTIVITY_COLUMNS)
 
+    @property
+    def loaded_activity(self) -> DataFrame:
+        """The activity that was loaded rather than imported, with the `arrival` of its record."""
+        loaded = self.activity_table.read().where(F.col("arrival.ingested_at").isNotNull())
+        return loaded.select(*schemas.ACTIVITY_COLUMNS, "arrival")
+
     @property
     def rates(self) -> DataFrame:
         return self.rate_table.read()
@@ -67,17 +73,22 @@ class Warehouse:
         """Start the core tables from existing data. Once that has succeeded, this does nothing."""
         if self.customer_table.location is None:
             if activity is not None:
-                self.append_activity(activity.join(self.activity, "order_id", "left_anti"))
+                missing = activity.join(self.activity, "order_id", "left_anti")
+                self.activity_table.append(_with_month(missing).withColumn("arrival", F.lit(None)))
             # Written last, since its presence says that the import is complete.
             stored = self.customer_table.empty() if customers is None else as_merged(customers)
             self.customer_table.replace(stored)
         return self
 
     def append_activity(self, activity: DataFrame) -> None:
-        # Rebalancing gives a small month one file and splits a large one over many tasks.
-        dated = activity.withColumn("order_month", utc_month(F.col("order_ts")))
-        self.activity_table.append(dated.hint("rebalance", "order_month"))
+        """Append new rows, each with the `arrival` of the record that it came from."""
+        # Without rebalancing, a few old orders would give every task a tiny file in every month.
+        self.activity_table.append(_with_month(activity).hint("rebalance", "order_month"))
 
     def replace_rates(self, rates: DataFrame | None = None) -> None:
         """Replace all rates, by default with the seed rates."""
         self.rate_table.replace(seed_rates(self.spark) if rates is None else rates)
+
+
+def _with_month(activity: DataFrame) -> DataFrame:
+    return activity.withColumn("order_month", utc_month(F.col("order_ts")))

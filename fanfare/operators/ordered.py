@@ -16,8 +16,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from fanfare.operators.projection import compute_once
 from fanfare.operators.skew import SAMPLES_PER_SLICE, sorted_sample
 
+# Cut points of any type travel as JSON, which Spark folds back into one constant array.
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -108,7 +112,8 @@ def scan(
         is_cut = F.xxhash64(group).isin(*cuts)
         points = [cut for group_cuts in cuts.values() for cut in group_cuts]
         point_type = rows.select(point).schema[0].dataType
-        bounds = F.sort_array(F.from_json(F.lit(f"[{','.join(points)}]"), ArrayType(point_type)))
+        listed = F.lit(f"[{','.join(points)}]")
+        bounds = F.sort_array(F.from_json(listed, ArrayType(point_type), _EXACT_JSON))
         sliced = _with_slice(rows.withColumn("_point", F.when(is_cut, point)), bounds, len(points))
         # One row per slice, and the sample bounds the number of slices.
         summaries = F.broadcast(_summaries(sliced.where(is_cut), bounds, measures))
@@ -173,8 +178,8 @@ def _cut_points(rows: DataFrame, group: Column, point: Column) -> dict[int, list
     They only balance the work: any cut points at all give the same result.
     """
     # A point without an order comes before all rows of its group.
-    columns = F.xxhash64(group), F.to_json(F.struct(group)), F.to_json(point)
-    sample = sorted_sample(rows, *columns, order=point)
+    texts = (F.to_json(value, _EXACT_JSON) for value in (F.struct(group), point))
+    sample = sorted_sample(rows, F.xxhash64(group), *texts, order=point)
     cuts = {}
     for (key, start), members in groupby(sample, itemgetter(0, 1)):
         if inner := [row[2] for row in members][SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]:
@@ -193,7 +198,9 @@ def _with_slice(rows: DataFrame, bounds: Column, count: int) -> DataFrame:
         step = f"if(_point >= get(_bounds, {further} - 1), {further}, _slice)"
         rows = rows.withColumn("_slice", F.expr(step))
     own = "if(_point.group = get(_bounds, _slice - 1).group, _slice, 0)"
-    return rows.withColumn("_slice", F.expr(own)).drop("_bounds")
+    numbered = rows.withColumn("_slice", F.expr(own)).drop("_bounds")
+    # Otherwise the optimizer, tracing the join key to its source, nests all steps into each other.
+    return compute_once(numbered, _slice=F.col("_slice"))
 
 
 def _summaries(sliced: DataFrame, bounds: Column, measures: Mapping[str, Measure]) -> DataFrame:

@@ -14,7 +14,7 @@ from fanfare.operators.projection import compute_once
 from fanfare.operators.skew import lookup_join, prefilter
 from fanfare.plans.arrival import arrival, single_deliveries
 from fanfare.plans.rejects import MALFORMED, raw_json, reject_columns
-from fanfare.sources.schemas import RAW_ORDER_FIELDS
+from fanfare.sources.schemas import ARRIVAL, RAW_ORDER_FIELDS
 from fanfare.sources.storage import materialize
 from fanfare.sources.xml_files import shred_orders
 
@@ -108,6 +108,9 @@ def admit(validated: DataFrame, activity: DataFrame, customers: DataFrame) -> Da
     Of the valid orders with an id that is not stored, the first with a known customer or none is
     inserted. Those before it are refused for their customer, and those after it are repeats. So
     one minimum per order id decides everything, however often an id or a customer occurs.
+
+    If `activity` says from which `arrival` each row came, an id counts as stored only from then on.
+    Admitting orders again after they were stored then gives the same rejects as the first time.
     """
     orders = materialize(validated)
     customer = "customer_external_id"
@@ -121,19 +124,23 @@ def admit(validated: DataFrame, activity: DataFrame, customers: DataFrame) -> Da
     acceptable = look_up(valid, prefilter(known, valid.select(customer)), customer).where(
         F.isnull(customer) | F.col("_is_known")
     )
-    stored = prefilter(activity.select("order_id"), valid.select("order_id"))
+    origin = "arrival" if "arrival" in activity.columns else f"CAST(NULL AS {ARRIVAL})"
+    stored = activity.selectExpr("order_id", "true AS _is_stored", f"{origin} AS _origin")
     claims = (
-        acceptable.select("order_id", "arrival")
-        .unionByName(stored, allowMissingColumns=True)
+        acceptable.select("order_id", F.col("arrival").alias("_first"))
+        .unionByName(prefilter(stored, valid.select("order_id")), allowMissingColumns=True)
         .groupBy("order_id")
-        .agg(F.min("arrival").alias("_first"), F.bool_or(F.isnull("arrival")).alias("_is_stored"))
+        .agg(*(F.min(name).alias(name) for name in ("_first", "_is_stored", "_origin")))
     )
+    turn = F.col("arrival")
+    before_first = F.isnull("_first") | (turn < F.col("_first"))
+    before_stored = F.isnull("_is_stored") | (turn < F.col("_origin"))
     outcome = (
         F.when(~is_valid, INVALID)
+        .when(before_first & before_stored, UNKNOWN_CUSTOMER)
         .when(F.col("_is_stored"), ALREADY_STORED)
-        .when(F.col("arrival") == F.col("_first"), INSERTED)
-        .when(F.col("arrival") > F.col("_first"), REPEATED)
-        .otherwise(UNKNOWN_CUSTOMER)
+        .when(turn == F.col("_first"), INSERTED)
+        .otherwise(REPEATED)
     )
     return look_up(orders, claims, "order_id").select(*orders.columns, outcome.alias("outcome"))
 
@@ -154,9 +161,9 @@ def as_activity(orders: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def inserted(admitted: DataFrame, *kept: str) -> DataFrame:
-    """The new activity rows in the output of `admit`."""
-    return as_activity(admitted.where(F.col("outcome") == INSERTED), *kept)
+def inserted(admitted: DataFrame) -> DataFrame:
+    """The new activity rows in the output of `admit`, each with the `arrival` that it came from."""
+    return as_activity(admitted.where(F.col("outcome") == INSERTED), "arrival")
 
 
 def order_rejects(admitted: DataFrame) -> DataFrame:

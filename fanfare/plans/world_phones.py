@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fanfare.functions.phones import PhonePlans
 from fanfare.functions.text import WHITE_SPACE, null_if_empty, strip
 from fanfare.functions.world_plans import ANY_NATIONAL_NUMBER, ASSIGNED_CODES, NATIONAL_PLANS
+from fanfare.operators.projection import compute_once
 
 _DETAILED = {plan.calling_code: plan.pattern for plan in NATIONAL_PLANS}
 WORLD_PLANS = PhonePlans(dict.fromkeys(ASSIGNED_CODES, ANY_NATIONAL_NUMBER) | _DETAILED)
@@ -44,7 +45,7 @@ def normalise_phones(
         .when(F.col("phone_e164").isNotNull() & ~F.col("calling_code").isin(*_DETAILED), "possible")
         .otherwise(WORLD_PLANS.status(number))
     )
-    return (
+    cleaned = (
         records.withColumn("_text", F.lower(strip(ascii_digits)))
         .withColumns({"_number": _dial(compact), "_home": _home_plan(F.col(country))})
         .withColumn("_number", _international(number, F.col("_home")))
@@ -55,6 +56,8 @@ def normalise_phones(
         .withColumn("status", status)
         .drop("_text", "_home", "_number")
     )
+    results = ("phone_e164", "calling_code", "extension", "status")
+    return compute_once(cleaned, **{name: F.col(name) for name in results})
 
 
 def _home_plan(country: Column) -> Column:

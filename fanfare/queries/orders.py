@@ -63,8 +63,10 @@ def sample_rejects(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame
 def insert_new_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Append the record feed's unseen valid orders, and return them with the record that won."""
     data = Dataset(spark, folder)
-    admitted = order_load.insert_order_records(stocked_warehouse(data), data.order_records)
-    return orders.inserted(admitted, "record_id")
+    warehouse = stocked_warehouse(data)
+    order_load.insert_order_records(warehouse, data.order_records)
+    inserted = warehouse.loaded_activity
+    return inserted.withColumn("record_id", F.col("arrival.delivery_id")).drop("arrival")
 
 
 def load_orders(spark: SparkSession, folder: str) -> DataFrame:

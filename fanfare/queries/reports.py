@@ -47,7 +47,7 @@ def rolling_active_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
-    """How long activity takes to reach the table, to judge when scores can be trusted."""
+    """How long activity takes to reach the table, to see when scores can be trusted."""
     return engagement.late_arrivals(Dataset(spark, folder).activity)
 
 

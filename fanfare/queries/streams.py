@@ -20,7 +20,7 @@ def stream_load_orders(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     warehouse = stocked_warehouse(data)
     replay(OrderLoadStream(warehouse), data.order_files, order="ingested_at")
-    return warehouse.activity.join(data.activity, "order_id", "left_anti")
+    return warehouse.loaded_activity.drop("arrival")
 
 
 def stream_upsert_customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,12 +99,12 @@ class AwaitingOrderStream(StreamJob):
         matched = lookup_join(
             undecided, arrivals, "customer_id", "left", spread_by="record_id", keys_like=candidates
         )
-        judged = materialize(matched.withColumns({"outcome": outcome, "decided_at": decided_at}))
-        expired = judged.where("outcome = 'expired'").withColumn("arrival", arrival("record_id"))
+        weighed = materialize(matched.withColumns({"outcome": outcome, "decided_at": decided_at}))
+        expired = weighed.where("outcome = 'expired'").withColumn("arrival", arrival("record_id"))
         as_reject = rejects.reject_columns(
             F.col("order_id"), F.lit(orders.UNKNOWN_CUSTOMER), F.col("payload")
         )
         # An order counts as handled once it is among the decisions, so its reject goes first.
         self.rejects.log(rejects.ORDER_RECORDS, expired.select(as_reject))
-        self.decisions.append(judged.where(F.col("outcome").isNotNull()))
-        self.waiting.replace(judged.where(F.isnull("outcome")))
+        self.decisions.append(weighed.where(F.col("outcome").isNotNull()))
+        self.waiting.replace(weighed.where(F.isnull("outcome")))

@@ -12,6 +12,8 @@ from fanfare.functions.times import from_micros
 from fanfare.sources.storage import scratch_scope
 from fanfare.sources.tables import SnapshotTable
 
+_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 class StreamJob(ABC):
     """A stream whose batches update tables. Started again on the same `folder`, it resumes.
@@ -42,7 +44,14 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(scratch_scope()(self.process))
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # No job here emits anything when only the watermark moves, so old state can wait for the
+        # next batch with data. A query keeps the settings that it was started with.
+        usual = self.spark.conf.get(_EMPTY_BATCHES)
+        self.spark.conf.set(_EMPTY_BATCHES, "false")
+        try:
+            return (writer.trigger(**trigger) if trigger else writer).start()
+        finally:
+            self.spark.conf.set(_EMPTY_BATCHES, usual)
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived since the last stop, and stop again."""

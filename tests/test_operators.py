@@ -29,13 +29,13 @@ ROWS = 6000
 
 @pytest.fixture(scope="module")
 def skewed(spark):
-    """Half of the rows have one key, a sixth has none, and times tie to the millisecond."""
+    """Half of the rows have one key, a sixth has none, and all times lie in a millisecond."""
     rng = random.Random(4)
     keys = ['hot "é"'] * 300 + [None] * 100 + [f"key-{n}" for n in range(200)]
     rows = [
         (
             rng.choice(keys),
-            rng.choice([None, *[later(microseconds=rng.randrange(20_000_000))] * 30]),
+            rng.choice([None, *[later(microseconds=rng.randrange(1, 900))] * 30]),
             number,
             rng.choice([None, Decimal(rng.randrange(-(10**12), 10**12)).scaleb(-8)]),
             rng.choice([0, int(rng.lognormvariate(10, 3)), -rng.randrange(100)]),
@@ -79,6 +79,12 @@ def test_scan_equals_a_window_and_splits_hot_groups(spark, skewed, by):
     assert largest_task_share(spark, scanned) < 0.3
 
 
+def test_scan_with_the_thousands_of_slices_of_a_large_cluster(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "600"}):
+        scanned = ordered.scan(spark.range(300_000), [], ["id"], place=ordered.position())
+        assert scanned.where("place = id + 1").count() == 300_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_join(spark, skewed, how):
     labels = [('hot "é"', 1), ('hot "é"', 2), ("key-1", 3), (None, 4), ("unused", 5)]
