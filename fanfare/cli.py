@@ -6,6 +6,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fanfare.functions.phones import PhonePlans
@@ -38,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     try:
         result = args.command(build_session(args.master), args)
-    except ValueError as error:
+    except (AnalysisException, ValueError) as error:
         raise SystemExit(f"error: {error}") from error
     if result is not None and args.output:
         result.write.parquet(args.output)

@@ -1,11 +1,13 @@
-"""Results written for other systems: profile documents and mergeable customer counts."""
+"""Results written for other systems: profiles, validated orders and customer sketches."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fanfare.plans import estimates
 from fanfare.plans.lookups import customer_profiles
+from fanfare.plans.orders import validate_feed
 from fanfare.sources.tables import SnapshotTable
 
 PROFILE_DOCUMENT = """
@@ -29,6 +31,18 @@ def read_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.json(folder, schema=PROFILE_DOCUMENT, mode="FAILFAST")
 
 
+def export_validated_orders(feed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write the valid and the invalid records of an order feed apart, and return both outputs.
+
+    They are the partitions `verdict=valid` and `verdict=invalid` of a new folder.
+    """
+    verdict = F.when(F.isnull("reason"), "valid").otherwise("invalid").alias("verdict")
+    records = validate_feed(feed).select(*feed.columns, "reason", verdict)
+    records.write.partitionBy("verdict").parquet(folder)
+    written = feed.sparkSession.read.schema(records.schema).parquet(folder)
+    return written.where("verdict = 'valid'"), written.where("verdict = 'invalid'")
+
+
 def save_customer_sketches(customers: DataFrame, activity: DataFrame, path: str) -> DataFrame:
     """Write each country's monthly sketches to a table at `path`, and return that table."""
     table = SnapshotTable(customers.sparkSession, path, estimates.SKETCHES)

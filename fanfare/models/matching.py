@@ -3,7 +3,7 @@
 This is the record-linkage model of Fellegi and Sunter (1969). Each field of a pair is equal, close,
 different or missing, and counts as evidence by how much more often that happens for one person
 than for two. The rates for two people are measured: from how common an equal value is, so that a
-filler email or birth date says little, and otherwise from random pairs. The rates for one person,
+common name says less than a rare one, and otherwise from random pairs. The rates for one person,
 and the number of true pairs, are learned by expectation maximisation.
 """
 
@@ -23,12 +23,15 @@ from fanfare.sources.schemas import CUSTOMER_ATTRIBUTES
 from fanfare.sources.storage import materialize
 
 _NAMES = ("first_name", "last_name")
-# A pair is weighed if its names are close and it shares at least one of these.
 _IDENTIFIERS = ("email", "phone_e164", "dob", "address")
 _FIELDS = (*_NAMES, *_IDENTIFIERS)
 _LEVELS = ("equal", "close", "different")
 _ADDRESS = ("country", "state", "city", "postcode")
 
+# An identifier that more than this share and number of different profiles have identifies nobody.
+_FILLER_SHARE = 0.001
+_FILLER_PROFILES = 20
+
 _MAX_ITERATIONS = 20
 _TOLERANCE = 0.005
 
@@ -70,18 +73,28 @@ def latest_accounts(customers: DataFrame, cleaned: DataFrame) -> DataFrame:
 
 
 def match_probabilities(accounts: DataFrame) -> DataFrame:
-    """The `probability` that accounts `a` and `b` are one person, for every pair worth weighing."""
-    count = accounts.count()
-    profiles = materialize(_profiles(accounts, count))
-    blocks = (
-        F.struct(F.lit(f).alias("field"), F.col("fields")[f].alias("value")) for f in _IDENTIFIERS
-    )
-    members = profiles.withColumn("block", F.explode(F.array(*blocks))).where(
-        F.col("block.value").isNotNull() & F.col("text").isNotNull()
+    """The `probability` that accounts `a` and `b` are one person, for the pairs worth weighing.
+
+    Those have close names and share an identifier that is no filler. Accounts that agree in every
+    field are paired only with the first of them, which stands for them all.
+    """
+    described = _describe(accounts)
+    distinct = materialize(described.groupBy("text", "fields").agg(F.min("id").alias("id")))
+    count = distinct.count()
+    profiles = materialize(_with_shares(distinct, count))
+    member = F.struct("id", "fields", "shares")
+
+    identified = profiles.withColumn("blocks", _blocks(count)).where(
+        "text IS NOT NULL AND size(blocks) > 0"
     )
-    pairs = materialize(_compare(similar_pairs(members)).distinct())
+    firsts = identified.select("text", "fields", "shares", member.alias("a"))
+    copies = lookup_join(described, firsts, ["text", "fields"], spread_by="id").where("id != a.id")
+    similar = similar_pairs(identified.selectExpr(*profiles.columns, "explode(blocks) AS block"))
+    pairs = _compare(similar).distinct().union(_compare(copies.withColumn("b", member)))
+    pairs = materialize(pairs)
+
     by_chance, _ = _level_rates(_compare(_random_pairs(profiles, count)), F.lit(1.0))
-    model = _fit(pairs, by_chance, count)
+    model = _fit(pairs, by_chance, accounts.count())
     return pairs.select("a", "b", model.probability().alias("probability"))
 
 
@@ -123,26 +136,37 @@ def master_records(accounts: DataFrame, threshold: float = 0.9) -> DataFrame:
     )
 
 
-def _profiles(accounts: DataFrame, count: int) -> DataFrame:
-    """Each account's comparable `fields`, and the `shares` of other accounts with its values."""
+def _describe(accounts: DataFrame) -> DataFrame:
+    """Each account's `id`, its full name as `text`, and its `fields` in comparable form."""
     texts = {name: F.col(name).cast("string") for name in _FIELDS}
     texts["address"] = F.concat("city", F.lit(" "), "postcode")
-    comparable = accounts.select(
+    fields = (null_if_empty(F.trim(F.lower(text))).alias(name) for name, text in texts.items())
+    return accounts.select(
         F.col("customer_id").alias("id"),
         full_name().alias("text"),
-        *(null_if_empty(F.trim(F.lower(text))).alias(name) for name, text in texts.items()),
+        F.struct(*fields).alias("fields"),
     )
-    values = comparable.unpivot("id", list(_FIELDS), "field", "value").dropna()
-    repeated = values.groupBy("field", "value").count().where("count > 1")
-    share = (F.col("count") - 1) / max(count - 1, 1)
-    by_field = (F.max(F.when(F.col("field") == name, share)).alias(name) for name in _FIELDS)
-    shares = (
+
+
+def _with_shares(profiles: DataFrame, count: int) -> DataFrame:
+    """Add `shares`: for each field, the chance that another profile has the same value."""
+    values = profiles.select("id", "fields.*").unpivot("id", list(_FIELDS), "field", "value")
+    repeated = values.dropna().groupBy("field", "value").count().where("count > 1")
+    others = (
         lookup_join(values, repeated, ["field", "value"], spread_by="id")
         .groupBy("id")
-        .agg(F.struct(*by_field).alias("shares"))
+        .agg(*(F.expr(f"max(count - 1) FILTER (WHERE field = '{f}') AS {f}") for f in _FIELDS))
     )
-    profiles = comparable.select("id", "text", F.struct(*_FIELDS).alias("fields"))
-    return profiles.join(shares, "id", "left")
+    shares = (F.expr(f"coalesce({field}, 1) / {max(count, 1)} AS {field}") for field in _FIELDS)
+    counted = profiles.join(others, "id", "left")
+    return counted.select(*profiles.columns, F.struct(*shares).alias("shares"))
+
+
+def _blocks(count: int) -> Column:
+    """The profile's identifiers, each with the name of its field, without the fillers."""
+    usual = max(_FILLER_SHARE, _FILLER_PROFILES / max(count, 1))
+    blocks = (f"if(shares.{f} <= {usual}D, '{f} ' || fields.{f}, NULL)" for f in _IDENTIFIERS)
+    return F.array_compact(F.array(*map(F.expr, blocks)))
 
 
 def _random_pairs(profiles: DataFrame, count: int) -> DataFrame:

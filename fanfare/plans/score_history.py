@@ -128,7 +128,7 @@ def fan_movement(
 def fan_expiry(
     activity: DataFrame, rates: DataFrame, day: date, model: ScoreModel = STANDARD_MODEL
 ) -> DataFrame:
-    """For each active fan at the start of `day`, the day on which they are none if they do nothing.
+    """For each active fan at the start of `day`, when they stop being one if they stay silent.
 
     The score only falls while a customer is silent, and after the longest period it is 0.
     """

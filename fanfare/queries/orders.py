@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanfare.functions.numbers import finite
-from fanfare.jobs import order_load, restart_drills
+from fanfare.jobs import exports, order_load, restart_drills
 from fanfare.jobs.warehouse import Warehouse
 from fanfare.plans import customer_merge, feed_quality, landing, orders, rejects
 from fanfare.queries.dates import FEEDS_HALF_WAY
@@ -49,9 +49,10 @@ def coerce_order_numbers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Label each raw order with the first rule that it breaks, or null if it is valid."""
-    validated = orders.validate_feed(Dataset(spark, folder).order_records)
-    return validated.select("record_id", "order_id", "reason")
+    """Write valid and invalid orders apart, and list all with the first rule that they break."""
+    feed, target = Dataset(spark, folder).order_records, f"{scratch_folder(spark)}/orders"
+    valid, invalid = exports.export_validated_orders(feed, target)
+    return valid.union(invalid).select("record_id", "order_id", "reason")
 
 
 def sample_rejects(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:

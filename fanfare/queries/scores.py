@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fanfare.jobs.catalog import FANBASE_VIEW, SCORE_VIEW
@@ -13,9 +15,9 @@ from fanfare.sources.dataset import Dataset
 from fanfare.sources.storage import scratch_folder
 
 
-def fan_scores(spark: SparkSession, folder: str) -> DataFrame:
+def fan_scores(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Score every customer from 0 to 100, and publish the scores as a temporary view."""
-    result = scores.fan_scores(*Dataset(spark, folder).core, AS_OF)
+    result = scores.fan_scores(*Dataset(spark, folder).core, as_of)
     result.createOrReplaceTempView(SCORE_VIEW)
     return result
 

@@ -196,6 +196,15 @@ def test_matching_finds_second_accounts_but_not_namesakes(spark):
         assert (email, dob) == (by_id[newer]["email"], by_id[older]["dob"])
 
 
+def test_copies_of_an_account_are_paired_with_one_of_them(spark):
+    people = list(made_up_people(random.Random(11), 200))
+    copies = [people[-1] | {"customer_id": f"copy-{number}"} for number in range(300)]
+    pairs = matching.match_probabilities(builders.customers(spark, people + copies))
+    found = tuples(pairs.where("b LIKE 'copy-%'"))
+    assert len(found) == 300
+    assert all(a == people[-1]["customer_id"] and chance > 0.99 for a, _, chance in found)
+
+
 def test_every_account_gets_one_master_record(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     everyone = frame(f"SELECT DISTINCT customer_id FROM {CUSTOMER_STATES}", folder)

@@ -42,7 +42,8 @@ def skewed(spark):
         )
         for number in range(ROWS)
     ]
-    return table(spark, "key STRING, time TIMESTAMP, id INT, usd DECIMAL(35,8), delay BIGINT", rows)
+    schema = "key STRING, time TIMESTAMP, id INT, usd DECIMAL(35,8), delay BIGINT"
+    return table(spark, schema, rows).repartition(3)
 
 
 def largest_task_share(spark, frame):

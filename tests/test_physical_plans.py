@@ -3,8 +3,10 @@
 import pytest
 
 from fanfare.plans import lookups, order_search, scores
-from fanfare.queries import customers, orders
+from fanfare.plans.customers import clean_feed
+from fanfare.plans.orders import split_valid, validate_feed
 from fanfare.sources.dataset import Dataset
+from fanfare.sources.json_pages import explode_users
 from tests.builders import NOW
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -53,9 +55,17 @@ def test_an_order_search_is_a_filtered_top_k(data, plan_of):
     assert "TakeOrderedAndProject" in plan and "GreaterThanOrEqual(order_ts" in plan
 
 
-@pytest.mark.parametrize(
-    "query", [customers.explode_customer_pages, customers.clean_customers, orders.validate_orders]
-)
-def test_parsing_and_cleaning_stay_in_the_jvm(data, plan_of, query):
-    plan = plan_of(query(data.spark, data.folder))
-    assert not any(word in plan for word in ("Python", "Arrow", "Join"))
+def test_parsing_cleaning_and_validation_stay_in_the_jvm(data, plan_of):
+    for rows in (
+        explode_users(data.customer_pages),
+        clean_feed(data.customer_records, data.phone_plans),
+        validate_feed(data.order_records),
+    ):
+        plan = plan_of(rows)
+        assert not any(word in plan for word in ("Python", "Arrow", "Join"))
+
+
+def test_filtering_on_the_reason_parses_each_order_once(data, plan_of):
+    validated = validate_feed(data.order_records)
+    valid, _ = split_valid(validated)
+    assert plan_of(valid).count("regexp_replace") == plan_of(validated).count("regexp_replace")
