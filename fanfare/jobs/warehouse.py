@@ -82,8 +82,11 @@ class Warehouse:
 
     def append_activity(self, activity: DataFrame) -> None:
         """Append new rows, each with the `arrival` of the record that it came from."""
-        # Without rebalancing, a few old orders would give every task a tiny file in every month.
-        self.activity_table.append(_with_month(activity).hint("rebalance", "order_month"))
+        # Ranges spread the current month over all tasks and keep a few old orders from giving each
+        # task a tiny file in every month. Sorted by customer, files can be skipped by lookups.
+        layout = ("order_month", "customer_id", "order_id")
+        arranged = _with_month(activity).repartitionByRange(*layout).sortWithinPartitions(*layout)
+        self.activity_table.append(arranged)
 
     def replace_rates(self, rates: DataFrame | None = None) -> None:
         """Replace all rates, by default with the seed rates."""

@@ -67,14 +67,12 @@ class AwaitingOrderStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         events = materialize(batch.distinct())
-        stored = prefilter(self.stored, events.select("customer_id"))
         is_order = F.col("record_id").isNotNull()
         placed, seen = events.where(is_order), events.where(~is_order)
-        arrivals = seen.groupBy("customer_id").agg(F.min("ingested_at").alias("arrived_at"))
-        self._arrivals.append(arrivals.join(stored, "customer_id", "left_anti"))
+        first_seen = F.min("ingested_at").alias("arrived_at")
+        self._arrivals.append(seen.groupBy("customer_id").agg(first_seen))
         _, clock = self._clock.advance(batch_id, seen, "ingested_at")
-        new = lookup_join(placed, stored, "customer_id", "left_anti", spread_by="record_id")
-        self._decide(self.waiting.read().unionByName(new), time_is_up=self._deadline() < clock)
+        self._decide(self.waiting.read().unionByName(placed), time_is_up=self._deadline() < clock)
 
     def finish(self) -> None:
         """Declare that the input has ended, which expires all orders that still wait."""
@@ -92,14 +90,12 @@ class AwaitingOrderStream(StreamJob):
         )
         decided_at = F.greatest(placed, F.least(arrived, deadline))
         decided = prefilter(self.decisions.read(), candidates.select("record_id"))
-        undecided = candidates.dropDuplicates(["record_id"]).join(decided, "record_id", "left_anti")
-        arrivals = (
-            self._arrivals.read().groupBy("customer_id").agg(F.min(arrived).alias("arrived_at"))
+        weighed = materialize(
+            self._with_arrival(candidates)
+            .dropDuplicates(["record_id"])
+            .join(decided, "record_id", "left_anti")
+            .withColumns({"outcome": outcome, "decided_at": decided_at})
         )
-        matched = lookup_join(
-            undecided, arrivals, "customer_id", "left", spread_by="record_id", keys_like=candidates
-        )
-        weighed = materialize(matched.withColumns({"outcome": outcome, "decided_at": decided_at}))
         expired = weighed.where("outcome = 'expired'").withColumn("arrival", arrival("record_id"))
         as_reject = rejects.reject_columns(
             F.col("order_id"), F.lit(orders.UNKNOWN_CUSTOMER), F.col("payload")
@@ -108,3 +104,15 @@ class AwaitingOrderStream(StreamJob):
         self.rejects.log(rejects.ORDER_RECORDS, expired.select(as_reject))
         self.decisions.append(weighed.where(F.col("outcome").isNotNull()))
         self.waiting.replace(weighed.where(F.isnull("outcome")))
+
+    def _with_arrival(self, placed: DataFrame) -> DataFrame:
+        """The orders whose customer is not stored, with `arrived_at` if the customer has come."""
+        stored = self.stored.withColumn("is_stored", F.lit(True))
+        known = stored.unionByName(self._arrivals.read(), allowMissingColumns=True)
+        customers = (
+            prefilter(known, placed.select("customer_id"))
+            .groupBy("customer_id")
+            .agg(*(F.min(name).alias(name) for name in ("is_stored", "arrived_at")))
+        )
+        matched = lookup_join(placed, customers, "customer_id", "left", spread_by="record_id")
+        return matched.where(F.isnull("is_stored"))
