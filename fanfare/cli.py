@@ -29,6 +29,8 @@ from fanfare.session import build_session
 from fanfare.sources import schemas
 from fanfare.sources.dataset import Dataset
 from fanfare.sources.paged_service import PagedService, url_fetch
+from fanfare.sources.xml_files import stream_xml_folder
+from fanfare.streaming.loads import OrderLoadStream
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -65,6 +67,15 @@ def load_orders(spark: SparkSession, args: Namespace) -> None:
     order_load.load_orders(_open(spark, args), _files(spark, args))
 
 
+def watch_orders(spark: SparkSession, args: Namespace) -> None:
+    """Load XML files as they appear in a folder, each without reading the earlier ones again."""
+    job, files = OrderLoadStream(_open(spark, args)), stream_xml_folder(spark, args.folder)
+    if args.every:
+        job.start(files, processingTime=args.every).awaitTermination()
+    else:
+        job.catch_up(files)
+
+
 def replay_rejects(spark: SparkSession, args: Namespace) -> DataFrame:
     """Retry the XML orders that were refused for an unknown customer."""
     retried = order_load.replay_unknown_customers(_open(spark, args), rejects.ORDER_FILES)
@@ -122,10 +133,10 @@ def top_countries(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def list_orders(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the newest 1,000 matching activities."""
-    filters = args.customer_id, args.from_ts, args.to_ts, args.activity_type
-    return order_search.latest_orders(
-        order_search.filter_orders(_open(spark, args).activity, *filters)
-    )
+    period = args.from_ts, args.to_ts
+    activity = _open(spark, args).activity_in_months(*period)
+    matches = order_search.filter_orders(activity, args.customer_id, *period, args.activity_type)
+    return order_search.latest_orders(matches)
 
 
 def run_sql(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -158,6 +169,9 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--dataset", help="a folder with the stored customers and activity")
     add("load-customers", load_customers, _warehouse_option, _page_options)
     add("load-orders", load_orders, _warehouse_option, _file_options)
+    sub = add("watch-orders", watch_orders, _warehouse_option)
+    sub.add_argument("folder")
+    sub.add_argument("--every", help="keep running, such as every '5 minutes'; once by default")
     add("replay-rejects", replay_rejects, _warehouse_option)
     add(
         "run",

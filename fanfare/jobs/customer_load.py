@@ -41,9 +41,7 @@ def land_pages(warehouse: Warehouse, source: PagedService | DataFrame) -> DataFr
     """
     responses = source.responses(warehouse.spark) if isinstance(source, PagedService) else source
     pages = landing.first_responses(responses)
-    table = warehouse.landed_pages
-    new = landing.pages_to_land(pages).join(table.known(pages), table.key, "left_anti")
-    table.append(responses.join(new.drop(*table.key), "page_id"))
+    warehouse.landed_pages.land(landing.pages_to_land(pages), responses, on="page_id")
     runs = landing.run_outcomes(pages)
     failed, latest = runs.where("run_status = 'failed'").agg(F.count("*"), F.max("run_id")).first()
     if failed:

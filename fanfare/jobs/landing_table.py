@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fanfare.functions.times import instant, utc_day
 from fanfare.operators.skew import prefilter
+from fanfare.sources.storage import materialize
 from fanfare.sources.tables import AppendTable
 
 
@@ -24,13 +25,18 @@ class LandingTable:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def known(self, offered: DataFrame) -> DataFrame:
-        """The landed keys, or at least those that occur in `offered`."""
-        landed = self.read().select(*self.key)
-        return landed if self.table.is_unwritten() else prefilter(landed, offered.select(*self.key))
+    def land(self, entries: DataFrame, payloads: DataFrame, on: str) -> None:
+        """Append the `entries` whose key is not landed yet, each with its row of `payloads`.
 
-    def append(self, payloads: DataFrame) -> None:
-        self.table.append(payloads.withColumn("ingest_day", utc_day(F.col("ingested_at"))))
+        All choosing is done on the narrow entries. Written out, they have a known size, so Spark
+        either broadcasts them or shuffles the payloads once; it never broadcasts the payloads.
+        """
+        new = materialize(entries)
+        if not self.table.is_unwritten():
+            landed = prefilter(self.read().select(*self.key), new.select(*self.key))
+            new = new.join(landed, self.key, "left_anti")
+        rows = payloads.drop(*set(new.columns) - {on}).join(new, on)
+        self.table.append(rows.withColumn("ingest_day", utc_day(F.col("ingested_at"))))
 
     def pending(self, before: datetime | None = None) -> DataFrame | None:
         """What is landed but not yet loaded, or None if all of it is.

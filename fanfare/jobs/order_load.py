@@ -33,9 +33,7 @@ def land_files(warehouse: Warehouse, source: str | DataFrame) -> DataFrame:
     """
     files = read_xml_folder(warehouse.spark, source) if isinstance(source, str) else source
     deliveries = materialize(landing.identify_files(files))
-    table = warehouse.landed_files
-    new = landing.first_deliveries(deliveries).join(table.known(deliveries), table.key, "left_anti")
-    table.append(files.join(new, "file_id"))
+    warehouse.landed_files.land(landing.first_deliveries(deliveries), files, on="file_id")
     return deliveries
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fanfare.functions.times import utc_month
+from fanfare.functions.times import instant, utc_month
 from fanfare.jobs.landing_table import LandingTable
 from fanfare.jobs.reject_table import RejectTable
 from fanfare.plans.currency import seed_rates
@@ -67,6 +69,15 @@ class Warehouse:
         """Customers, activity and rates: the three inputs of every score."""
         return self.customers, self.activity, self.rates
 
+    def activity_in_months(self, first: datetime | None, last: datetime | None) -> DataFrame:
+        """The activity of the months that a period touches; other months' files are not opened."""
+        rows, month = self.activity_table.read(), F.col("order_month")
+        if first is not None:
+            rows = rows.where(month >= utc_month(instant(first)))
+        if last is not None:
+            rows = rows.where(month <= utc_month(instant(last)))
+        return rows.select(*schemas.ACTIVITY_COLUMNS)
+
     def import_stored(
         self, customers: DataFrame | None = None, activity: DataFrame | None = None
     ) -> Warehouse:

@@ -11,7 +11,16 @@ from fanfare.plans import rejects
 from fanfare.sources.xml_files import stream_xml_folder
 from fanfare.streaming.loads import OrderLoadStream
 from tests import builders
-from tests.builders import PLANS, ago, customer_feed, order_files, order_xml, purchase, raw_order
+from tests.builders import (
+    PLANS,
+    ago,
+    customer_feed,
+    order_feed,
+    order_files,
+    order_xml,
+    purchase,
+    raw_order,
+)
 from tests.support import stop_at_write, tuples
 
 FIRST_FILE = order_xml(
@@ -74,6 +83,15 @@ def test_a_stopped_load_finishes_and_then_changes_nothing(spark, warehouse, fail
     assert json.loads(details[0]) == {"items": "0", "total_amount": "200.00"}
 
 
+def test_orders_of_any_age_are_stored_by_month(spark, warehouse):
+    times = ["0001-01-01T00:00+05", "1582-10-10T00Z", "2025-06-01T00:00+01", "2025-06-01T00Z"]
+    feed = order_feed(spark, [raw_order(order_id=time, order_ts=time) for time in times])
+    order_load.insert_order_records(warehouse, feed)
+    assert sorted(tuples(warehouse.loaded_activity, "order_id")) == list(zip(times))
+    may = warehouse.activity_in_months(ago(days=50), ago(days=45))
+    assert sorted(tuples(may, "order_id")) == [(times[2],), ("S-0",)]
+
+
 def test_a_replay_recovers_orders_once(spark, warehouse):
     order_load.load_orders(warehouse, order_files(spark, *FILES))
     customer_load.upsert_customer_records(warehouse, customer_feed(spark, [{"id": "9"}]), PLANS)

@@ -108,6 +108,10 @@ def test_the_command_line_from_feeds_to_answers(spark, tmp_path, capsys):
     assert run(
         "customers", "--page", "2"
     ) == run("profile", "user-2") == run("replay-rejects") == []
+
+    (tmp_path / "orders" / "july.xml").write_text(order_xml(raw_order(order_id="A-2")))
+    run("watch-orders", str(tmp_path / "orders"))
+    assert [row["order_id"] for row in run("orders")] == ["A-1", "A-2"]
     assert {row["violations"] for row in run("audit")} == {0}
     with pytest.raises(SystemExit, match="page must be"):
         run("customers", "--page", "0")
