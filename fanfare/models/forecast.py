@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanfare.functions.times import instant, midnight, utc_day
@@ -31,14 +31,15 @@ def forecast_activity(
     offset = F.date_diff("day", F.lit(first_day))
     # Weeks are counted from the middle of the history, where the fitted line equals the mean.
     week = F.floor(offset / 7) + (history_weeks + 1) / 2
-    recent = F.when(offset >= -7 * history_weeks, F.col("actual")).otherwise(0)
+    recent = F.col("recent")
     moments = {
         "total": recent,
         "tilt": recent * week,
         **{f"weekday_{d}": F.when(F.weekday("day") == d, recent).otherwise(0) for d in range(7)},
     }
     sums = [F.sum(value).alias(name) for name, value in moments.items()]
-    history = daily.where(offset < 0)
+    counted = F.when(offset >= -7 * history_weeks, F.col("actual"))
+    history = daily.where(offset < 0).withColumn("recent", _without_spikes(counted))
     overall = history.agg(*sums).first()
 
     def per_activity(name: str) -> Column:
@@ -62,6 +63,12 @@ def forecast_activity(
     )
 
 
+def _without_spikes(count: Column) -> Column:
+    """Hold a day to twice its country's busy level, so that one freak day cannot tilt the line."""
+    ceiling = F.ceil(2 * F.percentile(count, 0.9).over(Window.partitionBy("country")))
+    return F.least(F.coalesce(count, F.lit(0)), ceiling)
+
+
 def _daily_counts(customers: DataFrame, activity: DataFrame, end: date) -> DataFrame:
     residents = customers.where(F.col("country").isNotNull()).select("customer_id", "country")
     return (

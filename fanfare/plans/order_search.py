@@ -23,7 +23,7 @@ _ANY = ""
 _ENDLESS = 2**62
 # A day is busy in a scope if it holds a hundredth of a full answer.
 _BUSY_SHARE = 100
-_MAX_DROPPED_DAYS = 100_000
+_MAX_SKIPPED_DAYS = 100_000
 
 
 def filter_orders(
@@ -106,7 +106,7 @@ def _rows_in_scope(activity: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def _without_unreachable_days(rows: DataFrame, requests: DataFrame, limit: int) -> DataFrame:
-    """Drop the busy days of a scope that no search gets to before it has `limit` newer matches.
+    """Skip the busy days of a scope that no search gets to before it has `limit` newer matches.
 
     Without this, one search over all customers would have the whole table sorted. Keeping a day
     is always safe, so only the busiest ones are listed, which bounds the broadcast.
@@ -129,7 +129,7 @@ def _without_unreachable_days(rows: DataFrame, requests: DataFrame, limit: int)
         .where(F.col("newer") < limit)
     )
     unreachable = busy.join(reached.select(*cell).distinct(), cell, "left_anti")
-    busiest = unreachable.orderBy(F.desc("count")).limit(_MAX_DROPPED_DAYS)
+    busiest = unreachable.orderBy(F.desc("count")).limit(_MAX_SKIPPED_DAYS)
     return dated.join(F.broadcast(busiest), cell, "left_anti").drop("day")
 
 

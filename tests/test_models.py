@@ -90,6 +90,21 @@ def test_the_forecast_beats_the_recent_mean(spark, folder):
     assert ((rows.forecast - rows.actual) ** 2).sum() < ((baseline - rows.actual) ** 2).sum()
 
 
+def test_the_forecast_follows_trend_and_rhythm_despite_a_freak_day(spark):
+    def usual(day):
+        return (100 + 2 * (day // 7)) * (2 if day % 7 == 4 else 1)
+
+    counts = [(day, 50_000 if day == -2 else usual(day)) for day in range(-140, 0)]
+    activity = builders.table(
+        spark,
+        "customer_id STRING, order_ts TIMESTAMP, n INT",
+        [("user-1", midnight(FORECAST_START + timedelta(days=day)), n) for day, n in counts],
+    ).withColumn("copy", F.explode(F.sequence(F.lit(1), "n")))
+    customers = builders.customers(spark, [{"customer_id": "user-1", "country": "Peru"}])
+    result = forecast.forecast_activity(customers, activity, FORECAST_START).orderBy("forecast_day")
+    assert tuples(result, "forecast") == [(pytest.approx(usual(d), rel=0.3),) for d in range(28)]
+
+
 def test_no_prediction_depends_on_later_activity(spark, data_dir):
     customers, activity, rates = Dataset(spark, f"{data_dir}/sf0.01").core
     predictions = [
