@@ -20,6 +20,9 @@ SAMPLES_PER_SLICE = 16
 _BLOOM_WORDS = 2**21
 _BLOOM_MAX_KEY_BYTES = 256 * 1024 * 1024
 
+# Spark splits larger inputs well enough by itself.
+_SPREAD_BYTES_PER_CORE = 32 * 1024 * 1024
+
 
 def lookup_join(
     rows: DataFrame,
@@ -61,7 +64,7 @@ def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """
     if fits_broadcast(keys):
         return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    if not fits_broadcast(keys, _BLOOM_MAX_KEY_BYTES):
+    if _estimated_bytes(keys) > _BLOOM_MAX_KEY_BYTES:
         return rows
     _require_equal_types(rows, keys, keys.columns)
     digest = f"xxhash64({', '.join(keys.columns)})"
@@ -78,13 +81,16 @@ def fits_broadcast(rows: DataFrame, max_bytes: int | None = None) -> bool:
     if max_bytes is None:
         settings = rows.sparkSession._jsparkSession.sessionState().conf()
         max_bytes = settings.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max_bytes
+    return _estimated_bytes(rows) <= max_bytes
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of rows that come from only a few files, ahead of costly parsing."""
+    """Give every core a share of rows from a few small files, ahead of costly parsing."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows._jdf.inputFiles()) < cores else rows
+    has_few_files = 0 < len(rows._jdf.inputFiles()) < cores
+    if has_few_files and _estimated_bytes(rows) <= cores * _SPREAD_BYTES_PER_CORE:
+        return rows.repartition(cores)
+    return rows
 
 
 def sorted_sample(rows: DataFrame, *columns: Column, order: Column) -> list[Row]:
@@ -97,6 +103,10 @@ def sorted_sample(rows: DataFrame, *columns: Column, order: Column) -> list[Row]
     return rows.sample(fraction, seed=0).orderBy(order).limit(2 * size).select(*columns).collect()
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _require_equal_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
     """Equal values of different types have different hashes, and would silently miss each other."""
     for key in keys:

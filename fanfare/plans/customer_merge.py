@@ -113,8 +113,7 @@ def _apply(stored: DataFrame, records: DataFrame) -> DataFrame:
     known = stored.select(
         "customer_id", _attributes(), F.col("last_arrival").alias("arrival"), audit
     )
-    no_audit = F.lit(None).cast(known.schema["stored"].dataType).alias("stored")
-    incoming = records.select("customer_id", _attributes(), "arrival", no_audit)
+    incoming = records.select("customer_id", _attributes(), "arrival", F.lit(None).alias("stored"))
     states = incoming.union(known)
     now, before, time = F.col("attributes"), F.col("before"), F.col("arrival.ingested_at")
     is_stored = F.col("stored").isNotNull()

@@ -103,34 +103,8 @@ def threshold_sweep(scored: DataFrame) -> DataFrame:
     Totals accumulated down the histogram answer all thresholds at once. The two middle fans of a
     threshold are looked up by their place in that same order.
     """
-    best_first = Window.partitionBy("country").orderBy(F.desc("points"))
-    cells = _with_country(scored).select(
-        "country",
-        (F.col("fan_score") * 100).cast("int").alias("points"),
-        F.lit(1).alias("customers"),
-        _spend().alias("usd"),
-    )
-    thresholds = (
-        _with_country(scored)
-        .select("country")
-        .distinct()
-        .withColumn("points", F.explode(F.sequence(F.lit(0), F.lit(10_000), F.lit(100))))
-        .withColumns({"customers": F.lit(0), "usd": F.lit(0)})
-    )
-    totals = (
-        cells.unionByName(thresholds)
-        .groupBy("country", "points")
-        .agg(F.sum("customers").alias("customers"), F.sum("usd").alias("usd"))
-        .withColumns(
-            {
-                "fans_count": F.sum("customers").over(best_first),
-                "fans_points": F.sum(F.col("customers") * F.col("points")).over(best_first),
-                "fans_usd": F.sum("usd").over(best_first).cast(USD_TYPE),
-            }
-        )
-    )
     # A cell marks the place of its first customer; a threshold asks about its two middle places.
-    marks = totals.selectExpr(
+    marks = _totals_from_the_top(_with_country(scored)).selectExpr(
         "*",
         """stack(3, if(customers > 0, fans_count - customers + 1, NULL), false,
                     if(points % 100 = 0, (fans_count + 1) DIV 2, NULL), true,
@@ -194,6 +168,29 @@ def _histogram(scored: DataFrame, *by: str) -> DataFrame:
     return scored.groupBy(*by, "fan_score").agg(F.count("*").alias("customers"))
 
 
+def _totals_from_the_top(scored: DataFrame) -> DataFrame:
+    """Per country and score in hundredths, as `points`: its customers, and all at or above it.
+
+    Every whole score has a row, even if nobody has it.
+    """
+    points = F.expr("int(fan_score * 100) AS points")
+    cells = scored.select("country", points, F.lit(1).alias("customers"), _spend().alias("usd"))
+    countries = scored.select("country").distinct()
+    whole_scores = countries.selectExpr("country", "explode(sequence(0, 10000, 100))", "0", "0")
+    best_first = Window.partitionBy("country").orderBy(F.desc("points"))
+    totals = {
+        "fans_count": F.sum("customers").over(best_first),
+        "fans_points": F.sum(F.col("customers") * F.col("points")).over(best_first),
+        "fans_usd": F.sum("usd").over(best_first).cast(USD_TYPE),
+    }
+    return (
+        cells.union(whole_scores)
+        .groupBy("country", "points")
+        .agg(F.sum("customers").alias("customers"), F.sum("usd").alias("usd"))
+        .withColumns(totals)
+    )
+
+
 def _summary(model: ScoreModel) -> list[Column]:
     return [F.sum("customers").alias("customers"), *as_columns(model.fan_summary())]
 

@@ -113,36 +113,19 @@ def admit(validated: DataFrame, activity: DataFrame, customers: DataFrame) -> Da
     Admitting orders again after they were stored then gives the same rejects as the first time.
     """
     orders = materialize(validated)
-    customer = "customer_external_id"
-    is_valid = F.isnull("reason")
-    valid = orders.where(is_valid)
-
-    def look_up(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-        return lookup_join(rows, lookup, key, "left", spread_by="arrival", keys_like=orders)
-
-    known = customers.select(F.col("customer_id").alias(customer), F.lit(True).alias("_is_known"))
-    acceptable = look_up(valid, prefilter(known, valid.select(customer)), customer).where(
-        F.isnull(customer) | F.col("_is_known")
-    )
-    origin = "arrival" if "arrival" in activity.columns else f"CAST(NULL AS {ARRIVAL})"
-    stored = activity.selectExpr("order_id", "true AS _is_stored", f"{origin} AS _origin")
-    claims = (
-        acceptable.select("order_id", F.col("arrival").alias("_first"))
-        .unionByName(prefilter(stored, valid.select("order_id")), allowMissingColumns=True)
-        .groupBy("order_id")
-        .agg(*(F.min(name).alias(name) for name in ("_first", "_is_stored", "_origin")))
-    )
+    claims = _claims(orders, activity, customers)
     turn = F.col("arrival")
     before_first = F.isnull("_first") | (turn < F.col("_first"))
     before_stored = F.isnull("_is_stored") | (turn < F.col("_origin"))
     outcome = (
-        F.when(~is_valid, INVALID)
+        F.when(F.col("reason").isNotNull(), INVALID)
         .when(before_first & before_stored, UNKNOWN_CUSTOMER)
         .when(F.col("_is_stored"), ALREADY_STORED)
         .when(turn == F.col("_first"), INSERTED)
         .otherwise(REPEATED)
     )
-    return look_up(orders, claims, "order_id").select(*orders.columns, outcome.alias("outcome"))
+    claimed = lookup_join(orders, claims, "order_id", "left", spread_by="arrival")
+    return claimed.select(*orders.columns, outcome.alias("outcome"))
 
 
 def as_activity(orders: DataFrame, *kept: str) -> DataFrame:
@@ -175,3 +158,23 @@ def order_rejects(admitted: DataFrame) -> DataFrame:
     payload = F.when(reason != MALFORMED, raw_json(RAW_ORDER_FIELDS))
     refused = admitted.where(F.col("outcome").isin(INVALID, UNKNOWN_CUSTOMER))
     return refused.select(reject_columns(F.col("order_id"), reason, payload, detail))
+
+
+def _claims(orders: DataFrame, activity: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per order id: its `_first` acceptable arrival, whether it `_is_stored`, and its `_origin`."""
+    valid, _ = split_valid(orders)
+    key = "customer_external_id"
+    known = customers.selectExpr(f"customer_id AS {key}", "true AS is_known")
+    checked = lookup_join(
+        valid, prefilter(known, valid.select(key)), key, "left", spread_by="arrival"
+    )
+    acceptable = checked.where(F.isnull(key) | F.col("is_known"))
+
+    origin = "arrival" if "arrival" in activity.columns else f"CAST(NULL AS {ARRIVAL})"
+    stored = activity.selectExpr("order_id", "true AS _is_stored", f"{origin} AS _origin")
+    return (
+        acceptable.selectExpr("order_id", "arrival AS _first")
+        .unionByName(prefilter(stored, valid.select("order_id")), allowMissingColumns=True)
+        .groupBy("order_id")
+        .agg(*(F.min(name).alias(name) for name in ("_first", "_is_stored", "_origin")))
+    )
