@@ -159,6 +159,7 @@ def _search_cells(probes: DataFrame, cells: DataFrame, k: int, shards: int) -> D
         names = {"id": queries["id"].take(rows), "neighbour": candidates["id"].take(columns)}
         return pa.table({**names, "distance": distances})
 
+    # One row per cell, and the depth of the tree bounds the number of cells.
     demand = F.broadcast(
         probes.groupBy("cell").agg(F.ceil(F.count("*") / _GROUP_SIZE).alias("parts"))
     )

@@ -15,7 +15,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fanfare.operators.skew import lookup_join
+from fanfare.operators.skew import lookup_join, spread
 from fanfare.sources.storage import materialize
 
 MAX_EDITS = 2
@@ -50,7 +50,7 @@ def similar_pairs(members: DataFrame, max_bucket: int = MAX_BUCKET) -> DataFrame
     member = F.struct("id", *members.drop("id", "block", "text").columns)
     others = members.select("block", F.col("text").alias("other"), member.alias("partner"))
     return (
-        lookup_join(halves, others, ["block", "other"], spread_by="id")
+        lookup_join(spread(halves), others, ["block", "other"], spread_by="id")
         .where("distance > 0 OR id < partner.id")
         .select(
             F.least(member, "partner").alias("a"),

@@ -164,26 +164,20 @@ def score_at_purchase(
     purchases = activity.where(is_purchase() & F.col("customer_id").isNotNull()).selectExpr(
         "customer_id", "order_id", "order_ts AS effective_at", "true AS asks"
     )
+    (last_asked,) = purchases.agg(F.max(F.unix_micros("effective_at"))).first()
     # At one instant, what leaves a period comes first, then the purchases, then what happens then.
     turn = F.when(F.col("asks"), 1).when(F.isnull("last_activity"), 0).otherwise(2)
-    (last_asked,) = purchases.agg(F.max(F.unix_micros("effective_at"))).first()
-    changes = measure_changes(activity, rates, model)
-    changes = changes.where(F.col("effective_at") <= from_micros(last_asked))
-
-    def timeline(events: DataFrame) -> DataFrame:
-        return events.unionByName(purchases, allowMissingColumns=True).withColumns(
-            {
-                "turn": turn,
-                "tie_break": F.hash("order_id"),
-                "order_id": F.when(F.col("asks"), F.col("order_id")),
-            }
-        )
-
+    timeline = (
+        measure_changes(activity, rates, model)
+        .where(F.col("effective_at") <= from_micros(last_asked))
+        .unionByName(purchases, allowMissingColumns=True)
+        .withColumns({"turn": turn, "tie_break": F.hash("order_id")})
+        .withColumn("order_id", F.when(F.col("asks"), F.col("order_id")))
+    )
     totals = scan(
-        timeline(changes),
+        timeline,
         ["customer_id"],
         ["effective_at", "turn", "tie_break"],
-        keys_like=timeline(changes.limit(0)),
         last_activity=max_before(F.col("last_activity")),
         **{name: running_sum(F.col(name), data_type) for name, data_type in ADDITIVE.items()},
     )
