@@ -57,9 +57,12 @@ def set_up(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def load_customers(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the paged customer feed, and show how each run ended."""
-    return customer_load.load_customers(
-        _open(spark, args), _pages(spark, args), _plans(spark, args)
-    )
+    warehouse = _open(spark, args)
+    runs = customer_load.load_customers(warehouse, _pages(spark, args), _plans(spark, args))
+    # A scheduler must notice that the live service was not read to its end.
+    if args.url and (run := runs.first()).run_status != "complete":
+        raise SystemExit(f"error: the service stopped early; resume with --run-id {run.run_id}")
+    return runs
 
 
 def load_orders(spark: SparkSession, args: Namespace) -> None:

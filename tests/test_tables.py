@@ -1,6 +1,7 @@
 """Parquet tables and scratch storage."""
 
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -82,3 +83,11 @@ def test_a_scope_removes_only_the_scratch_made_in_it(rows):
         assert inner.exists()
     assert not inner.exists()
     assert tuples(outer) == [("a", 1)]
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    session = Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
+        storage.scratch_folder(session)

@@ -5,9 +5,10 @@ from decimal import Decimal
 
 import pytest
 
-from fanfare.cli import main
+from fanfare import cli
 from fanfare.jobs import customer_load, order_load
 from fanfare.jobs.end_to_end import set_up
+from fanfare.jobs.warehouse import Warehouse
 from fanfare.plans.currency import seed_rates
 from fanfare.plans.integrity import audit
 from tests import builders
@@ -84,7 +85,7 @@ def test_the_command_line_from_feeds_to_answers(spark, tmp_path, capsys):
         (tmp_path / f"{offset}.json").write_text(page() if offset else page(anne))
 
     def run(command, *arguments):
-        main([command, str(tmp_path / "warehouse"), *arguments])
+        cli.main([command, str(tmp_path / "warehouse"), *arguments])
         return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
 
     with pytest.raises(SystemExit, match="run setup first"):
@@ -115,3 +116,19 @@ def test_the_command_line_from_feeds_to_answers(spark, tmp_path, capsys):
     assert {row["violations"] for row in run("audit")} == {0}
     with pytest.raises(SystemExit, match="page must be"):
         run("customers", "--page", "0")
+
+
+def test_a_failing_service_ends_in_an_error_and_can_be_resumed(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path)).import_stored()
+    warehouse.replace_rates()
+    answers = {0: (200, page({"id": 1})), 10: (503, None)}
+    monkeypatch.setattr(cli, "url_fetch", lambda _: lambda skip, _: answers.get(skip, (200, "{}")))
+    command = ["load-customers", str(tmp_path), "--url", "unused", "--run-id", "7"]
+    with pytest.raises(SystemExit, match="resume with --run-id 7"):
+        cli.main(command)
+    assert tuples(warehouse.customers, "customer_id") == [("user-1",)]
+
+    answers[10] = 200, page({"id": 2})
+    cli.main(command)
+    assert sorted(tuples(warehouse.customers, "customer_id")) == [("user-1",), ("user-2",)]
+    assert sorted(tuples(warehouse.landed_pages.read(), "page_offset")) == [(0,), (10,), (20,)]
