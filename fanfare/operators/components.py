@@ -22,7 +22,7 @@ EDGES_PER_TASK = 250_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Label each `node` of the edges between the text columns `a` and `b` with a `component`.
+    """Label each `node` of the edges between `a` and `b`, text or integers, with a `component`.
 
     In each pass, tasks get equal ranges of the edges, so a hub is split like everything else, and
     contract what they see to roots. A node seen by several tasks links its roots, and those links
@@ -50,11 +50,15 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 def _contract(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """Each node with its `roots`: at most one for each task that saw it."""
+    node_type = dict(edges.dtypes)["a"]
+    if tasks == 1:
+        shares = edges.coalesce(1)
+    else:
+        shares = edges.union(edges.select("b", "a")).repartitionByRange(tasks, "a", "b")
+    lots = (F.xxhash64(F.lit(seed), end).alias(f"{end}_lot") for end in "ab")
     return (
-        edges.union(edges.select("b", "a"))
-        .repartitionByRange(tasks, "a", "b")
-        .select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_lot") for end in "ab"))
-        .mapInArrow(_local_roots, "node STRING, root STRING")
+        shares.select("a", "b", *lots)
+        .mapInArrow(_local_roots, f"node {node_type}, root {node_type}")
         .groupBy("node")
         .agg(F.collect_set("root").alias("roots"))
     )

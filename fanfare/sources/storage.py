@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -45,10 +45,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table survives the loss of executors. Later steps read only the columns
     they need from it, and Spark knows its size when it picks a join strategy.
     """
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+def result_of(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `steps` returns, and free the scratch tables that it made on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        return _store(steps(), folder)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -82,6 +86,11 @@ def list_empty_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, in
                 yield name, status.getModificationTime()
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def _is_visible(name: str) -> bool:
     return not name.startswith(("_", "."))
 
@@ -101,7 +110,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="fanfare-"))
     return context.getCheckpointDir()

@@ -59,7 +59,7 @@ def records(frame: DataFrame) -> list[dict[str, Any]]:
 
 def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as tuples in the frame's own order."""
-    return [tuple(row.values()) for row in records(frame.select(*columns or frame.columns))]
+    return [tuple(row.values()) for row in records(frame.select(*columns or "*"))]
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
