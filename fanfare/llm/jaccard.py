@@ -7,7 +7,7 @@
 4. Within a tile, bit counts of hashed bitmaps bound each overlap from above. The pairs that remain
    are intersected exactly, as sorted arrays.
 
-No step loses a link. Only the texts of documents that reach a tile are shuffled.
+No step loses a link. Texts are shuffled only if their bitmap leaves a chance, or their band is full.
 """
 
 from __future__ import annotations
@@ -16,17 +16,23 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fanfare.llm.corpus import bounded_slices, document_key, first_document, whole_row
-from fanfare.llm.shingles import shingle_sets, tile_links
+from fanfare.llm.shingles import bitmap, shingle_sets, tile_links, with_candidates
+from fanfare.llm.tiles import (
+    BAND,
+    TILE,
+    map_tiles,
+    overlapping_tiles,
+    paired_tiles,
+    unsettled_members,
+)
 from fanfare.operators.components import connected_components
 from fanfare.operators.skew import lookup_join, prefilter, spread
 from fanfare.sources.storage import materialize, result_of
@@ -34,11 +40,6 @@ from fanfare.sources.storage import materialize, result_of
 # Bounds the broadcast list of common shingles. The list only saves work; any list gives all links.
 _COMMON_SHINGLES = 2**19
 
-_BAND = ["block", "band"]
-
-# Tiles that pair up chunks copy every member once per chunk, so their chunks are this much larger.
-_PAIRED_CHUNK_FACTOR = 8
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -83,7 +84,8 @@ class JaccardJoin:
                 F.count("*").alias("copies"),
             )
         )
-        self._members = materialize(self._band_members())
+        banded = materialize(self._band_members())
+        self._members = materialize(_screened(banded, self._rows, similarity.ratio))
         wanted = materialize(
             self._classes.join(self._members, "class", "left_semi").select(
                 "class", F.col("first").alias("doc")
@@ -133,10 +135,10 @@ class JaccardJoin:
         return self._grouped_rows().where("doc != first").select("doc").distinct()
 
     def _grouped_rows(self) -> DataFrame:
-        links = materialize(self._compare(_overlapping_tiles(self._members), merge_groups=True))
+        links = materialize(self._compare(overlapping_tiles(self._members), merge_groups=True))
         labels = connected_components(links).toDF("class", "group")
-        if (unsettled := _unsettled_members(self._members, labels)) is not None:
-            more = self._compare(_paired_tiles(unsettled), merge_groups=True)
+        if (unsettled := unsettled_members(self._members, labels)) is not None:
+            more = self._compare(paired_tiles(unsettled), merge_groups=True)
             labels = connected_components(links.union(more)).toDF("class", "group")
         linked = self._classes.join(labels, "class")
         firsts = linked.groupBy("group").agg(first_document("first").alias("first"))
@@ -150,7 +152,7 @@ class JaccardJoin:
         members = self._members.withColumns(
             {"group": F.col("class"), "is_open": F.lit(True), "open": F.col("members")}
         )
-        links = self._compare(_paired_tiles(members), merge_groups=False)
+        links = self._compare(paired_tiles(members), merge_groups=False)
         pairs = links = materialize(links.distinct())
         for end, other in ("ab", "ba"):
             named = self._classes.selectExpr(
@@ -161,7 +163,7 @@ class JaccardJoin:
 
     def _per_row(self, classes: DataFrame) -> DataFrame:
         """Give each row the columns of its class. A row without shingles is its own `first`."""
-        rows = self._rows.drop("prefix")
+        rows = self._rows.drop("prefix", "bitmap")
         joined = lookup_join(rows, classes, "digest", "left", spread_by="row_id")
         return joined.withColumn("first", F.coalesce("first", "doc"))
 
@@ -175,50 +177,32 @@ class JaccardJoin:
         width = max(-2 * math.log(similarity.threshold), 0.1)
         smallest_partner = F.expr(f"(n_shingles * {share} + {whole - 1}) div {whole}")
         lowest, own = (F.floor(F.log(size) / width) for size in (smallest_partner, "n_shingles"))
-        members = materialize(
-            _blocks(self._rows)
-            .join(self._classes, "class")
-            .select("block", F.explode(F.sequence(lowest, own)).alias("band"), "class", "n_shingles")
-        )
+        sized = _blocks(self._rows).join(self._classes.select("class", "n_shingles"), "class")
+        members = materialize(sized.withColumn("band", F.explode(F.sequence(lowest, own))))
         fitting = F.ceil(similarity.chunk_shingles / F.max("n_shingles"))
-        bands = members.groupBy(_BAND).agg(
+        bands = members.groupBy(BAND).agg(
             F.count("*").alias("members"),
             F.least(fitting, F.lit(similarity.chunk_sets)).alias("capacity"),
             F.bool_or(own == F.col("band")).alias("has_own"),
         )
         shared = bands.where("members > 1 AND has_own").drop("has_own")
-        return lookup_join(members, shared, _BAND, spread_by="class")
+        return lookup_join(members, shared, BAND, spread_by="class")
 
     def _compare(self, tiles: DataFrame, merge_groups: bool) -> DataFrame:
         """The links `a`, `b`, `similarity` between the classes of each tile."""
         words, ratio = self._similarity.shingle_words, self._similarity.ratio
-        schema = pa.schema({"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()})
-        tile = [*_BAND, "row", "column"]
-
-        def members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            for batch in bounded_slices(batches):
-                place = zip(*(batch[name].to_numpy().tolist() for name in tile))
-                labels = (batch[name].to_numpy() for name in ("class", "side", "group"))
-                yield from zip(place, *labels, shingle_sets(batch["text"], words))
-
-        def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found = []
-            for _, rows in groupby(members(batches), itemgetter(0)):
-                _, classes, sides, groups, sets = zip(*rows)
-                pairs = tile_links(sets, np.array(sides), np.array(groups), ratio, merge_groups)
-                found += ((classes[a], classes[b], similarity) for a, b, similarity in pairs)
-                if len(found) >= 10_000:
-                    yield pa.record_batch(list(zip(*found)), schema=schema)
-                    found = []
-            if found:
-                yield pa.record_batch(list(zip(*found)), schema=schema)
-
-        return (
-            tiles.join(self._texts, "class")
-            .repartition(*tile)
-            .sortWithinPartitions(*tile, "n_shingles", "class")
-            .select(*tile, "class", "side", "group", "text")
-            .mapInArrow(links, "a BIGINT, b BIGINT, similarity DOUBLE")
+
+        def links(_: tuple, classes: tuple, sides: tuple, groups: tuple, sets: tuple) -> Iterator:
+            pairs = tile_links(sets, np.array(sides), np.array(groups), ratio, merge_groups)
+            return ((classes[a], classes[b], similarity) for a, b, similarity in pairs)
+
+        return map_tiles(
+            tiles.join(self._texts, "class"),
+            TILE,
+            ["class", "side", "group", "text"],
+            lambda texts: shingle_sets(texts, words),
+            links,
+            pa.schema({"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()}),
         )
 
 
@@ -264,7 +248,7 @@ def _common_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's set size, the `digest` of its set, and its rarest shingles as `prefix`.
+    """Each row's set size, the `digest` and `bitmap` of its set, and its rarest shingles as `prefix`.
 
     A similar set lacks fewer shingles than the prefix has, so their prefixes have one in common.
     """
@@ -285,12 +269,13 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
                     "doc": batch["doc"],
                     "n_shingles": [len(codes) for codes in sets],
                     "digest": [xxhash.xxh3_128_digest(codes) for codes in sets],
+                    "bitmap": [bitmap(codes) for codes in sets],
                     "prefix": pa.array(map(prefix, sets), pa.list_(pa.int64())),
                 }
             )
 
-    key_type = dict(texts.dtypes)["doc"]
-    schema = f"doc {key_type}, n_shingles BIGINT, digest BINARY, prefix ARRAY<BIGINT>"
+    signature = "n_shingles BIGINT, digest BINARY, bitmap BINARY, prefix ARRAY<BIGINT>"
+    schema = f"doc {dict(texts.dtypes)['doc']}, {signature}"
     return texts.mapInArrow(sign, schema).withColumn("row_id", F.monotonically_increasing_id())
 
 
@@ -305,56 +290,18 @@ def _blocks(rows: DataFrame) -> DataFrame:
     return lookup_join(keys, shared, "code", spread_by="class").select("block", "class").distinct()
 
 
-def _overlapping_tiles(members: DataFrame) -> DataFrame:
-    """One tile for a band that fits; in a crowded band, two random tiles for each member.
+def _screened(members: DataFrame, rows: DataFrame, ratio: Fraction) -> DataFrame:
+    """Drop the members of one-tile bands whose bitmap alone rules out every partner.
 
-    The overlap connects a large group of near copies without comparing all of its pairs.
+    Most blocks come from one shared phrase. A bitmap is a twentieth of the size of its text.
     """
-    tiles = F.expr("if(members <= capacity, 1, ceil(2 * members / capacity))")
-    picks = F.array_distinct(F.array(*(_chunk(tiles, seed) for seed in range(2))))
-    return members.withColumn("row", F.explode(picks)).withColumns(
-        {"column": F.col("row"), "side": F.col("class"), "group": F.col("class")}
-    )
-
-
-def _unsettled_members(members: DataFrame, labels: DataFrame) -> DataFrame | None:
-    """The members of crowded bands that still hold several groups, or None if there are none.
-
-    A member `is_open` unless it belongs to its band's largest group; `open` counts those.
-    """
-    crowded = members.where("members > capacity")
-    if crowded.isEmpty():
-        return None
-    grouped = crowded.join(labels, "class", "left").withColumn("group", F.coalesce("group", "class"))
-    bands = materialize(
-        grouped.groupBy(*_BAND, "group")
-        .count()
-        .groupBy(_BAND)
-        .agg(F.expr("max_by(group, count) AS largest"), F.expr("sum(count) - max(count) AS open"))
-        .where("open > 0")
-    )
-    if bands.isEmpty():
-        return None
-    unsettled = lookup_join(grouped, bands, _BAND, spread_by="class", keys_like=crowded)
-    return unsettled.withColumn("is_open", F.expr("group != largest"))
-
-
-def _paired_tiles(members: DataFrame) -> DataFrame:
-    """Tiles of two chunks each, in which every open member meets every other member of its band."""
-    capacity = F.col("capacity") * _PAIRED_CHUNK_FACTOR
-    opened = F.ceil(F.col("open") / capacity)
-    settled = F.ceil(F.expr("members - open") / capacity)
-    is_open, own, other = F.col("is_open"), F.col("own"), F.col("other")
-    chunk = F.when(is_open, _chunk(opened)).otherwise(opened + _chunk(settled))
-    partners = F.sequence(F.lit(0), opened + F.when(is_open, settled).otherwise(0) - 1)
-    return members.select("*", chunk.alias("own"), F.explode(partners).alias("other")).withColumns(
-        {
-            "row": F.least(own, other),
-            "column": F.greatest(own, other),
-            "side": F.when(own == other, F.col("class")).otherwise(own),
-        }
-    )
+    band, own = [*BAND, "members", "capacity"], ["class", "n_shingles"]
 
+    def hopeful(key: tuple, classes: tuple, sizes: tuple, bitmaps: tuple) -> Iterator[tuple]:
+        return ((*key, classes[n], sizes[n]) for n in with_candidates(sizes, bitmaps, ratio))
 
-def _chunk(chunks: Column, seed: int = 0) -> Column:
-    return F.pmod(F.xxhash64(F.lit(seed), "block", "class"), F.greatest(chunks, F.lit(1)))
+    signed = members.join(rows.selectExpr("row_id AS class", "bitmap"), "class")
+    schema = pa.schema(dict.fromkeys(band + own, pa.int64()))
+    fitting = signed.where("members <= capacity")
+    kept = map_tiles(fitting, band, [*own, "bitmap"], lambda a: a.to_pylist(), hopeful, schema)
+    return kept.unionByName(members.where("members > capacity"))

@@ -44,6 +44,22 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [_distinct(codes[start : start + count]) for start, count in zip(starts, shingles)]
 
 
+def bitmap(codes: np.ndarray) -> bytes:
+    """A power of two of bits, in which each shingle flips the one that it hashes to."""
+    bits = max(64, 1 << (len(codes) * _BITMAP_BITS_PER_SHINGLE).bit_length())
+    return np.packbits(np.bincount(codes & (bits - 1), minlength=bits) & 1 == 1).tobytes()
+
+
+def with_candidates(
+    sizes: Sequence[int], bitmaps: Sequence[bytes], threshold: Fraction
+) -> np.ndarray:
+    """The positions of the sets that may be similar to another, going by their bitmaps."""
+    hopeful = np.zeros(len(sizes), bool)
+    for small, larger in _candidates(np.array(sizes), bitmaps, threshold):
+        hopeful[small] = hopeful[larger] = True
+    return np.flatnonzero(hopeful)
+
+
 def tile_links(
     sets: Sequence[np.ndarray],
     sides: np.ndarray,
@@ -53,20 +69,14 @@ def tile_links(
 ) -> Iterator[tuple[int, int, float]]:
     """The positions and similarity of the similar sets that differ in side and in group.
 
-    The sets come in ascending order of size. Every bit in which two bitmaps differ stands for a
-    shingle that only one of the sets has, which bounds their overlap from above. Only the pairs
-    that the bound lets through are intersected. With `merge_groups`, each link unites two groups,
-    so the links found are a spanning forest.
+    The sets come in ascending order of size. Only the pairs that their bitmaps let through are
+    intersected. With `merge_groups`, each link unites two groups, so the links found are a
+    spanning forest.
     """
     share, whole = threshold.as_integer_ratio()
     sizes = np.array([len(codes) for codes in sets])
-    bitmaps = _bitmaps(sets)
-    for small, stop in enumerate(np.searchsorted(sizes, sizes[:-1] * whole // share, "right")):
-        others = np.arange(small + 1, stop)
-        others = others[(sides[others] != sides[small]) & (groups[others] != groups[small])]
-        totals = sizes[small] + sizes[others]
-        differing = np.bitwise_count(bitmaps[others] ^ bitmaps[small]).sum(axis=1, dtype=np.int64)
-        for large in others[(totals - differing) // 2 * (share + whole) >= totals * share]:
+    for small, larger in _candidates(sizes, list(map(bitmap, sets)), threshold):
+        for large in larger[(sides[larger] != sides[small]) & (groups[larger] != groups[small])]:
             if groups[large] == groups[small]:
                 continue
             overlap = _overlap(sets[small], sets[large])
@@ -94,11 +104,25 @@ def _distinct(codes: np.ndarray) -> np.ndarray:
     return np.concatenate([codes[:1], codes[1:][codes[1:] != codes[:-1]]])
 
 
-def _bitmaps(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """One row of 64-bit words per set, in which each shingle flips the bit that it hashes to."""
-    bits = 64 * (len(sets[-1]) * _BITMAP_BITS_PER_SHINGLE // 64 + 1)
-    rows = [np.packbits(np.bincount(codes % bits, minlength=bits) & 1) for codes in sets]
-    return np.stack(rows).view(np.uint64)
+def _candidates(
+    sizes: np.ndarray, bitmaps: Sequence[bytes], threshold: Fraction
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each set, with the later ones that neither their size nor their bitmap rules out.
+
+    Every bit in which two bitmaps differ stands for a shingle that only one of the sets has, which
+    bounds their overlap from above. That still holds for bitmaps folded to a common width.
+    """
+    share, whole = threshold.as_integer_ratio()
+    width = min(map(len, bitmaps)) // 8
+    layers = (np.frombuffer(own, np.uint64).reshape(-1, width) for own in bitmaps)
+    folded = np.stack([np.bitwise_xor.reduce(own) for own in layers])
+    for small, stop in enumerate(np.searchsorted(sizes, sizes[:-1] * whole // share, "right")):
+        later = slice(small + 1, stop)
+        totals = sizes[small] + sizes[later]
+        differing = np.bitwise_count(folded[later] ^ folded[small]).sum(axis=1, dtype=np.int64)
+        passing = np.flatnonzero((totals - differing) // 2 * (share + whole) >= totals * share)
+        if len(passing):
+            yield small, later.start + passing
 
 
 def _overlap(small: np.ndarray, large: np.ndarray) -> int:

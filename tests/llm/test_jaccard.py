@@ -65,12 +65,15 @@ def test_codes_stand_for_exactly_the_shingles(texts):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sets(st.integers(0, 12), min_size=1), min_size=1), st.integers(1, 10))
+@given(st.lists(st.sets(st.integers(0, 40), min_size=1), min_size=1), st.integers(1, 10))
 def test_the_bitmap_bound_loses_no_pair(sets, tenths):
     sets, ratio, labels = sorted(sets, key=len), Fraction(tenths, 10), np.arange(len(sets))
     colliding = [np.array(sorted(own)) * 16 for own in sets]
     found = shingles.tile_links(colliding, labels, labels, ratio, merge_groups=False)
     assert [(i, j) for i, j, _ in found] == all_links(sets, ratio)
+    bitmaps = list(map(shingles.bitmap, colliding))
+    hopeful = set(shingles.with_candidates(list(map(len, sets)), bitmaps, ratio))
+    assert all(hopeful.issuperset(link) for link in all_links(sets, ratio))
 
 
 def test_bitmaps_spare_unrelated_sets_the_intersection(monkeypatch):
@@ -117,7 +120,7 @@ def test_a_pair_exactly_on_the_threshold_links(spark):
 
 def test_a_large_group_of_near_copies_is_connected_without_pairing_chunks(spark, monkeypatch):
     rows = [(number, f"{prose(0, 60)} tail{number}", "a") for number in range(3000)]
-    monkeypatch.setattr(jaccard, "_paired_tiles", lambda _: pytest.fail("all pairs were formed"))
+    monkeypatch.setattr(jaccard, "paired_tiles", lambda _: pytest.fail("all pairs were formed"))
     found = JaccardJoin(corpus(spark, rows)).components()
     assert tuples(found.groupBy("component_id").count()) == [(0, 3000)]
 
