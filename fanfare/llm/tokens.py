@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
-from itertools import batched
+from collections.abc import Iterator
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -15,9 +17,12 @@ from fanfare.llm.corpus import pack_bytes, unpack_bytes
 # How ids appear in the binary `ids` columns: `numpy.frombuffer(ids, ID_TYPE)` reads them.
 ID_TYPE = "<u4"
 
-_CACHED_WORDS = 400_000
-_CACHED_WORD_CHARS = 48
-_WORDS_PER_CALL = 4096
+_CACHED_WORDS = 600_000
+_CACHED_WORD_BYTES = 48
+_REPLACED_WORDS = 10_000
+_WORDS_PER_CALL = 512
+
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 # The first UTF-8 bytes of all white space outside ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -27,7 +32,7 @@ class Encoder:
     """Gives the ids of `tokenizer.encode(text, add_special_tokens=False)`, followed by `end_id`.
 
     The file is read once and broadcast, so executors need not have it. Truncation and padding are
-    turned off. A byte-level tokenizer never merges across the space before a word, so each
+    turned off. A byte-level tokenizer never merges across the edge of a word, so each
     distinct word is encoded once and then looked up. Other tokenizers are given whole texts.
     """
 
@@ -39,56 +44,72 @@ class Encoder:
         tokenizer.no_padding()
         self.end_id = end_id
         self.stored_type = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4"
-        self._opens_word = _word_openers(tokenizer)
+        self._opens_word, self._ends_word = _word_edges(tokenizer)
         # A worker keeps a broadcast value between its tasks, and with it the words it has seen.
         self._shared = spark.sparkContext.broadcast((tokenizer, {}))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their offsets. A null text is read as empty."""
         data, text_starts = unpack_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces] = self._opens_word[data[spaces + 1]]
-        is_cut[text_starts] = True
-        cuts = np.flatnonzero(is_cut)
-
+        cuts = self._cuts(data, text_starts)
         words = pack_bytes(data, cuts).dictionary_encode()
         encoded, word_starts = unpack_bytes(self._look_up(words.dictionary).take(words.indices))
         ids = encoded.view(self.stored_type)
         offsets = word_starts[np.searchsorted(cuts, text_starts)] // ids.itemsize
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
+    def _cuts(self, data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+        """Where words start. The tokenizer would split at each of these places in any context."""
+        is_cut = np.zeros(len(data) + 1, bool)
+        if self._opens_word is not None:
+            is_cut[1:-1] = _IS_LETTER[data[:-1]] & self._ends_word[data[1:]]
+            gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+            gaps = gaps[self._opens_word[data[gaps + 1]]]
+            # A space belongs to the word after it, whereas a line feed stands alone.
+            is_cut[gaps] = is_cut[gaps[data[gaps] == ord("\n")] + 1] = True
+        is_cut[text_starts] = True
+        return np.flatnonzero(is_cut)
+
     def _look_up(self, words: pa.Array) -> pa.Array:
-        # Spark already runs one task on each core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer, seen = self._shared.value
+        is_short = pc.binary_length(words).to_numpy() <= _CACHED_WORD_BYTES
         words = words.to_numpy(zero_copy_only=False)
-        found = list(map(seen.get, words))
-        unknown = [place for place, ids in enumerate(found) if ids is None]
-        if len(seen) + len(unknown) > _CACHED_WORDS:
-            seen.clear()
-            seen.update((word, ids) for word, ids in zip(words, found) if ids is not None)
-        for places in batched(unknown, _WORDS_PER_CALL):
-            texts = [words[place].decode(errors="replace") for place in places]
-            encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, text, encoding in zip(places, texts, encodings):
-                found[place] = np.array(encoding.ids, self.stored_type).tobytes()
-                if len(text) <= _CACHED_WORD_CHARS:
-                    seen[words[place]] = found[place]
+        found = np.fromiter(map(seen.get, words), object, len(words))
+        unknown = np.flatnonzero(np.equal(found, None))
+        found[unknown] = np.fromiter(self._encode_each(tokenizer, words[unknown]), object)
+
+        # The words seen first are mostly the frequent ones, so the newest make room.
+        new = unknown[is_short[unknown]][: max(_CACHED_WORDS - len(seen), _REPLACED_WORDS)]
+        while len(seen) + len(new) > _CACHED_WORDS:
+            seen.popitem()
+        seen.update(zip(words[new], found[new]))
         return pa.array(found, pa.large_binary())
 
+    def _encode_each(self, tokenizer: Tokenizer, words: np.ndarray) -> Iterator[bytes]:
+        # Spark already runs one task on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        for some in batched(words, _WORDS_PER_CALL):
+            texts = [word.decode(errors="replace") for word in some]
+            ids = [own.ids for own in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            flat = np.fromiter(chain.from_iterable(ids), self.stored_type)
+            packed = pack_bytes(flat, np.cumsum([0, *map(len, ids)]))
+            yield from packed.to_numpy(zero_copy_only=False)
+
 
-def _word_openers(tokenizer: Tokenizer) -> np.ndarray:
-    """For each byte, whether a text may be cut before a space that it follows."""
-    opens = np.zeros(256, bool)
+def _word_edges(tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray] | tuple[None, None]:
+    """Whether each byte opens a word after a space, and whether it ends one after a letter."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    contents = [token.content.encode() for token in added]
     if (
-        tokenizer.normalizer is None
-        and isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+        tokenizer.normalizer is not None
+        or not isinstance(splitter, pre_tokenizers.ByteLevel)
+        or not splitter.use_regex
+        or splitter.add_prefix_space
+        or any(token.lstrip or token.rstrip or token.single_word for token in added)
+        or any(b" " in content or b"\n" in content for content in contents)
     ):
-        opens[ord(" ") + 1 :] = True
-        opens[_WIDE_SPACE_LEADS + [token.content.encode()[0] for token in added]] = False
-    return opens
+        return None, None
+    opens, ends = np.arange(256) > ord(" "), (np.arange(256) < 128) & ~_IS_LETTER
+    opens[_WIDE_SPACE_LEADS + [content[0] for content in contents]] = False
+    ends[list(b"".join(contents))] = False
+    return opens, ends

@@ -44,7 +44,7 @@ def test_encoding_by_words_equals_encoding_whole_texts(encoder, texts):
 
 
 def test_every_short_mix_of_spaces_and_signs_is_encoded_as_a_whole(encoder):
-    texts = [f"{a}{b} {c}{d}" for a, b, c, d in product(PARTS[::3], PARTS, PARTS, PARTS[::3])]
+    texts = list(map("".join, product(PARTS[::3], PARTS, " \ns", PARTS, PARTS[::3])))
     assert encoded(encoder, texts) == plain_ids(texts)
 
 
