@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fanfare.functions.times import from_micros
+from fanfare.session import temporary_settings
 from fanfare.sources.storage import scratch_scope
 from fanfare.sources.tables import SnapshotTable
 
@@ -46,12 +47,8 @@ class StreamJob(ABC):
         )
         # No job here emits anything when only the watermark moves, so old state can wait for the
         # next batch with data. A query keeps the settings that it was started with.
-        usual = self.spark.conf.get(_EMPTY_BATCHES)
-        self.spark.conf.set(_EMPTY_BATCHES, "false")
-        try:
+        with temporary_settings(self.spark, {_EMPTY_BATCHES: "false"}):
             return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            self.spark.conf.set(_EMPTY_BATCHES, usual)
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived since the last stop, and stop again."""
