@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 * 1024 * 1024
+from fanfare.session import temporary_settings
+
+SLICE_BYTES = 3 * 1024 * 1024
 
 # What a row costs besides its text, so that a slice of empty texts is bounded as well.
 _ROW_BYTES = 1024
@@ -56,15 +59,25 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     )
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Have the jobs of the block send Python a few slices at a time, not 10,000 whole texts."""
+    limit = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_BYTES)}
+    return temporary_settings(spark, limit)
+
+
 def bounded_slices(
     batches: Iterable[pa.RecordBatch], column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into slices with about `SLICE_BYTES` in `column`."""
+    """Cut batches between rows into even slices with up to about `SLICE_BYTES` in `column`."""
     for batch in filter(len, batches):
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64)
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes + _ROW_BYTES) // SLICE_BYTES)) + 1
+        ends = np.cumsum(sizes + _ROW_BYTES)
+        slices = ends[-1] // SLICE_BYTES + 1
+        cuts = np.flatnonzero(np.diff(ends * slices // (ends[-1] + 1))) + 1
         for start, stop in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, stop - start)
+        # Workers outlive their tasks, and Arrow would keep its peak from NumPy and the tokenizer.
+        pa.default_memory_pool().release_unused()
 
 
 def unpack_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -23,7 +23,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fanfare.llm.corpus import bounded_slices, document_key, first_document, whole_row
+from fanfare.llm.corpus import (
+    bounded_slices,
+    document_key,
+    first_document,
+    small_batches,
+    whole_row,
+)
 from fanfare.llm.shingles import bitmap, shingle_sets, tile_links, with_candidates
 from fanfare.llm.tiles import (
     BAND,
@@ -74,7 +80,8 @@ class JaccardJoin:
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity()) -> None:
         self._similarity = similarity
         texts = spread(docs.select(document_key(), "text"))
-        self._rows = materialize(_signatures(texts, similarity))
+        with small_batches(docs.sparkSession):
+            self._rows = materialize(_signatures(texts, similarity))
         self._classes = materialize(
             self._rows.where("n_shingles > 0")
             .groupBy("digest", "n_shingles")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fanfare.llm.corpus import bounded_slices, document_key, pack_bytes, unpack_bytes
+from fanfare.llm.corpus import bounded_slices, document_key, pack_bytes, small_batches, unpack_bytes
 from fanfare.llm.hilbert import KEY_BITS, hilbert_keys
 from fanfare.llm.tokens import ID_TYPE, Encoder
 from fanfare.operators.ordered import position, running_sum, scan
@@ -46,7 +46,8 @@ def pack_along_curve(
     """
     if sequence_tokens < 1 or not 1 <= dimensions <= KEY_BITS:
         raise ValueError(f"a sequence needs a token, and the curve 1 to {KEY_BITS} dimensions")
-    encoded = materialize(_encode(docs, encoder, dimensions, seed))
+    with small_batches(docs.sparkSession):
+        encoded = materialize(_encode(docs, encoder, dimensions, seed))
     placed = encoded.join(_placements(encoded).hint("shuffle_hash"), "row_id").withColumn(
         "ids", _widened("ids", encoder.stored_type)
     )

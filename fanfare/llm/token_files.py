@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fanfare.llm import shared_files
-from fanfare.llm.corpus import SLICE_BYTES, bounded_slices, pack_bytes
+from fanfare.llm.corpus import SLICE_BYTES, bounded_slices, pack_bytes, small_batches
 from fanfare.llm.tokens import ID_TYPE, Encoder
 from fanfare.sources.storage import materialize, qualified
 
@@ -37,12 +37,14 @@ def write_token_files(docs: DataFrame, folder: str, encoder: Encoder) -> None:
     """
     folder = qualified(docs.sparkSession, folder)
     order = ["doc_id", F.xxhash64("text")]
-    shards = materialize(
+    written = (
         docs.select(F.col("doc_id").cast("bigint"), "text")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .mapInArrow(lambda batches: _write_shard(batches, folder, encoder), _SHARD)
     )
+    with small_batches(docs.sparkSession):
+        shards = materialize(written)
     # One row per partition, so the prefix sum is small.
     base = F.sum("tokens").over(Window.orderBy("shard")) - F.col("tokens")
     shards.withColumn("base", base).write.parquet(f"{folder}/manifest")

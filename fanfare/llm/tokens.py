@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 from collections.abc import Iterator
 from itertools import batched, chain
@@ -17,7 +18,7 @@ from fanfare.llm.corpus import pack_bytes, unpack_bytes
 # How ids appear in the binary `ids` columns: `numpy.frombuffer(ids, ID_TYPE)` reads them.
 ID_TYPE = "<u4"
 
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 450_000
 _CACHED_WORD_BYTES = 48
 _REPLACED_WORDS = 10_000
 _WORDS_PER_CALL = 512
@@ -72,6 +73,9 @@ class Encoder:
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         tokenizer, seen = self._shared.value
+        if not seen:
+            # Reference cycles may still hold the words that this worker saw in an earlier job.
+            gc.collect()
         is_short = pc.binary_length(words).to_numpy() <= _CACHED_WORD_BYTES
         words = words.to_numpy(zero_copy_only=False)
         found = np.fromiter(map(seen.get, words), object, len(words))
