@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.ml.clustering import KMeans
@@ -22,10 +23,11 @@ from fanfare.plans.currency import with_usd
 from fanfare.plans.scores import activity_measures, customer_activity, with_scores
 from fanfare.sources.storage import materialize
 
+logger = logging.getLogger(__name__)
+
 COMPONENTS = ("recency_score", "freq_score", "monetary_score", "engage_score")
 
-# Up to this many customers, only identical points are merged before clustering.
-_MAX_EXACT_POINTS = 100_000
+_MAX_ITERATIONS = 200
 _CLUSTERING_ATTEMPTS = 5
 
 
@@ -79,26 +81,23 @@ def fan_lookalikes(
 def _learn_centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
     """The centres of k-means segments, none of which is empty.
 
-    Many customers are first merged into weighted cells a hundredth wide. There can be only about a
-    million of those, so the iterations cost the same however many customers there are.
+    Customers at the same point are clustered as one point with their number as its weight.
     """
-    digits = 6 if points.count() <= _MAX_EXACT_POINTS else 2
-    mean = F.array(*(F.avg(F.col(name).cast("double")) for name in COMPONENTS))
-    cells = materialize(
-        points.groupBy(*(F.round(name, digits).alias(f"{name}_cell") for name in COMPONENTS)).agg(
-            mean.alias("mean"), F.count("*").alias("customers")
-        )
+    distinct = materialize(
+        points.groupBy(*COMPONENTS)
+        .agg(F.count("*").alias("customers"))
+        .select(F.array(*COMPONENTS).cast("array<double>").alias("point"), "customers")
     )
-    if len(few := cells.select("mean").head(segments + 1)) <= segments:
-        return sorted(row.mean for row in few)
-    features = cells.withColumn("features", array_to_vector("mean"))
+    if len(few := distinct.head(segments + 1)) <= segments:
+        return sorted(row.point for row in few)
+    features = distinct.withColumn("features", array_to_vector("point"))
+    k_means = KMeans(k=segments, tol=2e-3, maxIter=_MAX_ITERATIONS, weightCol="customers")
     for attempt in range(_CLUSTERING_ATTEMPTS):
-        k_means = KMeans(
-            k=segments, seed=seed + attempt, tol=2e-3, maxIter=200, weightCol="customers"
-        )
-        fitted = k_means.fit(features)
+        fitted = k_means.setSeed(seed + attempt).fit(features)
         sizes = fitted.summary.clusterSizes
         centres = [centre.tolist() for centre, size in zip(fitted.clusterCenters(), sizes) if size]
-        if len(centres) == segments:
+        if len(centres) == segments and fitted.summary.numIter < _MAX_ITERATIONS:
             break
+    else:
+        logger.warning("k-means has not settled on %d segments; using %d", segments, len(centres))
     return sorted(centres)

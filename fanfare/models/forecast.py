@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,21 +17,27 @@ def forecast_activity(
     activity: DataFrame,
     first_day: date,
     days: int = 28,
-    history_weeks: int = 20,
-    pooling: int = 5000,
+    half_life_weeks: float = 7,
+    pooling: int = 2500,
 ) -> DataFrame:
     """The `forecast` for each country and day from `first_day` on, beside the `actual` count.
 
-    A straight line is fitted to the weekly totals of the last `history_weeks`, and each week is
-    shared out by weekday. A small country's own growth and rhythm are mostly noise, so both are
-    learned as if it had `pooling` further activities that behave like all countries together.
+    A straight line is fitted to the weekly totals of all history, in which a week's weight halves
+    every `half_life_weeks`, and each week is shared out by weekday. A small country's own growth
+    and rhythm are mostly noise, so both are learned as if it had `pooling` further activities that
+    behave like all countries together.
     """
-    if days < 1 or history_weeks < 2 or pooling < 1:
-        raise ValueError("days and pooling must be at least 1, and history_weeks at least 2")
+    if min(days, half_life_weeks, pooling) < 1:
+        raise ValueError("days, half_life_weeks and pooling must be at least 1")
     daily = materialize(_daily_counts(customers, activity, first_day + timedelta(days=days)))
     offset = F.date_diff("day", F.lit(first_day))
+    age = -1 - F.floor(offset / 7)
+    ages = np.arange(max(daily.agg(F.max(age)).first()[0] or 0, 0) + 1)
+    weights = 0.5 ** (ages / half_life_weeks)
+    middle = float(np.average(ages, weights=weights))
+    variance = float(np.average((ages - middle) ** 2, weights=weights))
     # Weeks are counted from the middle of the history, where the fitted line equals the mean.
-    week = F.floor(offset / 7) + (history_weeks + 1) / 2
+    week = middle - age
     recent = F.col("recent")
     moments = {
         "total": recent,
@@ -38,16 +45,16 @@ def forecast_activity(
         **{f"weekday_{d}": F.when(F.weekday("day") == d, recent).otherwise(0) for d in range(7)},
     }
     sums = [F.sum(value).alias(name) for name, value in moments.items()]
-    counted = F.when(offset >= -7 * history_weeks, F.col("actual"))
-    history = daily.where(offset < 0).withColumn("recent", _without_spikes(counted))
+    weighted = _without_spikes(F.col("actual")) * F.pow(0.5, age / half_life_weeks)
+    history = daily.where(offset < 0).withColumn("recent", weighted)
     overall = history.agg(*sums).first()
 
     def per_activity(name: str) -> Column:
         usual = overall[name] / overall.total if overall.total else 0.0
         return (F.col(name) + pooling * usual) / (F.col("total") + pooling)
 
-    growth = per_activity("tilt") / ((history_weeks**2 - 1) / 12)
-    weekly = F.col("total") / history_weeks * F.greatest(1 + growth * week, F.lit(0.0))
+    growth = per_activity("tilt") / (variance or 1.0)
+    weekly = F.col("total") / float(weights.sum()) * F.greatest(1 + growth * week, F.lit(0.0))
     share = F.array(*(per_activity(f"weekday_{d}") for d in range(7)))[F.weekday("day")]
     return (
         history.groupBy("country")
@@ -64,9 +71,11 @@ def forecast_activity(
 
 
 def _without_spikes(count: Column) -> Column:
-    """Hold a day to twice its country's busy level, so that one freak day cannot tilt the line."""
-    ceiling = F.ceil(2 * F.percentile(count, 0.9).over(Window.partitionBy("country")))
-    return F.least(F.coalesce(count, F.lit(0)), ceiling)
+    """Hold a day to about twice its usual level, so that one freak day cannot tilt the line."""
+    same_weekdays = Window.partitionBy("country", F.weekday("day")).orderBy("day")
+    usual = F.percentile(count, 0.5).over(same_weekdays.rowsBetween(-4, 4))
+    # Small counts double by chance, so they get three standard deviations more.
+    return F.least(count, F.ceil(2 * usual + 3 * F.sqrt(usual)))
 
 
 def _daily_counts(customers: DataFrame, activity: DataFrame, end: date) -> DataFrame:

@@ -9,7 +9,10 @@ and the number of true pairs, are learned by expectation maximisation.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from math import log
 
 from pyspark.sql import Column, DataFrame
@@ -22,17 +25,17 @@ from fanfare.plans.identity import full_name, group_accounts
 from fanfare.sources.schemas import CUSTOMER_ATTRIBUTES
 from fanfare.sources.storage import materialize
 
+logger = logging.getLogger(__name__)
+
 _NAMES = ("first_name", "last_name")
-_IDENTIFIERS = ("email", "phone_e164", "dob", "address")
+_CONTACTS = ("email", "phone_e164")
+_IDENTIFIERS = (*_CONTACTS, "dob", "address")
 _FIELDS = (*_NAMES, *_IDENTIFIERS)
 _LEVELS = ("equal", "close", "different")
 _ADDRESS = ("country", "state", "city", "postcode")
 
-# An identifier that more than this share and number of different profiles have identifies nobody.
-_FILLER_SHARE = 0.001
-_FILLER_PROFILES = 20
-
-_MAX_ITERATIONS = 20
+_FIRST_GUESS = {"equal": 0.8, "close": 0.1, "different": 0.1}
+_MAX_ITERATIONS = 50
 _TOLERANCE = 0.005
 
 Rates = dict[tuple[str, str], float]
@@ -75,23 +78,29 @@ def latest_accounts(customers: DataFrame, cleaned: DataFrame) -> DataFrame:
 def match_probabilities(accounts: DataFrame) -> DataFrame:
     """The `probability` that accounts `a` and `b` are one person, for the pairs worth weighing.
 
-    Those have close names and share an identifier that is no filler. Accounts that agree in every
-    field are paired only with the first of them, which stands for them all.
+    Those share an email or a phone, whatever their names; or they share any identifier and have
+    close names. Wherever many accounts are alike in that way, as under a filler value, each is
+    paired only with the first of them. A common value is weak evidence, so no value is left out.
     """
     described = _describe(accounts)
-    distinct = materialize(described.groupBy("text", "fields").agg(F.min("id").alias("id")))
+    firsts = (F.min(name).alias(name) for name in ("id", "text"))
+    distinct = materialize(described.groupBy("fields").agg(*firsts))
     count = distinct.count()
     profiles = materialize(_with_shares(distinct, count))
-    member = F.struct("id", "fields", "shares")
 
-    identified = profiles.withColumn("blocks", _blocks(count)).where(
-        "text IS NOT NULL AND size(blocks) > 0"
-    )
-    firsts = identified.select("text", "fields", "shares", member.alias("a"))
-    copies = lookup_join(described, firsts, ["text", "fields"], spread_by="id").where("id != a.id")
-    similar = similar_pairs(identified.selectExpr(*profiles.columns, "explode(blocks) AS block"))
-    pairs = _compare(similar).distinct().union(_compare(copies.withColumn("b", member)))
-    pairs = materialize(pairs)
+    identified = profiles.where(F.size(_blocks(_IDENTIFIERS)) > 0)
+    originals = identified.select("fields", "shares", _member().alias("a"))
+    copies = lookup_join(described, originals, "fields", spread_by="id").where("id != a.id")
+    contacts = profiles.withColumn("block", F.explode(_blocks(_CONTACTS)))
+    named = profiles.where("text IS NOT NULL").withColumn("block", F.explode(_blocks(_IDENTIFIERS)))
+    spellings = materialize(_firsts(named, ["block", "text"]))
+    candidates = [
+        copies.withColumn("b", _member()),
+        _with_first(contacts, _firsts(contacts, ["block"])),
+        _with_first(named, spellings),
+        similar_pairs(spellings.select("block", "text", "a.*")),
+    ]
+    pairs = materialize(reduce(DataFrame.union, map(_compare, candidates)).distinct())
 
     by_chance, _ = _level_rates(_compare(_random_pairs(profiles, count)), F.lit(1.0))
     model = _fit(pairs, by_chance, accounts.count())
@@ -162,17 +171,29 @@ def _with_shares(profiles: DataFrame, count: int) -> DataFrame:
     return counted.select(*profiles.columns, F.struct(*shares).alias("shares"))
 
 
-def _blocks(count: int) -> Column:
-    """The profile's identifiers, each with the name of its field, without the fillers."""
-    usual = max(_FILLER_SHARE, _FILLER_PROFILES / max(count, 1))
-    blocks = (f"if(shares.{f} <= {usual}D, '{f} ' || fields.{f}, NULL)" for f in _IDENTIFIERS)
-    return F.array_compact(F.array(*map(F.expr, blocks)))
+def _member() -> Column:
+    return F.struct("id", "fields", "shares")
+
+
+def _blocks(fields: Sequence[str]) -> Column:
+    """The profile's values of these fields, each with the name of its field."""
+    return F.array_compact(F.array(*(F.expr(f"'{name} ' || fields.{name}") for name in fields)))
+
+
+def _firsts(profiles: DataFrame, keys: list[str]) -> DataFrame:
+    return profiles.groupBy(keys).agg(F.min_by(_member(), "id").alias("a"), F.count("*").alias("n"))
+
+
+def _with_first(profiles: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Pair each profile, as `b`, with the first of those that are like it, as `a`."""
+    keys = firsts.drop("a", "n").columns
+    paired = lookup_join(profiles, firsts.where("n > 1"), keys, spread_by="id")
+    return paired.where("id != a.id").withColumn("b", _member())
 
 
 def _random_pairs(profiles: DataFrame, count: int) -> DataFrame:
     """About one pair for every three accounts, drawn by hashing them into small buckets."""
-    lot = F.xxhash64("id")
-    member = F.struct("id", "fields", "shares")
+    lot, member = F.xxhash64("id"), _member()
     return (
         profiles.groupBy(F.pmod(lot, F.lit(count // 3 + 1)))
         .agg(F.min_by(member, lot).alias("a"), F.max_by(member, lot).alias("b"))
@@ -183,23 +204,29 @@ def _random_pairs(profiles: DataFrame, count: int) -> DataFrame:
 def _compare(pairs: DataFrame) -> DataFrame:
     """The two ids, each field's level of agreement or null, and how common its value is."""
     columns = [F.col("a.id").alias("a"), F.col("b.id").alias("b")]
+    left, right = ({name: F.col(f"{end}.fields.{name}") for name in _FIELDS} for end in "ab")
+    first, last = _NAMES
+    are_swapped = (left[first] == right[last]) & (left[last] == right[first])
+    right |= {name: F.when(are_swapped, left[name]).otherwise(right[name]) for name in _NAMES}
     for field in _FIELDS:
-        edits = F.levenshtein(F.col(f"a.fields.{field}"), F.col(f"b.fields.{field}"), MAX_EDITS)
+        edits = F.levenshtein(left[field], right[field], MAX_EDITS)
         level = F.when(edits == 0, "equal").when(edits > 0, "close").when(edits < 0, "different")
         columns += [level.alias(field), F.col(f"a.shares.{field}").alias(f"{field}_share")]
     return pairs.select(*columns)
 
 
 def _fit(pairs: DataFrame, by_chance: Rates, accounts: int) -> MatchModel:
-    """Start from every weighed pair being a match, and reweigh until the rates settle."""
+    """Start from a guess at the rates, and reweigh the pairs until the rates settle."""
     all_pairs = accounts * (accounts - 1) / 2
-    weight, previous = F.lit(1.0), {}
+    guess = {(field, level): _FIRST_GUESS[level] for field in _FIELDS for level in _LEVELS}
+    model = MatchModel(guess, by_chance, 1 / (accounts + 1))
     for _ in range(_MAX_ITERATIONS):
-        rates, matches = _level_rates(pairs, weight)
+        rates, matches = _level_rates(pairs, model.probability())
+        change = max(abs(rates[key] - model.same_person[key]) for key in rates)
         model = MatchModel(rates, by_chance, (matches + 1) / (all_pairs - matches + 1))
-        if previous and max(abs(rates[key] - previous[key]) for key in rates) < _TOLERANCE:
-            break
-        weight, previous = model.probability(), rates
+        if change < _TOLERANCE:
+            return model
+    logger.warning("the match rates still moved by %.3f in the last iteration", change)
     return model
 
 

@@ -1,7 +1,9 @@
 """What customers will do in the 90 days after a cut-off: go silent, or spend.
 
-Both models learn from earlier cut-offs whose following 90 days are already known. Activity after
-the cut-off is read only to report what really happened.
+Both models learn from earlier cut-offs whose following 90 days are already known. Their training
+sample is every customer at each of the latest `training_cutoffs` such dates, 30 days apart; the
+inputs at each of them cover all history before it. Activity after the cut-off is read only to
+report what really happened.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from fanfare.sources.storage import materialize
 _PERIOD_DAYS = 30
 _HORIZON_PERIODS = 3
 HORIZON = timedelta(days=_PERIOD_DAYS * _HORIZON_PERIODS)
-_TRAINING_CUTOFFS = (3, 4, 5, 6)
+TRAINING_CUTOFFS = 4
 _LOOK_BACKS = (1, 3, 6, 12)
 
 _INPUTS = [
@@ -39,9 +41,14 @@ _INPUTS = [
 _MAX_LOG_USD = 40.0
 
 
-def lapse_risk(activity: DataFrame, rates: DataFrame, cutoff: datetime) -> DataFrame:
+def lapse_risk(
+    activity: DataFrame,
+    rates: DataFrame,
+    cutoff: datetime,
+    training_cutoffs: int = TRAINING_CUTOFFS,
+) -> DataFrame:
     """Each recently active customer's `risk` of going silent, and whether they `lapsed`."""
-    active = _histories(activity, rates, cutoff).where("is_active")
+    active = _histories(activity, rates, cutoff, training_cutoffs).where("is_active")
     risk = fit_probability(active.where("periods_ago > 0"), _INPUTS, F.col("later_activities") == 0)
     return (
         active.where("periods_ago = 0")
@@ -50,13 +57,18 @@ def lapse_risk(activity: DataFrame, rates: DataFrame, cutoff: datetime) -> DataF
     )
 
 
-def future_spend(activity: DataFrame, rates: DataFrame, cutoff: datetime) -> DataFrame:
+def future_spend(
+    activity: DataFrame,
+    rates: DataFrame,
+    cutoff: datetime,
+    training_cutoffs: int = TRAINING_CUTOFFS,
+) -> DataFrame:
     """Each known customer's typical spend in the next 90 days, beside what it really was.
 
     Typical means on a logarithmic scale: the chance of spending anything, times the expected
     ln(1 + USD) of those who do.
     """
-    histories = _histories(activity, rates, cutoff)
+    histories = _histories(activity, rates, cutoff, training_cutoffs)
     examples = histories.where("periods_ago > 0")
     spends = F.col("later_usd") > 0
     amount = fit_value(examples.where(spends), _INPUTS, F.log1p("later_usd"))
@@ -106,9 +118,10 @@ def _what_followed(activity: DataFrame, rates: DataFrame, cutoff: datetime) -> D
     )
 
 
-def _histories(activity: DataFrame, rates: DataFrame, cutoff: datetime) -> DataFrame:
+def _histories(activity: DataFrame, rates: DataFrame, cutoff: datetime, earlier: int) -> DataFrame:
     """Each customer's inputs at the cut-off and some `periods_ago`, with what came `later_`."""
     age = to_micros(cutoff) - F.unix_micros("order_ts")
+    cutoffs = [0, *range(_HORIZON_PERIODS, _HORIZON_PERIODS + earlier)]
     usd = F.when(is_purchase(), F.greatest("usd", F.lit(0)))
     periods = (
         with_usd(customer_activity(activity, cutoff), rates)
@@ -122,7 +135,7 @@ def _histories(activity: DataFrame, rates: DataFrame, cutoff: datetime) -> DataF
             F.min(age).alias("newest"),
             F.max(age).alias("oldest"),
         )
-        .withColumn("periods_ago", F.explode(F.lit([0, *_TRAINING_CUTOFFS])))
+        .withColumn("periods_ago", F.explode(F.lit(cutoffs)))
     )
     back = F.col("period") - F.col("periods_ago")
     known, later = back >= 0, back.between(-_HORIZON_PERIODS, -1)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fanfare.functions.times import instant, midnight, to_micros
-from fanfare.models import forecast, matching, outlook
+from fanfare.models import audiences, forecast, matching, outlook
 from fanfare.models.audiences import COMPONENTS
 from fanfare.queries import identity, models
 from fanfare.queries.dates import FORECAST_START, MODEL_CUTOFF
@@ -229,3 +229,34 @@ def test_every_account_gets_one_master_record(spark, data_dir):
     assert (people.transform("size") == rows.accounts).all()
     assert ((rows.match_probability >= 0.9) == (rows.accounts > 1)).all()
     assert 0 < (rows.accounts > 1).mean() < 0.2
+
+
+def test_shared_contacts_propose_pairs_whatever_the_names(spark):
+    people = list(made_up_people(random.Random(12), 300))
+    names = [("Robert", "Smith"), ("Bob", "Smith"), ("Smith", "Robert"), (None, "Smith")]
+    same = {"email": "r@example.com", "phone_e164": "+12025550199", "dob": date(1980, 2, 3)}
+    variants = [
+        same | {"customer_id": f"v{number}", "first_name": first, "last_name": last}
+        for number, (first, last) in enumerate(names)
+    ]
+    pairs = tuples(matching.match_probabilities(builders.customers(spark, people + variants)))
+    likely = {(a, b) for a, b, chance in pairs if b.startswith("v") and chance > 0.9}
+    assert likely >= {("v0", "v1"), ("v0", "v2"), ("v0", "v3")}
+    assert len(pairs) < len(people)
+
+
+def test_close_points_give_five_segments_however_many_customers_share_them(spark):
+    place = (F.col("id") % 9 / 10_000).cast("decimal(12,6)")
+    points = spark.range(100_001).select(*(place.alias(name) for name in COMPONENTS))
+    assert len(audiences._learn_centres(points, 5, seed=0)) == 5
+
+
+def test_old_weeks_still_count_in_the_forecast(spark, data_dir):
+    customers, activity, _ = Dataset(spark, f"{data_dir}/sf0.01").core
+    half_a_year_ago = instant(midnight(FORECAST_START - timedelta(weeks=26)))
+    thinned = activity.where((F.col("order_ts") > half_a_year_ago) | (F.hash("order_id") > 0))
+    usual, steeper = (
+        forecast.forecast_activity(customers, rows, FORECAST_START).agg(F.sum("forecast")).first()
+        for rows in (activity, thinned)
+    )
+    assert usual < steeper
