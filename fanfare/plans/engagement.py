@@ -59,16 +59,17 @@ def cohort_retention(
 
 def engagement_conversion(activity: DataFrame, within: timedelta = timedelta(days=30)) -> DataFrame:
     """How many engagements are followed by a purchase `within` some time, and how soon."""
-    events = activity.where(F.col("customer_id").isNotNull()).select(
+    events = activity.select(
         "customer_id", "order_ts", "activity_type", "channel", F.hash("order_id").alias("tie_break")
     )
     # Walking back in time, the next purchase is the last one seen. Purchases at the same instant
     # are put behind the engagement, so they are not.
     backwards = -F.unix_micros("order_ts")
     followed = scan(
-        events,
+        events.where(F.col("customer_id").isNotNull()),
         ["customer_id"],
         [backwards, is_purchase(), "tie_break"],
+        keys_like=events,
         next_purchase=max_before(F.when(is_purchase(), backwards)),
     )
     wait = backwards - F.col("next_purchase")

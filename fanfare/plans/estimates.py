@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from math import ceil
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,13 +11,15 @@ from fanfare.functions.score import is_purchase
 from fanfare.functions.times import utc_month
 from fanfare.operators.skew import lookup_join
 from fanfare.plans.currency import with_usd
-from fanfare.sources.storage import materialize
 
 # A theta sketch keeps the 2^13 smallest hashes: at most 64 kB, with a standard error of 1.1%.
 # Unlike a HyperLogLog estimate, its estimate does not depend on the order of the rows.
 SKETCH_BITS = 13
 SKETCHES = "country STRING, month DATE, activities BIGINT, sketch BINARY"
 
+# A frequent-items sketch is off by at most this factor, times the rows, over the items tracked.
+_SKETCH_ERROR_FACTOR = 3.5
+
 
 def monthly_customer_sketches(customers: DataFrame, activity: DataFrame) -> DataFrame:
     """Per country and month, the number of activities and a sketch of the customers behind them."""
@@ -76,35 +76,17 @@ def purchase_quantiles(
 def heavy_customers(activity: DataFrame, share: float = 0.005, error: float = 0.002) -> DataFrame:
     """The accounts with at least `share` of a month's activity, and none below `share - error`.
 
-    Each task passes on only the customers with more than `error` of its own rows of a month, so
-    the shuffle does not grow with the number of customers. What a task leaves out of a count is
-    at most that part of its rows, and so the total is short by at most `error` of the month.
+    Each task keeps one frequent-items sketch per month, whose size depends only on `error`. Its
+    counts are never too low, and too high by at most `error` of the month.
     """
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def add_up(counts: pa.Table, *keys: str) -> pa.Table:
-            summed = counts.group_by(keys, use_threads=False).aggregate([("rows", "sum")])
-            return summed.rename_columns({"rows_sum": "rows"})
-
-        if counted := [add_up(pa.table(batch), "month", "customer_id") for batch in batches]:
-            counts = add_up(pa.concat_tables(counted), "month", "customer_id")
-            totals = add_up(counts, "month")
-            in_month = totals["rows"].take(pc.index_in(counts["month"], totals["month"]))
-            heavy = counts.filter(pc.greater(counts["rows"], pc.multiply(in_month, error)))
-            # A row without a customer holds the month's total.
-            yield from pa.concat_tables([heavy, totals], promote_options="default").to_batches()
-
-    counts = materialize(
-        activity.where(F.col("customer_id").isNotNull())
-        .select(utc_month(F.col("order_ts")).alias("month"), "customer_id", F.lit(1).alias("rows"))
-        .mapInArrow(summarise, "month DATE, customer_id STRING, rows BIGINT")
-        .groupBy("month", "customer_id")
-        .agg(F.sum("rows").alias("activities"))
-    )
-    is_total = F.isnull("customer_id")
-    totals = counts.where(is_total).select("month", F.col("activities").alias("month_activities"))
+    if not 0 < error < share:
+        raise ValueError("the error must be above 0 and below the share")
+    tracked = ceil(_SKETCH_ERROR_FACTOR / min(error, share - error))
+    top = f"approx_top_k(customer_id, {ceil(1 / (share - error))}, {tracked})"
     return (
-        counts.where(~is_total)
-        .join(totals, "month")
-        .where(F.col("activities") >= F.col("month_activities") * (share - error))
+        activity.where(F.col("customer_id").isNotNull())
+        .groupBy(utc_month(F.col("order_ts")).alias("month"))
+        .agg(F.expr(top).alias("top"), F.count("*").alias("month_activities"))
+        .select("month", F.inline("top").alias("customer_id", "activities"), "month_activities")
+        .where(F.col("activities") / F.col("month_activities") >= share)
     )

@@ -7,6 +7,7 @@ the changes up to then, so no activity is ever joined to a range of times.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 from fanfare.functions.score import STANDARD_MODEL, USD_TYPE, ScoreModel, is_engagement, is_purchase
 from fanfare.functions.times import (
     MICROS_PER_DAY,
-    from_micros,
     instant,
     midnight,
     next_midnight,
@@ -130,28 +130,42 @@ def fan_expiry(
 ) -> DataFrame:
     """For each active fan at the start of `day`, when they stop being one if they stay silent.
 
-    The score only falls while a customer is silent, and after the longest period it is 0.
+    The score only falls while a customer is silent. It is evaluated on the days on which an
+    activity leaves a period. Between those, only recency fades, and at a fixed rate, which tells
+    to within rounding on which day the threshold is crossed.
     """
     as_of = midnight(day)
     horizon = max(model.activity_days, model.spend_days, model.recency_days) + 1
     recent = customer_activity(activity, as_of).where(
         F.col("order_ts") >= instant(as_of - timedelta(days=horizon))
     )
-    measures = activity_measures(recent, rates, as_of, model)
-    fans = with_scores(measures, as_of, model).where(model.is_fan())
     ahead = F.greatest(F.date_diff(next_midnight(F.col("effective_at")), F.lit(day)), F.lit(0))
     steps = add_up(measure_changes(recent, rates, model), "customer_id", ahead.alias("days_left"))
-    calendar = fans.selectExpr(
-        "customer_id", "fan_score AS score_now", f"explode(sequence(0, {horizon})) AS days_left"
+    days_left, is_fan = F.col("days_left"), model.is_fan()
+    then = F.timestamp_micros(days_left * MICROS_PER_DAY + to_micros(as_of))
+    state = F.struct("days_left", "fan_score", "last_activity", *ADDITIVE)
+    last_steps = (
+        score_accumulated(_accumulate(steps.withColumn("as_of", then)), "as_of", model)
+        .groupBy("customer_id")
+        .agg(
+            F.min_by("fan_score", days_left).alias("score_now"),
+            F.max(F.when(is_fan, state)).alias("still_a_fan"),
+            F.min(F.when(~is_fan, days_left)).alias("next_step"),
+        )
+        .where(model.is_fan("score_now"))
+        .select("customer_id", "score_now", "next_step", "still_a_fan.*")
     )
-    then = F.timestamp_micros(F.col("days_left") * MICROS_PER_DAY + to_micros(as_of))
-    totals = _accumulate(
-        calendar.join(steps, ["customer_id", "days_left"], "left").withColumn("as_of", then)
+
+    days_per_point = model.recency_days / (model.recency_weight or math.inf)
+    crossing = F.floor((F.col("fan_score") - model.fan_threshold) * days_per_point).cast("int")
+    around = F.sequence(crossing, crossing + math.ceil(days_per_point / 100) + 2)
+    tried = last_steps.withColumn("wait", F.explode(around)).withColumn(
+        "days_left", days_left + F.col("wait")
     )
     return (
-        score_accumulated(totals, "as_of", model)
+        with_scores(tried.withColumn("as_of", then), "as_of", model)
         .groupBy("customer_id", "score_now")
-        .agg(F.min(F.when(~model.is_fan(), F.col("days_left"))).alias("days_left"))
+        .agg(F.min(F.least("next_step", F.when(~is_fan, days_left))).alias("days_left"))
         .withColumnRenamed("score_now", "fan_score")
         .withColumn("expires_on", F.date_add(F.lit(day), "days_left"))
     )
@@ -161,23 +175,31 @@ def score_at_purchase(
     activity: DataFrame, rates: DataFrame, model: ScoreModel = STANDARD_MODEL
 ) -> DataFrame:
     """Each purchase with the score that its customer had just before it."""
-    purchases = activity.where(is_purchase() & F.col("customer_id").isNotNull()).selectExpr(
-        "customer_id", "order_id", "order_ts AS effective_at", "true AS asks"
-    )
-    (last_asked,) = purchases.agg(F.max(F.unix_micros("effective_at"))).first()
+    happens, asks = F.col("last_activity").isNotNull(), F.col("asks")
+    buys = happens & F.col("monetary_usd_180").isNotNull()
+    roles = F.when(buys, F.lit([False, True])).otherwise(F.lit([False]))
     # At one instant, what leaves a period comes first, then the purchases, then what happens then.
-    turn = F.when(F.col("asks"), 1).when(F.isnull("last_activity"), 0).otherwise(2)
+    turn = F.when(asks, 1).when(happens, 2).otherwise(0)
+    tie_break = F.hash("order_id").alias("tie_break")
+    changes = {name: F.when(~asks, F.col(name)) for name in ("last_activity", *ADDITIVE)}
     timeline = (
         measure_changes(activity, rates, model)
-        .where(F.col("effective_at") <= from_micros(last_asked))
-        .unionByName(purchases, allowMissingColumns=True)
-        .withColumns({"turn": turn, "tie_break": F.hash("order_id")})
-        .withColumn("order_id", F.when(F.col("asks"), F.col("order_id")))
+        .select("*", tie_break, F.explode(roles).alias("asks"))
+        .withColumns({"turn": turn, "order_id": F.when(asks, F.col("order_id")), **changes})
+    )
+    places = (
+        F.struct(
+            shifted(F.col("order_ts"), timedelta(days=days, microseconds=days > 0)).alias("at"),
+            F.lit(own_turn).alias("turn"),
+        )
+        for days, own_turn in ((0, 1), (0, 2), (model.activity_days, 0), (model.spend_days, 0))
     )
+    outline = activity.select("customer_id", tie_break, F.inline(F.array(*places)))
     totals = scan(
         timeline,
         ["customer_id"],
         ["effective_at", "turn", "tie_break"],
+        keys_like=outline.withColumnRenamed("at", "effective_at"),
         last_activity=max_before(F.col("last_activity")),
         **{name: running_sum(F.col(name), data_type) for name, data_type in ADDITIVE.items()},
     )
