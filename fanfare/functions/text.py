@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,11 +34,11 @@ def fold_case(text: Column) -> Column:
     return F.lower(F.translate(text, "İΣς", "iσσ"))
 
 
-def containing(fragment: str) -> Column:
+def containing(fragment: Column) -> Column:
     """A LIKE pattern for case-folded text that contains `fragment`.
 
     In the fragment, % is any text, _ is any one character, and a backslash makes the next
     character literal. Spark refuses a backslash before other characters, so those are dropped.
     """
-    pattern = re.sub(r"(\\[%_\\])|\\", r"\1", f"%{fragment}%")
-    return fold_case(F.lit(pattern))
+    anywhere = F.concat(F.lit("%"), fragment, F.lit("%"))
+    return fold_case(F.regexp_replace(anywhere, r"(\\[%_\\])|\\", "$1"))

@@ -4,23 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import batched
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fanfare.functions.text import containing, fold_case
 from fanfare.functions.times import floor_divide
-from fanfare.operators.ordered import position, scan
-from fanfare.operators.skew import lookup_join, spread
+from fanfare.operators.ordered import position, scan, top_per_group
+from fanfare.operators.skew import spread
 from fanfare.plans.lookups import customer_fields
 from fanfare.sources.storage import materialize
 
 PAGE_SIZE = 20
 SEARCHED_FIELDS = ("first_name", "last_name", "email")
-# With more, the generated code grows beyond what the JVM compiles.
-FILTERS_PER_SCAN = 24
+
+# Up to this many rows of a group, Spark applies a limit before the shuffle.
+_EARLY_MATCHES = 1000
+_FILTER_BYTES = 4 * 1024 * 1024
 
 
 def filter_customers(
@@ -30,7 +31,8 @@ def filter_customers(
 
     Case does not matter, % and _ are wildcards, and a null or empty parameter is skipped.
     """
-    return _with_folded(customers).where(_matches(country, q)).select(*customers.columns)
+    terms = (_term(F.lit(fragment or "")) for fragment in (country, q))
+    return _with_folded(customers).where(_matches(*terms)).select(*customers.columns)
 
 
 def find_customers(
@@ -57,44 +59,67 @@ def all_pages(customers: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 
 def answer_customer_searches(
-    searches: DataFrame, customers: DataFrame, filters_per_scan: int = FILTERS_PER_SCAN
+    searches: DataFrame, customers: DataFrame, broadcast_bytes: int = _FILTER_BYTES
 ) -> DataFrame:
     """The page that each saved search asks for, with every customer's `position` in its matches.
 
-    Patterns give nothing to join on. So the distinct filters are compiled into expressions, a
-    bounded number at a time, and one scan of the customers evaluates all of them.
+    Patterns give nothing to join on, so the distinct filters are broadcast to a scan of the
+    customers; in several blocks if they exceed `broadcast_bytes`. For the usual early pages, each
+    task passes on only a filter's first matches. All matches are ranked only for a filter of which
+    a deep page is asked for and exists.
     """
     size = F.coalesce("page_size", F.lit(PAGE_SIZE)).cast("long")
     page = F.coalesce("page", F.lit(1))
-    terms = [F.coalesce(name, F.lit("")).alias(name) for name in ("country", "q")]
+    terms = (F.coalesce(name, F.lit("")).alias(name) for name in ("country", "q"))
     requests = searches.where((page >= 1) & (size >= 1)).select(
         "request_id",
-        *terms,
-        F.md5(F.to_json(F.struct(*terms))).alias("filter_id"),
+        F.struct(*terms).alias("terms"),
         ((page - 1) * size + 1).alias("first"),
         (page * size).alias("last"),
     )
-    filters = requests.select("filter_id", "country", "q").distinct().toLocalIterator()
-    scans = [_matching(customers, chunk) for chunk in batched(filters, filters_per_scan)]
-    matches = materialize(reduce(DataFrame.union, scans or [_matching(customers, [])]))
-    numbered = scan(matches, ["filter_id"], ["customer_id"], position=position())
-    pages = requests.drop("country", "q")
-    return (
-        lookup_join(numbered, pages, "filter_id", spread_by="customer_id", keys_like=matches)
-        .where(F.col("position").between(F.col("first"), F.col("last")))
-        .join(customers, "customer_id")
-        .select("request_id", "position", *customer_fields())
-    )
-
-
-def _matching(customers: DataFrame, filters: Sequence[Row]) -> DataFrame:
-    passed = (F.when(_matches(row.country, row.q), row.filter_id) for row in filters)
-    return (
-        _with_folded(spread(customers))
-        .select("customer_id", F.array(*passed).cast("array<string>").alias("passed"))
-        .select("customer_id", F.explode_outer("passed").alias("filter_id"))
-        .where(F.col("filter_id").isNotNull())
-    )
+    is_early = F.col("last") <= _EARLY_MATCHES
+    depth, deep, filter_bytes = requests.agg(
+        F.max(F.when(is_early, F.col("last"))),
+        F.count_if(~is_early),
+        F.sum(F.octet_length(F.to_json("terms"))),
+    ).first()
+    blocks = (filter_bytes or 0) // broadcast_bytes + 1
+
+    early = requests.where(is_early)
+    matches = _matching(customers, early, blocks)
+    firsts = top_per_group(matches, ["terms"], ["customer_id"], depth or 1, "position")
+    pages = _pages(early, firsts)
+    if not deep:
+        return pages
+    totals = _matching(customers, requests.where(~is_early), blocks).groupBy("terms").count()
+    existing = requests.where(~is_early).join(totals, "terms").where("first <= count")
+    existing = materialize(existing.withColumn("last", F.least("last", "count")))
+    if existing.isEmpty():
+        return pages
+    matches = materialize(_matching(customers, existing, blocks))
+    ranked = scan(matches, ["terms"], ["customer_id"], position=position())
+    return pages.union(_pages(existing, ranked))
+
+
+def _matching(customers: DataFrame, requests: DataFrame, blocks: int) -> DataFrame:
+    """Each customer once for each of the requests' `terms` that they match."""
+    patterns = {f"{name}_term": _term(F.col("terms")[name]) for name in ("country", "q")}
+    filters = requests.select("terms").distinct().withColumns(patterns)
+    block = F.pmod(F.xxhash64("terms"), F.lit(blocks))
+    is_match = _matches(*map(F.col, patterns))
+    folded = _with_folded(spread(customers))
+    scans = (folded.join(F.broadcast(filters.where(block == n)), is_match) for n in range(blocks))
+    return reduce(DataFrame.union, scans).select("terms", *customer_fields())
+
+
+def _pages(requests: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Look up each position of each page. Two steps keep a huge page from being one array."""
+    step = _EARLY_MATCHES
+    starts = requests.selectExpr("*", f"explode(sequence(first, last, {step}L)) AS start")
+    positions = f"explode(sequence(start, least(start + {step - 1}, last))) AS position"
+    wanted = starts.selectExpr("request_id", "terms", positions)
+    answers = wanted.join(ranked.hint("shuffle_hash"), ["terms", "position"])
+    return answers.select("request_id", "position", *customer_fields())
 
 
 def _with_folded(customers: DataFrame) -> DataFrame:
@@ -102,11 +127,17 @@ def _with_folded(customers: DataFrame) -> DataFrame:
     return customers.withColumns({f"folded_{name}": fold_case(F.col(name)) for name in names})
 
 
-def _matches(country: str | None, q: str | None) -> Column:
-    def in_any(names: Sequence[str], fragment: str | None) -> Column:
-        if not fragment:
-            return F.lit(True)
-        pattern = containing(fragment)
-        return reduce(or_, (F.like(f"folded_{name}", pattern) for name in names))
+def _term(fragment: Column) -> Column:
+    """A search term as `plain` text, or as a `pattern` if it has wildcards, which is slower."""
+    plain = F.when(~fragment.rlike(r"[%_\\]"), fold_case(fragment))
+    return F.struct(plain.alias("plain"), containing(fragment).alias("pattern"))
+
+
+def _matches(country: Column, q: Column) -> Column:
+    def in_any(names: Sequence[str], term: Column) -> Column:
+        texts, plain = [F.col(f"folded_{name}") for name in names], term.getField("plain")
+        has_text = reduce(or_, (text.contains(plain) for text in texts), plain == "")
+        has_pattern = reduce(or_, (F.like(text, term["pattern"]) for text in texts))
+        return F.when(plain.isNull(), has_pattern).otherwise(has_text)
 
     return in_any(["country"], country) & in_any(SEARCHED_FIELDS, q)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
+from heapq import nlargest
+from itertools import batched, chain, pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fanfare.functions.text import null_if_empty
-from fanfare.functions.times import MICROS_PER_DAY, floor_divide, instant
+from fanfare.functions.times import MICROS_PER_DAY, floor_divide, from_micros, instant
 from fanfare.operators.ordered import running_sum, scan
 from fanfare.operators.skew import lookup_join, prefilter
 from fanfare.plans.lookups import activity_fields, newest_first
@@ -21,9 +24,7 @@ MAX_RESULTS = 1000
 _SCOPE = ["scope_customer", "scope_type"]
 _ANY = ""
 _ENDLESS = 2**62
-# A day is busy in a scope if it holds a hundredth of a full answer.
-_BUSY_SHARE = 100
-_MAX_SKIPPED_DAYS = 100_000
+_PUSHED_RANGES = 8
 
 
 def filter_orders(
@@ -65,7 +66,7 @@ def answer_order_searches(
         F.coalesce(F.unix_micros("from_ts"), F.lit(-_ENDLESS)).alias("earliest"),
         F.coalesce(F.unix_micros("to_ts"), F.lit(_ENDLESS)).alias("time"),
     ).where(F.col("earliest") <= F.col("time"))
-    candidates = _without_unreachable_days(_rows_in_scope(activity, requests), requests, limit)
+    candidates = _rows_in_scope(activity, requests, limit)
     timeline = materialize(candidates.unionByName(requests, allowMissingColumns=True))
     is_row = F.col("order_id").isNotNull()
     numbered = materialize(
@@ -93,28 +94,39 @@ def answer_order_searches(
     )
 
 
-def _rows_in_scope(activity: DataFrame, requests: DataFrame) -> DataFrame:
+def _rows_in_scope(activity: DataFrame, requests: DataFrame, limit: int) -> DataFrame:
     """The activity that searches may return, once for each scope in which they may return it."""
-    customers = F.array(null_if_empty(F.col("customer_id")), F.lit(_ANY))
-    rows = activity.select(
+    is_general = F.col("scope_customer") == _ANY
+    asked_for = requests.where(~is_general).selectExpr("scope_customer AS customer_id")
+    own = prefilter(activity.where(F.col("customer_id") != _ANY), asked_for)
+    general = activity.where(_on_days(_reached_days(activity, requests.where(is_general), limit)))
+    scoped = own.withColumn("scope_customer", F.col("customer_id")).unionByName(
+        general.withColumn("scope_customer", F.lit(_ANY))
+    )
+    rows = scoped.select(
         "order_id",
         *ACTIVITY_CONTENT,
         F.unix_micros("order_ts").alias("time"),
-        F.explode(F.array("activity_type", F.lit(_ANY))).alias("scope_type"),
-    ).withColumn("scope_customer", F.explode(customers))
-    return prefilter(rows.where(F.col("scope_customer").isNotNull()), requests.select(*_SCOPE))
+        "scope_customer",
+        _scope_types(),
+    )
+    return prefilter(rows, requests.select(*_SCOPE))
 
 
-def _without_unreachable_days(rows: DataFrame, requests: DataFrame, limit: int) -> DataFrame:
-    """Skip the busy days of a scope that no search gets to before it has `limit` newer matches.
+def _reached_days(activity: DataFrame, requests: DataFrame, limit: int) -> list[int]:
+    """The days that searches over all customers get to before they have `limit` newer matches.
 
-    Without this, one search over all customers would have the whole table sorted. Keeping a day
-    is always safe, so only the busiest ones are listed, which bounds the broadcast.
+    Without this, one such search would have the whole table sorted. The calendar bounds the list.
     """
-    cell = [*_SCOPE, "day"]
-    dated = rows.withColumn("day", _day("time"))
-    busy = materialize(dated.groupBy(*cell).count().where(F.col("count") * _BUSY_SHARE >= limit))
-    periods = requests.select(*_SCOPE, _day("earliest").alias("first"), _day("time").alias("last"))
+    daily = (
+        activity.groupBy("activity_type", _day(F.unix_micros("order_ts")).alias("day"))
+        .count()
+        .select("day", "count", _scope_types())
+        .groupBy("scope_type", "day")
+        .agg(F.sum("count").alias("count"))
+    )
+    first, last = (_day(F.col(name)) for name in ("earliest", "time"))
+    periods = requests.select("scope_type", first.alias("first"), last.alias("last")).distinct()
     later_days = (
         Window.partitionBy(*periods.columns)
         .orderBy(F.desc("day"))
@@ -123,15 +135,32 @@ def _without_unreachable_days(rows: DataFrame, requests: DataFrame, limit: int)
     # The last day may lie partly outside the period, so its rows are not certain to match.
     certain = F.sum(F.when(F.col("day") < F.col("last"), F.col("count"))).over(later_days)
     reached = (
-        lookup_join(periods.distinct(), busy, _SCOPE, spread_by=F.struct("first", "last"))
+        periods.join(daily, "scope_type")
         .where("day BETWEEN first AND last")
         .withColumn("newer", F.coalesce(certain, F.lit(0)))
         .where(F.col("newer") < limit)
     )
-    unreachable = busy.join(reached.select(*cell).distinct(), cell, "left_anti")
-    busiest = unreachable.orderBy(F.desc("count")).limit(_MAX_SKIPPED_DAYS)
-    return dated.join(F.broadcast(busiest), cell, "left_anti").drop("day")
+    return sorted(reached.agg(F.collect_set("day")).first()[0])
+
+
+def _on_days(days: list[int]) -> Column:
+    """Whether an activity is on one of the days. A few ranges around them reach the scan."""
+    if not days:
+        return F.lit(False)
+    widest = nlargest(_PUSHED_RANGES - 1, pairwise(days), key=lambda gap: gap[1] - gap[0])
+    edges = [days[0], *chain.from_iterable(sorted(widest)), days[-1]]
+    ranges = (
+        F.col("order_ts").between(
+            from_micros(first * MICROS_PER_DAY), from_micros((last + 1) * MICROS_PER_DAY - 1)
+        )
+        for first, last in batched(edges, 2)
+    )
+    return reduce(or_, ranges) & _day(F.unix_micros("order_ts")).isin(days)
+
+
+def _scope_types() -> Column:
+    return F.explode(F.array("activity_type", F.lit(_ANY))).alias("scope_type")
 
 
-def _day(micros: str) -> Column:
-    return floor_divide(F.col(micros), MICROS_PER_DAY)
+def _day(micros: Column) -> Column:
+    return floor_divide(micros, MICROS_PER_DAY)

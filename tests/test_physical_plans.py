@@ -2,7 +2,7 @@
 
 import pytest
 
-from fanfare.plans import lookups, order_search, scores
+from fanfare.plans import customer_search, estimates, lookups, order_search, score_history, scores
 from fanfare.plans.customers import clean_feed
 from fanfare.plans.orders import split_valid, validate_feed
 from fanfare.sources.dataset import Dataset
@@ -69,3 +69,31 @@ def test_filtering_on_the_reason_parses_each_order_once(data, plan_of):
     validated = validate_feed(data.order_records)
     valid, _ = split_valid(validated)
     assert plan_of(valid).count("regexp_replace") == plan_of(validated).count("regexp_replace")
+
+
+def test_early_customer_pages_take_one_scan_and_are_cut_before_the_shuffle(data, plan_of):
+    searches = data.customer_searches.where("bigint(page) * page_size <= 1000")
+    plan = plan_of(customer_search.answer_customer_searches(searches, data.customers))
+    assert plan.count("core_customer.parquet") == 1 and ", Partial" in plan
+
+
+def test_order_searches_narrow_the_activity_before_multiplying_it(data, plan_of, monkeypatch):
+    plans, store = [], order_search.materialize
+    monkeypatch.setattr(
+        order_search, "materialize", lambda rows: plans.append(plan_of(rows)) or store(rows)
+    )
+    general = data.order_searches.limit(1).selectExpr("-1", "''", "NULL", "NULL", "''")
+    order_search.answer_order_searches(data.order_searches.union(general), data.activity, 10)
+    beneath_the_explode = plans[0].split("\n\n")[0].partition("Generate")[2]
+    assert "LeftSemi" in beneath_the_explode and "Generate" not in beneath_the_explode
+    assert "GreaterThanOrEqual(order_ts" in plans[0]
+
+
+def test_reports_around_the_score_do_not_scan_the_activity_again_and_again(data, plan_of):
+    for rows, scans in [
+        (score_history.score_at_purchase(data.activity, data.rates), 2),
+        (score_history.fan_expiry(data.activity, data.rates, NOW.date()), 1),
+        (estimates.heavy_customers(data.activity), 1),
+    ]:
+        plan = plan_of(rows)
+        assert plan.count("order_activity.parquet") == scans and "Arrow" not in plan

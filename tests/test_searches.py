@@ -71,9 +71,28 @@ def test_customer_search_patterns(spark):
     customers = [{"customer_id": f"user-{n}", "last_name": name} for n, name in enumerate(names)]
     searches = [{"request_id": number, "q": q} for number, q in enumerate(expected)]
     answers = answer_customer_searches(
-        table(spark, schemas.CUSTOMER_SEARCHES, searches), builders.customers(spark, customers), 5
+        table(spark, schemas.CUSTOMER_SEARCHES, searches), builders.customers(spark, customers), 99
     )
     assert_same_rows(
         tuples(answers, "request_id", "last_name"),
         [(number, name) for number, found in enumerate(expected.values()) for name in found],
     )
+
+
+def test_early_and_deep_pages_of_one_filter(spark):
+    ids = sorted(f"user-{number}" for number in range(2600))
+    pages = [(1, 3), (50, 20), (51, 20), (2, 1500), (1, 2**31 - 1), (2**31 - 1, 5), (0, 5), (1, 0)]
+    searches = [(number, page, size, None, None) for number, (page, size) in enumerate(pages)]
+    answers = answer_customer_searches(
+        table(spark, schemas.CUSTOMER_SEARCHES, searches),
+        builders.customers(spark, [{"customer_id": key} for key in ids]),
+    )
+    assert_same_rows(
+        tuples(answers, "request_id", "position", "customer_id"),
+        [
+            (number, place, key)
+            for number, (page, size) in enumerate(pages)
+            for place, key in enumerate(ids, 1)
+            if (page - 1) * size < place <= page * size
+        ],
+    )
