@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fanfare.functions.cleaning import customer_key
-from fanfare.functions.times import shifted
+from fanfare.functions.times import from_micros, shifted
 from fanfare.jobs.reject_table import RejectTable
 from fanfare.operators.skew import lookup_join, prefilter
 from fanfare.plans import orders, rejects
@@ -69,8 +69,7 @@ class AwaitingOrderStream(StreamJob):
         events = materialize(batch.distinct())
         is_order = F.col("record_id").isNotNull()
         placed, seen = events.where(is_order), events.where(~is_order)
-        first_seen = F.min("ingested_at").alias("arrived_at")
-        self._arrivals.append(seen.groupBy("customer_id").agg(first_seen))
+        self._arrivals.append(self._first_arrivals(seen))
         _, clock = self._clock.advance(batch_id, seen, "ingested_at")
         self._decide(self.waiting.read().unionByName(placed), time_is_up=self._deadline() < clock)
 
@@ -78,6 +77,15 @@ class AwaitingOrderStream(StreamJob):
         """Declare that the input has ended, which expires all orders that still wait."""
         self._decide(self.waiting.read(), time_is_up=F.lit(True))
 
+    def _first_arrivals(self, seen: DataFrame) -> DataFrame:
+        """The customers of a batch who are neither stored nor known to have come as early."""
+        firsts = seen.groupBy("customer_id").agg(F.min("ingested_at").alias("seen_at"))
+        return (
+            firsts.join(self._known(seen), "customer_id", "left")
+            .where("is_stored IS NULL AND (arrived_at IS NULL OR seen_at < arrived_at)")
+            .selectExpr("customer_id", "seen_at AS arrived_at")
+        )
+
     def _deadline(self) -> Column:
         return shifted(F.col("ingested_at"), self.patience)
 
@@ -89,7 +97,10 @@ class AwaitingOrderStream(StreamJob):
             .when(arrived.isNotNull() | time_is_up, "expired")
         )
         decided_at = F.greatest(placed, F.least(arrived, deadline))
-        decided = prefilter(self.decisions.read(), candidates.select("record_id"))
+        # No order is decided before it is placed, so older decisions are skipped in the scan.
+        (oldest,) = candidates.agg(F.min(F.unix_micros(placed))).first()
+        recent = self.decisions.read().where(F.col("decided_at") >= from_micros(oldest))
+        decided = prefilter(recent, candidates.select("record_id"))
         weighed = materialize(
             self._with_arrival(candidates)
             .dropDuplicates(["record_id"])
@@ -107,12 +118,16 @@ class AwaitingOrderStream(StreamJob):
 
     def _with_arrival(self, placed: DataFrame) -> DataFrame:
         """The orders whose customer is not stored, with `arrived_at` if the customer has come."""
+        known = self._known(placed)
+        matched = lookup_join(placed, known, "customer_id", "left", spread_by="record_id")
+        return matched.where(F.isnull("is_stored"))
+
+    def _known(self, rows: DataFrame) -> DataFrame:
+        """For the customers that `rows` name, whether each `is_stored` and when it `arrived_at`."""
         stored = self.stored.withColumn("is_stored", F.lit(True))
         known = stored.unionByName(self._arrivals.read(), allowMissingColumns=True)
-        customers = (
-            prefilter(known, placed.select("customer_id"))
+        return (
+            prefilter(known, rows.select("customer_id"))
             .groupBy("customer_id")
             .agg(*(F.min(name).alias(name) for name in ("is_stored", "arrived_at")))
         )
-        matched = lookup_join(placed, customers, "customer_id", "left", spread_by="record_id")
-        return matched.where(F.isnull("is_stored"))

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fanfare.functions.score import STANDARD_MODEL, USD_TYPE, ScoreModel
+from fanfare.functions.times import utc_day
+from fanfare.operators.skew import prefilter
 from fanfare.plans import orders, revenue, scores
 from fanfare.sources.storage import materialize
-from fanfare.sources.tables import KeyedTable
+from fanfare.sources.tables import AppendTable, KeyedTable
 from fanfare.streaming.job import StreamJob
 
 
@@ -73,41 +75,40 @@ class CountryRevenueStream(StreamJob):
 class RejectMonitor(StreamJob):
     """Counts raw orders by validation outcome over sliding periods of their load time.
 
-    Records are expected in order of `ingested_at`, give or take `lateness`. A copy carries the
-    time of its original, so it is either still remembered or behind the watermark.
+    A record counts once however late it or its copies come, so the ids seen live in a table rather
+    than in watermarked state. A copy carries the time of its original, so a batch reads only the
+    ids of its own days.
     """
 
-    output_mode = "update"
+    KEY = ("period_start", "outcome")
     SCHEMA = "period_start TIMESTAMP, outcome STRING, records BIGINT"
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        period: str = "6 hours",
-        every: str = "1 hour",
-        lateness: str = "1 day",
+        self, spark: SparkSession, folder: str, period: str = "6 hours", every: str = "1 hour"
     ) -> None:
         super().__init__(spark, folder)
-        self.period, self.every, self.lateness = period, every, lateness
-        self.table = KeyedTable(
-            spark, f"{folder}/counts", self.SCHEMA, key=("period_start", "outcome")
-        )
+        self.period, self.every = period, every
+        self.table = KeyedTable(spark, f"{folder}/counts", self.SCHEMA, key=self.KEY)
+        self._seen = AppendTable(spark, f"{folder}/seen", "record_id BIGINT, day DATE", ("day",))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         outcome = F.coalesce("reason", F.lit("valid")).alias("outcome")
-        return (
-            orders.validate(stream)
-            .select("record_id", "ingested_at", outcome)
-            .withWatermark("ingested_at", self.lateness)
-            .dropDuplicates(["record_id", "ingested_at"])
-            .groupBy(F.window("ingested_at", self.period, self.every), "outcome")
-            .agg(F.count("*").alias("records"))
-            .select(F.col("window.start").alias("period_start"), "outcome", "records")
-        )
+        day = utc_day(F.col("ingested_at")).alias("day")
+        return orders.validate(stream).select("record_id", "ingested_at", outcome, day)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.update(batch_id, _consume(batch))
+        records = materialize(batch.distinct())
+        (days,) = records.agg(F.collect_set("day")).first()
+        seen = self._seen.read().where(F.col("day").isin(days))
+        new = records.join(prefilter(seen, records.select("record_id")), "record_id", "left_anti")
+        period = F.window("ingested_at", self.period, self.every)
+        counts = new.groupBy(period, "outcome").agg(F.count("*").alias("records"))
+        added = materialize(counts.selectExpr("window.start AS period_start", "outcome", "records"))
+        stored = self.table.read(before=batch_id, near=added.select("period_start"))
+        totals = stored.unionByName(added).groupBy(*self.KEY).agg(F.sum("records").alias("records"))
+        # The counts go first: they are written only once, so a repeated batch just adds its ids.
+        self.table.update(batch_id, totals)
+        self._seen.append(new)
 
     def shares(self) -> DataFrame:
         """The counts so far, each with its `share` of the records of its period."""

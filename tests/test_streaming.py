@@ -94,7 +94,7 @@ def test_alerts_are_raised_withdrawn_and_corrected(spark, activity, folder):
     ]
 
 
-def test_the_monitor_counts_a_copy_once_however_late(spark, tmp_path, folder):
+def test_the_monitor_counts_each_record_once_however_late(spark, tmp_path, folder):
     feed, job = Inbox(
         spark, tmp_path / "orders", schemas.ORDER_RECORDS
     ), RejectMonitor(spark, folder)
@@ -102,9 +102,12 @@ def test_the_monitor_counts_a_copy_once_however_late(spark, tmp_path, folder):
     bad = raw_order(order_id="") | {"record_id": 2, "ingested_at": later(hours=5, minutes=59)}
     recent = raw_order() | {"record_id": 3, "ingested_at": later(days=9)}
     job.catch_up(feed.deliver(good, good, bad, recent))
-    job.catch_up(feed.deliver(good, recent))
+    late = raw_order() | {"record_id": 4, "ingested_at": later(days=2)}
+    with stop_at_write(2):
+        job.catch_up(feed.deliver(good, recent, late))
+    job.catch_up(feed.deliver(late))
     shares = tuples(job.shares())
-    assert sum(records for _, _, records, _ in shares) == 3 * 6
+    assert sum(records for _, _, records, _ in shares) == 4 * 6
     assert {(NOW, "valid", 1, 0.5), (NOW, "missing_order_id", 1, 0.5)} <= set(shares)
 
 
@@ -141,3 +144,4 @@ def test_decisions_do_not_depend_on_which_stream_runs_ahead(
         (5, "expired", later(hours=572)),
     ]
     assert sorted(tuples(job.rejects.read(), "delivery_id")) == [(3,), (4,), (5,)]
+    assert spark.read.parquet(f"{folder}/arrivals").count() == len(arrived)
