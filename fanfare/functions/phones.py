@@ -34,6 +34,10 @@ class PhonePlans:
             raise ValueError(f"there can be at most {MAX_PLANS} calling codes")
         return cls(dict(sorted(rows)))
 
+    def with_e164(self, records: DataFrame) -> DataFrame:
+        """Add `phone_e164` to raw customer records."""
+        return records.withColumn("phone_e164", self.e164(F.col("phone")))
+
     def e164(self, raw: Column) -> Column:
         """A plus sign and all digits if the number is valid, otherwise null."""
         numbers = _any_of(

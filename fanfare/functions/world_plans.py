@@ -19,7 +19,7 @@ class NationalPlan(NamedTuple):
 NATIONAL_PLANS = tuple(
     NationalPlan(code, trunk, exit_prefix, pattern, tuple(names.split(", ")))
     for code, trunk, exit_prefix, pattern, names in [
-        ("1", "1", "011", r"[2-9]\d\d[2-9]\d{6}", "united states, usa, us, canada"),
+        ("1", "1", "011", r"[2-9](?!11)[0-8]\d[2-9]\d{6}", "united states, usa, us, canada"),
         ("7", "8", "810", r"[346-9]\d{9}", "russia, kazakhstan"),
         ("20", "0", "00", r"1\d{8,9}|[2-9]\d{7,8}", "egypt"),
         ("27", "0", "00", r"[1-8]\d{8}", "south africa"),
@@ -76,6 +76,30 @@ NATIONAL_PLANS = tuple(
     ]
 )
 
+# Further calling codes, by the length of their national numbers. None of those numbers starts
+# with 0, which is the trunk prefix wherever these countries have one.
+_CODES_BY_LENGTH = {
+    "5": "290 500 682",
+    "6": "298 299 376 508 681 687",
+    "6,7": "597",
+    "7": "220 238 239 248 269 291 297 354 423 501 592 673 674 679 680 691 692 960",
+    "7,8": "230 267 372 507 599 670 675 961 975",
+    "7,9": "231 252 263 265 359 967",
+    "7,10": "95",
+    "8": """53 216 222 223 226 227 228 232 235 236 253 257 266 268 350 356 357 370 371 373 374
+            382 386 389 502 503 504 505 506 509 591 598 689 800 853 965 968 973 974 976 993""",
+    "8,9": "213 258 264 355 377 381 383 385 387 593 595 855 886 962 963 970",
+    "8,10": "856 964 977",
+    "9": """93 94 211 218 221 224 233 237 240 243 244 249 250 251 255 256 260 261 262 375 421 590
+            594 596 992 994 995 996 998""",
+    "10": "58 98",
+}
+LENGTH_PLANS = {
+    code: rf"(?!0)\d{{{length}}}"
+    for length, codes in _CODES_BY_LENGTH.items()
+    for code in codes.split()
+}
+
 # The calling codes assigned under ITU-T E.164, as ranges.
 _ASSIGNED_RANGES = """
     1 7 20 27 30-34 36 39-41 43-49 51-58 60-66 81-82 84 86 90-95 98
@@ -89,5 +113,5 @@ ASSIGNED_CODES = tuple(
     for code in range(int(first), int(last or first) + 1)
 )
 
-# Under a code without a plan above, only the length of a number is checked.
+# Under a code without a plan above, a number like this is possible, but cannot be verified.
 ANY_NATIONAL_NUMBER = r"\d{4,12}"

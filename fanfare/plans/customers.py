@@ -29,13 +29,13 @@ def clean_records(records: DataFrame, plans: PhonePlans) -> DataFrame:
 
     A record without an id stays, with a null `customer_id`.
     """
-    return records.select(
+    return plans.with_e164(records).select(
         "arrival",
         cleaning.customer_key(F.col("id")).alias("customer_id"),
         cleaning.clean_name(F.col("first_name")).alias("first_name"),
         cleaning.clean_name(F.col("last_name")).alias("last_name"),
         cleaning.clean_email(F.col("email")).alias("email"),
-        plans.e164(F.col("phone")).alias("phone_e164"),
+        "phone_e164",
         cleaning.clean_country(F.col("country")).alias("country"),
         "state",
         "city",

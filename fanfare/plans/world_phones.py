@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import re
 import string
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +10,27 @@ from pyspark.sql import functions as F
 
 from fanfare.functions.phones import PhonePlans
 from fanfare.functions.text import WHITE_SPACE, null_if_empty, strip
-from fanfare.functions.world_plans import ANY_NATIONAL_NUMBER, ASSIGNED_CODES, NATIONAL_PLANS
+from fanfare.functions.world_plans import (
+    ANY_NATIONAL_NUMBER,
+    ASSIGNED_CODES,
+    LENGTH_PLANS,
+    NATIONAL_PLANS,
+)
 from fanfare.operators.projection import compute_once
 
-_DETAILED = {plan.calling_code: plan.pattern for plan in NATIONAL_PLANS}
-WORLD_PLANS = PhonePlans(dict.fromkeys(ASSIGNED_CODES, ANY_NATIONAL_NUMBER) | _DETAILED)
+
+class _FreeFormPlans(PhonePlans):
+    def with_e164(self, records: DataFrame) -> DataFrame:
+        """Add `phone_e164` as `normalise_phones` reads it."""
+        dialled = _with_number(records, "phone", "country")
+        return dialled.select(*records.columns, self.e164(F.col("_number")).alias("phone_e164"))
+
+
+_KNOWN = LENGTH_PLANS | {plan.calling_code: plan.pattern for plan in NATIONAL_PLANS}
+_POSSIBLE = PhonePlans(dict.fromkeys(ASSIGNED_CODES, ANY_NATIONAL_NUMBER) | _KNOWN)
+
+# What a customer load uses unless it is given a table of plans.
+WORLD_PLANS = _FreeFormPlans(_KNOWN)
 
 # Full-width, Arabic-Indic, Persian and Devanagari digits.
 _OTHER_ZEROS = (0xFF10, 0x0660, 0x06F0, 0x0966)
@@ -35,29 +50,40 @@ def normalise_phones(
     A number without a plus sign is read as dialled in the record's country, with its exit or trunk
     prefix. A trunk prefix after the calling code, as in +44 (0)20, is dropped, and the letters of
     a vanity number become digits. The status is that of `PhonePlans`, except that it is `possible`
-    where only the length could be checked, and `no_country` for a national number from nowhere.
+    under a code whose plan is not known, and `no_country` for a national number from nowhere. Only
+    a `valid` number has a `phone_e164`.
     """
-    text, number = F.col("_text"), F.col("_number")
-    ascii_digits = F.translate(phone, f"＋{_OTHER_DIGITS}", "+" + string.digits * len(_OTHER_ZEROS))
-    compact = F.regexp_replace(F.regexp_replace(text, _EXTENSION, ""), _DECORATION, "")
+    number = F.col("_number")
+    verdict = _POSSIBLE.status(number)
     status = (
         F.when(number.rlike(r"\A\d+\z"), "no_country")
-        .when(F.col("phone_e164").isNotNull() & ~F.col("calling_code").isin(*_DETAILED), "possible")
-        .otherwise(WORLD_PLANS.status(number))
+        .when(F.col("phone_e164").isNotNull(), "valid")
+        .when(verdict == "valid", "possible")
+        .otherwise(verdict)
     )
-    cleaned = (
+    dialled = _with_number(records, phone, country)
+    return compute_once(
+        dialled.withColumn("phone_e164", WORLD_PLANS.e164(number)),
+        phone_e164=F.col("phone_e164"),
+        calling_code=_POSSIBLE.calling_code(number),
+        extension=null_if_empty(F.regexp_extract("_text", _EXTENSION, 1)),
+        status=status,
+    ).drop("_text", "_number")
+
+
+def _with_number(records: DataFrame, phone: str, country: str) -> DataFrame:
+    """Add the phone as plain `_text`, and the `_number` that it stands for."""
+    text, number = F.col("_text"), F.col("_number")
+    ascii_digits = F.translate(phone, f"＋{_OTHER_DIGITS}", "+" + string.digits * len(_OTHER_ZEROS))
+    compact = F.regexp_replace(F.regexp_replace(text, _EXTENSION, ""), _DECORATION, "")
+    dialled = (
         records.withColumn("_text", F.lower(strip(ascii_digits)))
         .withColumns({"_number": _dial(compact), "_home": _home_plan(F.col(country))})
         .withColumn("_number", _international(number, F.col("_home")))
-        .withColumn("_number", F.coalesce(WORLD_PLANS.e164(number), _without_trunk_prefix(number)))
-        .withColumn("phone_e164", WORLD_PLANS.e164(number))
-        .withColumn("calling_code", WORLD_PLANS.calling_code(number))
-        .withColumn("extension", null_if_empty(F.regexp_extract(text, _EXTENSION, 1)))
-        .withColumn("status", status)
-        .drop("_text", "_home", "_number")
+        .drop("_home")
     )
-    results = ("phone_e164", "calling_code", "extension", "status")
-    return compute_once(cleaned, **{name: F.col(name) for name in results})
+    as_written = WORLD_PLANS.e164(number)
+    return compute_once(dialled, _number=F.coalesce(as_written, _without_trunk_prefix(number)))
 
 
 def _home_plan(country: Column) -> Column:
@@ -87,9 +113,8 @@ def _international(dialled: Column, home: Column) -> Column:
 
 
 def _without_trunk_prefix(number: Column) -> Column:
-    prefixes = "|".join(
-        rf"(?<=\A\+{plan.calling_code}){re.escape(plan.trunk_prefix)}"
-        for plan in NATIONAL_PLANS
-        if plan.trunk_prefix
-    )
-    return F.regexp_replace(number, prefixes, "")
+    trunks = dict.fromkeys(LENGTH_PLANS, "0")
+    trunks |= {plan.calling_code: plan.trunk_prefix for plan in NATIONAL_PLANS if plan.trunk_prefix}
+    codes = "|".join(f"{code}(?={trunk})" for code, trunk in trunks.items())
+    prefixes = "|".join(rf"(?<=\+{code}){trunk}" for code, trunk in trunks.items())
+    return F.regexp_replace(number, rf"\A(\+(?:{codes}))(?:{prefixes})", "$1")

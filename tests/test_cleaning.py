@@ -104,7 +104,12 @@ def test_phones_worldwide(spark):
         ("8 812 123 45 67", "Russia", "+78121234567", None, "valid"),
         ("+7 812 123 45 67", None, "+78121234567", None, "valid"),
         ("06 1234 5678", "Italy", "+390612345678", None, "valid"),
-        ("+376 712 345", None, "+376712345", None, "possible"),
+        ("+376 712 345", None, "+376712345", None, "valid"),
+        ("+359 (0)2 981 2345", None, "+35929812345", None, "valid"),
+        ("+36 06 1 234 5678", None, "+3612345678", None, "valid"),
+        ("+882 1234 5678", None, None, None, "possible"),
+        ("+213 0000", None, None, None, "invalid_number"),
+        ("+1 999 999 9999", None, None, None, "invalid_number"),
         ("+33 1 23", None, None, None, "invalid_number"),
         ("+83 123 456 7890", None, None, None, "unknown_code"),
         ("202 555 0143", "Atlantis", None, None, "no_country"),
