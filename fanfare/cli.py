@@ -13,7 +13,7 @@ from fanfare.functions.phones import PhonePlans
 from fanfare.functions.score import ScoreModel
 from fanfare.jobs import customer_load, end_to_end, order_load
 from fanfare.jobs.catalog import Catalog
-from fanfare.jobs.warehouse import Warehouse
+from fanfare.jobs.warehouse import CUSTOMER_BUCKETS, Warehouse
 from fanfare.plans import (
     customer_search,
     fanbase,
@@ -29,8 +29,7 @@ from fanfare.session import build_session
 from fanfare.sources import schemas
 from fanfare.sources.dataset import Dataset
 from fanfare.sources.paged_service import PagedService, url_fetch
-from fanfare.sources.xml_files import stream_xml_folder
-from fanfare.streaming.loads import OrderLoadStream
+from fanfare.streaming.loads import OrderFolderStream
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -41,7 +40,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     try:
         result = args.command(build_session(args.master), args)
-    except (AnalysisException, ValueError) as error:
+    except customer_load.ServiceStopped as error:
+        raise SystemExit(f"error: {error}; resume with --run-id {error.run_id}") from error
+    except (AnalysisException, ValueError, lookups.NotFound) as error:
         raise SystemExit(f"error: {error}") from error
     if result is not None and args.output:
         result.write.parquet(args.output)
@@ -52,16 +53,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 def set_up(spark: SparkSession, args: Namespace) -> DataFrame:
     """Create a warehouse, move stored data in and seed the rates."""
     stored = Dataset(spark, args.dataset).core[:2] if args.dataset else ()
-    return end_to_end.set_up(spark, args.warehouse, *stored, prefix=args.prefix).row_counts()
+    options = {"prefix": args.prefix, "customer_buckets": args.customer_buckets}
+    return end_to_end.set_up(spark, args.warehouse, *stored, **options).row_counts()
 
 
 def load_customers(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the paged customer feed, and show how each run ended."""
-    warehouse = _open(spark, args)
-    runs = customer_load.load_customers(warehouse, _pages(spark, args), _plans(spark, args))
-    # A scheduler must notice that the live service was not read to its end.
-    if args.url and (run := runs.first()).run_status != "complete":
-        raise SystemExit(f"error: the service stopped early; resume with --run-id {run.run_id}")
+    warehouse, pages = _open(spark, args), _pages(spark, args)
+    runs = customer_load.load_customers(warehouse, pages, _plans(spark, args))
+    customer_load.require_complete(pages, runs)
     return runs
 
 
@@ -72,11 +72,11 @@ def load_orders(spark: SparkSession, args: Namespace) -> None:
 
 def watch_orders(spark: SparkSession, args: Namespace) -> None:
     """Load XML files as they appear in a folder, each without reading the earlier ones again."""
-    job, files = OrderLoadStream(_open(spark, args)), stream_xml_folder(spark, args.folder)
+    job = OrderFolderStream(_open(spark, args), args.folder)
     if args.every:
-        job.start(files, processingTime=args.every).awaitTermination()
+        job.start(processingTime=args.every).awaitTermination()
     else:
-        job.catch_up(files)
+        job.catch_up()
 
 
 def replay_rejects(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -115,14 +115,13 @@ def list_customers(spark: SparkSession, args: Namespace) -> DataFrame:
 def show_profile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show a customer with their five newest activities."""
     warehouse = _open(spark, args)
-    profiles = lookups.customer_profiles(warehouse.customers, warehouse.activity)
-    return lookups.for_customer(profiles, args.customer_id).drop("customer_id")
+    return lookups.find_profile(args.customer_id, warehouse.customers, warehouse.activity)
 
 
 def show_score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show a customer's score and what it is made of."""
-    scored = scores.fan_scores(*_open(spark, args).core, args.as_of or _now(), _model(args))
-    return lookups.for_customer(scored, args.customer_id)
+    core = _open(spark, args).core
+    return lookups.find_score(args.customer_id, *core, args.as_of or _now(), _model(args))
 
 
 def top_countries(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -170,6 +169,12 @@ def _parser() -> ArgumentParser:
 
     sub = add("setup", set_up, _warehouse_option, _prefix_option)
     sub.add_argument("--dataset", help="a folder with the stored customers and activity")
+    sub.add_argument(
+        "--customer-buckets",
+        type=int,
+        default=CUSTOMER_BUCKETS,
+        help="about one per million customers expected; it cannot be changed later",
+    )
     add("load-customers", load_customers, _warehouse_option, _page_options)
     add("load-orders", load_orders, _warehouse_option, _file_options)
     sub = add("watch-orders", watch_orders, _warehouse_option)
@@ -237,6 +242,7 @@ def _page_options(parser: ArgumentParser) -> None:
     source.add_argument("--url", help="the service's URL, with {offset} and {limit} in it")
     source.add_argument("--pages", help="a Parquet table of recorded responses")
     parser.add_argument("--run-id", type=int, help="the pass over --url to resume")
+    parser.add_argument("--max-pages", type=int, help="fail if --url has more pages than this")
     parser.add_argument("--phone-plans", help="a Parquet table of plans; the world's by default")
 
 
@@ -258,7 +264,7 @@ def _pages(spark: SparkSession, args: Namespace) -> PagedService | DataFrame:
         return spark.read.schema(schemas.CUSTOMER_PAGES).parquet(args.pages)
     now = _now()
     run_id = int(now.timestamp()) if args.run_id is None else args.run_id
-    return PagedService(url_fetch(args.url), run_id, now)
+    return PagedService(url_fetch(args.url), run_id, now, max_pages=args.max_pages)
 
 
 def _files(spark: SparkSession, args: Namespace) -> str | DataFrame:

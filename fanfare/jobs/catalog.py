@@ -5,17 +5,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from fanfare.functions.score import STANDARD_MODEL, ScoreModel
+from fanfare.functions.score import STANDARD_MODEL, USD_TYPE, ScoreModel
 from fanfare.functions.times import to_micros
+from fanfare.jobs.published import quoted
 from fanfare.jobs.warehouse import Warehouse
 from fanfare.plans.currency import USD_SQL, are_few
 from fanfare.plans.scores import IDENTITY
 from fanfare.sources import storage
-from fanfare.sources.tables import AppendTable, SnapshotTable
+from fanfare.sources.tables import Table
 
 LAYERS = ("landing", "core", "mart")
 SCORE_VIEW = "v_customer_fan_score"
@@ -26,7 +26,8 @@ FANBASE_VIEW = "v_fanbase_by_country"
 class Catalog:
     """Each layer is a schema, as in `core.customer`. A `prefix` keeps several warehouses apart.
 
-    The tables are external: dropping a name leaves the data alone.
+    The tables are external: dropping a name leaves the data alone. Once they are published, every
+    write to the warehouse shows under their names.
     """
 
     warehouse: Warehouse
@@ -37,7 +38,7 @@ class Catalog:
             raise ValueError(f"{self.prefix!r} cannot start the name of a schema")
 
     @property
-    def tables(self) -> dict[tuple[str, str], AppendTable | SnapshotTable]:
+    def tables(self) -> dict[tuple[str, str], Table]:
         warehouse = self.warehouse
         return {
             ("landing", "customers_raw"): warehouse.landed_pages.table,
@@ -59,15 +60,16 @@ class Catalog:
         spark = self.warehouse.spark
         for layer in LAYERS:
             self._create_schema(layer)
+        self.warehouse.published.add(self.prefix)
         for key, table in self.tables.items():
-            storage.make_folder(spark, table.location)
+            storage.make_folder(spark, table.path)
             partitions = ", ".join(table.partition_by)
             spark.sql(
                 f"""CREATE TABLE IF NOT EXISTS {self.name(*key)} ({table.schema}) USING parquet
                     {f"PARTITIONED BY ({partitions})" if partitions else ""}
-                    LOCATION {_quoted(table.location)}"""
+                    LOCATION {quoted(table.path)}"""
             )
-        self.refresh()
+            self.warehouse.published.repoint(table)
         views = {
             SCORE_VIEW: self._score_query(as_of, model),
             FANBASE_VIEW: self._fanbase_query(model),
@@ -75,15 +77,16 @@ class Catalog:
         for view, query in views.items():
             spark.sql(f"CREATE OR REPLACE VIEW {self.name('mart', view)} AS {query}")
 
-    def refresh(self) -> None:
-        """Show SQL users what the loads have written since."""
-        spark = self.warehouse.spark
-        for key, table in self.tables.items():
-            name = self.name(*key)
-            if table.partition_by:
-                spark.catalog.recoverPartitions(name)
-            else:
-                spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(table.location)}")
+    def country_summary(self) -> DataFrame:
+        """What both views now show per country: its fans, customers, activities and spend."""
+        return self.warehouse.spark.sql(
+            f"""SELECT * FROM {self.name("mart", FANBASE_VIEW)} JOIN (
+                    SELECT country, count(*) AS customers,
+                           coalesce(sum(freq_90d), 0) AS activities_90d,
+                           CAST(coalesce(sum(monetary_usd_180), 0) AS {USD_TYPE}) AS usd_180
+                    FROM {self.name("mart", SCORE_VIEW)} GROUP BY country
+                ) USING (country)"""
+        )
 
     def row_counts(self) -> DataFrame:
         """The `row_count` of each `layer` and `relation`, read back by name."""
@@ -99,10 +102,9 @@ class Catalog:
     def _create_schema(self, layer: str) -> None:
         spark, schema = self.warehouse.spark, f"{self.prefix}{layer}"
         location = f"{self.warehouse.root}/{layer}"
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_quoted(location)}")
-        found = unquote(spark.catalog.getDatabase(schema).locationUri)
-        if storage.qualified(spark, found) != location:
-            raise ValueError(f"the schema {schema} belongs to {found}; choose another prefix")
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {quoted(location)}")
+        if not self.warehouse.published.owns(self.prefix, layer):
+            raise ValueError(f"the schema {schema} is not this warehouse's; choose another prefix")
 
     def _score_query(self, as_of: datetime | None, model: ScoreModel) -> str:
         micros = "unix_micros(current_timestamp())" if as_of is None else to_micros(as_of)
@@ -132,7 +134,3 @@ class Catalog:
 
 def _select_list(expressions: dict[str, str]) -> str:
     return ", ".join(f"{sql} AS {name}" for name, sql in expressions.items())
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

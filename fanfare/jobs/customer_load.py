@@ -17,7 +17,8 @@ from fanfare.jobs.warehouse import Warehouse
 from fanfare.operators.skew import spread
 from fanfare.plans import customers, landing, rejects
 from fanfare.plans.arrival import arrival
-from fanfare.plans.customer_merge import customer_versions, merge_customers
+from fanfare.plans.customer_merge import changed_customers, customer_versions
+from fanfare.plans.world_phones import WORLD_PLANS
 from fanfare.sources.paged_service import PagedService
 from fanfare.sources.storage import materialize, scratch_scope
 from fanfare.sources.tables import SnapshotTable
@@ -25,8 +26,16 @@ from fanfare.sources.tables import SnapshotTable
 logger = logging.getLogger(__name__)
 
 
+class ServiceStopped(Exception):
+    """A pass over the live service met an error. The pages before it are loaded."""
+
+    def __init__(self, run_id: int) -> None:
+        super().__init__(f"the service stopped early in run {run_id}")
+        self.run_id = run_id
+
+
 def load_customers(
-    warehouse: Warehouse, source: PagedService | DataFrame, plans: PhonePlans
+    warehouse: Warehouse, source: PagedService | DataFrame, plans: PhonePlans = WORLD_PLANS
 ) -> DataFrame:
     """Land the pages of `source` and apply all that are pending. Returns how each run ended."""
     runs = land_pages(warehouse, source)
@@ -34,6 +43,12 @@ def load_customers(
     return runs
 
 
+def require_complete(source: PagedService | DataFrame, runs: DataFrame) -> None:
+    """Raise an error, which a scheduler will notice, if a live service was not read to its end."""
+    if isinstance(source, PagedService) and runs.first().run_status != "complete":
+        raise ServiceStopped(source.run_id)
+
+
 def land_pages(warehouse: Warehouse, source: PagedService | DataFrame) -> DataFrame:
     """Land each run up to its first end page or error, and return how each run ended.
 
@@ -52,9 +67,16 @@ def land_pages(warehouse: Warehouse, source: PagedService | DataFrame) -> DataFr
 def load_landed_pages(
     warehouse: Warehouse, plans: PhonePlans, before: datetime | None = None
 ) -> None:
-    """Apply the pages that are landed but not loaded, or only those ingested `before` a time."""
+    """Apply the pages that are landed but not loaded, or only those ingested `before` a time.
+
+    Who ends without their email is known only after the last page. So a partial load logs no
+    rejects and leaves its pages pending, and the load that finishes logs what a straight one would.
+    """
     pages = warehouse.landed_pages.pending(before)
-    if pages is not None:
+    if pages is not None and before is not None:
+        with scratch_scope():
+            _merge(warehouse, customers.records_from_pages(spread(pages)), plans)
+    elif pages is not None:
         apply_pages(warehouse, pages, plans)
         warehouse.landed_pages.mark_loaded(pages)
 
@@ -90,8 +112,8 @@ def write_customer_history(
 
 
 def _merge(warehouse: Warehouse, records: DataFrame, plans: PhonePlans) -> DataFrame:
-    """Write the next version of the customer table, and return the rejects."""
-    table = warehouse.customer_table
+    """Store the customers that the records change, and return the rejects."""
     cleaned = materialize(customers.clean_records(records, plans))
-    table.replace(merge_customers(table.read(), cleaned))
-    return customers.customer_rejects(cleaned, table.read())
+    changed = materialize(changed_customers(warehouse.customer_table.read(), cleaned))
+    warehouse.update_customers(changed)
+    return customers.customer_rejects(cleaned, changed)

@@ -11,7 +11,7 @@ from fanfare.functions.phones import PhonePlans
 from fanfare.functions.score import STANDARD_MODEL, ScoreModel
 from fanfare.jobs import customer_load, order_load
 from fanfare.jobs.catalog import FANBASE_VIEW, Catalog
-from fanfare.jobs.warehouse import Warehouse
+from fanfare.jobs.warehouse import CUSTOMER_BUCKETS, Warehouse
 from fanfare.plans.fanbase import rank_countries
 from fanfare.sources.paged_service import PagedService
 
@@ -25,12 +25,13 @@ def set_up(
     as_of: datetime | None = None,
     model: ScoreModel = STANDARD_MODEL,
     prefix: str = "",
+    customer_buckets: int = CUSTOMER_BUCKETS,
 ) -> Catalog:
     """Create the layers at `root`, move existing data in, seed the rates and publish it all.
 
     Running it again keeps the stored rows, adds none, and resets the rates.
     """
-    warehouse = Warehouse(spark, root).import_stored(customers, activity)
+    warehouse = Warehouse(spark, root).import_stored(customers, activity, customer_buckets)
     warehouse.replace_rates()
     catalog = Catalog(warehouse, prefix)
     catalog.publish(as_of, model)
@@ -52,12 +53,13 @@ def run_all(
 ) -> DataFrame:
     """Set up, load both feeds, and rank all countries from the published views.
 
-    Customers are loaded first, so that the orders of new customers are accepted.
+    Customers are loaded first, so that the orders of new customers are accepted. For the same
+    reason, a live service that stops early raises an error before any order is loaded.
     """
     catalog = set_up(spark, root, customers, activity, as_of=as_of, model=model, prefix=prefix)
-    customer_load.load_customers(catalog.warehouse, pages, plans)
+    runs = customer_load.load_customers(catalog.warehouse, pages, plans)
+    customer_load.require_complete(pages, runs)
     order_load.load_orders(catalog.warehouse, files)
-    catalog.refresh()
     sizes = catalog.read("core", "customer").groupBy("country").agg(F.count("*").alias("customers"))
     return rank_countries(catalog.read("mart", FANBASE_VIEW).join(sizes, "country"))
 

@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 from fanfare.functions.times import instant, utc_day
 from fanfare.operators.skew import prefilter
 from fanfare.sources.storage import materialize
-from fanfare.sources.tables import AppendTable
+from fanfare.sources.tables import AfterWrite, AppendTable
 
 
 class LandingTable:
     """Payloads are stored once per `key`, by day. `key` and `details` are column declarations."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str, details: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, key: str, details: str, after_write: AfterWrite
+    ) -> None:
         self.key = [column.split()[0] for column in key.split(",")]
         schema = f"ingested_at TIMESTAMP, payload STRING, {key}, {details}, ingest_day DATE"
-        self.table = AppendTable(spark, path, schema, partition_by=("ingest_day",))
+        self.table = AppendTable(spark, path, schema, ("ingest_day",), after_write)
         self._loaded = AppendTable(spark, f"{path}_loaded", f"{key}, ingest_day DATE")
 
     def read(self) -> DataFrame:

@@ -15,8 +15,8 @@ from fanfare.jobs.warehouse import Warehouse
 from fanfare.plans import landing, orders, rejects
 from fanfare.plans.arrival import arrival
 from fanfare.sources import schemas
-from fanfare.sources.storage import materialize, scratch_scope
-from fanfare.sources.xml_files import read_xml_folder
+from fanfare.sources.storage import materialize, qualified, scratch_scope
+from fanfare.sources.xml_files import list_xml_folder, read_xml_folder
 
 
 @scratch_scope()
@@ -29,14 +29,27 @@ def load_orders(warehouse: Warehouse, source: str | DataFrame) -> None:
 def land_files(warehouse: Warehouse, source: str | DataFrame) -> DataFrame:
     """Land each file once, whole and unchanged. Returns every delivery with its `source_id`.
 
-    `source` is a folder of XML files, or a table with one row per delivered file.
+    `source` is a folder of XML files, or a table with one row per delivered file. A file whose name,
+    size and time were already seen in that folder is no new delivery.
     """
-    files = read_xml_folder(warehouse.spark, source) if isinstance(source, str) else source
-    deliveries = materialize(landing.identify_files(files))
-    warehouse.landed_files.land(landing.first_deliveries(deliveries), files, on="file_id")
+    if not isinstance(source, str):
+        deliveries = materialize(landing.identify_files(source))
+        warehouse.landed_files.land(landing.first_deliveries(deliveries), source, on="file_id")
+        return deliveries
+    listing = new_files(warehouse, source)
+    deliveries = land_files(warehouse, read_xml_folder(warehouse.spark, source, listing))
+    warehouse.listed_files.append(listing)
     return deliveries
 
 
+def new_files(warehouse: Warehouse, folder: str) -> DataFrame:
+    """The files in a folder that are not yet among the warehouse's `listed_files`."""
+    folder = qualified(warehouse.spark, folder)
+    known = warehouse.listed_files.read().where(F.col("folder") == folder).drop("folder")
+    listing = list_xml_folder(warehouse.spark, folder, known)
+    return materialize(listing.withColumn("folder", F.lit(folder)))
+
+
 def load_landed_files(warehouse: Warehouse, before: datetime | None = None) -> None:
     """Load the files that are landed but not loaded, or only those ingested `before` a time."""
     files = warehouse.landed_files.pending(before)
@@ -78,7 +91,7 @@ def replay_unknown_customers(
         .withColumn("arrival", arrival("delivery_id", "position"))
     )
     known = warehouse.customers if customers is None else customers
-    admitted = materialize(orders.admit(orders.validate(retried), warehouse.activity, known))
+    admitted = orders.admit(orders.validate(retried), warehouse.activity, known)
     warehouse.append_activity(orders.inserted(admitted))
     return admitted
 
@@ -87,6 +100,6 @@ def _store(warehouse: Warehouse, context: str, validated: DataFrame) -> None:
     # Stored rows remember their record, so a load that stops between these two writes finds the
     # same rejects when it is run again.
     stored = warehouse.activity_table.read()
-    admitted = materialize(orders.admit(validated, stored, warehouse.customers))
+    admitted = orders.admit(validated, stored, warehouse.customers)
     warehouse.append_activity(orders.inserted(admitted))
     warehouse.rejects.log(context, orders.order_rejects(admitted))

@@ -2,39 +2,67 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanfare.operators.skew import prefilter
-from fanfare.sources.tables import AppendTable
+from fanfare.sources import storage
+from fanfare.sources.storage import materialize, scratch_scope
+from fanfare.sources.tables import AfterWrite, AppendTable
 
 REJECTS = """
     id BIGINT, context STRING, natural_key STRING, reason STRING, payload STRING,
     rejected_at TIMESTAMP, detail STRING, delivery_id BIGINT, position INT
 """
 
+# Rejects are partitioned by ranges of ids, so that finding the last id reads one such block.
+_IDS_PER_BLOCK = 10_000_000
+
 
 class RejectTable:
     """A reject is identified by its feed, its place in that feed and its reason."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = AppendTable(spark, path, REJECTS)
+    def __init__(
+        self, spark: SparkSession, path: str, after_write: AfterWrite | None = None
+    ) -> None:
+        schema = f"{REJECTS}, id_block BIGINT"
+        self.table = AppendTable(spark, path, schema, ("id_block",), after_write)
 
     def read(self, context: str | None = None) -> DataFrame:
-        rejects = self.table.read()
+        rejects = self.table.read().drop("id_block")
         return rejects if context is None else rejects.where(F.col("context") == context)
 
+    @scratch_scope()
     def log(self, context: str, rejects: DataFrame) -> None:
-        """Append those of a feed's rejects that are not logged yet, under new ids."""
-        last_id = 0
+        """Append those of a feed's rejects that are not logged yet, under the next ids."""
         if not self.table.is_unwritten():
-            last_id = self.read().agg(F.max("id")).first()[0] or 0
             nearby = prefilter(self.read(context), rejects.select("delivery_id"))
             logged = nearby.select(_identity())
             rejects = rejects.select("*", _identity()).join(logged, "identity", "left_anti")
-        # Unique without a global order, at the price of gaps. A hash would collide at scale.
-        new_id = F.monotonically_increasing_id() + last_id + 1
-        self.table.append(rejects.withColumns({"id": new_id, "context": F.lit(context)}))
+        numbered = _numbered(rejects, first=self._last_id() + 1)
+        block = F.expr(f"id div {_IDS_PER_BLOCK}")
+        self.table.append(numbered.withColumns({"context": F.lit(context), "id_block": block}))
+
+    def _last_id(self) -> int:
+        names = storage.list_names(self.table.spark, self.table.path)
+        if not names:
+            return 0
+        block = max(int(name.partition("=")[2]) for name in names)
+        newest = self.table.read().where(F.col("id_block") == block)
+        return newest.agg(F.max("id")).first()[0] or block * _IDS_PER_BLOCK
+
+
+def _numbered(rows: DataFrame, first: int) -> DataFrame:
+    """Add an `id` without gaps and without a sort: each task's rows follow the task's before."""
+    task = F.spark_partition_id()
+    place = F.monotonically_increasing_id() - F.shiftleft(task.cast("bigint"), 33)
+    rows = materialize(rows.withColumns({"task": task, "place": place}))
+    counts = dict(rows.groupBy("task").count().collect())
+    starts = accumulate((counts.get(n, 0) for n in range(max(counts, default=0))), initial=first)
+    listed = ", ".join(f"{start}L" for start in starts)
+    return rows.withColumn("id", F.expr(f"array({listed})[task] + place"))
 
 
 def _identity() -> Column:

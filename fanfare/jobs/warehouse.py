@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from fanfare.functions.times import instant, utc_month
 from fanfare.jobs.landing_table import LandingTable
+from fanfare.jobs.published import PublishedNames
 from fanfare.jobs.reject_table import RejectTable
 from fanfare.plans.currency import seed_rates
 from fanfare.plans.customer_merge import MERGED_CUSTOMER, as_merged
 from fanfare.sources import schemas, storage
-from fanfare.sources.tables import AppendTable, SnapshotTable
+from fanfare.sources.tables import AppendTable, PartitionTable, SnapshotTable
+from fanfare.sources.xml_files import LISTING
+
+CUSTOMER_BUCKETS = 8
 
 
 class Warehouse:
@@ -22,29 +26,39 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root = storage.qualified(spark, root)
+        self.published = PublishedNames(spark, root)
+        repoint = self.published.repoint
         self.landed_pages = LandingTable(
             spark,
             f"{root}/landing/customers_raw",
             key="run_id BIGINT, page_offset BIGINT",
             details="page_id BIGINT, kind STRING, user_count INT, run_status STRING",
+            after_write=repoint,
         )
         self.landed_files = LandingTable(
             spark,
             f"{root}/landing/orders_activity_raw",
             key="source_id STRING",
             details="file_id BIGINT, file_name STRING",
+            after_write=repoint,
+        )
+        self.listed_files = AppendTable(
+            spark, f"{root}/landing/orders_activity_listed", f"{LISTING}, folder STRING"
+        )
+        self.customer_table = PartitionTable(
+            spark, f"{root}/core/customer", f"{MERGED_CUSTOMER}, bucket INT", ("bucket",), repoint
         )
-        self.customer_table = SnapshotTable(spark, f"{root}/core/customer", MERGED_CUSTOMER)
         self.activity_table = AppendTable(
             spark,
             f"{root}/core/order_activity",
             f"{schemas.ACTIVITY}, arrival {schemas.ARRIVAL}, order_month DATE",
             partition_by=("order_month",),
+            after_write=repoint,
         )
         self.rate_table = SnapshotTable(
-            spark, f"{root}/core/currency_rates", schemas.CURRENCY_RATES
+            spark, f"{root}/core/currency_rates", schemas.CURRENCY_RATES, after_write=repoint
         )
-        self.rejects = RejectTable(spark, f"{root}/core/load_rejects")
+        self.rejects = RejectTable(spark, f"{root}/core/load_rejects", repoint)
 
     @property
     def customers(self) -> DataFrame:
@@ -79,18 +93,37 @@ class Warehouse:
         return rows.select(*schemas.ACTIVITY_COLUMNS)
 
     def import_stored(
-        self, customers: DataFrame | None = None, activity: DataFrame | None = None
+        self,
+        customers: DataFrame | None = None,
+        activity: DataFrame | None = None,
+        customer_buckets: int = CUSTOMER_BUCKETS,
     ) -> Warehouse:
-        """Start the core tables from existing data. Once that has succeeded, this does nothing."""
-        if self.customer_table.location is None:
+        """Start the core tables from existing data. Once that has succeeded, this does nothing.
+
+        Customers are kept in so many hash buckets, and a load rewrites only those it changes.
+        """
+        if customer_buckets < 1:
+            raise ValueError("the customers need at least one bucket")
+        table = self.customer_table
+        if table.latest_number() is None:
             if activity is not None:
                 missing = activity.join(self.activity, "order_id", "left_anti")
-                self.activity_table.append(_with_month(missing).withColumn("arrival", F.lit(None)))
+                self.append_activity(missing.withColumn("arrival", F.lit(None)))
             # Written last, since its presence says that the import is complete.
-            stored = self.customer_table.empty() if customers is None else as_merged(customers)
-            self.customer_table.replace(stored)
+            stored = table.empty() if customers is None else as_merged(customers)
+            bucketed = _with_bucket(stored, customer_buckets).hint("rebalance", "bucket")
+            table.replace_partitions(bucketed, range(customer_buckets))
         return self
 
+    def update_customers(self, changed: DataFrame) -> None:
+        """Store these customers in place of their earlier rows, all at once or not at all."""
+        table = self.customer_table
+        changed = _with_bucket(changed, len(table.partitions()))
+        if touched := changed.agg(F.collect_set("bucket")).first()[0]:
+            neighbours = table.read().where(F.col("bucket").isin(touched))
+            rows = neighbours.join(changed, "customer_id", "left_anti").unionByName(changed)
+            table.replace_partitions(rows.hint("rebalance", "bucket"), touched)
+
     def append_activity(self, activity: DataFrame) -> None:
         """Append new rows, each with the `arrival` of the record that it came from."""
         # Ranges spread the current month over all tasks and keep a few old orders from giving each
@@ -106,3 +139,7 @@ class Warehouse:
 
 def _with_month(activity: DataFrame) -> DataFrame:
     return activity.withColumn("order_month", utc_month(F.col("order_ts")))
+
+
+def _with_bucket(customers: DataFrame, buckets: int) -> DataFrame:
+    return customers.withColumn("bucket", F.expr(f"int(pmod(xxhash64(customer_id), {buckets}))"))

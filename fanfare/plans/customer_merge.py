@@ -24,18 +24,30 @@ def as_merged(customers: DataFrame) -> DataFrame:
     )
 
 
-def merge_customers(stored: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Apply records in arrival order to a table with the columns of `MERGED_CUSTOMER`.
+def changed_customers(stored: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """The rows to store after applying records, in arrival order, to a `MERGED_CUSTOMER` table.
 
     The last record wins, even with nulls. `updated_at` moves only for a record that changes
     something, and nobody is deleted. A record that is no newer than the last one applied to its
     customer is ignored, so applying records again changes nothing.
+
+    The result has the customers with a record, and those who win or lose an email through them.
+    Only they and their rivals for an email are shuffled, so the cost follows the batch.
     """
     records = cleaned.where(F.col("customer_id").isNotNull())
-    claims = stored.withColumn("email", F.col("claimed_email")).drop("claimed_email")
-    changed = materialize(_apply(prefilter(claims, records.select("customer_id")), records))
-    untouched = claims.join(changed.select("customer_id"), "customer_id", "left_anti")
-    return _settle_emails(untouched.unionByName(changed))
+    claims = stored.withColumns({"email": F.col("claimed_email"), "held": F.isnotnull("email")})
+    applied = materialize(_apply(prefilter(claims, records.select("customer_id")), records))
+    changed = applied.drop("former_email")
+    contested = applied.select(F.explode(F.array("former_email", "email")).alias("email"))
+    contested = contested.dropna().distinct()
+    rivals = (
+        prefilter(claims, contested)
+        .join(contested, "email", "left_semi")
+        .join(changed.select("customer_id"), "customer_id", "left_anti")
+    )
+    claimants = changed.unionByName(rivals.select(*changed.columns, "held"), True)
+    settled = _settle_emails(claimants).where("NOT held <=> isnotnull(email)")
+    return settled.select(*CUSTOMER_COLUMNS, "claimed_email", "email_since", "last_arrival")
 
 
 def customer_versions(customers: DataFrame, cleaned: DataFrame) -> DataFrame:
@@ -133,6 +145,7 @@ def _apply(stored: DataFrame, records: DataFrame) -> DataFrame:
             since("updated_at", ~now.eqNullSafe(before), time),
             since("email_since", ~now["email"].eqNullSafe(before["email"]), F.col("arrival")),
             F.max("arrival").alias("last_arrival"),
+            F.max(F.when(is_stored, now["email"])).alias("former_email"),
         )
         .select("*", "latest.*")
         .drop("latest")
@@ -148,5 +161,4 @@ def _settle_emails(customers: DataFrame) -> DataFrame:
     claims = customers.where(F.col("email").isNotNull())
     holders = claims.groupBy("email").agg(holder.alias("customer_id"))
     claimants = customers.withColumnRenamed("email", "claimed_email")
-    settled = claimants.join(holders, "customer_id", "left")
-    return settled.select(*CUSTOMER_COLUMNS, "claimed_email", "email_since", "last_arrival")
+    return claimants.join(holders, "customer_id", "left")

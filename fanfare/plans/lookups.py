@@ -16,6 +16,14 @@ from fanfare.sources.schemas import ACTIVITY_CONTENT, CUSTOMER_ATTRIBUTES
 
 PROFILE_ACTIVITIES = 5
 
+# What each kind of lookup answers for a customer who is not stored.
+NOT_FOUND_STATUS = 404
+NOT_FOUND_DETAILS = {"profile": "customer not found", "score": "fan score not found"}
+
+
+class NotFound(LookupError):
+    """A single lookup named a customer who is not stored."""
+
 
 def customer_fields() -> list[Column]:
     """A customer as readers get it: no audit times, and the birth date as text."""
@@ -62,6 +70,35 @@ def customer_profiles(customers: DataFrame, activity: DataFrame) -> DataFrame:
     )
 
 
+def find_profile(customer_id: str | None, customers: DataFrame, activity: DataFrame) -> DataFrame:
+    """One customer's profile, or `NotFound`."""
+    _require_customer(customers, customer_id, "profile")
+    return for_customer(customer_profiles(customers, activity), customer_id).drop("customer_id")
+
+
+def find_score(
+    customer_id: str | None,
+    customers: DataFrame,
+    activity: DataFrame,
+    rates: DataFrame,
+    as_of: datetime,
+    model: ScoreModel = STANDARD_MODEL,
+) -> DataFrame:
+    """One customer's score row, or `NotFound`."""
+    _require_customer(customers, customer_id, "score")
+    return for_customer(fan_scores(customers, activity, rates, as_of, model), customer_id)
+
+
+def unanswered_lookups(lookups: DataFrame, customers: DataFrame) -> DataFrame:
+    """A not-found answer of each `kind` for every request that names no stored customer."""
+    (stored,) = _requested(lookups, customers.select("customer_id"))
+    unknown = lookup_join(lookups, stored, "customer_id", "left_anti", spread_by="request_id")
+    details = F.create_map(*(F.lit(text) for entry in NOT_FOUND_DETAILS.items() for text in entry))
+    return unknown.select("*", F.explode(details).alias("kind", "detail")).select(
+        "request_id", "kind", "customer_id", F.lit(NOT_FOUND_STATUS).alias("status"), "detail"
+    )
+
+
 def answer_profile_lookups(
     lookups: DataFrame, customers: DataFrame, activity: DataFrame
 ) -> DataFrame:
@@ -84,6 +121,11 @@ def answer_score_lookups(
     )
 
 
+def _require_customer(customers: DataFrame, customer_id: str | None, kind: str) -> None:
+    if for_customer(customers, customer_id).isEmpty():
+        raise NotFound(NOT_FOUND_DETAILS[kind])
+
+
 def _requested(lookups: DataFrame, *tables: DataFrame) -> list[DataFrame]:
     return [prefilter(table, lookups.select("customer_id")) for table in tables]
 

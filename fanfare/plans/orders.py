@@ -109,14 +109,14 @@ def admit(validated: DataFrame, activity: DataFrame, customers: DataFrame) -> Da
     inserted. Those before it are refused for their customer, and those after it are repeats. So
     one minimum per order id decides everything, however often an id or a customer occurs.
 
-    If `activity` says from which `arrival` each row came, an id counts as stored only from then on.
-    Admitting orders again after they were stored then gives the same rejects as the first time.
+    If `activity` says from which `arrival` each row came, an id that these very orders stored
+    counts as stored only from then on. Admitting them again then gives the same rejects.
     """
     orders = materialize(validated)
-    claims = _claims(orders, activity, customers)
+    claims = materialize(_claims(orders, activity, customers))
     turn = F.col("arrival")
     before_first = F.isnull("_first") | (turn < F.col("_first"))
-    before_stored = F.isnull("_is_stored") | (turn < F.col("_origin"))
+    before_stored = F.isnull("_is_stored") | (F.col("_first") == F.col("_origin"))
     outcome = (
         F.when(F.col("reason").isNotNull(), INVALID)
         .when(before_first & before_stored, UNKNOWN_CUSTOMER)

@@ -68,7 +68,7 @@ def detect_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The stored customers whose `updated_at` the record feed would move."""
     data = Dataset(spark, folder)
     cleaned = materialize(cleaned_records(data).drop("raw"))
-    merged = customer_merge.merge_customers(customer_merge.as_merged(data.customers), cleaned)
+    merged = customer_merge.changed_customers(customer_merge.as_merged(data.customers), cleaned)
     stored = data.customers.selectExpr("customer_id", "updated_at AS previously_updated_at")
     return stored.join(merged.select("customer_id", "updated_at"), "customer_id").where(
         "updated_at != previously_updated_at"

@@ -34,6 +34,15 @@ class Dataset:
         """Customers, activity and rates: the three inputs of every score."""
         return self.customers, self.activity, self.rates
 
+    @property
+    def migrated(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The copies of the three `core` tables, each with a `row_id`."""
+        return (
+            self._read("migrated_customer", f"row_id BIGINT, {schemas.CUSTOMER}"),
+            self._read("migrated_activity", f"row_id BIGINT, {schemas.ACTIVITY}"),
+            self._read("migrated_rates", f"row_id BIGINT, {schemas.CURRENCY_RATES}"),
+        )
+
     @property
     def phone_plans(self) -> PhonePlans:
         return PhonePlans.from_table(self._read("phone_plans", schemas.PHONE_PLANS))

@@ -32,6 +32,11 @@ USER_SCHEMA = "STRUCT<{}, address: STRUCT<{}>>".format(
     ", ".join(f"{member}: VARIANT" for member in ADDRESS_MEMBERS.values()),
 )
 
+# A string, a number (with the colon that would make it a name), or anything else.
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"|[-\d][-+.\deE]*+(?:\s*+:)?|[^"\d-]++|.'
+_NUMBER = r"\A-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?\z"
+_LONGEST_STRING = 20_000_000
+
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add `users`, an array of variants: empty for an end page, null for a malformed one.
@@ -44,7 +49,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     # The parser ignores whatever follows the first value. Putting the body into an array, ahead
     # of a mark that it cannot contain, shows whether it was exactly one value.
     end_mark = F.xxhash64("payload").cast("string")
-    wrapped = F.concat(F.lit("["), "payload", F.lit(","), end_mark, F.lit("]"))
+    wrapped = F.concat(F.lit("["), _within_parser_limits(), F.lit(","), end_mark, F.lit("]"))
     parts = F.try_parse_json(wrapped).try_cast("array<variant>")
     is_whole = (F.size("_parts") == 2) & (F.get("_parts", 1).try_cast("string") == end_mark)
     body = F.when(is_whole, F.get("_parts", 0).try_cast("struct<users: variant>"))
@@ -80,6 +85,27 @@ def user_member_names(pages: DataFrame, *kept: str) -> DataFrame:
     return users.select(*kept, F.explode(F.array_union(names("$"), address_names)).alias("field"))
 
 
+def _within_parser_limits() -> Column:
+    """The payload, with stand-ins for the rare values that are too long for Spark's parser.
+
+    A whole number becomes its text and any other number a short one, which changes no field. A
+    string of over twenty million characters becomes null, so that it does not cost the whole page.
+    """
+
+    def stand_in(token: Column) -> Column:
+        return (
+            F.when(token.rlike(r"\A-?[1-9]\d{38,}+\z"), F.concat(F.lit('"'), token, F.lit('"')))
+            .when((F.length(token) > 100) & token.rlike(_NUMBER), "0.5")
+            .when(token.startswith('"') & (F.length(token) > _LONGEST_STRING), "false")
+            .otherwise(token)
+        )
+
+    payload = F.col("payload")
+    is_extreme = (F.octet_length(payload) > _LONGEST_STRING) | payload.rlike(r"\d{39}")
+    tokens = F.regexp_extract_all(payload, F.lit(_TOKEN), 0)
+    return F.when(is_extreme, F.array_join(F.transform(tokens, stand_in), "")).otherwise(payload)
+
+
 def _text(value: Column) -> Column:
     """A string as it is and a whole number as its digits; any other value is null."""
     kind = F.schema_of_variant(value)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 from itertools import count
 from urllib.error import HTTPError
 from urllib.request import urlopen
@@ -16,15 +15,13 @@ from pyspark.sql import functions as F
 
 from fanfare.functions.times import instant
 from fanfare.sources.json_pages import parse_pages
-from fanfare.sources.storage import materialize
+from fanfare.sources.storage import scratch_folder
 
 # Takes an offset and a limit, and returns the HTTP status and the body.
 Fetch = Callable[[int, int], tuple[int, str | None]]
 
 FIRST_ERROR_STATUS = 400
 _PAGES_PER_RUN = 2**31
-# A wave of this many malformed pages, and nothing else, ends a pass.
-_PATIENCE = 64
 
 
 def classify_pages(responses: DataFrame) -> DataFrame:
@@ -48,7 +45,8 @@ class PagedService:
     Executors fetch the pages in waves that double in size, up to `max_wave_pages`, until a wave
     holds an end page or an error. At most `connections` requests run at once. Each wave is written
     to the shared folder straight away, so no later step fetches a page again. To resume a pass,
-    give the same `run_id`.
+    give the same `run_id`. Malformed pages never end a pass; to guard against a service that never
+    ends, give `max_pages`, beyond which the pass raises an error.
     """
 
     fetch: Fetch
@@ -57,6 +55,7 @@ class PagedService:
     page_size: int = 10
     connections: int = 8
     max_wave_pages: int = 65_536
+    max_pages: int | None = None
 
     def __post_init__(self) -> None:
         if min(self.page_size, self.connections, self.max_wave_pages) < 1:
@@ -64,17 +63,18 @@ class PagedService:
 
     def responses(self, spark: SparkSession) -> DataFrame:
         """Every response of the pass, including those that the last wave read past its end."""
-        waves, first = [], 0
+        folder, first = scratch_folder(spark), 0
         for doublings in count():
             pages = min(self.connections << doublings, self.max_wave_pages)
-            waves.append(materialize(self._wave(spark, first, pages)))
-            kinds = set(classify_pages(waves[-1]).agg(F.collect_set("kind")).first()[0])
-            # A service that answers nothing but garbage would otherwise be read for ever.
-            is_hopeless = kinds == {"malformed"} and pages >= min(self.max_wave_pages, _PATIENCE)
-            if kinds & {"end", "error"} or is_hopeless:
-                break
+            if self.max_pages is not None and (pages := min(pages, self.max_pages - first)) < 1:
+                raise ValueError(f"the service has not ended after {self.max_pages} pages")
+            wave = self._wave(spark, first, pages)
+            wave.write.parquet(f"{folder}/{doublings}")
+            reader = spark.read.schema(wave.schema).option("recursiveFileLookup", True)
+            fetched = classify_pages(reader.parquet(f"{folder}/{doublings}"))
+            if not fetched.where(F.col("kind").isin("end", "error")).isEmpty():
+                return reader.parquet(folder)
             first += pages
-        return reduce(DataFrame.unionByName, waves)
 
     def _wave(self, spark: SparkSession, first: int, pages: int) -> DataFrame:
         fetch, page_size = self.fetch, self.page_size

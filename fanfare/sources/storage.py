@@ -6,9 +6,12 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from datetime import UTC, datetime
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -77,13 +80,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(filter(_is_visible, names))
 
 
-def list_empty_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
-    """The name and modification time, in milliseconds, of each file that scans would skip."""
-    for status in _statuses(spark, folder):
-        if status.getLen() == 0 and status.isFile():
-            name = status.getPath().getName()
-            if _is_visible(name):
-                yield name, status.getModificationTime()
+def hidden_names(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    """The names in a folder that end in `suffix` and that Spark hides."""
+    file_system, pattern = _locate(spark, f"{folder}/[_.]*{suffix}")
+    return [status.getPath().getName() for status in file_system.globStatus(pattern) or []]
+
+
+def input_names(files: DataFrame) -> DataFrame:
+    """The `file_name` of everything that Spark listed for a scan, empty files included."""
+    spark = files.sparkSession
+    # Joined in the JVM, the list crosses to Python in one call instead of one per file.
+    listed = spark._jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).mkString("\n")
+    names = [unquote(location.rpartition("/")[2]) for location in listed.split("\n") if location]
+    return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+
+
+def modified_at(spark: SparkSession, location: str) -> datetime:
+    file_system, path = _locate(spark, location)
+    return datetime.fromtimestamp(file_system.getFileStatus(path).getModificationTime() / 1000, UTC)
 
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:

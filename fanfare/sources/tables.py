@@ -7,10 +7,10 @@ are never disturbed. Each table assumes one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
-from itertools import islice
+from itertools import groupby, islice
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -21,6 +21,8 @@ from pyspark.sql.types import StructType
 from fanfare.operators.skew import prefilter
 from fanfare.sources import storage
 
+AfterWrite = Callable[["Table"], None]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -30,6 +32,7 @@ class Table:
     path: str
     schema: str
     partition_by: tuple[str, ...] = ()
+    after_write: AfterWrite | None = None
 
     def empty(self) -> DataFrame:
         nulls = (
@@ -51,6 +54,8 @@ class Table:
             .mode("append")
         )
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        if self.after_write:
+            self.after_write(self)
 
 
 class AppendTable(Table):
@@ -149,21 +154,34 @@ class PartitionTable(_VersionedTable):
         name = self._partition(value)
         return any(storage.exists(self.spark, f"{v.folder}/{name}") for v in self._versions())
 
+    def partitions(self, before: int | None = None) -> dict[str, str]:
+        """The name of each partition, with the folder of the version that now holds it."""
+        current: dict[str, str] = {}
+        for version in self._versions(before):
+            for name in storage.list_names(self.spark, version.folder):
+                current.setdefault(name, version.folder)
+            if version.is_whole:
+                break
+        return current
+
     def read(self) -> DataFrame:
-        scans, seen = [], set()
-        for version in self._versions():
-            current = sorted(set(storage.list_names(self.spark, version.folder)) - seen)
-            seen.update(current)
-            if current:
-                reader = self.spark.read.schema(self.schema).option("basePath", version.folder)
-                scans.append(reader.parquet(*(f"{version.folder}/{name}" for name in current)))
-        return reduce(DataFrame.unionByName, scans, self.empty())
+        scans, current = [], self.partitions()
+        for folder, names in groupby(current, current.get):
+            reader = self.spark.read.schema(self.schema).option("basePath", folder)
+            scans.append(reader.parquet(*(f"{folder}/{name}" for name in names)))
+        return reduce(DataFrame.unionByName, scans) if scans else self.empty()
+
+    def superseded(self) -> list[str]:
+        """The versions of which neither the table nor its state before has any partition."""
+        needed = {*self.partitions().values(), *self.partitions(self.latest_number()).values()}
+        return [version.folder for version in self._versions() if version.folder not in needed]
 
     def replace_partitions(self, rows: DataFrame, values: Sequence[object]) -> None:
         """Replace the partitions with these values by `rows`, which may leave some empty."""
-        folder = self._new_folder(None, is_whole=False)
-        for value in values:
-            storage.make_folder(self.spark, f"{folder}/{self._partition(value)}")
+        names = set(map(self._partition, values))
+        folder = self._new_folder(None, is_whole=names.issuperset(self.partitions()))
+        for name in names:
+            storage.make_folder(self.spark, f"{folder}/{name}")
         self._write(rows, folder)
 
     def _partition(self, value: object) -> str:

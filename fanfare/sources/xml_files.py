@@ -7,41 +7,76 @@ does not tell an empty tag from a blank one.
 
 from __future__ import annotations
 
+import logging
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fanfare.operators.skew import spread
+from fanfare.functions.times import from_micros
+from fanfare.operators.skew import prefilter, spread
 from fanfare.sources import schemas, storage
 from fanfare.sources.schemas import RAW_ORDER_FIELDS
 
 # Send the task-side helpers along with the job, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+logger = logging.getLogger(__name__)
+
+LISTING = "file_name STRING, ingested_at TIMESTAMP, length BIGINT"
+
 _BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _ROWS_PER_BATCH = 20_000
 
 
-def read_xml_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per UTF-8 file in a folder: `file_id`, `file_name`, `ingested_at` and `payload`.
+def list_xml_folder(spark: SparkSession, folder: str, known: DataFrame | None = None) -> DataFrame:
+    """The `LISTING` of the files in a folder that are not among the `known`; none is opened.
 
     A file counts as delivered when it was last modified. Empty files, which Spark's scans skip,
-    are included so that the load can report them.
+    are included so that the load can reject them. Spark cannot read a file whose name starts with
+    an underscore or a dot, so XML files with such names are reported in a warning.
+    """
+    for name in storage.hidden_names(spark, folder, ".xml"):
+        logger.warning("%s in %s is not loaded until it is renamed", name, folder)
+    files = spark.read.format("binaryFile").schema(_BINARY_FILES).load(folder)
+    listed = files.select(*_delivery(), "length")
+    if known is None:
+        known = listed.limit(0)
+    accounted_for = listed.union(known.where("length = 0"))
+    skipped = storage.input_names(files).join(accounted_for, "file_name", "left_anti")
+    names = (row.file_name for row in skipped.collect())
+    empty = [(name, storage.modified_at(spark, f"{folder}/{name}"), 0) for name in names]
+    new = listed.join(known, listed.columns, "left_anti")
+    return new.union(spark.createDataFrame(empty, LISTING)) if empty else new
+
+
+def read_xml_folder(spark: SparkSession, folder: str, listing: DataFrame | None = None) -> DataFrame:
+    """The `file_id`, `file_name`, `ingested_at` and `payload` of all files, or of those listed.
+
+    Files older than all in the `listing` are not opened.
     """
-    files = _decode(spark.read.format("binaryFile").schema(_BINARY_FILES).load(folder))
-    if empty := list(storage.list_empty_files(spark, folder)):
-        listed = spark.createDataFrame(empty, "file_name STRING, modified BIGINT")
-        files = files.union(listed.select("file_name", F.timestamp_millis("modified"), F.lit("")))
-    return _with_file_id(files)
+    if listing is None:
+        listing = list_xml_folder(spark, folder)
+    (oldest,) = listing.where("length > 0").agg(F.min(F.unix_micros("ingested_at"))).first()
+    files = spark.read.format("binaryFile").schema(_BINARY_FILES).load(folder)
+    recent = _decode(files.where(F.col("modificationTime") >= from_micros(oldest)))
+    wanted = prefilter(recent, listing.select("file_name"))
+    return _with_file_id(wanted).union(empty_files(listing))
+
+
+def empty_files(listing: DataFrame) -> DataFrame:
+    """The listed files that are empty, as `read_xml_folder` gives them."""
+    empty = listing.where("length = 0").selectExpr("file_name", "ingested_at", "'' AS payload")
+    return _with_file_id(empty)
 
 
 def stream_xml_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """`read_xml_folder` as a stream of the files that appear in it. It cannot see empty files."""
+    """`read_xml_folder` as a stream. An empty file starts a batch, but is no row of it."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
     return _with_file_id(_decode(reader.option("maxFilesPerTrigger", files_per_batch).load(folder)))
 
@@ -62,10 +97,22 @@ def count_order_fields(files: DataFrame) -> DataFrame:
 
 
 def _orders(payload: str) -> list[ElementTree.Element] | None:
+    """Names count as they are written, so declaring a namespace hides no order."""
+    builder, parser = ElementTree.TreeBuilder(), expat.ParserCreate()
+    parser.buffer_text = True
+    parser.StartElementHandler = builder.start
+    parser.EndElementHandler = builder.end
+    parser.CharacterDataHandler = builder.data
+    parser.ExternalEntityRefHandler = parser.SkippedEntityHandler = _refuse_entity
     try:
-        return [child for child in ElementTree.XML(payload) if child.tag == "order"]
-    except ElementTree.ParseError:
+        parser.Parse(payload, True)
+    except expat.ExpatError:
         return None
+    return [child for child in builder.close() if child.tag == "order"]
+
+
+def _refuse_entity(*_: object) -> None:
+    raise expat.ExpatError("the entity is not defined in the file itself")
 
 
 def _order_rows(payload: str) -> Iterator[tuple]:
@@ -113,12 +160,16 @@ def _flat_map_files(
     return source.mapInArrow(flat_map, f"file_id BIGINT, ingested_at TIMESTAMP, {schema}")
 
 
+def _delivery() -> list[Column]:
+    name = F.substring_index("path", "/", -1)
+    return [name.alias("file_name"), F.col("modificationTime").alias("ingested_at")]
+
+
 def _decode(files: DataFrame) -> DataFrame:
-    return files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("ingested_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("payload"),
-    )
+    """What is not UTF-8 is kept whole as Base64, which no load takes for XML."""
+    encoded = F.concat(F.lit("base64:"), F.base64("content"))
+    payload = F.coalesce(F.try_validate_utf8(F.col("content").cast("string")), encoded)
+    return files.select(*_delivery(), payload.alias("payload"))
 
 
 def _with_file_id(files: DataFrame) -> DataFrame:

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 
 from fanfare.functions.phones import PhonePlans
 from fanfare.jobs.customer_load import upsert_customer_records
-from fanfare.jobs.order_load import load_orders
+from fanfare.jobs.order_load import load_orders, new_files
 from fanfare.jobs.warehouse import Warehouse
+from fanfare.sources.xml_files import empty_files, stream_xml_folder
 from fanfare.streaming.job import StreamJob
 
 
 class OrderLoadStream(StreamJob):
-    """Loads a stream of XML files, such as `stream_xml_folder` gives."""
+    """Loads a stream with one row per delivered XML file."""
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse.spark, f"{warehouse.root}/streams/order_load")
@@ -26,6 +27,25 @@ class OrderLoadStream(StreamJob):
         load_orders(self.warehouse, batch)
 
 
+class OrderFolderStream(OrderLoadStream):
+    """Loads the files that appear in a folder, and rejects the empty ones that Spark skips."""
+
+    def __init__(self, warehouse: Warehouse, inbox: str) -> None:
+        super().__init__(warehouse)
+        self.inbox = inbox
+
+    def prepare(self) -> DataFrame:
+        return stream_xml_folder(self.spark, self.inbox)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        empty = new_files(self.warehouse, self.inbox).where("length = 0")
+        if empty.isEmpty():
+            load_orders(self.warehouse, batch)
+        else:
+            load_orders(self.warehouse, batch.union(empty_files(empty)))
+            self.warehouse.listed_files.append(empty)
+
+
 class CustomerUpsertStream(StreamJob):
     """Merges a stream of raw customer records into the customer table."""
 

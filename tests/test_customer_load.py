@@ -141,3 +141,49 @@ def test_orders_get_the_highest_version_that_had_begun(spark):
         (3, 4, "A"),
         (4, None, None),
     ]
+
+
+def test_one_record_rewrites_only_its_bucket_and_frees_its_email(spark, warehouse):
+    def upsert(number, *users):
+        rows = [own | {"record_id": number, "ingested_at": later(hours=number)} for own in users]
+        before = warehouse.customer_table.partitions()
+        customer_load.upsert_customer_records(warehouse, customer_feed(spark, rows), PLANS)
+        return len(warehouse.customer_table.partitions().items() - before.items())
+
+    assert upsert(1, user("3", "one@example.com")) == 1
+    assert upsert(2, user("1", "new@example.com")) <= 2
+    assert dict(tuples(warehouse.customers, "customer_id", "email")) == {
+        "user-1": "new@example.com",
+        "user-2": "two@example.com",
+        "user-3": "one@example.com",
+        "user-4": None,
+    }
+
+
+def test_a_partial_load_leaves_no_reject_that_later_pages_supersede(spark, warehouse):
+    taken = "one@example.com"
+    pages = one_run(
+        spark, page(user(3, taken), user(4, taken), user(5, taken)), page(user(3, taken), user(4))
+    )
+    customer_load.land_pages(warehouse, pages)
+    customer_load.load_landed_pages(warehouse, PLANS, before=later(hours=1))
+    customer_load.load_customers(warehouse, pages, PLANS)
+    assert sorted(tuples(warehouse.rejects.read(), "natural_key", "delivery_id", "reason")) == [
+        ("user-3", 1, "duplicate_email"),
+        ("user-5", 0, "duplicate_email"),
+    ]
+
+
+def test_the_default_load_reads_freely_written_phones(spark, warehouse):
+    expected = {
+        "+44 (0)20 7946 0958": "+442079460958",
+        "+1 202 555 0111 x12": "+12025550111",
+        "+1-800-EXAMPLE": "+18003926753",
+        "+359 (0)2 981 2345": "+35929812345",
+        "+213 0000": None,
+        "+1 999 999 9999": None,
+    }
+    users = (user(f"p{number}", phone=phone) for number, phone in enumerate(expected))
+    customer_load.load_customers(warehouse, one_run(spark, page(*users)))
+    loaded = warehouse.customers.where("customer_id LIKE 'user-p%'").orderBy("customer_id")
+    assert tuples(loaded, "phone_e164") == list(zip(expected.values()))

@@ -1,6 +1,7 @@
 """Loading orders. The broken files here are made up for the test."""
 
 import json
+import os
 from decimal import Decimal
 
 import pytest
@@ -9,7 +10,7 @@ from fanfare.jobs import customer_load, order_load
 from fanfare.jobs.warehouse import Warehouse
 from fanfare.plans import rejects
 from fanfare.sources.xml_files import stream_xml_folder
-from fanfare.streaming.loads import OrderLoadStream
+from fanfare.streaming.loads import OrderFolderStream, OrderLoadStream
 from tests import builders
 from tests.builders import (
     PLANS,
@@ -78,7 +79,7 @@ def test_a_stopped_load_finishes_and_then_changes_nothing(spark, warehouse, fail
         (3, 1, "C", "unknown_customer"),
     ]
     ids, payloads, details = zip(*tuples(refused, "id", "payload", "detail"))
-    assert len(set(ids)) == 6 and payloads[4] is None
+    assert sorted(ids) == [1, 2, 3, 4, 5, 6] and payloads[4] is None
     assert json.loads(payloads[2]) == raw_order(order_id="B", customer_external_id="", channel=None)
     assert json.loads(details[0]) == {"items": "0", "total_amount": "200.00"}
 
@@ -118,3 +119,42 @@ def test_files_are_streamed_from_a_folder(spark, warehouse, tmp_path):
     OrderLoadStream(warehouse).catch_up(stream_xml_folder(spark, str(inbox)))
     assert stored(warehouse) == LOADED
     assert warehouse.rejects.read().count() == 5
+
+
+@pytest.mark.parametrize("as_stream", [False, True])
+def test_no_file_of_a_folder_is_lost_silently(warehouse, tmp_path, caplog, as_stream):
+    inbox = tmp_path / "in box"
+    inbox.mkdir()
+    accented = order_xml(raw_order(channel="é"))
+    deliveries = [
+        {"an empty 5%.xml": b""},
+        {"latin.xml": accented.encode("latin-1"), "_hidden.xml": accented.encode()},
+    ]
+    for count, files in enumerate(deliveries, 1):
+        for name, content in files.items():
+            (inbox / name).write_bytes(content)
+        if as_stream:
+            OrderFolderStream(warehouse, str(inbox)).catch_up()
+        else:
+            order_load.load_orders(warehouse, str(inbox))
+        expected = [(number + 1, "malformed_document") for number in range(count)]
+        assert sorted(tuples(warehouse.rejects.read(), "id", "reason")) == expected
+    assert "_hidden.xml" in caplog.text
+
+
+def test_a_rerun_reads_only_the_files_that_are_new(warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "1.xml").write_text(FIRST_FILE)
+    assert tuples(order_load.land_files(warehouse, str(inbox)), "file_name") == [("1.xml",)]
+    assert order_load.land_files(warehouse, str(inbox)).isEmpty()
+    (inbox / "old.xml").write_text(MENDED_FILE)
+    os.utime(inbox / "old.xml", (1000, 1000))
+    assert tuples(order_load.land_files(warehouse, str(inbox)), "file_name") == [("old.xml",)]
+
+
+def test_a_stored_id_is_dropped_silently_even_with_an_older_arrival(spark, warehouse):
+    order_load.insert_order_records(warehouse, order_feed(spark, [raw_order()]))
+    late = raw_order(customer_external_id="user-9") | {"record_id": 5, "ingested_at": ago(hours=5)}
+    order_load.insert_order_records(warehouse, order_feed(spark, [late]))
+    assert warehouse.rejects.read().isEmpty() and len(stored(warehouse)) == 2

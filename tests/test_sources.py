@@ -83,9 +83,38 @@ def test_a_service_is_fetched_in_waves_until_it_stops(spark, last_answer, status
     assert tuples(outcomes, "run_id", "run_status", "stop_offset") == [(7, status, 45)]
 
 
-def test_a_service_that_answers_only_garbage_is_given_up(spark):
-    service = PagedService(lambda *_: (200, "<html>"), 1, NOW, connections=2, max_wave_pages=4)
-    assert service.responses(spark).count() == 6
+def test_a_long_stretch_of_malformed_pages_does_not_end_a_run(spark):
+    def fetch(offset, limit):
+        body = "<html>" if 56 <= offset < 120 else '{"users": [{}]}'
+        return 200, body if offset < 200 else "{}"
+
+    responses = PagedService(fetch, 1, NOW, page_size=1).responses(spark)
+    landed = landing.pages_to_land(landing.first_responses(responses))
+    assert dict(tuples(landed.groupBy("kind").count())) == {"data": 136, "malformed": 64, "end": 1}
+
+
+def test_an_endless_service_is_an_error_if_pages_are_limited(spark):
+    with pytest.raises(ValueError, match="not ended after 10 pages"):
+        PagedService(lambda *_: (200, "<html>"), 1, NOW, max_pages=10).responses(spark)
+
+
+def test_values_beyond_the_parsers_limits_lose_no_user(spark):
+    digits = "9" * 1200
+    bodies = [
+        f'{{"users": [{{"id": -{digits[:39]}, "email": "\\" {digits}"}}], "other": 1.{digits}}}',
+        f'{{"other": "{"x" * 21_000_000}", "users": [{{"id": {digits}}}]}}',
+        f'{{{digits}: 1, "users": [{{}}]}}',
+    ]
+    users = explode_users(one_run(spark, *bodies), "page_id")
+    assert sorted(tuples(users, "page_id", "id", "email")) == [
+        (0, f"-{digits[:39]}", f'" {digits}'),
+        (1, digits, None),
+    ]
+
+
+def test_names_are_matched_as_written_whatever_the_namespace(spark):
+    document = '<r xmlns="urn:x" xmlns:y="urn:y"><order><items>2</items></order><y:order/></r>'
+    assert tuples(shred_orders(order_files(spark, ("a", document))), "items") == [("2",)]
 
 
 def test_fetching_from_a_url(tmp_path):

@@ -11,6 +11,7 @@ from fanfare.jobs.end_to_end import set_up
 from fanfare.jobs.warehouse import Warehouse
 from fanfare.plans.currency import seed_rates
 from fanfare.plans.integrity import audit
+from fanfare.streaming.loads import OrderFolderStream
 from tests import builders
 from tests.builders import NOW, PLANS, ago, order_xml, page, purchase, raw_order
 from tests.support import stop_at_write, tuples
@@ -24,11 +25,11 @@ def test_setup_can_be_repeated_and_its_views_follow_the_tables(spark, tmp_path):
     root = str(tmp_path / "it's a warehouse")
     with stop_at_write(2):
         set_up(spark, root, *stored)
-    catalog = set_up(spark, root, *stored, as_of=NOW)
+    set_up(spark, root, *stored, as_of=NOW)
     spends = "SELECT customer_id, monetary_usd_180 FROM mart.v_customer_fan_score"
     assert tuples(spark.sql(spends)) == [("user-1", 125)]
 
-    warehouse = catalog.warehouse
+    warehouse = Warehouse(spark, root)
     customer_load.upsert_customer_records(
         warehouse, builders.customer_feed(spark, [{"id": "2"}]), PLANS
     )
@@ -36,7 +37,6 @@ def test_setup_can_be_repeated_and_its_views_follow_the_tables(spark, tmp_path):
     warehouse.replace_rates(
         builders.table(spark, warehouse.rate_table.schema, [("GBP", Decimal(2))])
     )
-    catalog.refresh()
     assert sorted(tuples(spark.sql(spends))) == [("user-1", 400), ("user-2", None)]
 
     assert tuples(set_up(spark, root, *stored, as_of=NOW).row_counts()) == [
@@ -53,6 +53,16 @@ def test_setup_can_be_repeated_and_its_views_follow_the_tables(spark, tmp_path):
         set_up(spark, str(tmp_path / "other"))
 
 
+def test_a_stream_batch_of_a_new_month_shows_in_the_views(spark, tmp_path):
+    customers = builders.customers(spark, [{"customer_id": "user-1", "country": "Peru"}])
+    catalog = set_up(spark, str(tmp_path / "shop"), customers, as_of=NOW, prefix="streamed_")
+    assert tuples(catalog.country_summary()) == [("Peru", 1, 85, 85, 1, 0, 0)]
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "june.xml").write_text(order_xml(raw_order()))
+    OrderFolderStream(catalog.warehouse, str(tmp_path / "inbox")).catch_up()
+    assert tuples(catalog.country_summary()) == [("Peru", 0, None, None, 1, 1, 200)]
+
+
 def test_the_audit_finds_each_broken_constraint(spark):
     # The emails are made up for the test.
     people = [
@@ -78,7 +88,7 @@ def test_the_audit_finds_each_broken_constraint(spark):
 
 def test_the_command_line_from_feeds_to_answers(spark, tmp_path, capsys):
     # The customer is made up for the test.
-    anne = {"id": 1, "firstName": "anne", "phone": "+1 202 555 0143", "address": {"country": "usa"}}
+    anne = {"id": 1, "firstName": "anne", "phone": "2025550143 x12", "address": {"country": "usa"}}
     (tmp_path / "orders").mkdir()
     (tmp_path / "orders" / "june.xml").write_text(order_xml(raw_order()))
     for offset in range(0, 80, 10):
@@ -106,9 +116,10 @@ def test_the_command_line_from_feeds_to_answers(spark, tmp_path, capsys):
     assert run(
         "sql", "SELECT count(*) AS n FROM cli_core.customer", "--prefix", "cli_"
     ) == [{"n": 1}]
-    assert run(
-        "customers", "--page", "2"
-    ) == run("profile", "user-2") == run("replay-rejects") == []
+    assert run("customers", "--page", "2") == run("replay-rejects") == []
+    for command, detail in [("profile", "customer not found"), ("score", "fan score not found")]:
+        with pytest.raises(SystemExit, match=detail):
+            run(command, "user-2")
 
     (tmp_path / "orders" / "july.xml").write_text(order_xml(raw_order(order_id="A-2")))
     run("watch-orders", str(tmp_path / "orders"))
