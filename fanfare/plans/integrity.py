@@ -17,15 +17,9 @@ def audit(customers: DataFrame, activity: DataFrame, rates: DataFrame) -> DataFr
     """
     uses = activity.where(F.col("customer_id").isNotNull()).groupBy("customer_id").count()
     known = customers.select("customer_id", F.lit(True).alias("is_known")).distinct()
-    as_loaded = activity.selectExpr(
-        "order_id",
-        "activity_type",
-        "order_ts AS instant",
-        "created_at AS ingested_at",
-        *("items AS items_read", "items AS item_count"),
-        *("total_amount AS amount_read", "total_amount AS amount"),
-    )
     checks = [
+        _present("customer", customers, "customer_id"),
+        _present("currency_rates", rates, "currency_code"),
         _unique("customer", "repeated_customer_id", customers, F.col("customer_id")),
         _unique("customer", "duplicate_email", customers, F.lower("email")),
         _unique("currency_rates", "repeated_currency_code", rates, F.col("currency_code")),
@@ -38,7 +32,7 @@ def audit(customers: DataFrame, activity: DataFrame, rates: DataFrame) -> DataFr
         ),
         _report(
             "order_activity",
-            as_loaded,
+            as_loaded(activity),
             F.count("*"),
             **{reason: F.count_if(F.expr(rule.is_broken)) for reason, rule in RULES.items()},
         ),
@@ -46,6 +40,22 @@ def audit(customers: DataFrame, activity: DataFrame, rates: DataFrame) -> DataFr
     return reduce(DataFrame.union, checks)
 
 
+def as_loaded(activity: DataFrame) -> DataFrame:
+    """Give stored activity the columns on which the loader's `RULES` are stated."""
+    return activity.selectExpr(
+        "*",
+        "order_ts AS instant",
+        "created_at AS ingested_at",
+        *("items AS items_read", "items AS item_count"),
+        *("total_amount AS amount_read", "total_amount AS amount"),
+    )
+
+
+def _present(relation: str, rows: DataFrame, key: str) -> DataFrame:
+    missing = F.count_if(F.coalesce(key, F.lit("")) == "")
+    return _report(relation, rows, F.count("*"), **{f"missing_{key}": missing})
+
+
 def _unique(relation: str, rule: str, rows: DataFrame, key: Column) -> DataFrame:
     counts = rows.where(key.isNotNull()).groupBy(key).count()
     return _report(relation, counts, F.sum("count"), **{rule: F.sum(F.col("count") - 1)})
