@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fanfare.jobs import customer_load, restart_drills
 from fanfare.jobs.warehouse import Warehouse
 from fanfare.operators.skew import spread
-from fanfare.plans import customers, feed_quality, world_phones
+from fanfare.plans import customers, feed_quality, landing, world_phones
 from fanfare.queries.dates import FEEDS_HALF_WAY
 from fanfare.queries.inputs import cleaned_records, empty_warehouse, warehouse_with_customers
 from fanfare.sources.dataset import Dataset
@@ -17,6 +17,11 @@ from fanfare.sources.schemas import CUSTOMER_ATTRIBUTES
 from fanfare.sources.storage import scratch_folder
 
 
+def paged_json_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Read each recorded run of the paged service, and say where and why it stopped."""
+    return landing.run_outcomes(landing.first_responses(Dataset(spark, folder).customer_pages))
+
+
 def fetch_customer_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Page through each recorded run until it ends or fails, and list the pages landed."""
     warehouse = empty_warehouse(spark)
@@ -71,6 +76,14 @@ def load_customers(spark: SparkSession, folder: str) -> DataFrame:
     return _load_pages(Dataset(spark, folder)).customers
 
 
+def load_customers_worldwide(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer load as it runs without a table of plans, reading freely written phones."""
+    data = Dataset(spark, folder)
+    warehouse = warehouse_with_customers(data)
+    customer_load.load_customers(warehouse, data.customer_pages)
+    return warehouse.customers
+
+
 def customer_reject_log(spark: SparkSession, folder: str) -> DataFrame:
     """What the load of the paged feed could not take, from the written reject table."""
     rejects = _load_pages(Dataset(spark, folder)).rejects.read()

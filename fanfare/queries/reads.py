@@ -30,6 +30,12 @@ def customer_score(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.answer_score_lookups(data.customer_lookups, *data.core, AS_OF)
 
 
+def lookup_not_found(spark: SparkSession, folder: str) -> DataFrame:
+    """An explicit answer for each profile or score lookup of a customer who is not stored."""
+    data = Dataset(spark, folder)
+    return lookups.unanswered_lookups(data.customer_lookups, data.customers)
+
+
 def list_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The newest 1,000 matches of each activity search."""
     data = Dataset(spark, folder)

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fanfare.jobs import customer_load, end_to_end, order_load
-from fanfare.plans import feed_quality, integrity, scores
-from fanfare.queries.dates import FEEDS_END
+from fanfare.functions.times import instant
+from fanfare.jobs import customer_load, end_to_end, order_load, repair
+from fanfare.plans import feed_quality, integrity, migration, scores
+from fanfare.queries.dates import FEEDS_END, FEEDS_HALF_WAY
 from fanfare.queries.inputs import empty_warehouse, published_warehouse, unused_prefix
 from fanfare.sources.dataset import Dataset
-from fanfare.sources.storage import scratch_folder
+from fanfare.sources.storage import materialize, scratch_folder
+from fanfare.streaming.loads import OrderLoadStream
+from fanfare.streaming.replay import replay
 
 
 def setup_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,3 +57,45 @@ def feed_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 def audit_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Check the stored tables against their keys and the loaders' rules, as before an import."""
     return integrity.audit(*Dataset(spark, folder).core)
+
+
+def keep_views_current(spark: SparkSession, folder: str) -> DataFrame:
+    """What SQL users see after each `stage`: setup, both loads, a stream and a change of rates."""
+    data = Dataset(spark, folder)
+    catalog = end_to_end.set_up(
+        spark, scratch_folder(spark), *data.core[:2], as_of=FEEDS_END, prefix=unused_prefix()
+    )
+    warehouse, files = catalog.warehouse, data.order_files
+    is_early = F.col("ingested_at") < instant(FEEDS_HALF_WAY)
+    stages = []
+
+    def read_views() -> None:
+        stage = F.lit(len(stages) + 1).alias("stage")
+        stages.append(materialize(catalog.country_summary().select(stage, "*")))
+
+    read_views()
+    customer_load.load_customers(warehouse, data.customer_pages, data.phone_plans)
+    read_views()
+    order_load.load_orders(warehouse, files.where(is_early))
+    read_views()
+    replay(OrderLoadStream(warehouse), files.where(~is_early), order="ingested_at", deliveries=2)
+    read_views()
+    warehouse.replace_rates(data.rates)
+    read_views()
+    return reduce(DataFrame.union, stages)
+
+
+def reconcile_migrated_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Verify a migration: every key that a copy has lost, added, repeated or altered."""
+    data = Dataset(spark, folder)
+    reports = (
+        migration.differences(stored, copy, key).select(F.lit(relation).alias("relation"), "*")
+        for (relation, key), stored, copy in zip(migration.KEYS.items(), data.core, data.migrated)
+    )
+    return reduce(DataFrame.union, reports)
+
+
+def repair_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the migrated copies back under all constraints, and say what became of each row."""
+    data = Dataset(spark, folder)
+    return repair.repair_tables(empty_warehouse(spark), *data.migrated, data.phone_plans)
