@@ -1,9 +1,9 @@
 """Exact duplicates, by a tree-merge of sorted runs of digests, in Spark's own functions alone.
 
 Each input partition becomes one run: its distinct digests in order, each with the smallest id and
-the count of its rows. In every round, neighbouring runs merge into one, as in a binomial tree. A
+the count of its rows. At every level, neighbouring runs merge into one, as in a binomial tree. A
 run is stored as segments, one per range of digests, and only segments of the same range meet. So
-even the last round is spread over the cluster, and a text with a billion copies is never more
+even the last level is spread over the cluster, and a text with a billion copies is never more
 than one entry of a run.
 """
 
@@ -40,7 +40,9 @@ def exact_duplicates(docs: DataFrame, fan_in: int = 8, compare_texts: bool = Tru
     )
 
 
-def drop_exact_duplicates(docs: DataFrame, fan_in: int = 8, compare_texts: bool = True) -> DataFrame:
+def drop_exact_duplicates(
+    docs: DataFrame, fan_in: int = 8, compare_texts: bool = True
+) -> DataFrame:
     """The rows that `exact_duplicates` keeps, with all their columns."""
     kept = _decided_rows(docs, fan_in, compare_texts).where("kept").select("doc")
     rows = docs.select(document_key(), whole_row()).dropDuplicates(["doc"])
@@ -62,7 +64,7 @@ def _decided_rows(docs: DataFrame, fan_in: int, compare_texts: bool) -> DataFram
     count, last_run = rows.agg(F.count("*"), F.max("run")).first()
     runs = _sorted_runs(rows, segments=count // _SEGMENT_ENTRIES + 1)
     while last_run:
-        runs = _merge_round(runs, fan_in)
+        runs = _merge_level(runs, fan_in)
         last_run //= fan_in
 
     groups = runs.select(F.inline("entries"))
@@ -104,7 +106,7 @@ def _sorted_runs(rows: DataFrame, segments: int) -> DataFrame:
     )
 
 
-def _merge_round(runs: DataFrame, fan_in: int) -> DataFrame:
+def _merge_level(runs: DataFrame, fan_in: int) -> DataFrame:
     """Merge each `fan_in` runs. Equal fingerprints end up side by side, smallest keeper first."""
     merged = runs.groupBy(F.expr(f"run div {fan_in} AS run"), "segment").agg(
         F.sort_array(F.flatten(F.collect_list("entries"))).alias("merged")

@@ -7,7 +7,7 @@
 4. Within a tile, bit counts of hashed bitmaps bound each overlap from above. The pairs that remain
    are intersected exactly, as sorted arrays.
 
-No step loses a link. Texts are shuffled only if their bitmap leaves a chance, or their band is full.
+No step loses a link. A text is shuffled only if its bitmap leaves a chance or its band is crowded.
 """
 
 from __future__ import annotations
@@ -255,7 +255,7 @@ def _common_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's set size, the `digest` and `bitmap` of its set, and its rarest shingles as `prefix`.
+    """The size, `digest` and `bitmap` of each row's set, and its rarest shingles as `prefix`.
 
     A similar set lacks fewer shingles than the prefix has, so their prefixes have one in common.
     """

@@ -68,7 +68,9 @@ def pack_along_curve(
     )
 
 
-def assemble_sequences(pieces: DataFrame, sequence_tokens: int = 1024, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_tokens: int = 1024, pad_id: int = 0
+) -> DataFrame:
     """Join pieces into one row per `sequence_id`, with `ids`, `length`, `doc_ids` and `offsets`.
 
     A sequence is padded to `sequence_tokens`, unless its `length` is a power of two.

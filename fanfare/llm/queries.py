@@ -30,7 +30,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def standard_encoder(spark: SparkSession, tokenizer_folder: str | None = None) -> Encoder:
-    """The byte-level vocabulary in the given folder, by default the one that TOKENIZER_DIR names."""
+    """The byte-level vocabulary in the given folder, by default in TOKENIZER_DIR."""
     tokenizer_folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
     return Encoder(spark, os.path.join(tokenizer_folder, "byte_bpe_50k.json"), end_id=0)
 
@@ -83,7 +83,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 largest inner products, among all vectors, of every twentieth vector."""
     vectors = read_table(spark, folder, "embeddings")
-    return VectorIndex.build(vectors).search(vectors.where("vec_id % 20 = 0"), 20, SEARCH_RELAXATION)
+    queries = vectors.where("vec_id % 20 = 0")
+    return VectorIndex.build(vectors).search(queries, 20, SEARCH_RELAXATION)
 
 
 def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +93,7 @@ def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's severity, from 0 for clean to 3, and whether it is `predicted` to be toxic."""
+    """Each document's severity, from 0 for clean to 3, and whether it is `predicted` toxic."""
     docs = read_table(spark, folder, "documents")
     model = ToxicityModel.fit(docs, training_labels(spark, folder), toxic_grades=3)
     predicted = (F.col("grade") > 0).cast("int").alias("predicted")
@@ -110,7 +111,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in the sequences of 1,024 tokens, with its checksum."""
+    """Each piece's place in the sequences of 1,024 tokens, and the checksum of its ids."""
     pieces = pack_along_curve(read_table(spark, folder, "documents"), standard_encoder(spark))
     return pieces.select(
         "doc_id", "start", "length", _ids_checksum(), "doc_tokens", "sequence_id", "offset"

@@ -82,7 +82,8 @@ class ToxicityModel:
 
         texts = spread(docs.select(F.col("doc_id").cast("bigint"), "text"))
         weighed = texts.mapInArrow(weigh, "doc_id BIGINT, latent DOUBLE")
-        above = [(1 + F.tanh((F.col("latent") - edge) / 2)) / 2 for edge in self.thresholds.tolist()]
+        margins = (F.col("latent") - edge for edge in self.thresholds.tolist())
+        above = [1 / (1 + F.exp(-margin)) for margin in margins]
         likely = [(chance >= 0.5).cast("int") for chance in above]
         return weighed.select(
             "doc_id",

@@ -26,7 +26,9 @@ from fanfare.llm.warc_records import RECORD_SCHEMA, format_record, parse_record
 from fanfare.operators.skew import lookup_join
 from fanfare.sources.storage import materialize, qualified
 
-_INDEX = "record_id STRING, page_id BIGINT, bundle STRING, frame BIGINT, offset BIGINT, length BIGINT"
+_INDEX = """
+    record_id STRING, page_id BIGINT, bundle STRING, frame BIGINT, offset BIGINT, length BIGINT
+"""
 
 # So many neighbouring frames go to the same task, which then reads the seek table once for all.
 _FRAMES_PER_READ = 32
@@ -107,7 +109,9 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .where("pages > 1")
         .drop("pages")
     )
-    joined = lookup_join(hashed, originals, "content_hash", "left", spread_by=page, keys_like=hashes)
+    joined = lookup_join(
+        hashed, originals, "content_hash", "left", spread_by=page, keys_like=hashes
+    )
     return joined.withColumn("original", F.when(F.col("original") != page, F.col("original")))
 
 

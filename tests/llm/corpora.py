@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 # Names that the operators use for working columns, and one that needs quoting.
-CLASHING = "doc row key lot size score copies class lines removed ids label weight _salt a.b".split()
+CLASHING = "doc row key lot size score copies class lines removed ids label _salt a.b".split()
 
 
 def prose(seed: int, words: int, vocabulary: int = 5000, stem: str = "w") -> str:

@@ -23,7 +23,8 @@ def labels(spark, rows):
 
 def rude(number, grade):
     dice = random.Random(number)
-    insults = [f"{dice.choice(['Grum', 'snarf'])}{dice.randrange(999)}!" for _ in range(grade**2 * 2)]
+    stems = (dice.choice(["Grum", "snarf"]) for _ in range(grade**2 * 2))
+    insults = [f"{stem}{dice.randrange(999)}!" for stem in stems]
     return " ".join([prose(number, dice.randrange(20, 200), 50), *insults])
 
 

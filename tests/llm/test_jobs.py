@@ -82,9 +82,9 @@ def test_the_mix_meets_every_target(spark, folder):
 
 
 def test_every_page_is_read_back(spark, folder):
-    sizes = sql_records("SELECT page_id, strlen(html) AS payload_bytes FROM pages ORDER BY 1", folder)
+    sizes = "SELECT page_id, strlen(html) AS payload_bytes FROM pages ORDER BY 1"
     found = queries.archived_pages(spark, folder).select("page_id", "payload_bytes")
-    assert records(found.orderBy("page_id")) == sizes
+    assert records(found.orderBy("page_id")) == sql_records(sizes, folder)
 
 
 def test_the_search_recalls_what_brute_force_finds(spark, data_dir):
@@ -103,7 +103,8 @@ def test_the_search_recalls_what_brute_force_finds(spark, data_dir):
 )
 def test_classifiers_find_both_classes_among_held_out_documents(spark, data_dir, job, label):
     folder = f"{data_dir}/sf0.1"
-    held = job(spark, folder).where("held_out").join(queries.read_table(spark, folder, "labels"), "doc_id")
+    labels = queries.read_table(spark, folder, "labels")
+    held = job(spark, folder).where("held_out").join(labels, "doc_id")
     recalls = held.groupBy(label).agg(F.avg((F.col(label) == F.col("predicted")).cast("int")))
     assert [recall > 0.88 for _, recall in recalls.collect()] == [True, True]
 
@@ -139,7 +140,8 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, folder):
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     tokens = sum(map(len, plain_ids(row.text for row in docs.collect())))
-    assert pieces.agg(F.sum("length"), F.max("sequence_id")).first() == (tokens, (tokens - 1) // 1024)
+    packed, last_sequence = pieces.agg(F.sum("length"), F.max("sequence_id")).first()
+    assert (packed, last_sequence) == (tokens, (tokens - 1) // 1024)
 
 
 def test_the_pipeline_runs_on_empty_tables(spark, folder, tmp_path):

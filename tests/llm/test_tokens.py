@@ -74,7 +74,8 @@ def test_token_files_are_flat_and_in_id_order(spark, encoder, tmp_path):
 
 @pytest.mark.parametrize("end_id", [0, 2**32 - 1])
 def test_odd_rows_round_trip_in_both_widths(spark, tmp_path, end_id):
-    write_token_files(corpus(spark, ODD_ROWS), str(tmp_path), Encoder(spark, tokenizer_file(), end_id))
+    encoder = Encoder(spark, tokenizer_file(), end_id)
+    write_token_files(corpus(spark, ODD_ROWS), str(tmp_path), encoder)
     read = tuples(read_token_files(spark, str(tmp_path)).orderBy("start"), "doc_id", "ids")
     expected = [[*ids[:-1], end_id] for ids in plain_ids(row[1] for row in ODD_ROWS)]
     assert [doc_id for doc_id, _ in read[:3]] == [None, None, -1]
@@ -130,7 +131,9 @@ def test_documents_on_one_topic_share_sequences(spark, encoder):
     assert sum(len(own) == 1 for own in seen.values()) > 0.8 * len(seen)
 
 
-@pytest.mark.parametrize(("words", "last"), [(11, [257, 257, 257, 0]), (10, [257, 257, 0] + [9] * 5)])
+@pytest.mark.parametrize(
+    ("words", "last"), [(11, [257, 257, 257, 0]), (10, [257, 257, 0] + [9] * 5)]
+)
 def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, encoder, words, last):
     pieces = pack_along_curve(corpus(spark, [(1, " a" * words, "a")]), encoder, 8)
     sequences = sorted(tuples(assemble_sequences(pieces, 8, pad_id=9), "sequence_id", "ids"))

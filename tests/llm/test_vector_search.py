@@ -1,6 +1,7 @@
 """Vantage-point search against brute force."""
 
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -23,14 +24,10 @@ def brute_force(vectors, query_ids, count):
         yield from ((query, rank, n, scores[n]) for rank, n in enumerate(nearest[:count], 1))
 
 
-def compared_pairs(monkeypatch, tree, queries, relax):
-    sizes, largest = [], vantage_tree._largest
-    with monkeypatch.context() as patch:
-        patch.setattr(
-            vantage_tree, "_largest", lambda best, more: sizes.append(more.size) or largest(best, more)
-        )
+def compared_pairs(tree, queries, relax):
+    with patch.object(vantage_tree, "_largest", wraps=vantage_tree._largest) as largest:
         tree.search(queries, 10, relax)
-    return sum(sizes)
+    return sum(call.args[1].size for call in largest.call_args_list)
 
 
 def test_factor_one_is_exact_with_uneven_norms_ties_and_a_hot_vector(spark, like_a_cluster):
@@ -50,11 +47,11 @@ def test_many_tied_matches_are_thinned_out_on_the_way(monkeypatch):
     assert (found.tolist(), scores.tolist()) == ([200, 0, 1, 2], [1, 0, 0, 0])
 
 
-def test_pruning_skips_work_and_more_so_when_relaxed(monkeypatch):
+def test_pruning_skips_work_and_more_so_when_relaxed():
     vectors = np.random.default_rng(1).standard_normal((20_000, 5))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     tree = VantageTree.build(vectors)
-    exact, relaxed = (compared_pairs(monkeypatch, tree, vectors[:100], relax) for relax in (1, 3))
+    exact, relaxed = (compared_pairs(tree, vectors[:100], relax) for relax in (1, 3))
     assert relaxed < exact / 2 and exact < 0.3 * 100 * len(vectors)
 
 

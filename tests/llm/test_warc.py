@@ -41,12 +41,13 @@ def test_equal_payloads_revisit_the_largest_id(spark, like_a_cluster, tmp_path):
 def test_payloads_under_the_limit_are_always_responses(spark, tmp_path):
     rows = [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "aé"), (4, "u", "aé")]
     found = archive(spark, rows, tmp_path, min_revisit_bytes=3)
-    assert sorted(tuples(found, "page_id", "refers_to")) == [(1, None), (2, None), (3, 4), (4, None)]
+    assert dict(tuples(found, "page_id", "refers_to")) == {1: None, 2: None, 3: 4, 4: None}
 
 
 def test_odd_pages_round_trip(spark, tmp_path):
     nested, long = "漢\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n", prose(0, 300_000)
-    rows = [(None, None, None), (0, "", ""), (1, "a b\r\nWARC-Type: x", nested)] + [(2, "u", long)] * 2
+    rows = [(None, None, None), (0, "", ""), (1, "a b\r\nWARC-Type: x", nested)]
+    rows += [(2, "u", long)] * 2
     found = archive(spark, rows, tmp_path, captured_at=datetime(2025, 1, 2, tzinfo=UTC))
     assert_same_rows(
         tuples(found, "page_id", "url", "record_type", "refers_to", "payload"),
