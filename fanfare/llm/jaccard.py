@@ -16,6 +16,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from operator import methodcaller
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from fanfare.llm.corpus import (
     small_batches,
     whole_row,
 )
-from fanfare.llm.shingles import bitmap, shingle_sets, tile_links, with_candidates
+from fanfare.llm.shingles import bitmap, candidate_groups, shingle_sets, tile_links
 from fanfare.llm.tiles import (
     BAND,
     TILE,
@@ -298,17 +299,20 @@ def _blocks(rows: DataFrame) -> DataFrame:
 
 
 def _screened(members: DataFrame, rows: DataFrame, ratio: Fraction) -> DataFrame:
-    """Drop the members of one-tile bands whose bitmap alone rules out every partner.
+    """Replace each band that is not crowded by the groups in it that bitmaps cannot rule out.
 
-    Most blocks come from one shared phrase. A bitmap is a twentieth of the size of its text.
+    Most blocks come from one shared phrase, and a bitmap is a twentieth of the size of its text. A
+    group becomes a band named after its members, so it is compared once however often it is found.
     """
-    band, own = [*BAND, "members", "capacity"], ["class", "n_shingles"]
 
-    def hopeful(key: tuple, classes: tuple, sizes: tuple, bitmaps: tuple) -> Iterator[tuple]:
-        return ((*key, classes[n], sizes[n]) for n in with_candidates(sizes, bitmaps, ratio))
-
-    signed = members.join(rows.selectExpr("row_id AS class", "bitmap"), "class")
-    schema = pa.schema(dict.fromkeys(band + own, pa.int64()))
-    fitting = signed.where("members <= capacity")
-    kept = map_tiles(fitting, band, [*own, "bitmap"], lambda a: a.to_pylist(), hopeful, schema)
-    return kept.unionByName(members.where("members > capacity"))
+    def regroup(_: tuple, classes: tuple, sizes: tuple, bitmaps: tuple) -> Iterator[tuple]:
+        for group in candidate_groups(sizes, bitmaps, ratio):
+            name = xxhash.xxh3_64_intdigest(np.take(classes, group)) >> 1
+            yield from ((name, -1, len(group), len(group), classes[n], sizes[n]) for n in group)
+
+    own = ["class", "n_shingles"]
+    schema = pa.schema(dict.fromkeys([*BAND, "members", "capacity", *own], pa.int64()))
+    bitmaps = rows.selectExpr("row_id AS class", "bitmap")
+    fitting = members.where("members <= capacity").join(bitmaps, "class")
+    groups = map_tiles(fitting, BAND, [*own, "bitmap"], methodcaller("to_pylist"), regroup, schema)
+    return groups.distinct().unionByName(members.where("members > capacity"))

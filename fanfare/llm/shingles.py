@@ -50,14 +50,16 @@ def bitmap(codes: np.ndarray) -> bytes:
     return np.packbits(np.bincount(codes & (bits - 1), minlength=bits) & 1 == 1).tobytes()
 
 
-def with_candidates(
+def candidate_groups(
     sizes: Sequence[int], bitmaps: Sequence[bytes], threshold: Fraction
-) -> np.ndarray:
-    """The positions of the sets that may be similar to another, going by their bitmaps."""
-    hopeful = np.zeros(len(sizes), bool)
+) -> list[np.ndarray]:
+    """The positions of each group of sets that their bitmaps alone cannot tell apart."""
+    groups = np.arange(len(sizes))
     for small, larger in _candidates(np.array(sizes), bitmaps, threshold):
-        hopeful[small] = hopeful[larger] = True
-    return np.flatnonzero(hopeful)
+        joining = np.zeros(len(sizes), bool)
+        joining[groups[larger]] = True
+        groups[joining[groups]] = groups[small]
+    return [np.flatnonzero(groups == group) for group in np.flatnonzero(np.bincount(groups) > 1)]
 
 
 def tile_links(

@@ -72,8 +72,8 @@ def test_the_bitmap_bound_loses_no_pair(sets, tenths):
     found = shingles.tile_links(colliding, labels, labels, ratio, merge_groups=False)
     assert [(i, j) for i, j, _ in found] == all_links(sets, ratio)
     bitmaps = list(map(shingles.bitmap, colliding))
-    hopeful = set(shingles.with_candidates(list(map(len, sets)), bitmaps, ratio))
-    assert all(hopeful.issuperset(link) for link in all_links(sets, ratio))
+    groups = list(map(set, shingles.candidate_groups(list(map(len, sets)), bitmaps, ratio)))
+    assert all(any(map(set(link).issubset, groups)) for link in all_links(sets, ratio))
 
 
 def test_bitmaps_spare_unrelated_sets_the_intersection(monkeypatch):
