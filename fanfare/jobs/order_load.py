@@ -29,8 +29,8 @@ def load_orders(warehouse: Warehouse, source: str | DataFrame) -> None:
 def land_files(warehouse: Warehouse, source: str | DataFrame) -> DataFrame:
     """Land each file once, whole and unchanged. Returns every delivery with its `source_id`.
 
-    `source` is a folder of XML files, or a table with one row per delivered file. A file whose name,
-    size and time were already seen in that folder is no new delivery.
+    `source` is a folder of XML files, or a table with one row per delivered file. A file whose
+    name, size and time were already seen in that folder is no new delivery.
     """
     if not isinstance(source, str):
         deliveries = materialize(landing.identify_files(source))

@@ -55,7 +55,9 @@ def list_xml_folder(spark: SparkSession, folder: str, known: DataFrame | None =
     return new.union(spark.createDataFrame(empty, LISTING)) if empty else new
 
 
-def read_xml_folder(spark: SparkSession, folder: str, listing: DataFrame | None = None) -> DataFrame:
+def read_xml_folder(
+    spark: SparkSession, folder: str, listing: DataFrame | None = None
+) -> DataFrame:
     """The `file_id`, `file_name`, `ingested_at` and `payload` of all files, or of those listed.
 
     Files older than all in the `listing` are not opened.

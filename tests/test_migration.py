@@ -73,7 +73,11 @@ def test_a_repair_keeps_or_quarantines_every_row_once(spark, tmp_path):
         report = repair_tables(target, *copies(spark), PLANS).orderBy("relation", "row_id")
     assert tuples(report, "outcome") == [(outcome,) for _, outcome in RATES + CUSTOMERS + ACTIVITY]
 
-    repaired = [("A", "a@example.com", None), ("a", None, None), ("b", "b@example.com", "+12025550143")]
+    repaired = [
+        ("A", "a@example.com", None),
+        ("a", None, None),
+        ("b", "b@example.com", "+12025550143"),
+    ]
     assert sorted(tuples(target.customers, "customer_id", "email", "phone_e164")) == repaired
     with_email = report.where("email IS NOT NULL")
     assert tuples(with_email, "natural_key", "email", "phone_e164") == repaired[::2]

@@ -11,6 +11,7 @@ from fanfare.jobs.end_to_end import set_up
 from fanfare.jobs.warehouse import Warehouse
 from fanfare.plans.currency import seed_rates
 from fanfare.plans.integrity import audit
+from fanfare.queries.warehouse import keep_views_current, raw_feeds_to_fanbase
 from fanfare.streaming.loads import OrderFolderStream
 from tests import builders
 from tests.builders import NOW, PLANS, ago, order_xml, page, purchase, raw_order
@@ -63,6 +64,16 @@ def test_a_stream_batch_of_a_new_month_shows_in_the_views(spark, tmp_path):
     assert tuples(catalog.country_summary()) == [("Peru", 0, None, None, 1, 1, 200)]
 
 
+def test_the_views_change_with_every_stage_and_end_up_as_after_one_run(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    stages = keep_views_current(spark, folder)
+    totals = stages.groupBy("stage").sum("customers", "activities_90d", "usd_180").drop("stage")
+    assert len(set(tuples(totals))) == 5
+    columns = ("country", "fans_count", "avg_fan_score", "median_fan_score", "customers")
+    straight = tuples(raw_feeds_to_fanbase(spark, folder), *columns)
+    assert sorted(tuples(stages.where("stage = 4"), *columns)) == sorted(straight)
+
+
 def test_the_audit_finds_each_broken_constraint(spark):
     # The emails are made up for the test.
     people = [
