@@ -9,12 +9,13 @@ import logging
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 
-_MAX_STEPS = 20_000
+_MAX_STEPS = 5000
 _TOLERANCE = 1e-3
-_REMEMBERED_LOSSES = 10
+_REMEMBERED_STEPS = 20
 
 
 @dataclass(frozen=True)
@@ -74,22 +75,39 @@ def fit_ordinal(
 def _minimise(
     objective: Callable, point: np.ndarray, curvature: np.ndarray, bounded: int
 ) -> np.ndarray:
-    """Spectral projected gradient descent, keeping the first `bounded` coordinates at 0 or more."""
+    """Projected L-BFGS, which keeps the first `bounded` coordinates at 0 or more."""
     lowest = np.where(np.arange(len(point)) < bounded, 0, -np.inf)
     loss, gradient = objective(point)
-    losses, rate = deque([loss], _REMEMBERED_LOSSES), 1.0
+    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
     for _ in range(_MAX_STEPS):
-        pull = np.where((point <= lowest) & (gradient > 0), 0, gradient)
-        if np.abs(pull / np.sqrt(curvature)).max() < _TOLERANCE:
+        is_free = (point > lowest) | (gradient < 0)
+        if np.abs(is_free * gradient / np.sqrt(curvature)).max() < _TOLERANCE:
             return point
-        step = np.maximum(point - rate * gradient / curvature, lowest) - point
-        loss, next_gradient = objective(point + step)
-        if loss > max(losses) + 1e-4 * gradient @ step:
-            rate /= 4
-            continue
-        bend = step @ (next_gradient - gradient)
-        rate = step @ (curvature * step) / bend if bend > 0 else 1.0
-        point, gradient = point + step, next_gradient
-        losses.append(loss)
+        direction = _direction(gradient, curvature, history, is_free)
+        for halvings in count():
+            moved = np.maximum(point + direction / 2**halvings, lowest)
+            next_loss, next_gradient = objective(moved)
+            if next_loss <= loss + 1e-4 * min(gradient @ (moved - point), 0):
+                break
+        history.append((moved - point, next_gradient - gradient))
+        point, loss, gradient = moved, next_loss, next_gradient
     logging.getLogger(__name__).warning("the regression stopped before it had converged")
     return point
+
+
+def _direction(
+    gradient: np.ndarray, curvature: np.ndarray, history: deque, is_free: np.ndarray
+) -> np.ndarray:
+    """The quasi-Newton step of the free coordinates, by the two-loop recursion."""
+    pairs = ((step * is_free, change * is_free) for step, change in history)
+    usable = [(step, change) for step, change in pairs if step @ change > 1e-12]
+    direction, shares = -gradient * is_free, []
+    for step, change in reversed(usable):
+        shares.append(step @ direction / (step @ change))
+        direction -= shares[-1] * change
+    direction /= curvature
+    for step, change in usable[-1:]:
+        direction *= step @ change / (change @ (change / curvature))
+    for step, change in usable:
+        direction += (shares.pop() - change @ direction / (step @ change)) * step
+    return direction
