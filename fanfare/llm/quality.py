@@ -61,6 +61,7 @@ class QualityModel:
         smoothed share of good labels, which is one half if there are none.
         """
         texts, is_good = _collect_sample(docs, labels, label, max_rows, max_bytes)
+        pa.default_memory_pool().release_unused()
         if is_good.all() or not is_good.any():
             odds = (1 + is_good.sum()) / (1 + (~is_good).sum())
             return cls(b"", b"", (0.0, 0.0), -float(np.log(odds)))
@@ -107,7 +108,10 @@ def _collect_sample(
 
 def _dictionaries(texts: np.ndarray, is_good: np.ndarray, size: int) -> tuple[bytes, bytes]:
     """Each line is used once, and not at all if both classes have it: boilerplate tells nothing."""
-    good, bad = (dict.fromkeys(b"\n".join(texts[own]).split(b"\n")) for own in (is_good, ~is_good))
+    good, bad = (
+        dict.fromkeys(line for text in texts[own] for line in text.split(b"\n"))
+        for own in (is_good, ~is_good)
+    )
     return (
         _train([line for line in good if line not in bad], size),
         _train([line for line in bad if line not in good], size),
