@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fanfare.session import temporary_settings
 
+KEY_TYPE = "STRUCT<doc_id: BIGINT, text_hash: BIGINT>"
 SLICE_BYTES = 3 * 1024 * 1024
 
 # What a row costs besides its text, so that a slice of empty texts is bounded as well.
@@ -22,8 +23,8 @@ _ROW_BYTES = 1024
 
 def document_key() -> Column:
     """The struct `doc`, which identifies a document even if its id is null or used twice."""
-    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64("text").alias("text_hash")).alias("doc")
+    # With exactly the type that a stored key has, a join can reuse a shuffle by this key.
+    return F.struct("doc_id", F.xxhash64("text")).cast(KEY_TYPE).alias("doc")
 
 
 def first_document(key: str) -> Column:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fanfare.llm.corpus import (
+    KEY_TYPE,
     bounded_slices,
     document_key,
     first_document,
@@ -282,8 +283,7 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 }
             )
 
-    signature = "n_shingles BIGINT, digest BINARY, bitmap BINARY, prefix ARRAY<BIGINT>"
-    schema = f"doc {dict(texts.dtypes)['doc']}, {signature}"
+    schema = f"doc {KEY_TYPE}, n_shingles LONG, digest BINARY, bitmap BINARY, prefix ARRAY<LONG>"
     return texts.mapInArrow(sign, schema).withColumn("row_id", F.monotonically_increasing_id())
 
 

@@ -14,7 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fanfare.llm.corpus import bounded_slices, document_key, pack_bytes, small_batches, unpack_bytes
+from fanfare.llm.corpus import (
+    KEY_TYPE,
+    bounded_slices,
+    document_key,
+    pack_bytes,
+    small_batches,
+    unpack_bytes,
+)
 from fanfare.llm.hilbert import KEY_BITS, hilbert_keys
 from fanfare.llm.tokens import ID_TYPE, Encoder
 from fanfare.operators.ordered import position, running_sum, scan
@@ -108,7 +115,7 @@ def _encode(docs: DataFrame, encoder: Encoder, dimensions: int, seed: int) -> Da
             )
 
     texts = spread(docs.select(document_key(), "text"))
-    schema = f"doc {dict(texts.dtypes)['doc']}, doc_tokens BIGINT, curve_key BIGINT, ids BINARY"
+    schema = f"doc {KEY_TYPE}, doc_tokens BIGINT, curve_key BIGINT, ids BINARY"
     return texts.mapInArrow(encode, schema).withColumn("row_id", F.monotonically_increasing_id())
 
 

@@ -125,9 +125,11 @@ def test_a_large_group_of_near_copies_is_connected_without_pairing_chunks(spark,
     assert tuples(found.groupBy("component_id").count()) == [(0, 3000)]
 
 
-def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark):
+def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark, like_a_cluster):
     docs = corpus(spark, ODD_ROWS)
     kept = drop_near_duplicates(docs)
+    # One shuffle of the documents, and one of the keys to drop.
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
     assert kept.columns == docs.columns
     assert_same_rows(tuples(kept), [tuples(docs)[i] for i in (0, 1, 2, 4, 5, 6, 7, 9, 11)])
 
