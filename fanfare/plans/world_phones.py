@@ -54,12 +54,12 @@ def normalise_phones(
     a `valid` number has a `phone_e164`.
     """
     number = F.col("_number")
-    verdict = _POSSIBLE.status(number)
+    by_length = _POSSIBLE.status(number)
     status = (
         F.when(number.rlike(r"\A\d+\z"), "no_country")
         .when(F.col("phone_e164").isNotNull(), "valid")
-        .when(verdict == "valid", "possible")
-        .otherwise(verdict)
+        .when(by_length == "valid", "possible")
+        .otherwise(by_length)
     )
     dialled = _with_number(records, phone, country)
     return compute_once(
