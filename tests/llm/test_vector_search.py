@@ -4,7 +4,6 @@ import math
 from unittest.mock import patch
 
 import numpy as np
-import pytest
 
 from fanfare.llm import vantage_tree
 from fanfare.llm.vantage_tree import VantageTree
