@@ -126,11 +126,11 @@ class Warehouse:
 
     def append_activity(self, activity: DataFrame) -> None:
         """Append new rows, each with the `arrival` of the record that it came from."""
-        # Ranges spread the current month over all tasks and keep a few old orders from giving each
-        # task a tiny file in every month. Sorted by customer, files can be skipped by lookups.
-        layout = ("order_month", "customer_id", "order_id")
-        arranged = _with_month(activity).repartitionByRange(*layout).sortWithinPartitions(*layout)
-        self.activity_table.append(arranged)
+        # Rebalancing splits a large month and keeps a few old orders from giving each task a tiny
+        # file in every month. Unlike ranges, it needs no sample, so the rows are computed once.
+        # Sorted by customer, most pages of a file can be skipped by lookups.
+        by_month = _with_month(activity).hint("rebalance", "order_month")
+        self.activity_table.append(by_month.sortWithinPartitions("order_month", "customer_id"))
 
     def replace_rates(self, rates: DataFrame | None = None) -> None:
         """Replace all rates, by default with the seed rates."""

@@ -4,6 +4,7 @@ import json
 import os
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from fanfare.jobs import customer_load, order_load
@@ -93,6 +94,25 @@ def test_orders_of_any_age_are_stored_by_month(spark, warehouse):
     assert sorted(tuples(may, "order_id")) == [(times[2],), ("S-0",)]
 
 
+def test_activity_is_read_once_and_stored_in_one_sorted_file_per_small_month(spark, tmp_path):
+    bought = [purchase(f"user-{n * 7 % 50}", ago(days=10 + n % 3 * 30), "5") for n in range(300)]
+    activity = builders.activity(spark, bought).repartition(4)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    source = activity.mapInArrow(counted, activity.schema)
+    Warehouse(spark, str(tmp_path)).import_stored(activity=source)
+    assert rows_read.value == 300
+    files = tmp_path.glob("core/order_activity/*/*.parquet")
+    customers = [pq.read_table(file)["customer_id"].to_pylist() for file in files]
+    assert [len(own) for own in customers] == [100, 100, 100]
+    assert all(own == sorted(own) for own in customers)
+
+
 def test_a_replay_recovers_orders_once(spark, warehouse):
     order_load.load_orders(warehouse, order_files(spark, *FILES))
     customer_load.upsert_customer_records(warehouse, customer_feed(spark, [{"id": "9"}]), PLANS)
