@@ -7,6 +7,7 @@ in each slice, and corrects the result with one summary row per slice.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -14,7 +15,7 @@ from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType
 
 from fanfare.operators.projection import compute_once
 from fanfare.operators.skew import SAMPLES_PER_SLICE, sorted_sample
@@ -115,8 +116,9 @@ def scan(
         listed = F.lit(f"[{','.join(points)}]")
         bounds = F.sort_array(F.from_json(listed, ArrayType(point_type), _EXACT_JSON))
         sliced = _with_slice(rows.withColumn("_point", F.when(is_cut, point)), bounds, len(points))
+        large = sliced.where(is_cut & _has_key_of(cuts, rows, by))
         # One row per slice, and the sample bounds the number of slices.
-        summaries = F.broadcast(_summaries(sliced.where(is_cut), bounds, measures))
+        summaries = F.broadcast(_summaries(large, bounds, measures))
         rows = sliced.join(summaries, "_slice", "left")
         far = {name: F.col(f"_far_{name}") for name in measures}
     else:
@@ -187,6 +189,14 @@ def _cut_points(rows: DataFrame, group: Column, point: Column) -> dict[int, list
     return cuts
 
 
+def _has_key_of(cuts: Mapping[int, list[str]], rows: DataFrame, by: Sequence[str]) -> Column:
+    """True in all groups that are cut. Unlike their hash, a leading text key reaches the files."""
+    if not by or rows.select(by[0]).schema[0].dataType != StringType():
+        return F.lit(True)
+    keys = {json.loads(start)["group"].get("c0") for start, *_ in cuts.values()}
+    return F.col(by[0]).isin(sorted(keys - {None})) | (F.isnull(by[0]) & F.lit(None in keys))
+
+
 def _with_slice(rows: DataFrame, bounds: Column, count: int) -> DataFrame:
     """Number each `_point` by the last bound at or before it; 0 if that is of another group.
 

@@ -2,7 +2,15 @@
 
 import pytest
 
-from fanfare.plans import customer_search, estimates, lookups, order_search, score_history, scores
+from fanfare.plans import (
+    customer_search,
+    engagement,
+    estimates,
+    lookups,
+    order_search,
+    score_history,
+    scores,
+)
 from fanfare.plans.customers import clean_feed
 from fanfare.plans.orders import split_valid, validate_feed
 from fanfare.sources.dataset import Dataset
@@ -97,3 +105,12 @@ def test_reports_around_the_score_do_not_scan_the_activity_again_and_again(data,
     ]:
         plan = plan_of(rows)
         assert plan.count("order_activity.parquet") == scans and "Arrow" not in plan
+
+
+def test_the_second_scan_of_an_ordered_report_asks_only_for_the_large_customers(data, plan_of):
+    for rows in (
+        score_history.score_at_purchase(data.activity, data.rates),
+        engagement.engagement_conversion(data.activity),
+    ):
+        pushed = [line for line in plan_of(rows).splitlines() if line.startswith("PushedFilters")]
+        assert sum("user-1" in line for line in pushed) == 1
