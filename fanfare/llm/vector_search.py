@@ -1,7 +1,8 @@
 """Nearest neighbours by inner product, from one vantage-point tree per shard.
 
 Vectors are dealt to shards by a hash of their id, so shards stay even however the vectors cluster
-or repeat. Each block of queries searches every shard, and the shards' answers are merged.
+or repeat. Each block of queries searches every shard, and the shards' answers are merged. A shard
+is copied once per block and a block once per shard, which costs least when they are equally large.
 """
 
 from __future__ import annotations
@@ -29,6 +30,11 @@ _ARRAYS = {
 }
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
+_PART_VALUES = 2**20
+
+# So many queries of a block walk a tree together, which bounds the matches held at a time.
+_QUERIES_PER_WALK = 1024
+
 
 @dataclass(frozen=True)
 class VectorIndex:
@@ -43,7 +49,7 @@ class VectorIndex:
     shards: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, shard_values: int = 2**20) -> VectorIndex:
+    def build(cls, vectors: DataFrame, shard_values: int = _PART_VALUES) -> VectorIndex:
         """Index every usable row, in shards of about `shard_values` components."""
         usable = _usable(vectors)
         shards = (usable.agg(F.sum("dimensions")).first()[0] or 0) // shard_values + 1
@@ -52,18 +58,21 @@ class VectorIndex:
         return cls(materialize(dealt.applyInArrow(_build_shard, schema)), shards)
 
     def search(
-        self, queries: DataFrame, count: int, relax: float = 1.0, block_queries: int = 1024
+        self, queries: DataFrame, count: int, relax: float = 1.0, block_queries: int = 16_384
     ) -> DataFrame:
         """Each query's `count` nearest: `query_id`, `rank` from 1, `vec_id` and `score`.
 
         The score is the inner product of the original vectors in double precision. Ties go to the
         smaller id, and no query finds its own id. With `relax` at 1 the search is exact. A larger
         factor prunes more and may miss neighbours; `recall` tells how many.
+
+        A block has up to about `block_queries` queries, and fewer if the vectors are long.
         """
         if count < 1 or not 1 <= relax < math.inf:
             raise ValueError("the count must be positive, and the factor at least 1")
         usable = _usable(queries)
-        blocks = usable.count() // block_queries + 1
+        rows, values = usable.agg(F.count("*"), F.sum("dimensions")).first()
+        blocks = max(rows // block_queries, (values or 0) // _PART_VALUES) + 1
         pairing = ["dimensions", "shard", "block"]
         trees = self.trees.withColumn("block", _each_of(blocks))
         asked = usable.withColumn("block", _deal(blocks)).withColumn("shard", _each_of(self.shards))
@@ -134,10 +143,14 @@ def _search_shard(shard: pa.Table, block: pa.Table, count: int, relax: float) ->
     query_ids, queries = _by_id(block)
     tree = VantageTree(arrays.pop("vectors").reshape(-1, queries.shape[1]), **arrays)
 
-    # One more than asked for, since a query may find itself.
-    asking, found, scores = tree.search(queries, count + 1, relax)
-    matches, copy = np.nonzero(np.arange(count + 1) < np.diff(id_starts)[found, None])
-    askers, partners = query_ids[asking[matches]], ids[id_starts[found[matches]] + copy]
-    other = askers != partners
-    best = best_per_query(askers[other], partners[other], scores[matches][other], count)
-    return pa.table(best, schema=_MATCHES)
+    def walk(some: slice) -> pa.Table:
+        # One more than asked for, since a query may find itself.
+        asking, found, scores = tree.search(queries[some], count + 1, relax)
+        matches, copy = np.nonzero(np.arange(count + 1) < np.diff(id_starts)[found, None])
+        askers, partners = query_ids[some][asking[matches]], ids[id_starts[found[matches]] + copy]
+        other = askers != partners
+        best = best_per_query(askers[other], partners[other], scores[matches][other], count)
+        return pa.table(best, schema=_MATCHES)
+
+    starts = range(0, len(queries), _QUERIES_PER_WALK)
+    return pa.concat_tables(walk(slice(start, start + _QUERIES_PER_WALK)) for start in starts)

@@ -40,6 +40,13 @@ def test_factor_one_is_exact_with_uneven_norms_ties_and_a_hot_vector(spark, like
     assert_same_rows(tuples(found), brute_force(vectors, range(0, 3000, 20), 20))
 
 
+def test_a_block_with_more_queries_than_one_walk_answers_them_all(spark):
+    vectors = np.random.default_rng(3).normal(size=(1100, 3))
+    rows = table(spark, list(enumerate(vectors.tolist())))
+    found = VectorIndex.build(rows).search(rows, 2)
+    assert_same_rows(tuples(found), brute_force(vectors, range(1100), 2))
+
+
 def test_many_tied_matches_are_thinned_out_on_the_way(monkeypatch):
     monkeypatch.setattr(vantage_tree, "_MAX_PENDING_MATCHES", 50)
     _, found, scores = VantageTree.build(np.eye(300)).search(np.eye(300)[[200]], 4, 1.0)
