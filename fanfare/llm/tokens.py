@@ -65,7 +65,10 @@ class Encoder:
         if self._opens_word is not None:
             is_cut[1:-1] = _IS_LETTER[data[:-1]] & self._ends_word[data[1:]]
             gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-            gaps = gaps[self._opens_word[data[gaps + 1]]]
+            # White space that ends a text is followed by nothing, whatever the next text holds.
+            continues = np.ones(len(data) + 1, bool)
+            continues[text_starts] = False
+            gaps = gaps[continues[gaps + 1] & self._opens_word[data[gaps + 1]]]
             # A space belongs to the word after it, whereas a line feed stands alone.
             is_cut[gaps] = is_cut[gaps[data[gaps] == ord("\n")] + 1] = True
         is_cut[text_starts] = True

@@ -43,6 +43,12 @@ def test_encoding_by_words_equals_encoding_whole_texts(encoder, texts):
     assert encoded(encoder, texts) == plain_ids(texts)
 
 
+def test_the_end_of_a_text_is_encoded_alike_whatever_text_follows(encoder):
+    endings = map("".join, product("a \n", PARTS, PARTS))
+    texts = list(chain.from_iterable(product(endings, ["a", ".", " ", "é", "", None])))
+    assert encoded(encoder, texts) == plain_ids(texts)
+
+
 def test_every_short_mix_of_spaces_and_signs_is_encoded_as_a_whole(encoder):
     texts = list(map("".join, product(PARTS[::3], PARTS, " \ns", PARTS, PARTS[::3])))
     assert encoded(encoder, texts) == plain_ids(texts)
