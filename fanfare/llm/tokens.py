@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 import os
+import re
 from collections.abc import Iterator
 from itertools import batched, chain
 
@@ -28,6 +29,12 @@ _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 # The first UTF-8 bytes of all white space outside ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
+# Latin and Cyrillic letters after at most one space: a byte-level tokenizer leaves them together.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+")
+
+# A byte-level vocabulary spells the bytes that cannot be printed with the signs from U+0100 on.
+_BYTE_SIGNS = {byte: sign for sign, byte in enumerate([*range(33), *range(127, 161), 173], 0x100)}
+
 
 class Encoder:
     """Gives the ids of `tokenizer.encode(text, add_special_tokens=False)`, followed by `end_id`.
@@ -46,6 +53,10 @@ class Encoder:
         self.end_id = end_id
         self.stored_type = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4"
         self._opens_word, self._ends_word = _word_edges(tokenizer)
+        self._keeps_plain_words = self._opens_word is not None and not any(
+            _PLAIN_WORD.fullmatch(token.content)
+            for token in tokenizer.get_added_tokens_decoder().values()
+        )
         # A worker keeps a broadcast value between its tasks, and with it the words it has seen.
         self._shared = spark.sparkContext.broadcast((tokenizer, {}))
 
@@ -96,12 +107,25 @@ class Encoder:
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for some in batched(words, _WORDS_PER_CALL):
-            texts = [word.decode(errors="replace") for word in some]
-            ids = [own.ids for own in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            ids = self._ids_of(tokenizer, some)
             flat = np.fromiter(chain.from_iterable(ids), self.stored_type)
             packed = pack_bytes(flat, np.cumsum([0, *map(len, ids)]))
             yield from packed.to_numpy(zero_copy_only=False)
 
+    def _ids_of(self, tokenizer: Tokenizer, words: tuple[bytes, ...]) -> list[list[int]]:
+        """Plain words go straight to the model: searching them for splits would cost the most."""
+        texts = [word.decode(errors="replace") for word in words]
+        plain = [self._keeps_plain_words and _PLAIN_WORD.fullmatch(text) for text in texts]
+        rest = [text for text, is_plain in zip(texts, plain) if not is_plain]
+        others = iter(tokenizer.encode_batch_fast(rest, add_special_tokens=False))
+        tokens = tokenizer.model.tokenize
+        return [
+            [token.id for token in tokens(word.decode("latin-1").translate(_BYTE_SIGNS))]
+            if is_plain
+            else next(others).ids
+            for word, is_plain in zip(words, plain)
+        ]
+
 
 def _word_edges(tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray] | tuple[None, None]:
     """Whether each byte opens a word after a space, and whether it ends one after a letter."""

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
+from tokenizers import Tokenizer
 
 from fanfare.llm.hilbert import hilbert_keys
 from fanfare.llm.packing import assemble_sequences, pack_along_curve
@@ -54,6 +55,20 @@ def test_every_short_mix_of_spaces_and_signs_is_encoded_as_a_whole(encoder):
     assert encoded(encoder, texts) == plain_ids(texts)
 
 
+def test_words_around_each_sign_of_the_european_scripts_are_encoded_as_a_whole(encoder):
+    texts = [f"{sign}{sign} the{sign}re {sign}" for sign in map(chr, range(0x530))]
+    assert encoded(encoder, texts) == plain_ids(texts)
+
+
+def test_an_added_token_of_letters_is_found_inside_words(spark, tmp_path):
+    tokenizer, file = Tokenizer.from_file(tokenizer_file()), str(tmp_path / "added.json")
+    tokenizer.add_tokens(["qzé"])
+    tokenizer.save(file)
+    expected = tokenizer.encode("an aqzéb word", add_special_tokens=False).ids
+    assert tokenizer.token_to_id("qzé") in expected
+    assert encoded(Encoder(spark, file), ["an aqzéb word"]) == [[*expected, 0]]
+
+
 def test_a_tokenizer_that_normalises_gets_whole_texts(spark):
     name, texts = "word_bpe_49k.json", [row[1] for row in ODD_ROWS]
     assert encoded(Encoder(spark, tokenizer_file(name)), texts) == plain_ids(texts, name)
