@@ -83,7 +83,9 @@ def bounded_slices(
 
 def unpack_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of text or binary values end to end, and their offsets; a null has none."""
-    values = values.cast(pa.large_binary()).fill_null(b"")
+    values = values.cast(pa.large_binary())
+    if values.null_count:
+        values = values.fill_null(b"")
     _, offsets, data = values.buffers()
     offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
@@ -91,5 +93,11 @@ def unpack_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def pack_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One binary value for the elements between each two neighbouring offsets."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+    return view_bytes(values, offsets).cast(pa.binary())
+
+
+def view_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """`pack_bytes` for use within a task, with the 64-bit offsets that `unpack_bytes` reads."""
+    starts = np.multiply(offsets, values.itemsize, dtype=np.int64)
+    buffers = [None, pa.py_buffer(starts), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)

@@ -5,8 +5,9 @@ from __future__ import annotations
 import gc
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import batched, chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
-from fanfare.llm.corpus import pack_bytes, unpack_bytes
+from fanfare.llm.corpus import unpack_bytes, view_bytes
+from fanfare.llm.word_cache import WordCache
 
 # How ids appear in the binary `ids` columns: `numpy.frombuffer(ids, ID_TYPE)` reads them.
 ID_TYPE = "<u4"
 
-_CACHED_WORDS = 450_000
-_CACHED_WORD_BYTES = 48
-_REPLACED_WORDS = 10_000
 _WORDS_PER_CALL = 512
 
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
@@ -30,10 +29,12 @@ _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
 # Latin and Cyrillic letters after at most one space: a byte-level tokenizer leaves them together.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+")
+_PLAIN_WORD = " ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+"
 
 # A byte-level vocabulary spells the bytes that cannot be printed with the signs from U+0100 on.
-_BYTE_SIGNS = {byte: sign for sign, byte in enumerate([*range(33), *range(127, 161), 173], 0x100)}
+_UNPRINTABLE = [*range(33), *range(127, 161), 173]
+_BYTE_SIGNS = np.arange(256, dtype="<u2")
+_BYTE_SIGNS[_UNPRINTABLE] = 0x100 + np.arange(len(_UNPRINTABLE))
 
 
 class Encoder:
@@ -54,18 +55,18 @@ class Encoder:
         self.stored_type = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4"
         self._opens_word, self._ends_word = _word_edges(tokenizer)
         self._keeps_plain_words = self._opens_word is not None and not any(
-            _PLAIN_WORD.fullmatch(token.content)
+            re.fullmatch(_PLAIN_WORD, token.content)
             for token in tokenizer.get_added_tokens_decoder().values()
         )
         # A worker keeps a broadcast value between its tasks, and with it the words it has seen.
-        self._shared = spark.sparkContext.broadcast((tokenizer, {}))
+        self._shared = spark.sparkContext.broadcast((tokenizer, []))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their offsets. A null text is read as empty."""
         data, text_starts = unpack_bytes(texts)
         cuts = self._cuts(data, text_starts)
-        words = pack_bytes(data, cuts).dictionary_encode()
-        encoded, word_starts = unpack_bytes(self._look_up(words.dictionary).take(words.indices))
+        found = self._cache().look_up(view_bytes(data, cuts), self._encode_words)
+        encoded, word_starts = unpack_bytes(found)
         ids = encoded.view(self.stored_type)
         offsets = word_starts[np.searchsorted(cuts, text_starts)] // ids.itemsize
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
@@ -73,58 +74,58 @@ class Encoder:
     def _cuts(self, data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
         """Where words start. The tokenizer would split at each of these places in any context."""
         is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[text_starts] = True
         if self._opens_word is not None:
-            is_cut[1:-1] = _IS_LETTER[data[:-1]] & self._ends_word[data[1:]]
-            gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+            is_letter, opens, ends = (
+                np.frombuffer(data.tobytes().translate(table.tobytes()), bool)
+                for table in (_IS_LETTER, self._opens_word, self._ends_word)
+            )
             # White space that ends a text is followed by nothing, whatever the next text holds.
-            continues = np.ones(len(data) + 1, bool)
-            continues[text_starts] = False
-            gaps = gaps[continues[gaps + 1] & self._opens_word[data[gaps + 1]]]
+            precedes_word = opens[1:] & ~is_cut[1:-1]
+            space, line_feed = (precedes_word & (data[:-1] == byte) for byte in b" \n")
             # A space belongs to the word after it, whereas a line feed stands alone.
-            is_cut[gaps] = is_cut[gaps[data[gaps] == ord("\n")] + 1] = True
-        is_cut[text_starts] = True
+            is_cut[:-2] |= space | line_feed
+            is_cut[1:-1] |= line_feed | (is_letter[:-1] & ends[1:])
         return np.flatnonzero(is_cut)
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        tokenizer, seen = self._shared.value
-        if not seen:
+    def _cache(self) -> WordCache:
+        _, held = self._shared.value
+        if not held:
             # Reference cycles may still hold the words that this worker saw in an earlier job.
             gc.collect()
-        is_short = pc.binary_length(words).to_numpy() <= _CACHED_WORD_BYTES
-        words = words.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(seen.get, words), object, len(words))
-        unknown = np.flatnonzero(np.equal(found, None))
-        found[unknown] = np.fromiter(self._encode_each(tokenizer, words[unknown]), object)
-
-        # The words seen first are mostly the frequent ones, so the newest make room.
-        new = unknown[is_short[unknown]][: max(_CACHED_WORDS - len(seen), _REPLACED_WORDS)]
-        while len(seen) + len(new) > _CACHED_WORDS:
-            seen.popitem()
-        seen.update(zip(words[new], found[new]))
-        return pa.array(found, pa.large_binary())
-
-    def _encode_each(self, tokenizer: Tokenizer, words: np.ndarray) -> Iterator[bytes]:
-        # Spark already runs one task on each core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        for some in batched(words, _WORDS_PER_CALL):
-            ids = self._ids_of(tokenizer, some)
-            flat = np.fromiter(chain.from_iterable(ids), self.stored_type)
-            packed = pack_bytes(flat, np.cumsum([0, *map(len, ids)]))
-            yield from packed.to_numpy(zero_copy_only=False)
-
-    def _ids_of(self, tokenizer: Tokenizer, words: tuple[bytes, ...]) -> list[list[int]]:
-        """Plain words go straight to the model: searching them for splits would cost the most."""
-        texts = [word.decode(errors="replace") for word in words]
-        plain = [self._keeps_plain_words and _PLAIN_WORD.fullmatch(text) for text in texts]
-        rest = [text for text, is_plain in zip(texts, plain) if not is_plain]
-        others = iter(tokenizer.encode_batch_fast(rest, add_special_tokens=False))
-        tokens = tokenizer.model.tokenize
-        return [
-            [token.id for token in tokens(word.decode("latin-1").translate(_BYTE_SIGNS))]
-            if is_plain
-            else next(others).ids
-            for word, is_plain in zip(words, plain)
-        ]
+            held.append(WordCache())
+        return held[0]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        tokenizer, _ = self._shared.value
+        is_plain = pc.match_substring_regex(words.view(pa.large_string()), f"^{_PLAIN_WORD}$")
+        is_plain = pc.and_(is_plain, self._keeps_plain_words)
+        encoded = chain(
+            _through_tokenizer(tokenizer, words.filter(pc.invert(is_plain))),
+            _through_model(tokenizer, words.filter(is_plain)),
+        )
+        ids, offsets = [], [0]
+        for own in encoded:
+            ids.extend(own)
+            offsets.append(len(ids))
+        places = pc.sort_indices(pc.sort_indices(is_plain))
+        return view_bytes(np.array(ids, self.stored_type), np.array(offsets)).take(places)
+
+
+def _through_tokenizer(tokenizer: Tokenizer, words: pa.Array) -> Iterator[Iterable[int]]:
+    # Spark already runs one task on each core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    texts = (word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False))
+    for some in batched(texts, _WORDS_PER_CALL):
+        yield from (own.ids for own in tokenizer.encode_batch_fast(some, add_special_tokens=False))
+
+
+def _through_model(tokenizer: Tokenizer, words: pa.Array) -> Iterator[Iterable[int]]:
+    """Plain words go straight to the model: searching them for splits would cost the most."""
+    data, starts = unpack_bytes(words)
+    spelled = np.insert(_BYTE_SIGNS[data], starts[1:], ord(" ")).tobytes().decode("utf-16-le")
+    id_of = attrgetter("id")
+    return (map(id_of, tokens) for tokens in map(tokenizer.model.tokenize, spelled.split()))
 
 
 def _word_edges(tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray] | tuple[None, None]:

@@ -60,6 +60,18 @@ def test_words_around_each_sign_of_the_european_scripts_are_encoded_as_a_whole(e
     assert encoded(encoder, texts) == plain_ids(texts)
 
 
+def test_batches_without_any_new_word_are_encoded(encoder):
+    for texts in ([None], ["", None], ["1 2"], ["1 2"], ["new words"], ["new words"]):
+        assert encoded(encoder, texts) == plain_ids(texts)
+
+
+def test_bytes_that_are_no_utf8_are_encoded_as_replacement_signs(encoder):
+    # Made up for the test: Spark does not check the bytes of its strings.
+    broken = [b"a \xff b", b"caf\xc3", b"\xa9 word\xd0 \xd0\xb0\xd0"]
+    ids, _ = encoder.encode(pa.array(broken).view(pa.string()))
+    assert ids.tolist() == list(chain(*plain_ids(text.decode(errors="replace") for text in broken)))
+
+
 def test_an_added_token_of_letters_is_found_inside_words(spark, tmp_path):
     tokenizer, file = Tokenizer.from_file(tokenizer_file()), str(tmp_path / "added.json")
     tokenizer.add_tokens(["qzé"])
