@@ -23,6 +23,7 @@ from fanfare.sources.storage import scratch_folder
 
 MIN_QUALITY = 0.3
 SEARCH_RELAXATION = 5.0
+MIN_RECALL = 0.99
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,7 +85,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 largest inner products, among all vectors, of every twentieth vector."""
     vectors = read_table(spark, folder, "embeddings")
     queries = vectors.where("vec_id % 20 = 0")
-    return VectorIndex.build(vectors).search(queries, 20, SEARCH_RELAXATION)
+    return VectorIndex.build(vectors).search(queries, 20, SEARCH_RELAXATION, min_recall=MIN_RECALL)
 
 
 def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:

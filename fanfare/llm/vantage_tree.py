@@ -1,8 +1,8 @@
 """The vantage-point tree of one shard, searched for a whole block of queries at once.
 
-An inner product is no distance. So vectors are scaled into the unit ball and lifted onto the unit
-sphere by one more coordinate, in which queries have 0. There, nearer means a larger inner product,
-and the triangle inequality holds.
+An inner product is no distance. So the tree is built on the vectors' directions, for which the
+triangle inequality holds. It bounds the cosine between a query and a node, and the lengths of that
+node's own vectors turn this into a bound on the inner product. No other vector's length enters it.
 """
 
 from __future__ import annotations
@@ -15,11 +15,14 @@ import numpy as np
 LEAF_POINTS = 64
 
 # Rounding must never prune a neighbour, so comparisons leave this much room.
-_COSINE_SLACK = 1e-12
+_PRODUCT_SLACK = 1e-12
 _DISTANCE_SLACK = 1e-6
 
 _MAX_PENDING_MATCHES = 1_000_000
 
+_PROBE_QUERIES = 64
+_RELAX_STEP = 0.7
+
 
 @dataclass(frozen=True)
 class VantageTree:
@@ -35,8 +38,7 @@ class VantageTree:
 
     @classmethod
     def build(cls, vectors: np.ndarray) -> VantageTree:
-        points = _into_unit_ball(vectors)
-        points = np.column_stack([points, np.sqrt(np.maximum(1 - (points**2).sum(axis=1), 0))])
+        points = _directions(vectors)
         count = len(points)
         order, vantages, radii = np.arange(count), np.zeros(count, np.int64), np.zeros(count)
         nodes = [(0, count)]
@@ -57,46 +59,67 @@ class VantageTree:
     def search(self, queries: np.ndarray, count: int, relax: float) -> list[np.ndarray]:
         """The query number, vector number and inner product of each query's `count` best matches.
 
-        The far half of a node is skipped if `relax` times its least possible distance is more than
-        that of the worst match so far. Ties go to the smaller vector number.
+        A node is skipped if, at `relax` times its least possible distance, none of its vectors
+        could reach the worst match so far. Ties go to the smaller vector number.
         """
-        points = _into_unit_ball(self.vectors)
-        directions = queries / np.abs(queries).max(axis=1, keepdims=True)
-        directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+        points, directions = _directions(self.vectors), _directions(queries)
+        lengths = (self.vectors / np.abs(self.vectors).max() * points).sum(axis=1)
         best = np.full((len(queries), count), -np.inf)
         floor = best[:, 0].copy()
 
         # The leaf in which a query would lie gives it a first bound.
-        for active, _, cosines in self._leaves(points, directions, lambda _: 0.0):
-            floor[active] = _largest(best[active], cosines)[:, 0]
+        own_leaves = self._leaves(points, directions, lambda active, members, least: least <= 0)
+        for active, members, cosines in own_leaves:
+            floor[active] = _largest(best[active], cosines * lengths[members])[:, 0]
 
-        def reach(active: np.ndarray) -> np.ndarray:
-            return _distance(floor[active]) / relax + _DISTANCE_SLACK
+        def may_match(active: np.ndarray, members: np.ndarray, least: np.ndarray) -> np.ndarray:
+            cosine = 1 - np.clip(relax * (least - _DISTANCE_SLACK), 0, 2) ** 2 / 2
+            length = np.where(cosine > 0, lengths[members].max(), lengths[members].min())
+            return cosine * length >= floor[active] - _PRODUCT_SLACK
 
         matches, pending = [], 0
-        for active, members, cosines in self._leaves(points, directions, reach):
-            best[active] = _largest(best[active], cosines)
+        for active, members, cosines in self._leaves(points, directions, may_match):
+            products = cosines * lengths[members]
+            best[active] = _largest(best[active], products)
             floor[active] = np.maximum(floor[active], best[active, 0])
-            rows, columns = np.nonzero(cosines >= floor[active, None] - _COSINE_SLACK)
+            rows, columns = np.nonzero(products >= floor[active, None] - _PRODUCT_SLACK)
             matches.append((active[rows], members[columns]))
             pending += len(rows)
             if pending > _MAX_PENDING_MATCHES:
                 matches, pending = [self._rank(queries, matches, count)[:2]], 0
         return self._rank(queries, matches, count)
 
+    def safe_factor(
+        self, queries: np.ndarray, count: int, relax: float, min_recall: float
+    ) -> float:
+        """`relax`, lowered towards 1 until a probe of `queries` has a recall of `min_recall`."""
+        # For so few queries, the probe would cost more than the exact search.
+        if relax == 1 or len(queries) <= _PROBE_QUERIES:
+            return 1.0
+        probe = np.random.default_rng(0).choice(queries, _PROBE_QUERIES, replace=False)
+
+        def pairs(factor: float) -> np.ndarray:
+            asking, found, _ = self.search(probe, count, factor)
+            return asking * len(self.vectors) + found
+
+        exact = pairs(1.0)
+        while relax > 1 and np.isin(exact, pairs(relax)).mean() < min_recall:
+            relax = max(relax * _RELAX_STEP, 1.0)
+        return relax
+
     def _leaves(
-        self, points: np.ndarray, directions: np.ndarray, reach: Callable
+        self, points: np.ndarray, directions: np.ndarray, may_match: Callable
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Each leaf's members, the queries within `reach` of it, and the cosines between them."""
+        """Each leaf's members, the queries that `may_match` it, and the cosines between them."""
         nodes = [(0, len(points), np.arange(len(directions)), np.zeros(len(directions)))]
         while nodes:
             low, high, active, least = nodes.pop()
-            in_reach = least <= reach(active)
+            members = self.order[low:high]
+            in_reach = may_match(active, members, least)
             active, least = active[in_reach], least[in_reach]
             if not len(active):
                 continue
             if high - low <= LEAF_POINTS:
-                members = self.order[low:high]
                 yield active, members, directions[active] @ points[members].T
                 continue
             middle = (low + high) // 2
@@ -123,9 +146,9 @@ def best_per_query(
     return [column[order[ranks < count]] for column in (asking, found, scores)]
 
 
-def _into_unit_ball(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max()
-    return scaled / np.linalg.norm(scaled, axis=1).max()
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
 def _distance(cosines: np.ndarray) -> np.ndarray:

@@ -58,18 +58,27 @@ class VectorIndex:
         return cls(materialize(dealt.applyInArrow(_build_shard, schema)), shards)
 
     def search(
-        self, queries: DataFrame, count: int, relax: float = 1.0, block_queries: int = 16_384
+        self,
+        queries: DataFrame,
+        count: int,
+        relax: float = 1.0,
+        block_queries: int = 16_384,
+        min_recall: float | None = None,
     ) -> DataFrame:
         """Each query's `count` nearest: `query_id`, `rank` from 1, `vec_id` and `score`.
 
         The score is the inner product of the original vectors in double precision. Ties go to the
         smaller id, and no query finds its own id. With `relax` at 1 the search is exact. A larger
-        factor prunes more and may miss neighbours; `recall` tells how many.
+        factor prunes more and may miss neighbours; `recall` tells how many. With `min_recall`, each
+        shard probes some queries of each block, and lowers the factor until they find that share
+        of their true neighbours in it. This is an estimate, not a promise for every query.
 
         A block has up to about `block_queries` queries, and fewer if the vectors are long.
         """
         if count < 1 or not 1 <= relax < math.inf:
             raise ValueError("the count must be positive, and the factor at least 1")
+        if min_recall is not None and not 0 < min_recall <= 1:
+            raise ValueError("the recall must be above 0 and at most 1")
         usable = _usable(queries)
         rows, values = usable.agg(F.count("*"), F.sum("dimensions")).first()
         blocks = max(rows // block_queries, (values or 0) // _PART_VALUES) + 1
@@ -80,7 +89,7 @@ class VectorIndex:
             trees.groupBy(pairing)
             .cogroup(asked.groupBy(pairing))
             .applyInArrow(
-                lambda tree, block: _search_shard(tree, block, count, relax),
+                lambda tree, block: _search_shard(tree, block, count, relax, min_recall),
                 "query_id BIGINT, vec_id BIGINT, score DOUBLE",
             )
         )
@@ -135,13 +144,17 @@ def _build_shard(rows: pa.Table) -> pa.Table:
     return pa.table({"dimensions": rows["dimensions"][:1], "shard": rows["shard"][:1], **stored})
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, count: int, relax: float) -> pa.Table:
+def _search_shard(
+    shard: pa.Table, block: pa.Table, count: int, relax: float, min_recall: float | None
+) -> pa.Table:
     if not len(shard) or not len(block):
         return _MATCHES.empty_table()
     arrays = {name: np.frombuffer(shard[name][0].as_py(), kind) for name, kind in _ARRAYS.items()}
     ids, id_starts = arrays.pop("ids"), arrays.pop("id_starts")
     query_ids, queries = _by_id(block)
     tree = VantageTree(arrays.pop("vectors").reshape(-1, queries.shape[1]), **arrays)
+    if min_recall is not None:
+        relax = tree.safe_factor(queries, count + 1, relax, min_recall)
 
     def walk(some: slice) -> pa.Table:
         # One more than asked for, since a query may find itself.

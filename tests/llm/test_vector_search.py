@@ -4,8 +4,10 @@ import math
 from unittest.mock import patch
 
 import numpy as np
+import pytest
 
 from fanfare.llm import vantage_tree
+from fanfare.llm.queries import SEARCH_RELAXATION, nearest_embeddings
 from fanfare.llm.vantage_tree import VantageTree
 from fanfare.llm.vector_search import VectorIndex
 from tests.llm.corpora import clashing
@@ -67,6 +69,35 @@ def test_recall_falls_as_the_factor_grows(spark):
     assert index.recall(queries, 10, 100) < 0.9 < index.recall(queries, 10, 1.5)
 
 
+@pytest.mark.parametrize(("longest", "spread"), [(1.5, 0), (1000, 0), (1, 0.3), (1, 1)])
+def test_relaxed_pruning_keeps_its_recall_when_lengths_differ(longest, spread):
+    dice = np.random.default_rng(4)
+    vectors = dice.normal(size=(4000, 64))
+    vectors *= dice.lognormal(0, spread, (4000, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[-1] *= longest
+    asking, found, _ = VantageTree.build(vectors).search(vectors[:100], 20, SEARCH_RELAXATION)
+    nearest = np.argsort(-vectors[:100] @ vectors.T, axis=1)[:, :20]
+    assert (nearest[asking] == found[:, None]).sum() > 0.97 * nearest.size
+
+
+def test_factor_one_is_exact_when_all_products_are_negative():
+    dice = np.random.default_rng(5)
+    vectors = dice.random((3000, 3)) * dice.lognormal(0, 2, (3000, 1))
+    queries = -dice.random((50, 3))
+    _, found, _ = VantageTree.build(vectors).search(queries, 10, 1.0)
+    assert (found.reshape(50, 10) == np.argsort(-queries @ vectors.T, axis=1)[:, :10]).all()
+
+
+def test_the_job_lowers_a_factor_that_loses_neighbours(spark, tmp_path):
+    vectors = np.random.default_rng(6).normal(size=(3000, 8))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[-1] *= 1.5
+    table(spark, list(enumerate(vectors.tolist()))).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = set(tuples(nearest_embeddings(spark, str(tmp_path)), "query_id", "vec_id"))
+    nearest = {(query, n) for query, _, n, _ in brute_force(vectors, range(0, 3000, 20), 20)}
+    assert len(found & nearest) > 0.97 * len(nearest)
+
+
 def test_unusable_rows_take_no_part_and_lengths_do_not_mix(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (3, [9.0, 9.0]), (3, [-1.0, 5.0])]
