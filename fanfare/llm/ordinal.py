@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import logging
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count
 
@@ -17,6 +17,10 @@ _MAX_STEPS = 5000
 _TOLERANCE = 1e-3
 _REMEMBERED_STEPS = 20
 
+# These two set how much is worked on at a time, not what is fitted.
+_COLUMNS_PER_PASS = 256
+_CELLS_PER_PART = 2**20
+
 
 @dataclass(frozen=True)
 class SparseMatrix:
@@ -33,13 +37,30 @@ class SparseMatrix:
     def transposed(self) -> SparseMatrix:
         return SparseMatrix(self.columns, self.rows, self.values, self.shape[::-1])
 
+    def parts(self) -> Iterator[SparseMatrix]:
+        """Matrices with a bounded number of cells, which add up to this one."""
+        for start in range(0, len(self.values), _CELLS_PER_PART):
+            some = slice(start, start + _CELLS_PER_PART)
+            yield SparseMatrix(self.rows[some], self.columns[some], self.values[some], self.shape)
+
+    def only(self, is_chosen: np.ndarray) -> SparseMatrix:
+        """The matrix of the chosen columns."""
+        cells = np.flatnonzero(is_chosen[self.columns])
+        columns = np.cumsum(is_chosen)[self.columns[cells]] - 1
+        rows, values = self.rows[cells].astype(np.int64), self.values[cells].astype(float)
+        return SparseMatrix(rows, columns, values, (self.shape[0], int(is_chosen.sum())))
+
 
 def fit_ordinal(
-    features: SparseMatrix, grades: np.ndarray, lasso: float, ridge: float
+    features: SparseMatrix,
+    grades: np.ndarray,
+    lasso: float,
+    ridge: float,
+    start: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights, none negative, and the ascending thresholds of greatest penalised likelihood.
 
-    `grades` must use every number from 0 to its largest.
+    `grades` must use every number from 0 to its largest. `start` is a guess at both, end to end.
     """
     width, counts = features.shape[1], np.bincount(grades)
     transposed = features.transposed()
@@ -65,13 +86,43 @@ def fit_ordinal(
     if len(counts) < 2:
         return np.zeros(width), np.zeros(0)
     below = np.cumsum(counts)[:-1]
-    start = np.concatenate([np.zeros(width), np.log(below / (len(grades) - below))])
+    if start is None:
+        start = np.concatenate([np.zeros(width), np.log(below / (len(grades) - below))])
     squares = np.bincount(features.columns, features.values**2, width)
     curvature = np.concatenate([squares + 1, np.full(len(below), len(grades))])
     point = _minimise(objective, start, curvature, bounded=width)
     return point[:width], point[width:]
 
 
+def fit_wide_ordinal(
+    features: SparseMatrix, grades: np.ndarray, lasso: float, ridge: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The optimum of `fit_ordinal`, found faster where most of very many weights are 0.
+
+    Each pass fits the columns in use and those that would lower the loss most. Passes go on until
+    no column at all would lower it.
+    """
+    weights = np.zeros(features.shape[1])
+    _, thresholds = fit_ordinal(features.only(weights > 0), grades, lasso, ridge)
+    squares = sum(np.bincount(p.columns, p.values**2, len(weights)) for p in features.parts())
+    while len(thresholds):
+        is_used = weights > 0
+        edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
+        latent = features.only(is_used).times(weights[is_used])
+        errors = sum(np.tanh((latent - edges[grades + side]) / 2) for side in (0, 1)) / 2
+        slopes = lasso + sum(part.transposed().times(errors) for part in features.parts())
+        gains = np.where(is_used, 0, -slopes / np.sqrt(squares + 1))
+        # Above the tolerance of the fit, so that every pass makes progress.
+        helpful = np.flatnonzero(gains > 2 * _TOLERANCE)
+        if not len(helpful):
+            break
+        best_first = helpful[np.argsort(-gains[helpful], kind="stable")]
+        is_used[best_first[: max(_COLUMNS_PER_PASS, is_used.sum())]] = True
+        narrow, start = features.only(is_used), np.append(weights[is_used], thresholds)
+        weights[is_used], thresholds = fit_ordinal(narrow, grades, lasso, ridge, start)
+    return weights, thresholds
+
+
 def _minimise(
     objective: Callable, point: np.ndarray, curvature: np.ndarray, bounded: int
 ) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fanfare.llm.corpus import bounded_slices, labelled_sample
-from fanfare.llm.ordinal import SparseMatrix, fit_ordinal
+from fanfare.llm.ordinal import SparseMatrix, fit_wide_ordinal
 from fanfare.operators.skew import spread
 from fanfare.sources.storage import materialize, scratch_scope
 
@@ -47,22 +47,24 @@ class ToxicityModel:
         label: str = "toxic",
         toxic_grades: int | None = None,
         max_rows: int = 20_000,
-        max_terms: int = 1000,
     ) -> ToxicityModel:
         """Learn from at most `max_rows` documents whose `label` is a grade, with 0 for clean.
 
         For labels that only say yes or no, `toxic_grades` splits the toxic documents into so many
         equally large grades, by the weight of the abuse that a first fit finds in them. Without
         labels of two kinds, every text gets the one grade seen, or else 0.
+
+        Every term takes part that at least three toxic documents have, and that toxic documents
+        have more often than chance would give. There is no limit on the number of terms.
         """
         with scratch_scope():
             sample = materialize(labelled_sample(docs, labels, label, max_rows))
-            terms = _telling_terms(sample, max_terms)
+            terms = _telling_terms(sample)
             features, given = _training_matrix(sample, terms)
         if toxic_grades:
             given = _split_into_grades(features, given > 0, toxic_grades)
         grades, ranks = np.unique(given, return_inverse=True)
-        weights, thresholds = fit_ordinal(features, ranks, _LASSO, _RIDGE)
+        weights, thresholds = fit_wide_ordinal(features, ranks, _LASSO, _RIDGE)
         used = np.flatnonzero(weights[:-1])
         grades = grades if len(grades) else np.zeros(1, int)
         return cls([terms[index] for index in used], weights[[*used, -1]], thresholds, grades)
@@ -146,8 +148,8 @@ def _features(texts: pa.Array, terms: list[str]) -> SparseMatrix:
     )
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
-    """The terms that toxic documents have most often beyond chance, by their z-score."""
+def _telling_terms(sample: DataFrame) -> list[str]:
+    """All terms that several toxic documents have, and more often than by chance."""
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches):
@@ -160,16 +162,14 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
                 yield pa.record_batch({"term": form.dictionary, "seen": seen, "toxic": toxic})
 
     rate = sample.agg(F.avg((F.col("label") > 0).cast("int"))).first()[0] or 0.0
-    excess = (F.col("toxic") - rate * F.col("seen")) / F.sqrt("seen")
-    best = (
+    excess = F.col("toxic") - rate * F.col("seen")
+    telling = (
         sample.mapInArrow(count_documents, "term STRING, seen BIGINT, toxic BIGINT")
         .groupBy("term")
         .agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
         .where((F.col("toxic") >= _MIN_TOXIC_DOCUMENTS) & (excess > 0))
-        .orderBy(excess.desc(), "term")
-        .limit(max_terms)
     )
-    return [row.term for row in best.collect()]
+    return sorted(telling.select("term").toArrow()["term"].to_pylist())
 
 
 def _training_matrix(sample: DataFrame, terms: list[str]) -> tuple[SparseMatrix, np.ndarray]:
@@ -178,20 +178,27 @@ def _training_matrix(sample: DataFrame, terms: list[str]) -> tuple[SparseMatrix,
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches):
             found = _features(batch["text"], terms)
-            owners = {name: batch[name].take(found.rows) for name in ("lot", "label")}
-            yield pa.record_batch({**owners, "term": found.columns, "value": found.values})
-
-    cells = sample.mapInArrow(extract, "lot BIGINT, label INT, term BIGINT, value DOUBLE").toArrow()
-    cells = cells.sort_by([("lot", "ascending"), ("term", "ascending")])
-    lots, labels, columns, values = (column.to_numpy() for column in cells.columns)
-    _, firsts, rows = np.unique(lots, return_index=True, return_inverse=True)
-    return SparseMatrix(rows, columns, values, (len(firsts), len(terms) + 1)), labels[firsts]
+            order = np.lexsort((found.columns, found.rows))
+            starts = np.searchsorted(found.rows[order], np.arange(len(batch) + 1))
+            cells = found.columns[order].astype(np.int32), found.values[order].astype(np.float32)
+            lists = [pa.ListArray.from_arrays(starts, part) for part in cells]
+            yield pa.record_batch([batch["lot"], batch["label"], *lists], names)
+
+    names = ["lot", "label", "terms", "values"]
+    schema = "lot BIGINT, label INT, terms ARRAY<INT>, values ARRAY<FLOAT>"
+    texts = sample.mapInArrow(extract, schema).toArrow().sort_by("lot")
+    pa.default_memory_pool().release_unused()
+    sizes = pc.list_value_length(texts["terms"]).to_numpy()
+    rows = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
+    columns, values = (pc.list_flatten(texts[name]).to_numpy() for name in ("terms", "values"))
+    features = SparseMatrix(rows, columns, values, (len(texts), len(terms) + 1))
+    return features, texts["label"].to_numpy()
 
 
 def _split_into_grades(features: SparseMatrix, is_toxic: np.ndarray, grades: int) -> np.ndarray:
     if is_toxic.all() or not is_toxic.any():
         return is_toxic.astype(int)
-    weights, _ = fit_ordinal(features, is_toxic.astype(int), _LASSO, _RIDGE)
-    abuse = features.times(weights)
+    weights, _ = fit_wide_ordinal(features, is_toxic.astype(int), _LASSO, _RIDGE)
+    abuse = features.only(weights > 0).times(weights[weights > 0])
     cuts = np.quantile(abuse[is_toxic], np.arange(1, grades) / grades)
     return is_toxic * (1 + np.searchsorted(cuts, abuse))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from fanfare.llm import quality
-from fanfare.llm.ordinal import SparseMatrix, fit_ordinal
+from fanfare.llm.ordinal import SparseMatrix, fit_ordinal, fit_wide_ordinal
 from fanfare.llm.quality import QualityModel
 from fanfare.llm.toxicity import ToxicityModel
 from tests.llm.corpora import ODD_ROWS, clashing, corpus, prose
@@ -42,6 +42,16 @@ def test_regression_recovers_shared_weights_and_ordered_thresholds(caplog):
     assert not caplog.records
 
 
+def test_fitting_some_columns_at_a_time_reaches_the_same_optimum():
+    dice = np.random.default_rng(1)
+    dense = (dice.random((2000, 900)) < 0.02) * 1.0
+    grades = np.searchsorted([4, 6], dense[:, ::4].sum(axis=1) + dice.logistic(size=2000))
+    features = SparseMatrix(*np.nonzero(dense), dense[dense > 0], dense.shape)
+    at_once = np.concatenate(fit_ordinal(features, grades, lasso=0.3, ridge=0.5))
+    in_passes = np.concatenate(fit_wide_ordinal(features, grades, lasso=0.3, ridge=0.5))
+    assert in_passes == pytest.approx(at_once, abs=0.02)
+
+
 @pytest.fixture(scope="module")
 def rude_docs(spark):
     return corpus(spark, [(n, rude(n, n % 4), "a") for n in range(800)] + ODD_ROWS)
@@ -68,6 +78,15 @@ def test_yes_or_no_labels_are_split_into_grades_of_rising_abuse(spark, rude_docs
     assert [mean for _, mean in means] == pytest.approx([0, 1, 2, 3], abs=0.4)
 
 
+def test_every_insult_of_a_large_vocabulary_is_learned(spark):
+    # 400 made-up insults, which with their stems are 2,800 terms.
+    insults = [f"{n % 400:03}grumble" if n < 2000 else "" for n in range(6000)]
+    docs = corpus(spark, [(n, f"{prose(n, 20, 50)} {word}", "a") for n, word in enumerate(insults)])
+    marks = docs.selectExpr("doc_id", "int(doc_id < 2000) AS mark")
+    graded = ToxicityModel.fit(docs, marks.where("doc_id BETWEEN 400 AND 5599"), "mark").grade(docs)
+    assert sorted(tuples(graded.where("grade > 0"), "doc_id")) == [(n,) for n in range(2000)]
+
+
 def test_odd_rows_are_clean_and_abuse_at_the_very_end_is_found(spark, toxicity):
     rows = [*ODD_ROWS, (1, f"{prose(0, 60_000, 50)} {rude(1, 3)}", "a")]
     graded = tuples(toxicity.grade(corpus(spark, rows)), "doc_id", "grade")
