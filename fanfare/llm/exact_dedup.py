@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fanfare.llm.corpus import document_key, whole_row
 from fanfare.operators.projection import compute_once
-from fanfare.operators.skew import lookup_join, prefilter, spread
+from fanfare.operators.skew import lookup_join, spread
 from fanfare.sources.storage import materialize
 
 _SEGMENT_ENTRIES = 512
@@ -29,7 +29,7 @@ def exact_duplicates(docs: DataFrame, fan_in: int = 8, compare_texts: bool = Tru
 
     `fan_in` runs merge at a time. At every level, entries merge only if a second hash and the
     length confirm their SHA-256. With `compare_texts`, the texts of each group are also compared
-    at the end, which reads the corpus again; a difference raises an error.
+    at the end, which reads and shuffles the corpus; a difference raises an error.
     """
     return _decided_rows(docs, fan_in, compare_texts).select(
         "doc.doc_id",
@@ -74,7 +74,7 @@ def _decided_rows(docs: DataFrame, fan_in: int, compare_texts: bool) -> DataFram
         )
     )
     if compare_texts:
-        _require_equal_texts(texts, materialize(decided.where("group_size > 1").select("doc")))
+        _require_equal_texts(texts)
     return decided
 
 
@@ -124,7 +124,8 @@ def _merge_level(runs: DataFrame, fan_in: int) -> DataFrame:
     return compute_once(delimited, entries=F.expr(entries)).select("run", "segment", "entries")
 
 
-def _require_equal_texts(texts: DataFrame, duplicates: DataFrame) -> None:
-    distinct = _normalised(prefilter(texts, duplicates)).select("text").distinct()
+def _require_equal_texts(texts: DataFrame) -> None:
+    # On a large corpus, a join that picks out the duplicates first would shuffle every text anyway.
+    distinct = _normalised(texts).select("text").distinct()
     if not distinct.groupBy(_fingerprint(F.col("text"))).count().where("count > 1").isEmpty():
         raise RuntimeError("different texts have the same fingerprint")

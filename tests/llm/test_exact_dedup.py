@@ -3,6 +3,7 @@
 import hashlib
 import re
 from collections import defaultdict
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,5 +53,12 @@ def test_colliding_fingerprints_are_caught_by_comparing_texts(spark, monkeypatch
         exact_duplicates(corpus(spark, [(1, "one", "a"), (2, "two", "a")]))
 
 
+def test_comparing_texts_forces_no_broadcast_on_a_session_without_them(spark, like_a_cluster):
+    with patch.object(F, "broadcast", wraps=F.broadcast) as broadcast:
+        found = exact_duplicates(corpus(spark, ODD_ROWS))
+    broadcast.assert_not_called()
+    assert_same_rows(tuples(found), expected_rows(ODD_ROWS))
+
+
 def test_an_empty_corpus_has_no_groups(spark):
     assert exact_duplicates(corpus(spark, [])).count() == 0
