@@ -1,16 +1,16 @@
-"""An exact self-join on edit distance that does not compare all pairs of a block.
+"""An exact self-join on edit distance that compares each text with a bounded number of others.
 
-Cut a text into six segments. Two edits touch at most two of them, so a text within two edits
-contains the other four unchanged, in known places. Each text is therefore filed under a signature
-for every choice of two dropped segments, and looks up the signatures that a partner no longer than
-itself could have. Only texts that agree in two thirds of their characters are ever compared. The
-idea is that of Pass-Join (Li, Deng, Wang and Feng, 2011), with longer signatures.
+The members of a small block are shuffled once and compared directly. A crowded block is divided
+first. Cut a text into segments. Two edits touch at most two of them, so a text within two edits
+contains the others unchanged, in known places. Each text is therefore filed under a signature for
+every choice of two dropped segments, and looks up the signatures that a partner no longer than
+itself could have. The idea is that of Pass-Join (Li, Deng, Wang and Feng, 2011).
 """
 
 from __future__ import annotations
 
 from functools import partial, reduce
-from itertools import combinations
+from itertools import chain, combinations, repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,56 +20,76 @@ from fanfare.sources.storage import materialize
 
 MAX_EDITS = 2
 MAX_BUCKET = 1000
-_SEGMENTS = 6
 
-# A cut is (first dropped segment, second one, growth of the first, growth of both). Between
-# neighbouring segments nothing is kept, so only their joint growth matters.
-_FILING_CUTS = [(i, j, 0, 0) for i, j in combinations(range(_SEGMENTS), 2)]
+# Three segments make 15 signatures of a text, and divide most blocks finely enough. Six make 90,
+# but take fewer passes to reach the place where very similar texts differ.
+_FIRST_SEGMENTS = 3
+_LATER_SEGMENTS = 6
+
+# Each is (growth of the first dropped segment, growth of both). Between neighbouring segments
+# nothing is kept, so only their joint growth matters.
 _JOINT_GROWTH = [(0, 0), (0, 1), (0, 2)]
 _SEPARATE_GROWTH = [(0, 0), (1, 0), (-1, 0), (0, 1), (1, 1), (1, 2)]
-_PROBING_CUTS = [
-    (i, j, *growth)
-    for i, j, _, _ in _FILING_CUTS
-    for growth in (_JOINT_GROWTH if j == i + 1 else _SEPARATE_GROWTH)
-]
 
 
 def similar_pairs(members: DataFrame, max_bucket: int = MAX_BUCKET) -> DataFrame:
     """All pairs of an `id` with equal `block` whose `text` is at most two edits apart.
 
     Returns their `distance` and, as the structs `a` and `b`, the two members' `id` and any further
-    columns. `a` has the smaller id. A pair comes once for each block that it shares.
+    columns. `a` has the smaller id. A pair comes once for each block that it shares. Blocks of more
+    than `max_bucket` members are divided by signatures, which changes the work but not the result.
     """
-    shared = members.groupBy("block").count().where("count > 1").select("block")
-    members = materialize(lookup_join(members, shared, "block", "left_semi", spread_by="id"))
-    texts = members.groupBy("block", "text").count()
-    equal = texts.where("count > 1").selectExpr("block", "text", "text AS other", "0 AS distance")
-    matches = equal.unionByName(_close_texts(texts.drop("count"), max_bucket))
-
-    halves = materialize(lookup_join(members, matches, ["block", "text"], spread_by="id"))
     member = F.struct("id", *members.drop("id", "block", "text").columns)
-    others = members.select("block", F.col("text").alias("other"), member.alias("partner"))
-    return (
-        lookup_join(spread(halves), others, ["block", "other"], spread_by="id")
-        .where("distance > 0 OR id < partner.id")
-        .select(
-            F.least(member, "partner").alias("a"),
-            F.greatest(member, "partner").alias("b"),
-            "distance",
-        )
+    members = members.where("block IS NOT NULL AND text IS NOT NULL")
+    members = members.select("block", "text", member.alias("member"))
+    sizes = members.groupBy("block").count()
+    crowded = materialize(sizes.where(F.col("count") > max_bucket).select("block"))
+    if crowded.isEmpty():
+        pairs = _direct_pairs(members)
+    else:
+        split = partial(lookup_join, members, crowded, "block", spread_by="member.id")
+        divided = _divided_pairs(materialize(split("left_semi")), max_bucket)
+        pairs = _direct_pairs(split("left_anti")).unionByName(divided)
+    return pairs.where("distance > 0 OR member.id < partner.id").select(
+        F.least("member", "partner").alias("a"),
+        F.greatest("member", "partner").alias("b"),
+        "distance",
     )
 
 
+def _direct_pairs(members: DataFrame) -> DataFrame:
+    """Each `member` with every `partner` of its block whose text is equal, or close and earlier."""
+    members = _with_outline(members).repartition("block")
+    others = members.selectExpr(
+        "block", "text AS other", "member AS partner", "size AS other_size", "bits AS other_bits"
+    )
+    return _within_reach(members.join(others, "block")).select("member", "partner", "distance")
+
+
+def _divided_pairs(members: DataFrame, max_bucket: int) -> DataFrame:
+    """The same as `_direct_pairs`, for blocks of any size."""
+    texts = materialize(members.groupBy("block", "text").count())
+    equal = texts.where("count > 1").selectExpr("block", "text", "text AS other", "0 AS distance")
+    matches = materialize(equal.unionByName(_close_texts(spread(texts).drop("count"), max_bucket)))
+
+    halves = materialize(lookup_join(members, matches, ["block", "text"], spread_by="member.id"))
+    others = members.selectExpr("block", "text AS other", "member AS partner")
+    pairs = lookup_join(spread(halves), others, ["block", "other"], spread_by="member.id")
+    return pairs.select("member", "partner", "distance")
+
+
 def _close_texts(texts: DataFrame, max_bucket: int) -> DataFrame:
     """The pairs of different texts of a block, as `text` and `other`, with their `distance`.
 
     A signature under which too many texts are filed, as when they share a long beginning, is not
     joined on. The search is repeated inside it, on the segments that were dropped.
     """
-    filed = probes = texts.withColumns({"signature": F.xxhash64("block"), "rest": F.col("text")})
+    start = {"signature": F.xxhash64("block"), "rest": F.col("text")}
+    filed = probes = _with_outline(texts).withColumns(start)
     candidates = []
-    while True:
-        filed, probes = _signatures(filed, _FILING_CUTS), _signatures(probes, _PROBING_CUTS)
+    for segments in chain([_FIRST_SEGMENTS], repeat(_LATER_SEGMENTS)):
+        filed = _signatures(filed, segments, _filing_cuts(segments))
+        probes = _signatures(probes, segments, _probing_cuts(segments))
         divisible = filed.where(F.length("rest") > MAX_EDITS).groupBy("signature").count()
         crowded = materialize(divisible.where(F.col("count") > max_bucket).select("signature"))
         if crowded.isEmpty():
@@ -79,28 +99,60 @@ def _close_texts(texts: DataFrame, max_bucket: int) -> DataFrame:
         candidates.append(_meet(split(probes, how="left_anti"), split(filed, how="left_anti")))
         filed = materialize(split(filed, how="left_semi").distinct())
         probes = materialize(split(probes, how="left_semi").distinct())
-    return (
-        reduce(DataFrame.unionByName, candidates)
-        .where((F.length("text") > F.length("other")) | (F.col("text") > F.col("other")))
-        .select(
-            "block", "text", "other", F.levenshtein("text", "other", MAX_EDITS).alias("distance")
-        )
-        .where("distance > 0")
-        .distinct()
-    )
+    different = reduce(DataFrame.unionByName, candidates).where("text != other")
+    return _within_reach(different).select("block", "text", "other", "distance").distinct()
 
 
 def _meet(probes: DataFrame, filed: DataFrame) -> DataFrame:
-    partners = filed.selectExpr("signature", "block", "text AS other")
+    partners = filed.selectExpr(
+        "signature", "block", "text AS other", "size AS other_size", "bits AS other_bits"
+    )
     return probes.join(partners, ["signature", "block"])
 
 
-def _signatures(texts: DataFrame, cuts: list[tuple[int, ...]]) -> DataFrame:
+def _with_outline(texts: DataFrame) -> DataFrame:
+    """Add the `size` of `text`, and the set of its characters folded into 64 `bits`."""
+    bits = "aggregate(split(text, ''), 0L, (seen, letter) -> seen | shiftleft(1L, ascii(letter)))"
+    # Were `bits` nullable, joins would compute it a second time to filter on it.
+    return texts.withColumns({"size": F.length("text"), "bits": F.expr(f"coalesce({bits}, 0L)")})
+
+
+def _within_reach(pairs: DataFrame) -> DataFrame:
+    """The close pairs, with their `distance`, in which `other` is no later by size, then by text.
+
+    An edit adds at most one character and removes at most one, so the outlines rule out most pairs
+    before their texts are read.
+    """
+    is_possible = (
+        (F.col("size") - F.col("other_size")).between(0, MAX_EDITS)
+        & (F.expr("bit_count(bits & ~other_bits)") <= MAX_EDITS)
+        & (F.expr("bit_count(other_bits & ~bits)") <= MAX_EDITS)
+        & F.expr("size > other_size OR text >= other")
+    )
+    # `levenshtein` is slowest on long, equal texts, and in a small block each text meets itself.
+    distance = F.expr(f"if(text = other, 0, levenshtein(text, other, {MAX_EDITS}))")
+    return pairs.where(is_possible & (distance >= 0)).withColumn("distance", distance)
+
+
+def _filing_cuts(segments: int) -> list[tuple[int, ...]]:
+    """A cut is (first dropped segment, second one, growth of the first, growth of both)."""
+    return [(i, j, 0, 0) for i, j in combinations(range(segments), 2)]
+
+
+def _probing_cuts(segments: int) -> list[tuple[int, ...]]:
+    return [
+        (i, j, *growth)
+        for i, j in combinations(range(segments), 2)
+        for growth in (_JOINT_GROWTH if j == i + 1 else _SEPARATE_GROWTH)
+    ]
+
+
+def _signatures(texts: DataFrame, segments: int, cuts: list[tuple[int, ...]]) -> DataFrame:
     """Refine `signature` by what each cut keeps of `rest`; what it drops is the new `rest`."""
     rest, length = F.col("rest"), F.length("rest") - F.col("growth")
 
     def boundary(segment: Column, offset: Column | int = 0) -> Column:
-        return (length * segment / _SEGMENTS).cast("int") + offset
+        return (length * segment / segments).cast("int") + offset
 
     i, j, shift = F.col("i"), F.col("j"), F.col("shift")
     edges = [
@@ -120,6 +172,8 @@ def _signatures(texts: DataFrame, cuts: list[tuple[int, ...]]) -> DataFrame:
         .select(
             "block",
             "text",
+            "size",
+            "bits",
             F.xxhash64("signature", length, i, j, *pieces[::2]).alias("signature"),
             F.concat(*pieces[1::2]).alias("rest"),
         )

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
 from typing import Any
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pytest
@@ -62,6 +63,21 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in records(frame.select(*columns or "*"))]
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], Any]) -> tuple[Any, int]:
+    """What `action` returns, and how many bytes its jobs wrote to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return result, sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each table of a dataset."""
     connection = duckdb.connect()

@@ -6,6 +6,7 @@ from collections import defaultdict
 from datetime import timedelta
 from decimal import Decimal
 from itertools import combinations
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -20,7 +21,7 @@ from fanfare.operators.quantiles import exact_quantiles, order_statistics
 from fanfare.operators.similar_text import similar_pairs
 from fanfare.operators.skew import lookup_join, prefilter
 from tests.builders import later, table
-from tests.support import assert_same_rows, settings, tuples
+from tests.support import assert_same_rows, settings, shuffled_bytes, tuples
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -196,6 +197,18 @@ def test_similar_pairs_are_exactly_those_within_two_edits(spark, max_bucket):
     assert_same_rows(tuples(pairs.selectExpr("a.id AS a", "b.id AS b", "distance")), expected)
 
 
+@pytest.mark.parametrize(("block_size", "bytes_per_member"), [(40, 200), (4000, 1200)])
+def test_similar_pairs_shuffle_little_for_each_member(spark, block_size, bytes_per_member):
+    rng = random.Random(8)
+    texts = ["".join(rng.choices(ascii_lowercase, k=14)) for _ in range(4000)]
+    members = [(f"m{n}", n // block_size, text) for n, text in enumerate(texts)]
+    misspelt = [(f"{name}x", block, text[1:]) for name, block, text in members[::100]]
+    rows = table(spark, "id STRING, block INT, text STRING", members + misspelt)
+    pairs, size = shuffled_bytes(spark, lambda: tuples(similar_pairs(rows)))
+    assert_same_rows(pairs, [((name[:-1],), (name,), 1) for name, _, _ in misspelt])
+    assert 0 < size < bytes_per_member * len(members)
+
+
 @pytest.mark.parametrize(
     ("candidate_count", "slack"), [(1500, 1.0), (1500, 1.1), (3, 1.0), (0, 1.0)]
 )
