@@ -84,22 +84,15 @@ def match_probabilities(accounts: DataFrame) -> DataFrame:
     """
     described = _describe(accounts)
     firsts = (F.min(name).alias(name) for name in ("id", "text"))
-    distinct = materialize(described.groupBy("fields").agg(*firsts))
+    distinct = materialize(described.groupBy("fields").agg(*firsts, F.count("*").alias("accounts")))
     count = distinct.count()
     profiles = materialize(_with_shares(distinct, count))
 
-    identified = profiles.where(F.size(_blocks(_IDENTIFIERS)) > 0)
-    originals = identified.select("fields", "shares", _member().alias("a"))
+    identified = profiles.where(F.coalesce(*map(_block, _IDENTIFIERS)).isNotNull())
+    copied = identified.where("accounts > 1")
+    originals = materialize(copied.select("fields", "shares", _member().alias("a")))
     copies = lookup_join(described, originals, "fields", spread_by="id").where("id != a.id")
-    contacts = profiles.withColumn("block", F.explode(_blocks(_CONTACTS)))
-    named = profiles.where("text IS NOT NULL").withColumn("block", F.explode(_blocks(_IDENTIFIERS)))
-    spellings = materialize(_firsts(named, ["block", "text"]))
-    candidates = [
-        copies.withColumn("b", _member()),
-        _with_first(contacts, _firsts(contacts, ["block"])),
-        _with_first(named, spellings),
-        similar_pairs(spellings.select("block", "text", "a.*")),
-    ]
+    candidates = [copies.withColumn("b", _member()), _with_members(_links(profiles), profiles)]
     pairs = materialize(reduce(DataFrame.union, map(_compare, candidates)).distinct())
 
     by_chance, _ = _level_rates(_compare(_random_pairs(profiles, count)), F.lit(1.0))
@@ -158,7 +151,10 @@ def _describe(accounts: DataFrame) -> DataFrame:
 
 
 def _with_shares(profiles: DataFrame, count: int) -> DataFrame:
-    """Add `shares`: for each field, the chance that another profile has the same value."""
+    """Add `shares`: for each field, the chance that another profile has the same value.
+
+    `is_unique` marks the identifiers that were counted and that no other profile has.
+    """
     values = profiles.select("id", "fields.*").unpivot("id", list(_FIELDS), "field", "value")
     repeated = values.dropna().groupBy("field", "value").count().where("count > 1")
     others = (
@@ -167,28 +163,67 @@ def _with_shares(profiles: DataFrame, count: int) -> DataFrame:
         .agg(*(F.expr(f"max(count - 1) FILTER (WHERE field = '{f}') AS {f}") for f in _FIELDS))
     )
     shares = (F.expr(f"coalesce({field}, 1) / {max(count, 1)} AS {field}") for field in _FIELDS)
-    counted = profiles.join(others, "id", "left")
-    return counted.select(*profiles.columns, F.struct(*shares).alias("shares"))
+    unique = (F.expr(f"id IS NOT NULL AND {field} IS NULL AS {field}") for field in _IDENTIFIERS)
+    return profiles.join(others, "id", "left").select(
+        *profiles.columns, F.struct(*shares).alias("shares"), F.struct(*unique).alias("is_unique")
+    )
 
 
 def _member() -> Column:
     return F.struct("id", "fields", "shares")
 
 
-def _blocks(fields: Sequence[str]) -> Column:
-    """The profile's values of these fields, each with the name of its field."""
-    return F.array_compact(F.array(*(F.expr(f"'{name} ' || fields.{name}") for name in fields)))
+def _block(field: str) -> Column:
+    """The profile's value of this field, with the name of the field."""
+    return F.expr(f"'{field} ' || fields.{field}")
+
+
+def _key() -> Column:
+    """Stands for a profile while pairs are sought; the digest tells apart profiles with one id."""
+    return F.struct("id", F.hash("fields").alias("digest"))
+
+
+def _links(profiles: DataFrame) -> DataFrame:
+    """The keys `a` and `b` of profiles that share a contact, or an identifier and a close name."""
+    contacts = materialize(_in_shared_blocks(profiles, _CONTACTS).drop("text"))
+    named = _in_shared_blocks(profiles.where("text IS NOT NULL"), _IDENTIFIERS)
+    spellings = materialize(_firsts(named, ["block", "text"]))
+    links = [
+        _with_first(contacts, _firsts(contacts, ["block"])),
+        _with_first(named, spellings),
+        similar_pairs(spellings.select("block", "text", "a.*")).select("a", "b"),
+    ]
+    return materialize(reduce(DataFrame.union, links).distinct())
+
+
+def _in_shared_blocks(profiles: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """A profile's `key` and `text` for each `block` in which it can meet another profile."""
+    blocks = (F.when(~F.col(f"is_unique.{name}"), _block(name)) for name in fields)
+    block = F.explode(F.array(*blocks)).alias("block")
+    return profiles.select(_key().alias("key"), "text", block).where("block IS NOT NULL")
 
 
 def _firsts(profiles: DataFrame, keys: list[str]) -> DataFrame:
-    return profiles.groupBy(keys).agg(F.min_by(_member(), "id").alias("a"), F.count("*").alias("n"))
+    return profiles.groupBy(keys).agg(F.min_by("key", "key.id").alias("a"), F.count("*").alias("n"))
 
 
 def _with_first(profiles: DataFrame, firsts: DataFrame) -> DataFrame:
     """Pair each profile, as `b`, with the first of those that are like it, as `a`."""
     keys = firsts.drop("a", "n").columns
-    paired = lookup_join(profiles, firsts.where("n > 1"), keys, spread_by="id")
-    return paired.where("id != a.id").withColumn("b", _member())
+    paired = lookup_join(profiles, materialize(firsts.where("n > 1")), keys, spread_by="key")
+    return paired.where("key.id != a.id").selectExpr("a", "key AS b")
+
+
+def _with_members(links: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Replace the keys `a` and `b` by their profiles. Only linked profiles are joined on."""
+    linked = materialize(links.select(F.explode(F.array("a.id", "b.id")).alias("id")).distinct())
+    needed = profiles.join(linked, "id", "left_semi")
+    members = materialize(needed.select(_key().alias("key"), _member().alias("member")))
+    pairs = links
+    for end in "ba":
+        lookup = members.toDF(end, f"{end}_member")
+        pairs = lookup_join(pairs, lookup, end, "left", spread_by=F.hash("a", "b"), keys_like=links)
+    return pairs.selectExpr("a_member AS a", "b_member AS b")
 
 
 def _random_pairs(profiles: DataFrame, count: int) -> DataFrame:

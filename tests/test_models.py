@@ -15,7 +15,7 @@ from fanfare.queries.dates import FORECAST_START, MODEL_CUTOFF
 from fanfare.queries.shared_sql import AS_OF, CUSTOMER_STATES, DAY, PRICED, SCORES, scored
 from fanfare.sources.dataset import Dataset
 from tests import builders
-from tests.support import assert_same_rows, duckdb_over, tuples
+from tests.support import assert_same_rows, duckdb_over, shuffled_bytes, tuples
 
 CUTOFF = to_micros(MODEL_CUTOFF)
 
@@ -245,6 +245,23 @@ def test_shared_contacts_propose_pairs_whatever_the_names(spark):
     assert len(pairs) < len(people)
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_matching_shuffles_little_for_each_account(spark):
+    people = [
+        person | {"city": "springfield", "dob": date(1980, 1, 1 + number % 28)}
+        for number, person in enumerate(made_up_people(random.Random(13), 1500))
+    ]
+    accounts = builders.customers(spark, people)
+    pairs, size = shuffled_bytes(spark, lambda: tuples(matching.match_probabilities(accounts)))
+    same_email = {
+        (first["customer_id"], second["customer_id"])
+        for first, second in zip(people, people[1:])
+        if first["email"] == second["email"]
+    }
+    assert same_email and same_email <= {(a, b) for a, b, _ in pairs}
+    assert 0 < size < 2000 * len(people)
+
+
 def test_close_points_give_five_segments_however_many_customers_share_them(spark):
     place = (F.col("id") % 9 / 10_000).cast("decimal(12,6)")
     points = spark.range(100_001).select(*(place.alias(name) for name in COMPONENTS))
